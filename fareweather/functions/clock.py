@@ -7,36 +7,68 @@ the star's ``time_id``: the same in every run and month, and made for plain inte
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareweather.functions.values import ColumnOrName, as_column
+from fareweather.functions.values import ColumnOrName, as_column, quoted
 
 # Delivered formats: M/d/yyyy for days and M/d/yyyy H:mm[:ss] for trip times.
-_DAY = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
-_MINUTE = _DAY + r" ([0-9]{1,2}:[0-5][0-9])(?::[0-5][0-9])?"
+_DAY = r"(\d{1,2}+)/(\d{1,2}+)/(?!0000)(\d{4}+)"
+_MINUTE = _DAY + r"( \d{1,2}+:\d\d)(?::[0-5]\d)?+"
+_WITH_SECONDS = r"\A[^:]*+:[0-5]\d:[0-5]\d\z"
+_EVERY_MINUTE = ", ".join(f"'{minute:02d}'" for minute in range(60))
+_PLAIN_OR_PADDED = ("%d", "%02d")
 
 _SUNDAY, _SATURDAY = 1, 7
 
 
-def _reordered(text: ColumnOrName, pattern: str, template: str, unmatched: str) -> Column:
-    """The groups of a whole-text match arranged by ``template``, or null without a match.
+def _reordered(text: ColumnOrName, pattern: str, template: str) -> Column:
+    """The groups of a whole-text match, arranged by ``template`` for a cast that checks ranges.
 
-    One pass validates and reorders. Other text leaves only the template's punctuation,
-    ``unmatched``, which becomes null here to spare the cast an exception per junk row.
+    One pass validates and reorders. Of any other text only the template's punctuation is left.
     """
-    arranged = F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", template)
-    return F.nullif(arranged, F.lit(unmatched))
+    return F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", template)
 
 
 def parse_day(text: ColumnOrName) -> Column:
     """``M/d/yyyy`` as a date; null for any other text or an impossible day."""
-    return _reordered(text, _DAY, "$3-$1-$2", "--").try_cast("date")
+    return _reordered(text, _DAY, "$3-$1-$2").try_cast("date")
 
 
 def parse_minute(text: ColumnOrName) -> Column:
     """``M/d/yyyy H:mm[:ss]`` without its seconds; null for other text or an impossible time."""
-    return _reordered(text, _MINUTE, "$3-$1-$2 $4", "-- ").try_cast("timestamp_ntz")
+    return _reordered(text, _MINUTE, "$3-$1-$2$4").try_cast("timestamp_ntz")
+
+
+def spelt_hour(column: str) -> Column:
+    """A trip time's text up to its hour, unchecked; null unless a valid ``:mm[:ss]`` follows."""
+    text = quoted(column)
+    hour = f"substring_index({text}, ':', 1)"
+    to_the_minute = F.expr(
+        f"octet_length({text}) = octet_length({hour}) + length(':00')"
+        f" AND substring_index({text}, ':', -1) IN ({_EVERY_MINUTE})"
+    )
+    return F.when(to_the_minute | F.rlike(column, F.lit(_WITH_SECONDS)), F.expr(hour))
+
+
+def parse_spelt_hour(spelling: ColumnOrName) -> Column:
+    """The start of the hour that a ``spelt_hour`` names; null if it names none."""
+    return parse_minute(F.concat(spelling, F.lit(":00")))
+
+
+def day_spellings(key: ColumnOrName) -> list[Column]:
+    """Every valid text for a keyed hour's day, some of them alike."""
+    day = day_of(key)
+    parts = F.month(day), F.dayofmonth(day), F.year(day)
+    return [F.format_string(f"{m}/{d}/%04d", *parts) for m, d in product(_PLAIN_OR_PADDED, repeat=2)]
+
+
+def hour_spellings(key: ColumnOrName) -> list[Column]:
+    """Every ``spelt_hour`` that names a keyed hour, some of them alike."""
+    hour, ways = hour_of_day(key), product(day_spellings(key), _PLAIN_OR_PADDED)
+    return [F.format_string(f"%s {digits}", day, hour) for day, digits in ways]
 
 
 def epoch() -> Column:

@@ -9,12 +9,10 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 ColumnOrName = Column | str
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
 _COMPARED_DECIMALS = 6
 
 
@@ -23,6 +21,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def add_up(terms: Iterable[ColumnOrName]) -> Column:
     """The sum of one or more columns, from left to right."""
     return reduce(operator.add, map(as_column, terms))
@@ -43,6 +46,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the value over the rows that meet a condition, 0 if none does."""
+    return or_zero(F.sum(F.when(condition, as_column(value))))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN, which Spark sorts above infinity, and for infinities; null for null."""
     return F.abs(value) < math.inf
@@ -53,36 +61,52 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def clamp(column: str, low: float, high: float) -> Column:
+    """The column's value held within ``low`` and ``high``; null for null."""
+    value = quoted(column)
+    return F.expr(f"if({value} < {low}D, {low}D, if({value} > {high}D, {high}D, {value}))")
+
+
 def comparable(value: ColumnOrName) -> Column:
     """A computed double at six decimals, so that summation order cannot decide a comparison."""
     return F.round(value, _COMPARED_DECIMALS)
 
 
-def is_nan(field: StructField) -> Column:
-    """Whether the cell is NaN. The text ``NaN`` in a text column is not."""
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.isnan(field.name)
-    return F.lit(False)
+def holds_nan(field: StructField) -> bool:
+    """Whether the column can hold NaN. The text ``NaN`` in a text column is ordinary text."""
+    return isinstance(field.dataType, (DoubleType, FloatType))
 
 
 def is_missing(field: StructField) -> Column:
     """Whether the cell is null or NaN."""
-    return F.isnull(field.name) | is_nan(field)
+    return F.expr(_missing(field))
 
 
 def missing_cells(fields: Iterable[StructField]) -> Column:
     """How many of a row's cells are null or NaN."""
-    return add_up(is_missing(field).cast("int") for field in fields)
+    return F.expr(" + ".join(f"int({_missing(field)})" for field in fields))
+
+
+def _missing(field: StructField) -> str:
+    cell = quoted(field.name)
+    return f"isnull({cell}) OR isnan({cell})" if holds_nan(field) else f"isnull({cell})"
 
 
-def parse_cell(text: Column, kind: DataType) -> Column:
-    """A text cell as a value of ``kind``; null if it is no such value or overflows.
+def parse_cell(field: StructField) -> Column:
+    """The text column of the field's name as its type; null if it is no such value or overflows.
 
-    A bare cast would let padded digits, ``1.5d``, ``0x1p3`` and ``inf`` through as numbers.
+    An integer is an optional sign and digits, and a double is a decimal number or ``NaN``. A cast
+    would also take padding, ``1.5d``, ``inf`` and ``0x1p3``. A look at the cell's first and last
+    character and for an x rules those out, several times faster than a regular expression.
     """
-    if isinstance(kind, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
-    if isinstance(kind, DoubleType):
-        number = F.when(text.rlike(_DECIMAL), text.cast(kind))
-        return F.when(F.abs(number) != math.inf, number)
-    return text.try_cast(kind)
+    text, kind = quoted(field.name), field.dataType.simpleString()
+    bare = f"{text} >= '+' AND {text} < ':' AND contains('0123456789.', substring({text}, -1))"
+    if isinstance(field.dataType, IntegralType):
+        value = f"try_cast(if({bare}, {text}, NULL) AS {kind})"
+    elif holds_nan(field):
+        decimal = f"{bare} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+        number = f"try_cast(if({decimal} OR {text} = 'NaN', {text}, NULL) AS {kind})"
+        value = f"nullif(nullif({number}, {kind}('inf')), {kind}('-inf'))"
+    else:
+        value = f"try_cast({text} AS {kind})"
+    return F.expr(f"{value} AS {text}")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fareweather.functions.values import add_up, finite, is_missing, is_nan
+from fareweather.functions.values import finite, holds_nan, missing_cells, or_zero, quoted
 from fareweather.operators.columns import stacked, union_all
 
 
@@ -38,7 +38,7 @@ def summarise_tables(
         return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            add_up(F.count_if(is_missing(field)) for field in table.schema).alias("missing_cells"),
+            or_zero(F.sum(missing_cells(table.schema))).alias("missing_cells"),
             control_total.cast("double").alias("measure_sum"),
         )
 
@@ -49,24 +49,20 @@ def summarise_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``nulls`` and ``nans`` per table and column, beside the table's rows and missing cells."""
 
     def summarise(name: str, table: DataFrame) -> DataFrame:
-        counters = (
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                (F.count("*") - F.count(field.name)).alias("nulls"),
-                F.count_if(is_nan(field)).alias("nans"),
-            )
+        nulls = [f"count(*) - count({quoted(field.name)})" for field in table.schema]
+        nans = [
+            f"count_if(isnan({quoted(field.name)}))" if holds_nan(field) else "0L"
             for field in table.schema
+        ]
+        counted = table.selectExpr(
+            "count(*) AS row_count",
+            f"array({', '.join(nulls)}) AS nulls",
+            f"array({', '.join(nans)}) AS nans",
+            f"{' + '.join(nulls + nans)} AS table_missing",
         )
-        missing = F.aggregate(
-            "counters", F.lit(0).cast("long"), lambda total, each: total + each.nulls + each.nans
-        )
-        return table.agg(
-            F.count("*").alias("row_count"), F.array(*counters).alias("counters")
-        ).select(
-            F.lit(name).alias("table_name"),
-            F.inline("counters"),
-            "row_count",
-            missing.alias("table_missing"),
+        per_column = F.arrays_zip(F.lit(table.columns).alias("column_name"), "nulls", "nans")
+        return counted.select(
+            F.lit(name).alias("table_name"), F.inline(per_column), "row_count", "table_missing"
         )
 
     return union_all(summarise(name, table) for name, table in tables.items()).select(

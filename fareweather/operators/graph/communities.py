@@ -1,7 +1,7 @@
 """Communities of high modularity.
 
 The method follows Blondel et al., "Fast unfolding of communities in large networks" (2008): move
-nodes to better communities, then move whole communities, and repeat. Here all nodes move at once.
+nodes to better communities, then move whole communities, and repeat. Here many nodes move at once.
 Such moves can undo each other, so a sweep is kept only if modularity is seen to rise.
 """
 
@@ -17,122 +17,149 @@ from fareweather.functions.values import or_zero
 from fareweather.operators.columns import stacked
 from fareweather.sources.scratch import materialize, materialize_measured
 
+# Per node: its term of the modularity, and its best move with what that would gain. A community's
+# pull on a node is the weight between them less what chance would put there. Two lone nodes would
+# swap places for ever, so a lone node only joins a larger community.
+_BEST_MOVES = """
+WITH members AS (
+    SELECT node, strength, community, volume
+    FROM {labels}
+    JOIN (SELECT community, sum(strength) AS volume FROM {labels} GROUP BY community)
+    USING (community)
+), options AS (
+    SELECT own.node, own.strength, own.community, own.volume, next.community AS target,
+           own.volume > own.strength
+               OR (next.volume, next.community) > (own.volume, own.community) AS allowed,
+           sum(weight) - own.strength / :ends * next.volume AS pull
+    FROM {ties} AS ties
+    JOIN members AS own ON own.node = ties.node
+    JOIN members AS next ON next.node = ties.other
+    GROUP BY own.node, own.strength, own.community, own.volume, next.community, next.volume
+), choices AS (
+    SELECT node, strength, community, max(pull) FILTER (WHERE target = community) AS hold,
+           max((pull, target)) FILTER (WHERE target <> community AND allowed) AS best
+    FROM options
+    GROUP BY node, strength, community
+)
+SELECT node, strength, community, hold / :ends AS term, best.target,
+       2 * (best.pull - hold - strength / :ends * strength) / :ends AS gain
+FROM choices
+"""
+
 
 @dataclass(frozen=True)
 class _Grouping:
-    """Each node's ``strength``, ``community`` and best move (``target``, ``gain``)."""
+    """Each node's ``strength``, ``community`` and best move, with figures over all nodes."""
 
     nodes: DataFrame
     modularity: float
+    all_gains: float
     best_gain: float
     best_node: object
 
 
-def communities(edges: DataFrame, start: DataFrame, tolerance: float = 5e-4) -> DataFrame:
-    """Improve a grouping until no move of one node and no merger gains more than ``tolerance``.
+@dataclass(frozen=True)
+class _Graph:
+    """``ties`` (``node``, ``other``, ``weight``) in both directions, and their total weight.
 
-    ``edges`` join different nodes, have a ``weight`` and count in both directions. ``start`` gives
-    every ``node`` a non-null ``community``; the result is never worse. Returns each node that has
-    an edge with its ``strength``, its ``community``, named after the smallest member, and the
-    grouping's ``modularity``.
+    Every node also has a tie of no weight to itself, so that its own community is always an option.
     """
-    both_ways = stacked({"node": "src", "other": "dst"}, {"node": "dst", "other": "src"})
-    ties, graph = materialize_measured(
-        _summed(edges.select(both_ways, "weight")), ends=or_zero(F.sum("weight"))
-    )
-    ends = float(graph["ends"])
-    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    labels = strengths.join(start, "node")
-    while True:
-        fine = _climb(ties, _assess(ties, labels, ends), ends, tolerance)
-        coarse_ties, alone = _contract(ties, fine.nodes)
-        apart = _assess(coarse_ties, alone, ends)
-        merged = _climb(coarse_ties, apart, ends, tolerance)
-        if merged is apart:
-            break
-        mergers = merged.nodes.select("node", "community").toDF("community", "merged")
-        labels = fine.nodes.join(mergers, "community").withColumn("community", F.col("merged"))
-
-    names = fine.nodes.groupBy("community").agg(F.min("node").alias("name"))
-    return fine.nodes.join(names, "community").select(
-        "node",
-        "strength",
-        F.col("name").alias("community"),
-        F.lit(fine.modularity).alias("modularity"),
-    )
-
 
-def _summed(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+    ties: DataFrame
+    ends: float
+    tolerance: float
 
+    def assess(self, labels: DataFrame) -> _Grouping:
+        """Measure a grouping's modularity and find each node's best move."""
+        moves = labels.sparkSession.sql(
+            _BEST_MOVES, {"ends": self.ends}, labels=labels, ties=self.ties
+        )
+        nodes, measured = materialize_measured(
+            moves,
+            modularity=F.expr("coalesce(sum(term), 0)"),
+            all_gains=F.expr("coalesce(sum(greatest(gain, 0)), 0)"),
+            best_gain=F.max("gain"),
+            best_node=F.expr("max_by(node, (gain, node))"),
+        )
+        return _Grouping(nodes, **measured)
+
+    def climb(self, grouping: _Grouping) -> _Grouping:
+        """Move nodes until all the moves that are left would together gain too little."""
+        while grouping.all_gains > self.tolerance:
+            for moving in _ever_fewer_movers(grouping):
+                community = F.coalesce(F.when(moving, F.col("target")), "community")
+                trial = self.assess(grouping.nodes.withColumn("community", community))
+                if trial.modularity > grouping.modularity + grouping.best_gain / 2:
+                    break
+            grouping = trial
+        return grouping
+
+    def optimise(self, grouping: _Grouping) -> _Grouping:
+        """Move nodes and merge communities in turn, until neither gains enough."""
+        while True:
+            grouping = self.climb(grouping)
+            coarse, alone = self._contract(grouping.nodes)
+            merged = coarse.climb(alone)
+            if merged is alone:
+                return grouping
+            mergers = merged.nodes.select("node", "community").toDF("community", "merged")
+            relabelled = grouping.nodes.join(mergers, "community")
+            grouping = self.assess(relabelled.withColumn("community", F.col("merged")))
+
+    def _contract(self, nodes: DataFrame) -> tuple[_Graph, _Grouping]:
+        """The graph between communities, and the grouping that leaves each of them alone."""
+        labels = nodes.select("node", "community")
+        between = (
+            self.ties.join(labels, "node")
+            .join(labels.toDF("other", "target"), "other")
+            .groupBy("community", "target")
+            .agg(F.expr("sum(if(community = target, 0, weight))"))
+        )
+        coarse = _Graph(materialize(between.toDF(*self.ties.columns)), self.ends, self.tolerance)
+        alone = nodes.groupBy("community").agg(F.sum("strength").alias("strength"))
+        return coarse, coarse.assess(alone.withColumn("node", F.col("community")))
 
-def _climb(ties: DataFrame, grouping: _Grouping, ends: float, tolerance: float) -> _Grouping:
-    """Sweep until no move is worth more than ``tolerance``; each sweep gains at least as much."""
-    while grouping.best_gain > tolerance:
-        for moving in _ever_fewer_movers(grouping, tolerance):
-            community = F.when(moving, F.col("target")).otherwise(F.col("community"))
-            trial = _assess(ties, grouping.nodes.withColumn("community", community), ends)
-            if trial.modularity > grouping.modularity + tolerance:
-                break
-        grouping = trial
-    return grouping
 
+def _ever_fewer_movers(grouping: _Grouping) -> Iterator[Column]:
+    """Who moves in each trial of a sweep. The last, the best move alone, cannot fail.
 
-def _ever_fewer_movers(grouping: _Grouping, tolerance: float) -> Iterator[Column]:
-    """Who moves in each trial of a sweep. The last, the best move alone, cannot fail."""
-    yield F.col("gain") > tolerance / 5
-    yield F.col("gain") > grouping.best_gain / 2
-    yield F.col("node") == grouping.best_node
+    At first a quarter of the willing, picked by a hash, wait. That breaks up most mutual swaps.
+    """
+    gain, best = F.col("gain"), F.col("node") == grouping.best_node
+    waits = F.pmod(F.hash("node", "gain"), F.lit(4)) == 0
+    yield (gain > 0) & (best | ~waits)
+    yield gain > grouping.best_gain / 4
+    yield best
 
 
-def _assess(ties: DataFrame, labels: DataFrame, ends: float) -> _Grouping:
-    """Measure a grouping's modularity and find each node's best move."""
-    labels = labels.select("node", "strength", "community")
-    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    members = labels.join(volumes, "community")
-    targets = members.select("node", "community", "volume").toDF("other", "target", "target_volume")
-    options = (
-        ties.join(targets, "other")
-        .groupBy("node", "target", "target_volume")
-        .agg(F.sum("weight").alias("weight"))
-    )
+def communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 9e-4) -> DataFrame:
+    """Group nodes so that no move of one node and no merger gains more than ``tolerance``.
 
-    strength, volume, gain = F.col("strength"), F.col("volume"), F.col("gain")
-    own = F.col("target") == F.col("community")
-    # Two lone nodes would swap places for ever, so a lone node only joins a larger community.
-    larger = F.struct("target_volume", "target") > F.struct("volume", "community")
-    pull = F.col("weight") - strength / ends * F.col("target_volume")
-    option = F.when(~own & ((volume > strength) | larger), F.struct(pull.alias("pull"), "target"))
-    hold = F.col("inside") - strength / ends * (volume - strength)
-    assessed = (
-        members.join(options, "node", "left")
-        .groupBy("node", "strength", "community", "volume")
-        .agg(
-            or_zero(F.sum(F.when(own, F.col("weight")))).alias("inside"),
-            F.max(option).alias("best"),
-        )
-        .withColumns(
-            {"target": F.col("best.target"), "gain": 2 * (F.col("best.pull") - hold) / ends}
-        )
-        .drop("best")
+    ``edges`` join different nodes, have a ``weight`` and count in both directions. ``baseline``
+    gives every ``node`` a non-null ``community``, and the result is never worse than that grouping.
+    Returns each node that has an edge with its ``strength``, its ``community``, named after the
+    smallest member, and the grouping's ``modularity``.
+    """
+    both_ways_and_loops = stacked(
+        {"node": "src", "other": "dst", "weight": "weight"},
+        {"node": "dst", "other": "src", "weight": "weight"},
+        *({"node": end, "other": end, "weight": F.lit(0)} for end in ("src", "dst")),
     )
-    nodes, measured = materialize_measured(
-        assessed,
-        modularity=or_zero(F.sum((F.col("inside") - strength / ends * volume) / ends)),
-        best_gain=or_zero(F.max(gain)),
-        best_node=F.max_by("node", F.struct(gain, "node")),
+    ties, measured = materialize_measured(
+        edges.select(both_ways_and_loops).groupBy("node", "other").agg(F.sum("weight").alias("weight")),
+        ends=or_zero(F.sum("weight")),
     )
-    return _Grouping(nodes, **measured)
-
-
-def _contract(ties: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The graph between communities, and a grouping that leaves each of them alone."""
-    labels = nodes.select("node", "community")
-    between = (
-        ties.join(labels, "node")
-        .join(labels.toDF("other", "target"), "other")
-        .where(F.col("community") != F.col("target"))
-        .select(F.col("community").alias("node"), F.col("target").alias("other"), "weight")
+    graph = _Graph(ties, float(measured["ends"]), tolerance)
+    strengths = materialize(ties.groupBy("node").agg(F.sum("weight").alias("strength")))
+    best = graph.optimise(graph.assess(strengths.withColumn("community", F.col("node"))))
+    given = graph.assess(strengths.join(baseline, "node"))
+    if given.modularity > best.modularity:
+        best = graph.optimise(given)
+
+    names = best.nodes.groupBy("community").agg(F.min("node").alias("name"))
+    return best.nodes.join(names, "community").select(
+        "node",
+        "strength",
+        F.col("name").alias("community"),
+        F.lit(best.modularity).alias("modularity"),
     )
-    alone = nodes.groupBy("community").agg(F.sum("strength").alias("strength"))
-    return materialize(_summed(between)), alone.withColumn("node", F.col("community"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.values import or_zero
+from fareweather.functions.values import or_zero, sum_where
 from fareweather.operators.columns import stacked, union_all
 from fareweather.sources.scratch import materialize_measured
 
@@ -35,12 +35,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     while True:
         # The jump is held fixed within a pass. Its size only scales the solution.
         jump = ((1 - damping) * walk["total"] + damping * walk["stranded"]) / graph["nodes"]
-        for _ in range(_STEPS_PER_PASS):
-            scores = _step(links, scores, jump, damping)
         scores, walk = materialize_measured(
-            scores,
+            _advance(links, scores, jump, damping),
             total=F.sum(score),
-            stranded=or_zero(F.sum(F.when(F.col("dead_end"), score))),
+            stranded=sum_where(F.col("dead_end"), score),
             moved=F.sum(F.abs(score - F.col("previous"))),
         )
         if walk["moved"] <= tolerance * walk["total"]:
@@ -60,14 +58,14 @@ def _links(edges: DataFrame) -> DataFrame:
     return union_all([moves, loops])
 
 
-def _step(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
-    held = F.col("held")
-    return (
-        links.join(scores.select(F.col("node").alias("src"), F.col("score").alias("held")), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (jump + damping * or_zero(F.sum(F.col("share") * held))).alias("score"),
-            F.max(F.when(F.isnotnull("dead_end"), held)).alias("previous"),
-            F.bool_or("dead_end").alias("dead_end"),
-        )
-    )
+def _advance(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
+    """The scores one pass of steps later, each beside its ``previous`` value."""
+    score, source, target = F.col("score"), F.col("node") == F.col("src"), F.col("dst").alias("node")
+    arrivals = [
+        (jump + damping * or_zero(F.sum(F.col("share") * score))).alias("score"),
+        F.max(F.when(F.isnotnull("dead_end"), score)).alias("previous"),
+        F.bool_or("dead_end").alias("dead_end"),
+    ]
+    for _ in range(_STEPS_PER_PASS):
+        scores = links.join(scores.select("node", "score"), source).groupBy(target).agg(*arrivals)
+    return scores

@@ -37,10 +37,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     improving = True
     while improving:
-        for _ in range(_STEPS_PER_PASS):
-            paths = _extend(paths, moves)
         with all_cores(edges.sparkSession):
-            paths, state = materialize_measured(paths, fresh=F.count_if("fresh"))
+            paths, state = materialize_measured(_extend(paths, moves), fresh=F.count_if("fresh"))
         improving = state["fresh"] > 0
     return paths.where(F.col("src") != F.col("dst")).select(
         "src",
@@ -51,10 +49,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    """The best paths one pass of steps later; ``fresh`` ones improved in the last step."""
     best = F.min(F.col("cost") + F.col("toll"))
     before = F.min(F.when(F.col("toll") == 0, F.col("cost")))
-    return (
-        paths.join(moves, ["dst", "fresh"])
-        .groupBy("src", F.col("next").alias("dst"))
-        .agg(best.alias("cost"), (~best.eqNullSafe(before)).alias("fresh"))
-    )
+    end, outcome = F.col("next").alias("dst"), (best, ~best.eqNullSafe(before))
+    for _ in range(_STEPS_PER_PASS):
+        longer = paths.join(moves, ["dst", "fresh"]).groupBy("src", end).agg(*outcome)
+        paths = longer.toDF("src", "dst", "cost", "fresh")
+    return paths

@@ -1,7 +1,7 @@
 """Deciding whether the small side of a join may be broadcast.
 
-These are the library's only broadcast hints, and each stands behind a check of size. A side that
-is too large is left to a shuffle join, whose hot keys adaptive execution splits.
+The library's only broadcast hint is here, behind a check of size. A side that is too large
+is left to a shuffle join, whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -17,29 +17,23 @@ BROADCAST_BYTES = 64 * 1024**2
 _WORD = 8
 
 
-def as_lookup(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, most_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if a proven bound on its size allows it."""
+    return F.broadcast(rows) if most_bytes <= BROADCAST_BYTES else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
     """Materialize and measure a join side, and mark it for broadcast if it is small.
 
     Without this, Spark learns that a derived table is small only after it has shuffled the fact.
     """
     row_bytes = _WORD + add_up(map(_cell_bytes, rows.schema))
     table, measured = materialize_measured(rows, size=or_zero(F.sum(row_bytes)))
-    return F.broadcast(table) if measured["size"] <= limit else table
-
-
-def broadcast_bounded(rows: DataFrame, most_rows: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a fixed-width table for broadcast if a known bound on its rows keeps it small."""
-    fixed_width = all(map(_has_fixed_width, rows.schema))
-    small = most_rows * _WORD * (len(rows.columns) + 1) <= limit
-    return F.broadcast(rows) if fixed_width and small else rows
-
-
-def _has_fixed_width(field: StructField) -> bool:
-    kind = field.dataType
-    return isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType))
+    return broadcast_if_small(table, measured["size"])
 
 
 def _cell_bytes(field: StructField) -> Column:
-    if _has_fixed_width(field):
+    kind = field.dataType
+    if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):
         return F.lit(_WORD)
     return _WORD + or_zero(F.octet_length(F.col(field.name).cast("string"))).cast("long")

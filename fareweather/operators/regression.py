@@ -10,43 +10,39 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.values import ColumnOrName, add_up, as_column
+from fareweather.functions.values import add_up
 from fareweather.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
 class LinearFit:
-    """An intercept and one coefficient per term."""
+    """An intercept and one coefficient per feature."""
 
     intercept: float
     coefficients: tuple[float, ...]
 
-    def effect(self, terms: Sequence[ColumnOrName]) -> Column:
-        """What the terms add to the intercept."""
-        pairs = zip(self.coefficients, terms, strict=True)
-        return add_up(coefficient * as_column(term) for coefficient, term in pairs)
-
-    def predict(self, terms: Sequence[ColumnOrName]) -> Column:
-        return self.intercept + self.effect(terms)
+    def effect(self, terms: Sequence[Column]) -> Column:
+        """What the leading features add to the intercept if they have the values ``terms``."""
+        return add_up(coefficient * term for coefficient, term in zip(self.coefficients, terms))
 
 
 def fit_linear(
-    rows: DataFrame, terms: Sequence[ColumnOrName], target: Column, weight: Column, ridge: float
+    rows: DataFrame, features: Column, width: int, target: Column, weight: Column, ridge: float
 ) -> LinearFit:
-    """Fit ``target`` to ``terms`` on the rows of positive ``weight``; all zeros if there are none.
+    """Fit ``target`` to an array of ``width`` features; all zeros if no row has positive weight.
 
-    ``ridge`` is the weight of evidence that pulls each coefficient to 0, so it fades as data grows.
+    ``ridge`` sets how hard each coefficient is pulled to 0. The pull fades as the weights add up.
     """
     examples, measured = materialize_measured(
         rows.where(weight > 0).select(
-            F.array(*(as_column(term).cast("double") for term in terms)).alias("features"),
+            features.cast("array<double>").alias("features"),
             target.alias("label"),
             weight.cast("double").alias("weight"),
         ),
         weight=F.sum("weight"),
     )
     if not measured["weight"]:
-        return LinearFit(0.0, (0.0,) * len(terms))
+        return LinearFit(0.0, (0.0,) * width)
     model = LinearRegression(
         weightCol="weight",
         solver="normal",

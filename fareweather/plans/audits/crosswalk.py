@@ -94,11 +94,8 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every zone id whether its trips can be tied to a temperature, and if not, why."""
     tables = SourceTables(spark, data_dir)
     links = links_from(tables)
-    trip_ends = stacked(
-        {"location_id": "pu_location_id", "is_pickup": F.lit(True)},
-        {"location_id": "do_location_id", "is_pickup": F.lit(False)},
-    )
-    traffic = tables.trips().select(trip_ends).groupBy("location_id").agg(*grain.end_counts())
+    ends = grain.trip_ends(tables.trips(), "location_id")
+    traffic = ends.groupBy("location_id").agg(*grain.end_counts())
     sensing = (
         tables.readings()
         .groupBy("nta_code", "sensor_id")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.functions.values import add_up, all_of, any_of, finite, is_finite, or_zero
+from fareweather.functions.values import add_up, all_of, any_of, finite, is_finite, sum_where
 from fareweather.operators.joins import as_lookup
 from fareweather.plans import grain
 from fareweather.plans.star.staging import stage_trips
@@ -28,20 +28,16 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     rows, number = F.col("rows"), finite("value")
-
-    def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, rows)))
-
     return histogram.groupBy("file_month", "column_name").agg(
         F.sum(rows).alias("row_count"),
-        rows_where(F.isnull("value")).alias("nulls"),
-        rows_where(~is_finite("value")).alias("non_finite"),
-        rows_where(number < 0).alias("negatives"),
-        rows_where(number == 0).alias("zeros"),
+        sum_where(F.isnull("value"), rows).alias("nulls"),
+        sum_where(~is_finite("value"), rows).alias("non_finite"),
+        sum_where(number < 0, rows).alias("negatives"),
+        sum_where(number == 0, rows).alias("zeros"),
         F.count(number).alias("distinct_values"),
         F.min(number).alias("min_value"),
         F.max(number).alias("max_value"),
-        F.try_divide(F.sum(number * rows), rows_where(is_finite("value"))).alias("mean_value"),
+        F.try_divide(F.sum(number * rows), sum_where(is_finite("value"), rows)).alias("mean_value"),
     )
 
 

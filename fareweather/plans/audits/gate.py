@@ -9,7 +9,8 @@ from fareweather import schemas
 from fareweather.functions import values
 from fareweather.operators import checks
 from fareweather.period import STUDY_MONTH, Period
-from fareweather.plans.star.builders import star_from, times_from
+from fareweather.plans.star.builders import star_from
+from fareweather.plans.star.hours import build_times
 from fareweather.plans.star.jobs import expected_rows
 from fareweather.plans.star.staging import Inputs
 from fareweather.sources.scratch import materialize
@@ -33,8 +34,8 @@ def quality_gate(
 
 def check_row_count(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
     """Check only that every hour of the period has a reading, without reading any trips."""
-    summary = checks.summarise_tables({"times": times_from(SourceTables(spark, data_dir), period)})
-    report = checks.check_report(summary, expected_rows(period))
+    times = build_times(SourceTables(spark, data_dir).readings(), period)
+    report = checks.check_report(checks.summarise_tables({"times": times}), expected_rows(period))
     return report.where(F.col("check_name") == "row_count")
 
 
@@ -60,7 +61,7 @@ def row_count(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH)
 def missing_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing cells of each staged input, before the build drops any row."""
     inputs = Inputs.from_tables(SourceTables(spark, data_dir))
-    return checks.summarise_tables(inputs._asdict()).drop("measure_sum")
+    return checks.summarise_tables(inputs.staged()).drop("measure_sum")
 
 
 def is_missing(spark: SparkSession, data_dir: str) -> DataFrame:

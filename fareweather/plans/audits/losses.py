@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fareweather import schemas
 from fareweather.functions import clock
-from fareweather.functions.values import all_of, or_zero
-from fareweather.operators.columns import stacked
+from fareweather.functions.values import all_of, or_zero, sum_where
+from fareweather.operators.columns import with_computed
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders
+from fareweather.plans.star.hours import build_times
 from fareweather.sources.tables import SourceTables
 
 
@@ -22,41 +23,36 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         clock.day_hour_key("month", F.lit(0)), clock.day_hour_key(F.last_day("month"), F.lit(23))
     )
     absent = (
-        builders.times_from(tables, None)
+        build_times(tables.readings(), None)
         .groupBy(clock.month_of("time_id").alias("month"))
         .agg(F.collect_list("time_id").alias("at_most_744_hours"))
         .select(F.explode(F.array_except(whole_month, "at_most_744_hours")).alias("time_id"))
     )
-    trip_ends = stacked(
-        {"time_id": clock.hour_key("pu_time"), "is_pickup": F.lit(True)},
-        {"time_id": clock.hour_key("do_time"), "is_pickup": F.lit(False)},
-    )
-    traffic = (
-        grain.with_trip_times(tables.trips())
-        .select(trip_ends)
-        .groupBy("time_id")
-        .agg(*grain.end_counts())
-    )
-    return absent.join(traffic, "time_id", "left").select(
-        grain.hour_start(), or_zero("pickups").alias("pickups"), or_zero("dropoffs").alias("dropoffs")
-    )
+    ends = grain.trip_ends(tables.trips(), "date")
+    traffic = grain.per_trip_hour(ends, [], grain.end_counts(), time="date")
+    counts = (or_zero(name).alias(name) for name in ("pickups", "dropoffs"))
+    return absent.join(traffic, "time_id", "left").select(grain.hour_start(), *counts)
 
 
 def trip_loss_audit(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
     """Count, per delivery, the trips that the fact keeps and those it drops for each reason."""
     tables = SourceTables(spark, data_dir)
-    hours = builders.hours_of(builders.times_from(tables, period), period)
-    pickup, dropoff = clock.hour_key("pu_time"), clock.hour_key("do_time")
-    trips = grain.with_trip_times(tables.trips())
-    trips = builders.with_time_key(trips, hours, "pu_date_id", pickup, "left")
-    trips = builders.with_time_key(trips, hours, "do_date_id", dropoff, "left")
+    hours = builders.hours_from(tables, period)
+    trips = hours.key_trips(hours.key_trips(tables.trips(), "pu_date", "left"), "do_date", "left")
+    # Kept trips are settled first, so only the dropped ones have their times parsed.
+    kept = F.isnotnull("pu_date_id") & F.isnotnull("do_date_id")
+    trips = with_computed(
+        trips,
+        pu_time=F.when(~kept, clock.parse_minute("pu_date")),
+        do_time=F.when(~kept, clock.parse_minute("do_date")),
+    )
     outcome = (
-        F.when(F.isnotnull("pu_date_id") & F.isnotnull("do_date_id"), "kept")
+        F.when(kept, "kept")
         .when(all_of(map(F.isnull, schemas.TRIP_FILE.names)), "empty_row")
         .when(F.isnull("pu_time"), "bad_pickup_time")
         .when(F.isnull("do_time"), "bad_dropoff_time")
-        .when(~period.holds(pickup), "pickup_outside_period")
-        .when(~period.holds(dropoff), "dropoff_outside_period")
+        .when(~period.holds(clock.hour_key("pu_time")), "pickup_outside_period")
+        .when(~period.holds(clock.hour_key("do_time")), "dropoff_outside_period")
         .when(F.isnull("pu_date_id"), "pickup_hour_missing")
         .otherwise("dropoff_hour_missing")
     )
@@ -73,15 +69,17 @@ def reading_loss_audit(
     ``surplus_rows`` are the copies owed to a zone matching one neighbourhood under several names.
     """
     tables = SourceTables(spark, data_dir)
+    spelt = tables.readings().groupBy("nta_code", "date", "hour").count()
+    kinds = {
+        "readings": F.lit(True),
+        "bad_time": F.isnull("time_id"),
+        "outside_period": ~period.holds("time_id"),
+        "in_period": period.holds("time_id"),
+    }
     delivered = (
-        grain.with_reading_hour(tables.readings())
+        grain.with_reading_hour(spelt)
         .groupBy("nta_code")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.isnull("time_id")).alias("bad_time"),
-            F.count_if(~period.holds("time_id")).alias("outside_period"),
-            F.count_if(period.holds("time_id")).alias("in_period"),
-        )
+        .agg(*(sum_where(kind, "count").alias(name) for name, kind in kinds.items()))
     )
     matches = (
         builders.locations_from(tables)

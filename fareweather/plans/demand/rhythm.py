@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
-from fareweather.functions.values import or_zero
+from fareweather.functions.values import or_zero, sum_where
 from fareweather.operators.columns import stacked, with_computed, with_each
 from fareweather.operators.ranks import with_running_total
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
-from fareweather.plans.star.builders import times_from, trips_from
+from fareweather.plans.star.builders import build_trips, hours_from
 from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import SourceTables
 
@@ -21,19 +21,16 @@ def hourly_trip_counts(
 ) -> DataFrame:
     """Count the fact's trips that start and that end in each hour of the time dimension."""
     tables = SourceTables(spark, data_dir)
-    trip_ends = stacked(
-        {"time_id": "pu_date_id", "is_pickup": F.lit(True), "riders": "passenger_count"},
-        {"time_id": "do_date_id", "is_pickup": F.lit(False), "riders": F.lit(0)},
-    )
+    hours = hours_from(tables, period)
+    passengers = sum_where(F.col("is_pickup"), "passenger_count")
     traffic = (
-        trips_from(tables, period)
-        .select(trip_ends)
-        .groupBy("time_id")
-        .agg(*grain.end_counts(), F.sum("riders").alias("passengers"))
+        grain.trip_ends(build_trips(tables.trips(), hours), "date_id")
+        .groupBy(F.col("date_id").alias("time_id"))
+        .agg(*grain.end_counts(), passengers.alias("passengers"))
     )
     counts = (or_zero(name).alias(name) for name in ("pickups", "dropoffs", "passengers"))
-    hours = times_from(tables, period).join(traffic, "time_id", "left")
-    return hours.select(grain.hour_start(), "weekday", *counts)
+    every_hour = hours.times.join(traffic, "time_id", "left")
+    return every_hour.select(grain.hour_start(), "weekday", *counts)
 
 
 def weekday_hour_profile(
@@ -42,10 +39,11 @@ def weekday_hour_profile(
     """Show each service zone's typical week: mean pickups per observed hour, by weekday and hour."""
     tables = SourceTables(spark, data_dir)
     slot = ["weekday", "hour"]
-    observed = times_from(tables, period).groupBy(*slot).agg(F.count("*").alias("observed_hours"))
+    hours = hours_from(tables, period)
+    observed = hours.times.groupBy(*slot).agg(F.count("*").alias("observed_hours"))
     zones = grain.where_present(tables.zones(), "service_zone")
     demand = (
-        trips_from(tables, period)
+        build_trips(tables.trips(), hours)
         .groupBy(F.col("pu_location_id").alias("location_id"), "pu_date_id")
         .count()
         .join(zones, "location_id")
@@ -65,17 +63,12 @@ def weekday_hour_profile(
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show hour by hour where taxis pile up or drain away, with a balance that restarts daily."""
-    trip_ends = stacked(
-        {"location_id": "pu_location_id", "time": "pu_time", "is_pickup": F.lit(True)},
-        {"location_id": "do_location_id", "time": "do_time", "is_pickup": F.lit(False)},
-    )
-    ends = grain.with_trip_times(SourceTables(spark, data_dir).trips()).select(trip_ends)
+    ends = grain.trip_ends(SourceTables(spark, data_dir).trips(), "location_id", "date")
+    located = grain.where_present(ends, "location_id")
     day_so_far = Window.partitionBy("location_id", clock.day_of("time_id")).orderBy("time_id")
     net_inflow = F.col("dropoffs") - F.col("pickups")
     return (
-        grain.where_present(ends, "location_id", "time")
-        .groupBy("location_id", clock.hour_key("time").alias("time_id"))
-        .agg(*grain.end_counts())
+        grain.per_trip_hour(located, ["location_id"], grain.end_counts(), time="date")
         .select(
             "location_id",
             grain.hour_start(),
@@ -129,9 +122,9 @@ def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each zone's daily pickups with a seven-day mean and the change on the week before."""
     by_day = Window.partitionBy("location_id").orderBy(F.unix_date("day"))
     return (
-        grain.zone_pickups(SourceTables(spark, data_dir).trips())
+        grain.zone_hour_pickups(SourceTables(spark, data_dir).trips())
         .groupBy("location_id", clock.day_of("time_id").alias("day"))
-        .agg(F.count("*").alias("pickups"))
+        .agg(F.sum("pickups").alias("pickups"))
         .withColumns(
             {
                 "avg_7_days": F.sum("pickups").over(by_day.rangeBetween(-6, 0)) / 7,

@@ -2,16 +2,21 @@
 
 The two facts are always aggregated before they meet. Joined row by row they would multiply, and
 map-side aggregation shrinks a hot zone or sensor to one row per hour before any shuffle.
+
+Parsing times is the dearest part of a scan. Where many rows share an hour, they are therefore
+summed by the hour's text first, and only those sums are parsed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
 from fareweather.functions.values import all_of, finite, is_finite, or_zero
-from fareweather.operators.columns import with_computed
+from fareweather.operators.columns import stacked, with_computed
 from fareweather.period import Period
 
 ROUTE = ("pu_location_id", "do_location_id")
@@ -24,11 +29,25 @@ def revenue() -> Column:
 
 
 def end_counts() -> list[Column]:
-    """Aggregates ``pickups`` and ``dropoffs`` over trip ends that carry ``is_pickup``."""
+    """Aggregates ``pickups`` and ``dropoffs`` over ``trip_ends``."""
     is_pickup = F.col("is_pickup")
     return [F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs")]
 
 
+def temperature_sums() -> list[Column]:
+    """Aggregates ``temp_sum`` and ``readings``, from which coarser means follow exactly."""
+    temperature = finite("air_temp")
+    return [F.sum(temperature).alias("temp_sum"), F.count(temperature).alias("readings")]
+
+
+def pooled_temperature() -> list[Column]:
+    """Aggregates ``avg_temp`` and ``readings`` over rows of ``temperature_sums``."""
+    return [
+        F.try_divide(F.sum("temp_sum"), F.sum("readings")).alias("avg_temp"),
+        F.sum("readings").alias("readings"),
+    ]
+
+
 def hour_start(name: str = "hour_start", key: str | Column = "time_id") -> Column:
     """A keyed hour's start as a named output column."""
     return clock.hour_start(key).alias(name)
@@ -44,18 +63,10 @@ def where_within(rows: DataFrame, period: Period | None) -> DataFrame:
     return rows.where(period.holds("time_id") if period else F.isnotnull("time_id"))
 
 
-def timed_pickups(trips: DataFrame, period: Period | None = None) -> DataFrame:
+def timed_pickups(trips: DataFrame) -> DataFrame:
     """Trips with a valid pickup time, as ``pu_time`` and its hour's ``time_id``."""
-    timed = with_computed(
-        trips, pu_time=clock.parse_minute("pu_date"), time_id=clock.hour_key("pu_time")
-    )
-    return where_within(timed, period)
-
-
-def zone_pickups(trips: DataFrame, period: Period | None = None) -> DataFrame:
-    """``timed_pickups`` that name their pickup zone, as ``location_id``."""
-    located = where_present(trips, "pu_location_id")
-    return timed_pickups(located, period).withColumnRenamed("pu_location_id", "location_id")
+    timed = with_computed(trips, pu_time=clock.parse_minute("pu_date"))
+    return with_computed(where_present(timed, "pu_time"), time_id=clock.hour_key("pu_time"))
 
 
 def with_trip_times(trips: DataFrame) -> DataFrame:
@@ -65,55 +76,89 @@ def with_trip_times(trips: DataFrame) -> DataFrame:
     ).withColumn("minutes", clock.minutes_between("pu_time", "do_time"))
 
 
+def by_pickup_zone(trips: DataFrame) -> DataFrame:
+    """The trips that name their pickup zone, with that zone as ``location_id``."""
+    return where_present(trips, "pu_location_id").withColumnRenamed("pu_location_id", "location_id")
+
+
+def trip_ends(trips: DataFrame, *names: str) -> DataFrame:
+    """Two rows per trip, told apart by ``is_pickup``, with each name's ``pu_`` or ``do_`` value."""
+    ends = (
+        {"is_pickup": F.lit(role == "pu"), **{name: f"{role}_{name}" for name in names}}
+        for role in ("pu", "do")
+    )
+    return trips.select("*", stacked(*ends))
+
+
 def with_reading_hour(readings: DataFrame) -> DataFrame:
     """Add ``time_id``, null unless the reading has a valid date and an hour from 0 to 23."""
     return with_computed(readings, time_id=clock.day_hour_key(clock.parse_day("date"), "hour"))
 
 
-def usable_readings(readings: DataFrame, *required: str, period: Period | None = None) -> DataFrame:
+def usable_readings(readings: DataFrame, *required: str) -> DataFrame:
     """Readings with an hour, a finite temperature and a value in each ``required`` column."""
-    candidates = where_present(readings, *required).where(is_finite("air_temp"))
-    return where_within(with_reading_hour(candidates), period)
+    return where_present(with_reading_hour(_measured(readings, *required)), "time_id")
 
 
-def hourly_temperatures(readings: DataFrame, *keys: str, period: Period | None = None) -> DataFrame:
-    """The mean ``air_temp`` of the usable readings per non-null ``keys`` and ``time_id``."""
-    usable = usable_readings(readings, *keys, period=period)
-    return usable.groupBy(*keys, "time_id").agg(F.avg("air_temp").alias("air_temp"))
+def _measured(readings: DataFrame, *required: str) -> DataFrame:
+    return where_present(readings, *required).where(is_finite("air_temp"))
 
 
-def temperature_sums() -> list[Column]:
-    """Aggregates ``temp_sum`` and ``readings``, from which coarser means follow exactly."""
-    temperature = finite("air_temp")
-    return [F.sum(temperature).alias("temp_sum"), F.count(temperature).alias("readings")]
+def per_trip_hour(
+    trips: DataFrame,
+    keys: Sequence[str],
+    sums: Sequence[Column],
+    period: Period | None = None,
+    time: str = "pu_date",
+) -> DataFrame:
+    """Named counts and ``sums`` per ``keys`` and ``time_id``, the hour of a valid ``time``."""
+    spelt = trips.groupBy(*keys, clock.spelt_hour(time).alias("_spelling")).agg(*sums)
+    keyed = with_computed(
+        spelt, _start=clock.parse_spelt_hour("_spelling"), time_id=clock.hour_key("_start")
+    )
+    return _summed_again(keyed, keys, spelt.columns[-len(sums) :], period)
 
 
-def pooled_temperature() -> list[Column]:
-    """Aggregates ``avg_temp`` and ``readings`` over rows of ``temperature_sums``."""
-    return [
-        F.try_divide(F.sum("temp_sum"), F.sum("readings")).alias("avg_temp"),
-        F.sum("readings").alias("readings"),
-    ]
+def per_reading_hour(
+    readings: DataFrame, keys: Sequence[str], sums: Sequence[Column], period: Period | None = None
+) -> DataFrame:
+    """Named counts and ``sums`` per ``keys`` and ``time_id``, over the readings with an hour."""
+    spelt = readings.groupBy(*keys, "date", "hour").agg(*sums)
+    return _summed_again(with_reading_hour(spelt), keys, spelt.columns[-len(sums) :], period)
+
+
+def _summed_again(
+    rows: DataFrame, keys: Sequence[str], sums: Sequence[str], period: Period | None
+) -> DataFrame:
+    hours = where_within(rows, period).groupBy(*keys, "time_id")
+    return hours.agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def area_temperatures(readings: DataFrame, *area: str, period: Period | None = None) -> DataFrame:
+    """The mean finite ``air_temp`` per ``time_id`` and non-null value of the ``area`` columns."""
+    sums = per_reading_hour(_measured(readings, *area), area, temperature_sums(), period)
+    return sums.select(*area, "time_id", (F.col("temp_sum") / F.col("readings")).alias("air_temp"))
+
+
+def sensor_temperatures(readings: DataFrame, *also_by: str) -> DataFrame:
+    """The mean finite ``air_temp`` per ``sensor_id`` and ``time_id``."""
+    hours = usable_readings(readings, "sensor_id", *also_by).groupBy("sensor_id", *also_by, "time_id")
+    return hours.agg(F.avg("air_temp").alias("air_temp"))
 
 
 def zone_hour_temperatures(
     readings: DataFrame, links: DataFrame, period: Period | None = None
 ) -> DataFrame:
     """``avg_temp`` and ``readings`` per zone and hour, over the neighbourhoods linked to it."""
-    return (
-        usable_readings(readings, "nta_code", period=period)
-        .groupBy("nta_code", "time_id")
-        .agg(*temperature_sums())
-        .join(links, "nta_code")
-        .groupBy(*ZONE_HOUR)
-        .agg(*pooled_temperature())
-    )
+    sums = _measured(readings).groupBy("nta_code", "date", "hour").agg(*temperature_sums())
+    linked = where_within(with_reading_hour(sums), period).join(links, "nta_code")
+    return linked.groupBy(*ZONE_HOUR).agg(*pooled_temperature())
 
 
 def zone_hour_pickups(trips: DataFrame, period: Period | None = None) -> DataFrame:
     """``pickups`` and ``revenue`` per zone and hour with a pickup."""
-    cells = zone_pickups(trips, period).groupBy(*ZONE_HOUR)
-    return cells.agg(F.count("*").alias("pickups"), revenue())
+    sums = [F.count("*").alias("pickups"), revenue()]
+    return per_trip_hour(by_pickup_zone(trips), ["location_id"], sums, period)
 
 
 def with_pickups(cells: DataFrame, trips: DataFrame, period: Period | None = None) -> DataFrame:
@@ -124,8 +169,7 @@ def with_pickups(cells: DataFrame, trips: DataFrame, period: Period | None = Non
 
 def pickups_per_zone(trips: DataFrame) -> DataFrame:
     """``pickups`` per ``location_id``, whatever the trips' times."""
-    zones = trips.groupBy(F.col("pu_location_id").alias("location_id"))
-    return zones.agg(F.count("*").alias("pickups"))
+    return by_pickup_zone(trips).groupBy("location_id").agg(F.count("*").alias("pickups"))
 
 
 def trips_per_route(trips: DataFrame) -> DataFrame:

@@ -13,15 +13,15 @@ from pyspark.sql.types import DateType, StructField, StructType
 from fareweather.functions import clock
 from fareweather.functions.values import or_zero
 from fareweather.operators.columns import union_all
-from fareweather.operators.joins import as_lookup, broadcast_bounded
 from fareweather.period import Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders
+from fareweather.plans.star.hours import KnownHours, build_times
 from fareweather.plans.star.staging import Inputs
 from fareweather.plans.star.store import PARTITION_COLUMN, SCHEMAS, StarFolder
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.parquet import read_partitioned, write_partitioned
-from fareweather.sources.scratch import materialize_measured, scratch_folder
+from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
 from fareweather.sources.versioned import Versions
 
@@ -55,17 +55,14 @@ class MonthlyStar:
         are delivered as text, so no scan can skip to a month. Each pass therefore writes several
         months from one scan, and a stop costs only the pass that it interrupts.
         """
-        times, observed = materialize_measured(
-            builders.build_times(inputs.readings, None), hours=F.count("*")
-        )
-        wanted = grain.where_within(times, months).select(clock.month_of("time_id")).distinct()
+        hours = KnownHours.counted(build_times(inputs.readings, None))
+        wanted = grain.where_within(hours.times, months).select(clock.month_of("time_id"))
         skipped = () if redo else self.finished_months()
-        pending = sorted(month for (month,) in wanted.collect() if month not in skipped)
+        pending = sorted(month for (month,) in wanted.distinct().collect() if month not in skipped)
 
-        hours = broadcast_bounded(times.select("time_id"), observed["hours"])
-        locations = as_lookup(self._locations(inputs))
+        locations = self._locations(inputs)
         tables = {
-            "times": times,
+            "times": hours.times,
             "trips": builders.build_trips(inputs.trips, hours),
             "temperatures": builders.build_temperatures(inputs.readings, hours, locations),
         }

@@ -11,13 +11,12 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZTyp
 
 from fareweather import schemas
 from fareweather.functions import clock
-from fareweather.operators.columns import union_all
+from fareweather.operators.columns import union_all, with_computed
 from fareweather.plans import grain
-from fareweather.plans.star.staging import stage_trips
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.literal import empty_table
 from fareweather.sources.parquet import read_partitioned, write_partitioned
-from fareweather.sources.scratch import scratch_folder
+from fareweather.sources.scratch import materialize, scratch_folder
 from fareweather.sources.tables import SourceTables
 
 _PARSED = {name: StructField(name, TimestampNTZType()) for name in ("pu_date", "do_date")}
@@ -38,17 +37,25 @@ class TripLedger:
     path: str
 
     def load(self, delivery: DataFrame, file_month: date) -> None:
-        """Store a delivery's trips. Rows without a valid pickup time are quarantined unchanged."""
-        own = f"file_month={file_month}"
-        raw = delivery.select(*schemas.TRIP_FILE.names)
-        accepted = grain.where_present(stage_trips(raw), "pu_date").select(
-            *raw.columns, clock.first_of_month("pu_date").alias("pickup_month")
-        )
-        write_partitioned(
-            accepted, f"{self.path}/trips/{own}", ["pickup_month"], cluster_by=["pu_location_id"]
+        """Store a delivery's trips. Rows without a valid pickup time are quarantined unchanged.
+
+        Nearly all trips are of the delivery's own month and are written without a shuffle. Only
+        the others are gathered, so that they do not leave a tiny file per task and month.
+        """
+        trips, quarantine = (
+            f"{self.path}/{table}/file_month={file_month}" for table in ("trips", "quarantine")
         )
-        rejected = raw.where(clock.parse_minute("pu_date").isNull())
-        rejected.write.parquet(f"{self.path}/quarantine/{own}", mode="overwrite")
+        columns = schemas.TRIP_FILE.names
+        raw = with_computed(delivery.select(*columns), pu_time=clock.parse_minute("pu_date"))
+        month = clock.first_of_month("pu_time")
+        parsed = {"pu_date": F.col("pu_time"), "do_date": clock.parse_minute("do_date")}
+
+        others = materialize(raw.where(~month.eqNullSafe(file_month)))
+        strays = others.withColumns(parsed).select(*columns, month.alias("pickup_month"))
+        write_partitioned(grain.where_present(strays, "pu_date"), trips, ["pickup_month"])
+        others.where(month.isNull()).select(*columns).write.parquet(quarantine, mode="overwrite")
+        own = raw.where(month == file_month).withColumns(parsed).select(*columns)
+        own.write.parquet(f"{trips}/pickup_month={file_month}")
 
     def trips(self) -> DataFrame:
         """The accepted trips of all deliveries, with parsed times."""

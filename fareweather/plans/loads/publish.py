@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions.values import missing_cells
-from fareweather.operators.checks import summarise_tables, with_verdict
+from fareweather.operators import checks
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans.star.builders import Star, StarRules, build_star
 from fareweather.plans.star.jobs import expected_rows
@@ -21,15 +21,22 @@ _COMPLETE, _INCOMPLETE = "complete=true", "complete=false"
 
 
 def publish_star(
-    spark: SparkSession, files: InputFiles, root: str, rules: StarRules = StarRules()
+    spark: SparkSession,
+    files: InputFiles,
+    root: str,
+    rules: StarRules = StarRules(),
+    enforce: bool = False,
 ) -> DataFrame:
     """Build a release out of sight, set incomplete rows aside, and publish it if the gate passes.
 
     Rows with a null or NaN replace the content of ``<root>/quarantine/<table>``. Readers keep the
-    previous release if the gate fails or the job stops. Returns the row counts per table.
+    previous release if the gate fails or the job stops. Returns the row counts per table; with
+    ``enforce``, a failed gate raises a ``QualityError`` instead.
     """
     versions = Versions(spark, root)
     base, release = versions.current(), versions.new_folder()
+    complete: dict[str, DataFrame] = {}
+    incomplete: dict[str, DataFrame] = {}
 
     def sort_out(name: str, table: DataFrame) -> DataFrame:
         """One write separates the complete rows, so the files are parsed only once."""
@@ -43,12 +50,11 @@ def publish_star(
         incomplete[name].write.parquet(f"{root}/quarantine/{name}", mode="overwrite")
         return complete[name].unionByName(incomplete[name])
 
-    complete: dict[str, DataFrame] = {}
-    incomplete: dict[str, DataFrame] = {}
     build_star(Inputs.from_files(spark, files), rules, keep=sort_out)
 
-    checked = with_verdict(summarise_tables(complete), expected_rows(rules.period))
-    set_aside = summarise_tables(incomplete).select(
+    expected = expected_rows(rules.period)
+    checked = checks.with_verdict(checks.summarise_tables(complete), expected)
+    set_aside = checks.summarise_tables(incomplete).select(
         "table_name", F.col("row_count").alias("quarantined_rows")
     )
     report, gate = materialize_measured(
@@ -56,6 +62,8 @@ def publish_star(
     )
     if gate["passed"]:
         versions.commit(base, {name: f"{release}/{name}/{_COMPLETE}" for name in complete})
+    elif enforce:
+        checks.enforce(checks.check_report(report, expected))
     return report.select(
         "table_name",
         (F.col("row_count") + F.col("quarantined_rows")).alias("built_rows"),
@@ -65,6 +73,11 @@ def publish_star(
     )
 
 
+def has_release(spark: SparkSession, root: str) -> bool:
+    """Whether a star has been published at ``root``."""
+    return bool(Versions(spark, root).current().folders)
+
+
 def read_published(spark: SparkSession, root: str) -> Star:
     """The four tables of the current release."""
     versions = Versions(spark, root)

@@ -11,7 +11,7 @@ WITH examined AS (
            list_count(list_select(cells, [2, 4, 5, 6, 7]))
            > list_count(list_select(ints, [4, 7])) + list_count(list_select(doubles, [2, 5, 6])),
            (regexp_full_match(cells[3], '\d\d?/\d\d?/\d{4}') AND ints[4] BETWEEN 0 AND 23
-            AND try_strptime(cells[3], '%m/%d/%Y') IS NOT NULL) IS NOT TRUE
+            AND year(try_strptime(cells[3], '%m/%d/%Y')) > 0) IS NOT TRUE
     FROM line_cells
     WHERE source = 'readings'
 )

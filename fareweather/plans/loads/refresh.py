@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareweather import schemas
 from fareweather.plans import grain
 from fareweather.plans.star.builders import build_locations, locations_from
-from fareweather.plans.star.staging import stage_ntas, stage_zones
+from fareweather.plans.star.staging import nta_rows
 from fareweather.plans.star.store import StarFolder
 from fareweather.sources.delimited import split_lines, typed_cells
 from fareweather.sources.filesystem import Folder
@@ -50,7 +50,7 @@ def location_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_locations(folder: StarFolder, zones: DataFrame, ntas: DataFrame) -> DataFrame:
-    """Apply a new edition of staged zones to the stored dimension, and return what changed."""
+    """Apply a new edition of the zones to the stored dimension, and return what changed."""
     changes = materialize(location_changes(folder.read("locations"), build_locations(zones, ntas)))
     remaining = changes.where(F.col("change") != "deleted")
     folder.write("locations", remaining.select(*schemas.LOCATIONS.names))
@@ -63,5 +63,5 @@ def locations_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     folder = StarFolder(spark, output or scratch_folder(spark, "star"))
     if not Folder(spark, folder.path).has("locations"):
         folder.write("locations", locations_from(tables))
-    zones = stage_zones(zone_edition(tables.zone_lines()))
-    return refresh_locations(folder, zones, stage_ntas(tables.nta_documents()))
+    zones = zone_edition(tables.zone_lines())
+    return refresh_locations(folder, zones, nta_rows(tables.nta_documents()))

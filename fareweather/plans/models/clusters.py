@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
-from fareweather.functions.values import or_zero
+from fareweather.functions.values import sum_where
 from fareweather.operators.clustering import k_means
 from fareweather.plans import grain
 from fareweather.sources.tables import SourceTables
@@ -18,16 +18,13 @@ def zone_demand_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 4, least_pickups: int = 24
 ) -> DataFrame:
     """Group zones by the shape of their daily demand, such as morning, evening and night zones."""
-    shares = (
-        or_zero(F.sum(F.when(F.col("hour") == hour, F.col("count")))) / F.sum("count")
-        for hour in range(_HOURS)
-    )
+    hour, pickups = clock.hour_of_day("time_id"), F.sum("pickups")
+    shares = (sum_where(F.col("hour") == nth, "pickups") / pickups for nth in range(_HOURS))
     profiles = (
-        grain.zone_pickups(SourceTables(spark, data_dir).trips())
-        .groupBy("location_id", clock.hour_of_day("time_id").alias("hour"))
-        .count()
+        grain.zone_hour_pickups(SourceTables(spark, data_dir).trips())
+        .withColumn("hour", hour)
         .groupBy("location_id")
-        .agg(F.sum("count").alias("pickups"), F.array(*shares).alias("profile"))
+        .agg(pickups.alias("pickups"), F.array(*shares).alias("profile"))
         .where(F.col("pickups") >= least_pickups)
     )
     return k_means(profiles, "location_id", "profile", _HOURS, clusters).select(

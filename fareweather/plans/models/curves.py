@@ -1,19 +1,28 @@
-"""The piecewise-linear effect of temperature on demand, shared by the demand models."""
+"""Each zone's piecewise-linear response to temperature, shared by the demand models.
+
+They work on one row per zone and hour, with its ``slot`` of the day, its ``avg_temp``, the pickups
+``seen`` in it (null if they are not to be learnt from) and the pickups ``usual`` at such a time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fareweather.functions.values import ColumnOrName, as_column, or_zero
-from fareweather.operators.regression import LinearFit, fit_linear
+from fareweather.functions.values import ColumnOrName, add_up, as_column, clamp, or_zero
+from fareweather.operators.regression import fit_linear
 
-_SEGMENTS = 5
-# Before any evidence, one degree is taken to move demand by about 2%: 1 / 0.02 ** 2.
-SLOPE_RIDGE = 2500.0
+RAMPS = tuple(f"ramp_{segment}" for segment in range(5))
+# How a zone's bend changes the slope of each segment, from the coldest to the hottest.
+_BEND = (-1.0, -0.5, 0.0, 0.5, 1.0)
+# Before any evidence, a degree is taken to move the city's demand by about 2%, and a zone's by
+# about 1.5% more or less than the city's.
+_CITY_RIDGE = 1 / 0.02**2
+_ZONE_RIDGE = 1 / 0.015**2
 
 
 @dataclass(frozen=True)
@@ -23,54 +32,66 @@ class Knots:
     points: tuple[float, ...]
 
     @classmethod
-    def spanning(cls, cells: DataFrame) -> Knots:
-        """Knots one standard deviation of ``avg_temp`` apart, centred on its mean."""
-        centre, spread = cells.agg(F.avg("avg_temp"), F.stddev_pop("avg_temp")).first()
+    def around(cls, centre: float | None, spread: float | None) -> Knots:
+        """Knots at whole degrees, about one ``spread`` apart."""
         step = max(round(spread or 0), 1)
-        low = round((centre or 0) - step * _SEGMENTS / 2)
-        return cls(tuple(float(low + step * index) for index in range(_SEGMENTS + 1)))
-
-    def ramps(self, temperature: ColumnOrName) -> list[Column]:
-        """Per segment, how many of its degrees the temperature has climbed; null for null."""
-        return [clamp(temperature, low, high) - low for low, high in pairwise(self.points)]
-
-
-@dataclass(frozen=True)
-class CityCurve:
-    """The citywide relative change in demand with temperature, up to a constant."""
+        low = round((centre or 0) - step * len(RAMPS) / 2)
+        return cls(tuple(float(low + step * index) for index in range(len(RAMPS) + 1)))
 
-    knots: Knots
-    fit: LinearFit
+    def ramps(self, temperature: str) -> list[Column]:
+        """Per segment, the temperature held within it; null for null."""
+        return [clamp(temperature, low, high) for low, high in pairwise(self.points)]
 
-    def lift(self, temperature: ColumnOrName) -> Column:
-        return self.fit.effect(self.knots.ramps(temperature))
 
-
-def clamp(value: ColumnOrName, low: float, high: float) -> Column:
-    """The value held within ``low`` and ``high``; null for null."""
-    value = as_column(value)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def same_zone_and_slot() -> WindowSpec:
+def like_hours() -> WindowSpec:
     """The hours that share a zone, a time of day and a kind of day."""
     return Window.partitionBy("location_id", "slot")
 
 
-def above_usual(value: Column) -> Column:
-    """Window expression: a value less its mean in the ``seen`` hours of the same zone and slot.
+def with_ramps(cells: DataFrame, knots: Knots) -> DataFrame:
+    """Add ``RAMPS``: each ramp less its mean over the like hours that were seen, or 0 if unknown.
 
-    It is 0 where either is unknown. Comparing only like hours keeps the afternoon rush from being
-    put down to the afternoon heat.
+    Comparing only like hours keeps the afternoon rush from being put down to the afternoon heat.
     """
-    return or_zero(value - F.avg(F.when(F.isnotnull("seen"), value)).over(same_zone_and_slot()))
+    seen, alike = F.isnotnull("seen"), like_hours()
+    centred = (or_zero(ramp - F.avg(F.when(seen, ramp)).over(alike)) for ramp in knots.ramps("avg_temp"))
+    return cells.withColumns(dict(zip(RAMPS, centred)))
 
 
-def fit_city_curve(cells: DataFrame) -> CityCurve:
-    """Fit how ``seen`` pickups depart from the ``usual`` ones with ``avg_temp``, over all zones."""
-    known = F.isnotnull("seen")
-    knots = Knots.spanning(cells.where(known))
-    terms = {f"ramp_{nth}": above_usual(ramp) for nth, ramp in enumerate(knots.ramps("avg_temp"))}
-    examples = cells.withColumns(terms).where(known)
-    ratio = F.try_divide("seen", "usual")
-    return CityCurve(knots, fit_linear(examples, list(terms), ratio, F.col("usual"), SLOPE_RIDGE))
+def fit_slopes(cells: DataFrame) -> DataFrame:
+    """Per ``location_id``, the ``slopes``: relative change in demand per degree of each segment.
+
+    They are the city's slopes plus a tilt and a bend of the zone's own. Both are shrunk towards 0,
+    so a busy zone can differ in shape while a quiet one follows the city.
+    """
+    seen, usual = F.col("seen"), F.col("usual")
+    cells, ramps = cells.where(seen.isNotNull()), [F.col(name) for name in RAMPS]
+    city = fit_linear(
+        cells, F.array(*ramps), len(ramps), F.try_divide(seen, usual), usual, _CITY_RIDGE
+    )
+    zones = (
+        cells.select(
+            "location_id",
+            "usual",
+            add_up(ramps).alias("x"),
+            add_up(weight * ramp for weight, ramp in zip(_BEND, ramps)).alias("z"),
+            (seen - usual * (1 + city.effect(ramps))).alias("y"),
+        )
+        .groupBy("location_id")
+        .agg(
+            F.expr(f"sum(usual * x * x) + {_ZONE_RIDGE} AS xx"),
+            F.expr(f"sum(usual * z * z) + {_ZONE_RIDGE} AS zz"),
+            F.expr("sum(usual * x * z) AS xz"),
+            F.expr("sum(x * y) AS xy"),
+            F.expr("sum(z * y) AS zy"),
+        )
+    )
+    tilt = F.expr("(zz * xy - xz * zy) / (xx * zz - xz * xz)")
+    bend = F.expr("(xx * zy - xz * xy) / (xx * zz - xz * xz)")
+    slopes = (slope + tilt + weight * bend for slope, weight in zip(city.coefficients, _BEND))
+    return zones.select("location_id", F.array(*slopes).alias("slopes"))
+
+
+def lift(ramps: Sequence[ColumnOrName]) -> Column:
+    """The relative change in demand that a row's ``slopes`` give these ramps."""
+    return add_up(F.get("slopes", segment) * as_column(ramp) for segment, ramp in enumerate(ramps))

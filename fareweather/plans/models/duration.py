@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
-from fareweather.functions.values import or_zero
+from fareweather.functions.values import clamp, or_zero
 from fareweather.operators.columns import with_computed
 from fareweather.operators.joins import as_lookup
 from fareweather.operators.regression import LinearFit, fit_linear
 from fareweather.period import midnight_key
 from fareweather.plans import grain
-from fareweather.plans.models.curves import clamp
 from fareweather.sources.scratch import materialize, materialize_measured
 from fareweather.sources.tables import SourceTables
 
@@ -36,9 +35,21 @@ _RIDGE = 1.0
 _ZONE_PRIOR = 100
 
 
-def _terms() -> list[Column]:
+def _distance_terms() -> list[Column]:
     reach = F.log1p("trip_distance")
-    return [reach, reach**2, reach**3, *((F.col("slot") == n).cast("int") for n in range(_SLOTS))]
+    return [reach, reach * reach, reach * reach * reach]
+
+
+def _features() -> Column:
+    """The distance terms, and then one indicator per slot of the day."""
+    slots = F.sequence(F.lit(0), F.lit(_SLOTS - 1))
+    indicators = F.transform(slots, lambda slot: (slot == F.col("slot")).cast("double"))
+    return F.concat(F.array(*_distance_terms()), indicators)
+
+
+def _log_minutes(fit: LinearFit) -> Column:
+    slot_effects = F.lit(list(fit.coefficients[-_SLOTS:]))
+    return fit.intercept + fit.effect(_distance_terms()) + slot_effects[F.col("slot")]
 
 
 @dataclass(frozen=True)
@@ -51,14 +62,15 @@ class DurationModel:
     @classmethod
     def train(cls, trips: DataFrame) -> DurationModel:
         """Learn from ``plausible_trips``, in two aggregating passes over them."""
-        target = F.log("minutes")
-        cells = trips.groupBy("slot", F.round("trip_distance", 2).alias("trip_distance")).agg(
+        target, hundredths = F.log("minutes"), F.rint(F.col("trip_distance") * 100) / 100
+        cells = trips.groupBy("slot", hundredths.alias("trip_distance")).agg(
             F.avg(target).alias("target"), F.count("*").alias("trips")
         )
-        fit = fit_linear(cells, _terms(), F.col("target"), F.col("trips"), _RIDGE)
+        width = len(_distance_terms()) + _SLOTS
+        fit = fit_linear(cells, _features(), width, F.col("target"), F.col("trips"), _RIDGE)
         routes = materialize(
             trips.groupBy(*grain.ROUTE).agg(
-                F.sum(target - fit.predict(_terms())).alias("left"), F.count("*").alias("trips")
+                F.sum(target - _log_minutes(fit)).alias("left"), F.count("*").alias("trips")
             )
         )
         zone_effects = {}
@@ -74,7 +86,7 @@ class DurationModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. A zone that is null or new has no effect."""
-        scored = trips.withColumn("_log", self.fit.predict(_terms()))
+        scored = trips.withColumn("_log", _log_minutes(self.fit))
         for zone, effects in self.zone_effects.items():
             scored = (
                 scored.join(effects, zone, "left")

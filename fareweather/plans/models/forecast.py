@@ -17,9 +17,10 @@ from fareweather.functions.values import or_zero
 from fareweather.operators.columns import with_each
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
-from fareweather.plans.models.curves import above_usual, fit_city_curve
+from fareweather.plans.models import curves
 from fareweather.plans.weather.zone_hours import zone_temperatures
 from fareweather.sources.scratch import materialize, materialize_measured
+from fareweather.sources.settings import all_cores
 from fareweather.sources.tables import SourceTables
 
 _log = logging.getLogger(__name__)
@@ -57,6 +58,8 @@ def forecast(grid: DataFrame, first_test_hour: int) -> DataFrame:
             }
         ),
         mean=or_zero(F.avg("seen")),
+        centre=F.avg("avg_temp"),
+        spread=F.stddev_pop("avg_temp"),
     )
     city_shape = cells.groupBy("slot").agg(F.avg("seen").alias("usual"))
     city_weather = cells.groupBy("time_id").agg(F.avg("avg_temp").alias("city_temp"))
@@ -67,16 +70,23 @@ def forecast(grid: DataFrame, first_test_hour: int) -> DataFrame:
     )
     for keys, prior in _PRIORS.items():
         cells = cells.withColumn("usual", F.col("usual") * _seen_over_usual(keys, prior))
-    cells = materialize(cells)
-
-    lift = above_usual(fit_city_curve(cells).lift("avg_temp"))
-    return cells.select(
-        *grain.ZONE_HOUR,
-        "pickups",
-        F.avg("seen").over(Window.partitionBy("location_id")).alias("zone_mean"),
-        F.col("usual").alias("without_temperature"),
-        (F.col("usual") * F.greatest(1 + lift, F.lit(0))).alias("with_temperature"),
-    ).where(F.col("time_id") >= first_test_hour)
+    cells = materialize(
+        curves.with_ramps(cells, curves.Knots.around(training["centre"], training["spread"]))
+        .withColumn("zone_mean", F.avg("seen").over(Window.partitionBy("location_id")))
+        .drop("hour", "slot", "avg_temp", "city_temp")
+    )
+    weather = F.greatest(1 + curves.lift(curves.RAMPS), F.lit(0))
+    return (
+        cells.where(F.col("time_id") >= first_test_hour)
+        .join(curves.fit_slopes(cells), "location_id")
+        .select(
+            *grain.ZONE_HOUR,
+            "pickups",
+            "zone_mean",
+            F.col("usual").alias("without_temperature"),
+            (F.col("usual") * weather).alias("with_temperature"),
+        )
+    )
 
 
 def _seen_over_usual(keys: tuple[str, ...], prior: float) -> Column:
@@ -92,7 +102,8 @@ def _rmse(predicted: str) -> Column:
 def _tested(tables: SourceTables, period: Period, test_days: int) -> DataFrame:
     if not 0 < test_days < period.days:
         raise ValueError(f"cannot hold out {test_days} of the period's {period.days} days")
-    return forecast(zone_hour_grid(tables, period), period.last_hour + 1 - 24 * test_days)
+    with all_cores(tables.spark):
+        return forecast(zone_hour_grid(tables, period), period.last_hour + 1 - 24 * test_days)
 
 
 def demand_forecast(

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
 from fareweather.functions.stats import varies
-from fareweather.functions.values import ColumnOrName
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans.models import curves
 from fareweather.plans.weather.zone_hours import measured_zone_hours
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, materialize_measured
 from fareweather.sources.tables import SourceTables
 
-# Before any evidence, a zone is taken to be about 15% off the city's curve at its ends.
-_DEPARTURE_RIDGE = 1 / 0.15**2
-
 
 def temperature_effect_model(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
@@ -58,38 +54,35 @@ def temperature_effect_model(
 
 
 def response_curves(zone_hours: DataFrame, warming: float) -> DataFrame:
-    """Each zone's response curve, from rows of ``pickups`` and ``avg_temp`` per zone and hour.
-
-    A zone's curve is the city's piecewise-linear one plus a tilt and a bend of its own. Both are
-    shrunk towards 0, so a busy zone can differ in shape while a quiet one follows the city.
-    """
-    cells = materialize(
-        zone_hours.withColumns(
-            {"slot": clock.day_slot("time_id"), "seen": F.col("pickups")}
-        ).withColumn("usual", F.avg("seen").over(curves.same_zone_and_slot()))
+    """Each zone's response curve, from rows of ``pickups`` and ``avg_temp`` per zone and hour."""
+    cells, climate = materialize_measured(
+        zone_hours.withColumns({"slot": clock.day_slot("time_id"), "seen": F.col("pickups")}),
+        centre=F.avg("avg_temp"),
+        spread=F.stddev_pop("avg_temp"),
     )
-    city = curves.fit_city_curve(cells)
+    knots = curves.Knots.around(**climate)
+    cells = cells.withColumn("usual", F.avg("seen").over(curves.like_hours()))
+    cells = materialize(curves.with_ramps(cells, knots))
 
-    def lift(temperature: ColumnOrName) -> Column:
-        reach = _reach(city.knots, temperature)
-        return city.lift(temperature) + F.col("tilt") * reach + F.col("bend") * reach**2
-
-    usual, now = F.col("usual"), F.col("avg_temp")
-    change = F.greatest(lift(now + warming) - lift(now), F.lit(-1))
+    usual = F.col("usual")
+    now, warmer, at_knot = (
+        curves.lift(knots.ramps(column)) for column in ("avg_temp", "warmer_temp", "temperature")
+    )
     zones = (
-        cells.join(_departures(cells, city), "location_id")
-        .groupBy("location_id", "tilt", "bend")
+        cells.withColumn("warmer_temp", F.col("avg_temp") + warming)
+        .join(curves.fit_slopes(cells), "location_id")
+        .groupBy("location_id", "slopes")
         .agg(
             F.count("*").alias("hours"),
             F.sum("pickups").alias("pickups"),
-            F.sum(usual * (1 + change)).alias("pickups_if_warmer"),
-            F.try_divide(F.sum(usual * lift(now)), F.sum(usual)).alias("mean_lift"),
-            F.min(now).alias("coldest"),
-            F.max(now).alias("warmest"),
+            F.sum(usual * F.greatest(1 + warmer - now, F.lit(0))).alias("pickups_if_warmer"),
+            F.try_divide(F.sum(usual * now), F.sum(usual)).alias("mean_lift"),
+            F.min("avg_temp").alias("coldest"),
+            F.max("avg_temp").alias("warmest"),
         )
-        .withColumn("temperature", F.explode(F.lit(list(city.knots.points))))
+        .withColumn("temperature", F.explode(F.lit(list(knots.points))))
     )
-    response = F.greatest(1 + lift("temperature") - F.col("mean_lift"), F.lit(0))
+    response = F.greatest(1 + at_knot - F.col("mean_lift"), F.lit(0))
     return zones.select(
         "location_id",
         "temperature",
@@ -103,33 +96,6 @@ def response_curves(zone_hours: DataFrame, warming: float) -> DataFrame:
     )
 
 
-def _reach(knots: curves.Knots, temperature: ColumnOrName) -> Column:
-    """The temperature's place between the outer knots, from -1 to 1."""
-    low, high = knots.points[0], knots.points[-1]
-    return (2 * curves.clamp(temperature, low, high) - low - high) / (high - low)
-
-
-def _departures(cells: DataFrame, city: curves.CityCurve) -> DataFrame:
-    """Per zone, the ``tilt`` and ``bend`` that best explain what the city's curve leaves over."""
-    usual, reach = F.col("usual"), _reach(city.knots, "avg_temp")
-    x, z, left = F.col("x"), F.col("z"), F.col("left")
-    centred = cells.withColumns(
-        {
-            "x": curves.above_usual(reach),
-            "z": curves.above_usual(reach**2),
-            "left": F.col("seen") - usual * (1 + curves.above_usual(city.lift("avg_temp"))),
-        }
-    )
-    xx = F.sum(usual * x * x) + _DEPARTURE_RIDGE
-    zz = F.sum(usual * z * z) + _DEPARTURE_RIDGE
-    xz, xy, zy = F.sum(usual * x * z), F.sum(x * left), F.sum(z * left)
-    determinant = xx * zz - xz * xz
-    return centred.groupBy("location_id").agg(
-        ((zz * xy - xz * zy) / determinant).alias("tilt"),
-        ((xx * zy - xz * xy) / determinant).alias("bend"),
-    )
-
-
 def temperature_response_curve(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH, warming: float = 5.0
 ) -> DataFrame:

@@ -58,7 +58,7 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group zones into districts that keep their trips among themselves, starting from boroughs."""
+    """Group zones into districts that keep trips to themselves at least as well as boroughs do."""
     tables = SourceTables(spark, data_dir)
     # As an array, an unknown borough is a label like any other.
     boroughs = tables.zones().select("location_id", F.array("boro_name")).toDF("node", "community")

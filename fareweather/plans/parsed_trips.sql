@@ -8,6 +8,7 @@ FROM (
     FROM (
         SELECT *, list_transform([pu_date, do_date], lambda text: CASE
             WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?')
+             AND text NOT LIKE '%/0000 %'
             THEN date_trunc('minute', try_strptime(text, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']))
         END) AS parsed
         FROM taxi_trips

@@ -25,7 +25,7 @@ def heat_island_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     same_hour = Window.partitionBy("time_id")
     at_night = clock.hour_of_day("time_id") <= _LAST_NIGHT_HOUR
     excesses = materialize(
-        grain.hourly_temperatures(SourceTables(spark, data_dir).readings(), "nta_code")
+        grain.area_temperatures(SourceTables(spark, data_dir).readings(), "nta_code")
         .withColumns(
             {
                 "excess": F.col("air_temp") - F.avg("air_temp").over(same_hour),
@@ -56,7 +56,7 @@ def install_type_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     own = F.col("air_temp")
     others = F.try_divide(F.sum(own).over(nearby) - own, F.count("*").over(nearby) - 1)
     return (
-        grain.hourly_temperatures(readings, "nta_code", "install_type")
+        grain.area_temperatures(readings, "nta_code", "install_type")
         .withColumn("difference", own - others)
         .where(F.isnotnull("difference"))
         .groupBy("install_type", clock.hour_of_day("time_id").alias("hour_of_day"))
@@ -70,7 +70,7 @@ def daily_temperature_summary(
     """Roll hourly temperatures up to daily lows, highs and hot hours per neighbourhood."""
     hour, level = clock.hour_of_day("time_id"), comparable("air_temp")
     return (
-        grain.hourly_temperatures(SourceTables(spark, data_dir).readings(), "nta_code")
+        grain.area_temperatures(SourceTables(spark, data_dir).readings(), "nta_code")
         .groupBy("nta_code", clock.day_of("time_id").alias("day"))
         .agg(
             F.count("*").alias("hours"),

@@ -58,7 +58,7 @@ def sensor_peer_outliers(
     """
     peers = ["nta_code", "time_id"]
     readings = SourceTables(spark, data_dir).readings()
-    sensors = materialize(grain.hourly_temperatures(readings, "nta_code", "sensor_id"))
+    sensors = materialize(grain.sensor_temperatures(readings, "nta_code"))
     histogram = sensors.groupBy(*peers, "air_temp").count()
     median = ranks.median("air_temp")
     groups = (
@@ -114,6 +114,6 @@ def sensor_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_gap_interpolation(spark: SparkSession, data_dir: str, longest_gap: int = 6) -> DataFrame:
     """Make a regular hourly series per sensor, bridging short outages with a straight line."""
-    hourly = grain.hourly_temperatures(SourceTables(spark, data_dir).readings(), "sensor_id")
+    hourly = grain.sensor_temperatures(SourceTables(spark, data_dir).readings())
     filled = series.interpolate(hourly, _SENSOR, "time_id", "air_temp", longest_gap=longest_gap)
     return filled.select("sensor_id", grain.hour_start(), "air_temp", "interpolated")

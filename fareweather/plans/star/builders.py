@@ -1,4 +1,4 @@
-"""From staged inputs to the star's two dimensions and two facts."""
+"""From the four inputs to the star's two dimensions and two facts."""
 
 from __future__ import annotations
 
@@ -7,21 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fareweather import schemas
-from fareweather.functions import clock
-from fareweather.operators.joins import as_lookup, broadcast_bounded
-from fareweather.period import STUDY_MONTH, Period, midnight_key
+from fareweather.operators.joins import as_lookup
+from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
-from fareweather.plans.star.staging import (
-    Inputs,
-    stage_ntas,
-    stage_readings,
-    stage_trips,
-    stage_zones,
-)
+from fareweather.plans.star import staging
+from fareweather.plans.star.hours import KnownHours, build_times
 from fareweather.sources.tables import SourceTables
 
 
@@ -59,28 +52,14 @@ class StarRules:
         return self.period.start.replace(day=1) if self.year_blind else None
 
 
-def build_times(readings: DataFrame, period: Period | None) -> DataFrame:
-    """One row per hour of the period in which any staged reading was taken.
-
-    The hours are observed and not generated, so that the row count reveals a citywide outage.
-    """
-    keys = readings.select(clock.day_hour_key("date", "hour").alias("time_id"))
-    hours = grain.where_within(keys, period).distinct()
-    return hours.withColumns(clock.calendar_parts("time_id")).select(*schemas.TIMES.names)
-
-
-def hours_of(times: DataFrame, period: Period) -> DataFrame:
-    """The keys of a period's time dimension, to join to. The period's length bounds their size."""
-    return broadcast_bounded(times.select("time_id"), period.hours)
-
-
 def build_locations(zones: DataFrame, ntas: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """One row per pair of a zone's name and an exactly equal neighbourhood name.
 
     Nothing is deduplicated. Pass ``also_on=["boro_name"]`` to match within boroughs only.
     """
     shared = ["nta_name", *also_on]
-    return zones.join(ntas.select(*shared, "nta_code"), shared).select(*schemas.LOCATIONS.names)
+    codes = staging.stage_ntas(ntas).select(*shared, "nta_code")
+    return staging.stage_zones(zones).join(codes, shared).select(*schemas.LOCATIONS.names)
 
 
 def links_of(locations: DataFrame) -> DataFrame:
@@ -88,46 +67,32 @@ def links_of(locations: DataFrame) -> DataFrame:
     return grain.where_present(locations, "nta_code").select("location_id", "nta_code").distinct()
 
 
-def with_time_key(
-    rows: DataFrame, hours: DataFrame, name: str, key: Column, how: str = "inner"
-) -> DataFrame:
-    """Look ``key`` up among the dimension's ``hours`` and add it as ``name``."""
-    return rows.join(hours.select(F.col("time_id").alias(name)), key == F.col(name), how)
-
-
-def build_trips(trips: DataFrame, hours: DataFrame, blind_month: date | None = None) -> DataFrame:
-    """The staged trips that start and end in known hours, with hour keys in place of times."""
-    for role in ("pu", "do"):
-        if blind_month:
-            key = _year_blind_key(blind_month, f"{role}_day", f"{role}_hour")
-        else:
-            key = clock.hour_key(f"{role}_date")
-        trips = with_time_key(trips, hours, f"{role}_date_id", key)
+def build_trips(trips: DataFrame, hours: KnownHours, blind_month: date | None = None) -> DataFrame:
+    """The trips that start and end in known hours, with hour keys in place of their times."""
+    if blind_month:
+        trips = staging.stage_trips(trips)
+        trips = hours.key_year_blind(trips, "pu_date_id", blind_month, "pu_day", "pu_hour")
+        trips = hours.key_year_blind(trips, "do_date_id", blind_month, "do_day", "do_hour")
+    else:
+        trips = hours.key_trips(hours.key_trips(trips, "pu_date"), "do_date")
     return trips.select(*schemas.TRIPS.names)
 
 
 def build_temperatures(
-    readings: DataFrame, hours: DataFrame, locations: DataFrame, blind_month: date | None = None
+    readings: DataFrame, hours: KnownHours, locations: DataFrame, blind_month: date | None = None
 ) -> DataFrame:
-    """One row per staged reading of a known hour and ``locations`` row with its code."""
+    """One row per reading of a known hour and ``locations`` row with its neighbourhood code."""
     if blind_month:
-        key = _year_blind_key(blind_month, "day", "hour")
+        staged = staging.stage_readings(readings)
+        keyed = hours.key_year_blind(staged, "time_id", blind_month, "day", "hour")
     else:
-        key = clock.day_hour_key("date", "hour")
-    return (
-        with_time_key(readings, hours, "time_id", key)
-        .join(locations.select("nta_code", "location_id"), "nta_code")
-        .select(*schemas.TEMPERATURES.names)
-    )
-
-
-def _year_blind_key(month: date, day: str, hour: str) -> Column:
-    matches = (F.col("month") == month.month) & F.col(hour).between(0, 23)
-    return F.when(matches, midnight_key(month) + (F.col(day) - 1) * 24 + F.col(hour)).cast("long")
+        keyed = hours.key_readings(readings)
+    zones = as_lookup(locations.select("nta_code", "location_id"))
+    return keyed.join(zones, "nta_code").select(*schemas.TEMPERATURES.names)
 
 
 def build_star(
-    inputs: Inputs,
+    inputs: staging.Inputs,
     rules: StarRules = StarRules(),
     keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table,
 ) -> Star:
@@ -138,8 +103,8 @@ def build_star(
     """
     times = keep("times", build_times(inputs.readings, rules.period))
     locations = keep("locations", build_locations(inputs.zones, inputs.ntas))
-    hours = hours_of(times, rules.period)
-    bridge = as_lookup(links_of(locations) if rules.distinct_links else locations)
+    hours = KnownHours(times, rules.period.hours)
+    bridge = links_of(locations) if rules.distinct_links else locations
     trips = build_trips(inputs.trips, hours, rules.blind_month)
     temperatures = build_temperatures(inputs.readings, hours, bridge, rules.blind_month)
     return Star(times, locations, keep("trips", trips), keep("temperatures", temperatures))
@@ -147,17 +112,17 @@ def build_star(
 
 def star_from(tables: SourceTables, period: Period) -> Star:
     """The star of a period, straight from the source tables."""
-    return build_star(Inputs.from_tables(tables), StarRules(period))
+    return build_star(staging.Inputs.from_tables(tables), StarRules(period))
 
 
-def times_from(tables: SourceTables, period: Period | None) -> DataFrame:
-    """The time dimension, straight from the source tables."""
-    return build_times(stage_readings(tables.readings()), period)
+def hours_from(tables: SourceTables, period: Period) -> KnownHours:
+    """The time dimension of a period, straight from the source tables."""
+    return KnownHours(build_times(tables.readings(), period), period.hours)
 
 
 def locations_from(tables: SourceTables) -> DataFrame:
     """The location dimension, straight from the source tables."""
-    return build_locations(stage_zones(tables.zones()), stage_ntas(tables.nta_documents()))
+    return build_locations(tables.zones(), staging.nta_rows(tables.nta_documents()))
 
 
 def links_from(tables: SourceTables) -> DataFrame:
@@ -166,5 +131,5 @@ def links_from(tables: SourceTables) -> DataFrame:
 
 
 def trips_from(tables: SourceTables, period: Period) -> DataFrame:
-    """The trips fact, straight from the source tables."""
-    return build_trips(stage_trips(tables.trips()), hours_of(times_from(tables, period), period))
+    """The trips fact of a period, straight from the source tables."""
+    return build_trips(tables.trips(), hours_from(tables, period))

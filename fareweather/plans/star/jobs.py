@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.operators.checks import summarise_tables, with_verdict
-from fareweather.operators.joins import as_lookup, broadcast_bounded
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders
 from fareweather.plans.star.builders import StarRules
-from fareweather.plans.star.staging import InputFiles, Inputs, stage_readings, stage_trips
+from fareweather.plans.star.hours import KnownHours, build_times
+from fareweather.plans.star.staging import InputFiles, Inputs
 from fareweather.plans.star.store import StarFolder
 from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
@@ -39,22 +39,14 @@ def build_from_files(files: InputFiles, folder: StarFolder, rules: StarRules) ->
     return with_verdict(summary, expected_rows(rules.period))
 
 
-def with_hour_starts(
-    fact: DataFrame, times: DataFrame, period: Period | None, **names: str
-) -> DataFrame:
-    """Resolve a fact's time keys through the dimension; ``names`` maps key to new column."""
-    day = F.make_date("year", "month", "day").cast("timestamp_ntz")
-    starts = times.select("time_id", (day + F.make_dt_interval(hours="hour")).alias("start"))
-    starts = broadcast_bounded(starts, period.hours) if period else as_lookup(starts)
-    for key, name in names.items():
-        fact = fact.join(starts.toDF(key, name), key).select(*fact.columns, name)
-    return fact
-
-
 def _folder(spark: SparkSession, output: str | None, by_route: bool = False) -> StarFolder:
     return StarFolder(spark, output or scratch_folder(spark, "star"), by_route)
 
 
+def _stored_hours(tables: SourceTables, folder: StarFolder, period: Period) -> KnownHours:
+    return KnownHours(folder.write("times", build_times(tables.readings(), period)), period.hours)
+
+
 def star_build_from_files(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH, output: str | None = None
 ) -> DataFrame:
@@ -67,8 +59,7 @@ def dim_time(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH, output: str | None = None
 ) -> DataFrame:
     """Build and store the time dimension: the hours of the period that have a reading."""
-    times = builders.times_from(SourceTables(spark, data_dir), period)
-    return _folder(spark, output).write("times", times)
+    return _stored_hours(SourceTables(spark, data_dir), _folder(spark, output), period).times
 
 
 def dim_location(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,9 +77,9 @@ def fact_trips(
 ) -> DataFrame:
     """Build and store the trips fact and its time dimension; show the hours that its keys name."""
     tables, folder = SourceTables(spark, data_dir), _folder(spark, output, by_route)
-    times = folder.write("times", builders.times_from(tables, period))
-    trips = builders.build_trips(stage_trips(tables.trips()), builders.hours_of(times, period))
-    return with_hour_starts(folder.write("trips", trips), times, period, **TRIP_HOURS)
+    hours = _stored_hours(tables, folder, period)
+    trips = folder.write("trips", builders.build_trips(tables.trips(), hours))
+    return hours.resolve(trips, **TRIP_HOURS)
 
 
 def fact_temperatures(
@@ -96,14 +87,9 @@ def fact_temperatures(
 ) -> DataFrame:
     """Build and store the temperatures fact and its time dimension; show each key's hour."""
     tables, folder = SourceTables(spark, data_dir), _folder(spark, output)
-    times = folder.write("times", builders.times_from(tables, period))
-    temperatures = builders.build_temperatures(
-        stage_readings(tables.readings()),
-        builders.hours_of(times, period),
-        as_lookup(builders.locations_from(tables)),
-    )
-    stored = folder.write("temperatures", temperatures)
-    return with_hour_starts(stored, times, period, time_id="hour_start")
+    hours = _stored_hours(tables, folder, period)
+    fact = builders.build_temperatures(tables.readings(), hours, builders.locations_from(tables))
+    return hours.resolve(folder.write("temperatures", fact), time_id="hour_start")
 
 
 def fact_trips_month_day_hour(
@@ -111,11 +97,9 @@ def fact_trips_month_day_hour(
 ) -> DataFrame:
     """Build the trips fact with year-blind keys, to reproduce tables that were made that way."""
     tables, rules = SourceTables(spark, data_dir), StarRules(period, year_blind=True)
-    times = builders.times_from(tables, period)
-    trips = builders.build_trips(
-        stage_trips(tables.trips()), builders.hours_of(times, period), rules.blind_month
-    )
-    return with_hour_starts(trips, times, period, **TRIP_HOURS)
+    hours = builders.hours_from(tables, period)
+    trips = builders.build_trips(tables.trips(), hours, rules.blind_month)
+    return hours.resolve(trips, **TRIP_HOURS)
 
 
 def fact_temperatures_month_day_hour(
@@ -123,14 +107,9 @@ def fact_temperatures_month_day_hour(
 ) -> DataFrame:
     """Build the temperatures fact with year-blind keys, to reproduce tables made that way."""
     tables, rules = SourceTables(spark, data_dir), StarRules(period, year_blind=True)
-    times = builders.times_from(tables, period)
-    temperatures = builders.build_temperatures(
-        stage_readings(tables.readings()),
-        builders.hours_of(times, period),
-        as_lookup(builders.locations_from(tables)),
-        rules.blind_month,
-    )
-    return with_hour_starts(temperatures, times, period, time_id="hour_start")
+    hours, locations = builders.hours_from(tables, period), builders.locations_from(tables)
+    fact = builders.build_temperatures(tables.readings(), hours, locations, rules.blind_month)
+    return hours.resolve(fact, time_id="hour_start")
 
 
 def write_trips_by_route(

@@ -1,3 +1,3 @@
 -- uses: parsed_readings, study_hours
-SELECT sensor_id, midnight AS date, hour, time_id, air_temp
+SELECT sensor_id, date, hour, time_id, air_temp
 FROM parsed_readings JOIN study_hours USING (hour_start, hour)

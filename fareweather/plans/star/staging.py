@@ -53,9 +53,9 @@ def nta_rows(documents: DataFrame) -> DataFrame:
     return data_rows(documents).select(*fields)
 
 
-def stage_ntas(documents: DataFrame, delimiter: str = NTA_DELIMITER) -> DataFrame:
+def stage_ntas(ntas: DataFrame, delimiter: str = NTA_DELIMITER) -> DataFrame:
     """One row per neighbourhood and name."""
-    return explode_names(nta_rows(documents), "nta_name", delimiter)
+    return explode_names(ntas, "nta_name", delimiter)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class InputFiles:
 
 
 class Inputs(NamedTuple):
-    """The staged inputs."""
+    """The four inputs as they were read: typed, with times still as text and names unsplit."""
 
     trips: DataFrame
     readings: DataFrame
@@ -94,20 +94,25 @@ class Inputs(NamedTuple):
     @classmethod
     def from_files(cls, spark: SparkSession, files: InputFiles) -> Inputs:
         return cls(
-            stage_trips(read_csv(spark, files.trips, schemas.TRIP_FILE)),
-            stage_readings(read_csv(spark, files.readings, schemas.READING_FILE)),
-            stage_zones(read_csv(spark, files.zones, schemas.ZONE_FILE)),
-            stage_ntas(read_documents(spark, files.ntas)),
+            read_csv(spark, files.trips, schemas.TRIP_FILE),
+            read_csv(spark, files.readings, schemas.READING_FILE),
+            read_csv(spark, files.zones, schemas.ZONE_FILE),
+            nta_rows(read_documents(spark, files.ntas)),
         )
 
     @classmethod
     def from_tables(cls, tables: SourceTables) -> Inputs:
-        return cls(
-            stage_trips(tables.trips()),
-            stage_readings(tables.readings()),
-            stage_zones(tables.zones()),
-            stage_ntas(tables.nta_documents()),
-        )
+        ntas = nta_rows(tables.nta_documents())
+        return cls(tables.trips(), tables.readings(), tables.zones(), ntas)
+
+    def staged(self) -> dict[str, DataFrame]:
+        """The inputs by name, with their times parsed and their names split."""
+        return {
+            "trips": stage_trips(self.trips),
+            "readings": stage_readings(self.readings),
+            "zones": stage_zones(self.zones),
+            "ntas": stage_ntas(self.ntas),
+        }
 
 
 def read_archived_csv(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -142,4 +147,5 @@ def ingest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ntas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the neighbourhood JSON files, one row per neighbourhood name."""
-    return stage_ntas(read_archived_documents(SourceTables(spark, data_dir).nta_documents()))
+    documents = read_archived_documents(SourceTables(spark, data_dir).nta_documents())
+    return stage_ntas(nta_rows(documents))

@@ -5,7 +5,7 @@ When a finished table looks wrong, these show what one parse, split or join did
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import schemas
@@ -16,6 +16,7 @@ from fareweather.operators.joins import as_lookup
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders, staging
+from fareweather.plans.star.hours import build_times
 from fareweather.plans.star.store import PARTITION_COLUMN, StarFolder
 from fareweather.sources.json_rows import data_rows
 from fareweather.sources.scratch import scratch_folder
@@ -60,7 +61,7 @@ def explode_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_nta_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each neighbourhood once per name."""
-    return staging.stage_ntas(SourceTables(spark, data_dir).nta_documents())
+    return staging.stage_ntas(staging.nta_rows(SourceTables(spark, data_dir).nta_documents()))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +89,12 @@ def filter_period(spark: SparkSession, data_dir: str, period: Period = STUDY_MON
 
 
 def _pickups_per(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    pickups = grain.timed_pickups(SourceTables(spark, data_dir).trips())
-    groups = pickups.groupBy(clock.calendar_parts("time_id")[part].alias(part))
-    return groups.agg(F.count("*").alias("pickups"), grain.revenue())
+    sums = [F.count("*").alias("pickups"), grain.revenue()]
+    return (
+        grain.per_trip_hour(SourceTables(spark, data_dir).trips(), [], sums)
+        .groupBy(clock.calendar_parts("time_id")[part].alias(part))
+        .agg(F.sum("pickups").alias("pickups"), F.sum("revenue").alias("revenue"))
+    )
 
 
 def date_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,21 +130,13 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every hour that has a reading, in any month, with its calendar fields."""
-    return builders.times_from(SourceTables(spark, data_dir), None)
-
-
-def _in_known_hours(
-    tables: SourceTables, period: Period, rows: DataFrame, name: str, key: Column
-) -> DataFrame:
-    hours = builders.hours_of(builders.times_from(tables, period), period)
-    return builders.with_time_key(rows, hours, name, key)
+    return build_times(SourceTables(spark, data_dir).readings(), None)
 
 
 def join_pickup_time(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
     """Keep the trips whose pickup hour is in the time dimension, with its key."""
     tables = SourceTables(spark, data_dir)
-    trips = staging.stage_trips(tables.trips())
-    keyed = _in_known_hours(tables, period, trips, "pu_date_id", clock.hour_key("pu_date"))
+    keyed = builders.hours_from(tables, period).key_trips(tables.trips(), "pu_date")
     return keyed.select("pu_date", "pu_date_id", "do_date", *grain.ROUTE)
 
 
@@ -149,8 +145,7 @@ def join_dropoff_time(
 ) -> DataFrame:
     """Keep the trips whose drop-off hour is in the time dimension, with its key."""
     tables = SourceTables(spark, data_dir)
-    trips = staging.stage_trips(tables.trips())
-    keyed = _in_known_hours(tables, period, trips, "do_date_id", clock.hour_key("do_date"))
+    keyed = builders.hours_from(tables, period).key_trips(tables.trips(), "do_date")
     return keyed.select("pu_date", "do_date", "do_date_id", *grain.ROUTE)
 
 
@@ -159,8 +154,7 @@ def join_reading_time(
 ) -> DataFrame:
     """Keep the readings whose hour is in the time dimension, with its key."""
     tables = SourceTables(spark, data_dir)
-    readings = staging.stage_readings(tables.readings())
-    keyed = _in_known_hours(tables, period, readings, "time_id", clock.day_hour_key("date", "hour"))
+    keyed = builders.hours_from(tables, period).key_readings(tables.readings())
     return keyed.select("sensor_id", "date", "hour", "time_id", "air_temp")
 
 
@@ -168,7 +162,7 @@ def join_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match zone names to neighbourhood names, showing both boroughs to expose false friends."""
     tables = SourceTables(spark, data_dir)
     zones = staging.stage_zones(tables.zones()).withColumnRenamed("boro_name", "zone_boro_name")
-    ntas = staging.stage_ntas(tables.nta_documents())
+    ntas = staging.stage_ntas(staging.nta_rows(tables.nta_documents()))
     return zones.join(ntas.withColumnRenamed("boro_name", "nta_boro_name"), "nta_name").select(
         "nta_name", "location_id", "zone_boro_name", "nta_code", "nta_boro_name"
     )

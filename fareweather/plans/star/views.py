@@ -68,4 +68,4 @@ def preview_tables(spark: SparkSession, data_dir: str, period: Period = STUDY_MO
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show five rows of each staged input."""
-    return preview(Inputs.from_tables(SourceTables(spark, data_dir))._asdict())
+    return preview(Inputs.from_tables(SourceTables(spark, data_dir)).staged())

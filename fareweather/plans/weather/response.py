@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions import stats
-from fareweather.functions.values import comparable, finite, is_finite, or_zero
+from fareweather.functions.values import comparable, finite, is_finite, or_zero, sum_where
 from fareweather.operators.columns import with_each
 from fareweather.operators.series import number_runs
 from fareweather.period import STUDY_MONTH, Period
@@ -68,7 +68,7 @@ def lagged_temperature_correlation(
         .groupBy("boro_name", "time_id")
         .agg(F.sum("pickups").alias("pickups"))
     )
-    temperatures = grain.hourly_temperatures(tables.readings(), "boro_name", period=period)
+    temperatures = grain.area_temperatures(tables.readings(), "boro_name", period=period)
     return (
         with_each(temperatures, "lag_hours", 0, longest_lag)
         .withColumn("time_id", F.col("time_id") + F.col("lag_hours"))
@@ -87,29 +87,27 @@ def trip_traits_by_temperature_band(spark: SparkSession, data_dir: str) -> DataF
     tables = SourceTables(spark, data_dir)
     distance = F.when(finite("trip_distance") > 0, F.col("trip_distance"))
     tippable = (finite("fare_amount") > 0) & is_finite("tip_amount")
-    ratios = {
-        "avg_distance": (F.sum(distance), F.count(distance)),
-        "short_share": (F.count_if(distance < _SHORT_TRIP_MILES), F.count(distance)),
-        "avg_passengers": (F.sum("passenger_count"), F.count("passenger_count")),
-        "tip_rate": (
-            F.sum(F.when(tippable, F.col("tip_amount"))),
-            F.sum(F.when(tippable, F.col("fare_amount"))),
-        ),
-    }
-    fractions = (
-        F.struct(above.alias("above"), below.alias("below")).alias(name)
-        for name, (above, below) in ratios.items()
-    )
-    pooled = (
-        F.try_divide(F.sum(f"{name}.above"), F.sum(f"{name}.below")).alias(name) for name in ratios
-    )
+    sums = [
+        F.count("*").alias("trips"),
+        F.count(distance).alias("moved"),
+        F.sum(distance).alias("miles"),
+        F.count_if(distance < _SHORT_TRIP_MILES).alias("short"),
+        F.count("passenger_count").alias("counted"),
+        F.sum("passenger_count").alias("riders"),
+        sum_where(tippable, "tip_amount").alias("tips"),
+        sum_where(tippable, "fare_amount").alias("fares"),
+    ]
     return (
-        grain.zone_pickups(tables.trips())
-        .groupBy(*grain.ZONE_HOUR)
-        .agg(F.count("*").alias("trips"), *fractions)
+        grain.per_trip_hour(grain.by_pickup_zone(tables.trips()), ["location_id"], sums)
         .join(zone_temperatures(tables), list(grain.ZONE_HOUR))
         .groupBy(stats.temperature_band("avg_temp").alias("band"))
-        .agg(F.sum("trips").alias("trips"), *pooled)
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.try_divide(F.sum("miles"), F.sum("moved")).alias("avg_distance"),
+            F.try_divide(F.sum("short"), F.sum("moved")).alias("short_share"),
+            F.try_divide(F.sum("riders"), F.sum("counted")).alias("avg_passengers"),
+            F.try_divide(F.sum("tips"), F.sum("fares")).alias("tip_rate"),
+        )
     )
 
 

@@ -53,10 +53,9 @@ def zone_temperature_fill(
 ) -> DataFrame:
     """Give every zone a temperature for every observed hour: its own, its borough's or the city's."""
     tables = SourceTables(spark, data_dir)
+    areas = ["nta_code", "boro_name"]
     sums = materialize(
-        grain.where_within(grain.with_reading_hour(tables.readings()), period)
-        .groupBy("time_id", "nta_code", "boro_name")
-        .agg(*grain.temperature_sums())
+        grain.per_reading_hour(tables.readings(), areas, grain.temperature_sums(), period)
     )
 
     def estimates(source: str, rows: DataFrame, *area: str) -> DataFrame:

@@ -49,7 +49,7 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def typed_cells(schema: StructType) -> list[Column]:
     """The schema's columns, each parsed from the text column of the same name."""
-    return [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    return [parse_cell(field) for field in schema]
 
 
 def _as_text(schema: StructType) -> StructType:

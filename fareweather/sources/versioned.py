@@ -124,15 +124,21 @@ class MergeTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Replace the parts that ``changes`` touch with ``combine(their rows, changes)``."""
-        changes = self.receive(changes)
-        touched = {part for (part,) in changes.select(self._part).distinct().collect()}
-        if touched:
-            self.replace(touched, combine(self.read(touched), changes))
+        """Replace the parts that ``changes`` touch with ``combine(their rows, changes)``.
+
+        ``changes`` may be evaluated twice; ``receive`` costly ones first.
+        """
+        stored = self.parts()
+        touched = changes.select(self._part).distinct().collect() if stored else []
+        parts = {part for (part,) in touched}
+        self.replace(parts, combine(self.read(parts), changes))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, one row per non-null key, in place of stored rows with their keys."""
-        self.merge(changes, lambda old, new: old.join(new, list(keys), "anti").unionByName(new))
+        self.merge(
+            self.receive(changes),
+            lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new),
+        )
 
 
 def read_current(spark: SparkSession, root: str, parts: Collection[str] | None = None) -> DataFrame:

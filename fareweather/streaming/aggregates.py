@@ -30,7 +30,7 @@ def stream_hourly_zone_demand(
 ) -> DataFrame:
     """Keep pickups, passengers and takings per zone and hour up to date, late trips included."""
     demand = (
-        grain.zone_pickups(SourceTables(spark, data_dir).trip_stream())
+        grain.timed_pickups(grain.by_pickup_zone(SourceTables(spark, data_dir).trip_stream()))
         .groupBy(*grain.ZONE_HOUR)
         .agg(
             F.count("*").alias("pickups"),
@@ -52,7 +52,7 @@ def stream_demand_weather_join(
     streams feed one aggregate instead, and a zone-hour is stored once it has had a row of each.
     """
     tables = SourceTables(spark, data_dir)
-    trips = grain.zone_pickups(tables.trip_stream()).select(*grain.ZONE_HOUR)
+    trips = grain.timed_pickups(grain.by_pickup_zone(tables.trip_stream())).select(*grain.ZONE_HOUR)
     readings = (
         grain.usable_readings(tables.reading_stream())
         .join(as_lookup(links_from(tables)), "nta_code")

@@ -9,22 +9,22 @@ from fareweather.operators.joins import as_lookup
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders
-from fareweather.plans.star.jobs import TRIP_HOURS, with_hour_starts
-from fareweather.plans.star.staging import stage_readings, stage_trips
+from fareweather.plans.star.hours import KnownHours, build_times
+from fareweather.plans.star.jobs import TRIP_HOURS
 from fareweather.sources.archive import restore_csv_files
 from fareweather.sources.delimited import stream_csv
-from fareweather.sources.scratch import materialize, scratch_folder
+from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
 from fareweather.streaming.sinks import BatchLog, StreamJob, stream_folder
 
 
-def trips_fact_job(arrivals: str, hours: DataFrame, folder: str) -> StreamJob:
+def trips_fact_job(arrivals: str, hours: KnownHours, folder: str) -> StreamJob:
     """Append the trips of the CSV files that reach ``arrivals`` to ``<folder>/trips``.
 
     Only trips within the static ``hours`` are kept. Spark's file sink commits each file once.
     """
-    spark, path = hours.sparkSession, f"{folder}/trips"
-    trips = builders.build_trips(stage_trips(stream_csv(spark, arrivals, schemas.TRIP_FILE)), hours)
+    spark, path = hours.times.sparkSession, f"{folder}/trips"
+    trips = builders.build_trips(stream_csv(spark, arrivals, schemas.TRIP_FILE), hours)
     writer = trips.writeStream.format("parquet").option("path", path)
     return StreamJob(writer, folder, lambda: spark.read.schema(schemas.TRIPS).parquet(path))
 
@@ -33,9 +33,8 @@ def stream_fact_trips(spark: SparkSession, data_dir: str, period: Period = STUDY
     """Stream the archived trip files into the trips fact, and show the hours that its keys name."""
     tables, folder = SourceTables(spark, data_dir), scratch_folder(spark, "stream")
     arrivals = restore_csv_files(tables.trip_lines(), schemas.TRIP_FILE, f"{folder}/arrivals")
-    times = materialize(builders.times_from(tables, period))
-    trips = trips_fact_job(arrivals, builders.hours_of(times, period), folder).run()
-    return with_hour_starts(trips, times, period, **TRIP_HOURS)
+    hours = KnownHours.counted(build_times(tables.readings(), period))
+    return hours.resolve(trips_fact_job(arrivals, hours, folder).run(), **TRIP_HOURS)
 
 
 def streamed_times(spark: SparkSession, folder: str) -> BatchLog:
@@ -54,8 +53,7 @@ def temperatures_fact_job(readings: DataFrame, links: DataFrame, folder: str) ->
     zones = as_lookup(links)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        observed = builders.build_times(stage_readings(batch), None)
-        new = observed.join(times.read(before=batch_id), "time_id", "anti")
+        new = build_times(batch, None).join(times.read(before=batch_id), "time_id", "anti")
         times.append(new.select(*schemas.TIMES.names), batch_id)
         keyed = grain.where_present(grain.with_reading_hour(batch), "time_id")
         facts = keyed.join(zones, "nta_code").select(*schemas.TEMPERATURES.names)
@@ -71,4 +69,5 @@ def stream_fact_temperatures(
     tables, folder = SourceTables(spark, data_dir), stream_folder(spark, output)
     job = temperatures_fact_job(tables.reading_stream(), builders.links_from(tables), folder)
     facts = job.run(every)
-    return with_hour_starts(facts, streamed_times(spark, folder).read(), None, time_id="hour_start")
+    hours = KnownHours.counted(streamed_times(spark, folder).read())
+    return hours.resolve(facts, time_id="hour_start")

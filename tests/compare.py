@@ -1,17 +1,35 @@
-"""Comparing Spark results with DuckDB's, whatever the order of their rows."""
+"""Making small tables, and comparing results whatever the order of their rows."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fareweather.crosscheck import duckdb_sql
 
 
+def table_of(spark: SparkSession, schema: StructType | str, rows: list[tuple | dict]) -> DataFrame:
+    """A table of the given rows."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_result(data_dir: str, name: str) -> pa.Table:
     """The result of the named SQL file over the source tables in a folder."""
     with duckdb.connect() as connection:
