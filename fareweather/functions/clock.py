@@ -62,7 +62,8 @@ def day_spellings(key: ColumnOrName) -> list[Column]:
     """Every valid text for a keyed hour's day, some of them alike."""
     day = day_of(key)
     parts = F.month(day), F.dayofmonth(day), F.year(day)
-    return [F.format_string(f"{m}/{d}/%04d", *parts) for m, d in product(_PLAIN_OR_PADDED, repeat=2)]
+    ways = product(_PLAIN_OR_PADDED, _PLAIN_OR_PADDED, ["%04d"])
+    return [F.format_string("/".join(digits), *parts) for digits in ways]
 
 
 def hour_spellings(key: ColumnOrName) -> list[Column]:

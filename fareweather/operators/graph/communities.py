@@ -98,7 +98,7 @@ class _Graph:
         """Move nodes and merge communities in turn, until neither gains enough."""
         while True:
             grouping = self.climb(grouping)
-            coarse, alone = self._contract(grouping.nodes)
+            coarse, alone = self._coarsen(grouping.nodes)
             merged = coarse.climb(alone)
             if merged is alone:
                 return grouping
@@ -106,7 +106,7 @@ class _Graph:
             relabelled = grouping.nodes.join(mergers, "community")
             grouping = self.assess(relabelled.withColumn("community", F.col("merged")))
 
-    def _contract(self, nodes: DataFrame) -> tuple[_Graph, _Grouping]:
+    def _coarsen(self, nodes: DataFrame) -> tuple[_Graph, _Grouping]:
         """The graph between communities, and the grouping that leaves each of them alone."""
         labels = nodes.select("node", "community")
         between = (
@@ -145,9 +145,9 @@ def communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 9e-4)
         {"node": "dst", "other": "src", "weight": "weight"},
         *({"node": end, "other": end, "weight": F.lit(0)} for end in ("src", "dst")),
     )
+    pairs = edges.select(both_ways_and_loops).groupBy("node", "other")
     ties, measured = materialize_measured(
-        edges.select(both_ways_and_loops).groupBy("node", "other").agg(F.sum("weight").alias("weight")),
-        ends=or_zero(F.sum("weight")),
+        pairs.agg(F.sum("weight").alias("weight")), ends=or_zero(F.sum("weight"))
     )
     graph = _Graph(ties, float(measured["ends"]), tolerance)
     strengths = materialize(ties.groupBy("node").agg(F.sum("weight").alias("strength")))

@@ -37,7 +37,8 @@ def _lowest_neighbours(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     onward = _lowest_neighbours(pairs).withColumnRenamed("high", "low")
-    return pairs.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    lowest = F.coalesce("lowest", "low").alias("low")
+    return pairs.join(onward, "low", "left").select("high", lowest)
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
@@ -51,4 +52,5 @@ def _all_stars(pairs: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = stacked({"node": "high", "leaf": F.lit(True)}, {"node": "low", "leaf": F.lit(False)})
     tangled = F.bool_or("leaf") & (F.count("*") > 1)
-    return pairs.select(ends).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    nodes = pairs.select(ends).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()

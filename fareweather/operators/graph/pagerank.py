@@ -54,13 +54,15 @@ def _links(edges: DataFrame) -> DataFrame:
     nodes = edges.select(ends).groupBy("src").agg(F.sum("weight").alias("outflow"))
     share = F.col("weight") / F.col("outflow")
     moves = edges.join(nodes, "src").select("src", "dst", share.alias("share"))
-    loops = nodes.select("src", F.col("src").alias("dst"), (F.col("outflow") == 0).alias("dead_end"))
+    dead_end = F.col("outflow") == 0
+    loops = nodes.select("src", F.col("src").alias("dst"), dead_end.alias("dead_end"))
     return union_all([moves, loops])
 
 
 def _advance(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
     """The scores one pass of steps later, each beside its ``previous`` value."""
-    score, source, target = F.col("score"), F.col("node") == F.col("src"), F.col("dst").alias("node")
+    score = F.col("score")
+    source, target = F.col("node") == F.col("src"), F.col("dst").alias("node")
     arrivals = [
         (jump + damping * or_zero(F.sum(F.col("share") * score))).alias("score"),
         F.max(F.when(F.isnotnull("dead_end"), score)).alias("previous"),

@@ -2,16 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.functions.values import or_zero
-from fareweather.operators.columns import union_all, with_each
-from fareweather.sources.scratch import materialize, materialize_measured
-from fareweather.sources.settings import all_cores
+from fareweather.operators.columns import union_all
+from fareweather.sources.scratch import materialize_measured
 
 _FIRST_RADIUS = 4
-_LONGEST_GRAM = 3
+
+# Every gram of up to three characters with its place in its name, and the empty gram once.
+_GRAMS = """
+SELECT candidate, name AS other, length(name) AS size, place,
+       substring(name, place + 1, width) AS gram
+FROM (SELECT DISTINCT candidate, name FROM {candidates})
+LATERAL VIEW explode(sequence(0, least(length(name), 3))) AS width
+LATERAL VIEW explode(sequence(0, if(width > 0, length(name) - width, 0))) AS place
+"""
+
+# Of radius + 1 disjoint grams of a name, that many edits leave one intact. A close name has it at
+# nearly the same place and is of nearly the same size, and only such names are compared. A name too
+# short for so many grams is looked up by size alone, through the empty gram.
+_CLOSEST_WITHIN_RADIUS = """
+WITH probes AS (
+    SELECT seeker, name, size, nth * stride AS start,
+           substring(name, nth * stride + 1, least(stride, 3)) AS gram
+    FROM (SELECT *, int(length(name) div (:radius + 1)) AS stride FROM {seekers})
+    LATERAL VIEW explode(sequence(0, if(stride > 0, :radius, 0))) AS nth
+    LATERAL VIEW explode(sequence(length(name) - :radius, length(name) + :radius)) AS size
+), pairs AS (
+    SELECT DISTINCT seeker, name, candidate, other
+    FROM probes JOIN {grams} USING (gram, size)
+    WHERE abs(place - start) + abs(size - length(name) - (place - start)) <= :radius
+), owners AS (
+    SELECT seeker, candidate, min(levenshtein(name, other)) AS distance
+    FROM pairs
+    GROUP BY seeker, candidate
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY seeker ORDER BY distance, candidate) AS rank
+    FROM owners
+    WHERE distance <= :radius
+)
+SELECT * FROM ranked WHERE rank <= :count
+"""
 
 
 def nearest_names(seekers: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -21,57 +54,25 @@ def nearest_names(seekers: DataFrame, candidates: DataFrame, count: int) -> Data
     Ties go to the smaller candidate. The search radius doubles, for the seekers that still lack
     candidates only, until it covers the longest name, so nothing is missed.
     """
-    longest = or_zero(F.max(F.length("name")))
-    pending, seeking = materialize_measured(seekers.distinct(), longest=longest)
-    offered, offering = materialize_measured(candidates.distinct(), longest=longest)
-    closest_first = Window.partitionBy("seeker").orderBy("distance", "candidate")
+    spark = seekers.sparkSession
+    pending, seeking = materialize_measured(
+        seekers.distinct(), longest=or_zero(F.max(F.length("name")))
+    )
+    grams, offering = materialize_measured(
+        spark.sql(_GRAMS, candidates=candidates), longest=or_zero(F.max("size"))
+    )
+    unsettled, last = pending.select("seeker").distinct().count(), F.col("rank") == count
 
     found, radius = [], _FIRST_RADIUS
     while True:
-        with all_cores(seekers.sparkSession):
-            ranked = materialize(
-                _within(pending, offered, radius)
-                .withColumn("rank", F.row_number().over(closest_first))
-                .where(F.col("rank") <= count)
-            )
-        settled = ranked.where(F.col("rank") == count).select("seeker")
-        pending = pending.join(settled, "seeker", "anti")
-        if radius >= max(seeking["longest"], offering["longest"]) or pending.isEmpty():
+        closest = spark.sql(
+            _CLOSEST_WITHIN_RADIUS, {"radius": radius, "count": count}, seekers=pending, grams=grams
+        )
+        ranked, measured = materialize_measured(closest, settled=F.count_if(last))
+        unsettled -= measured["settled"]
+        if not unsettled or radius >= max(seeking["longest"], offering["longest"]):
             return union_all([*found, ranked])
+        settled = ranked.where(last).select("seeker")
         found.append(ranked.join(settled, "seeker", "semi"))
+        pending = pending.join(settled, "seeker", "anti")
         radius *= 2
-
-
-def _within(seekers: DataFrame, candidates: DataFrame, radius: int) -> DataFrame:
-    """All pairs of owners at most ``radius`` edits apart.
-
-    Of ``radius + 1`` disjoint grams of a name, that many edits leave one intact. A close name has
-    it at nearly the same place and is of nearly the same length, and only such names are compared.
-    A name too short for so many grams is looked up by length alone, through the empty gram.
-    """
-    length, size, position = F.length("name"), F.col("size"), F.col("position")
-    gram = F.substring("name", position + 1, size).alias("gram")
-
-    stride = F.floor(length / (radius + 1)).cast("int")
-    probes = with_each(seekers, "nth", 0, F.when(stride > 0, radius).otherwise(0)).withColumns(
-        {"size": F.least(stride, F.lit(_LONGEST_GRAM)), "position": F.col("nth") * stride}
-    )
-    probes = with_each(probes, "length", F.greatest(length - radius, F.lit(0)), length + radius)
-
-    index = with_each(candidates, "size", 0, F.least(length, F.lit(_LONGEST_GRAM)))
-    index = with_each(index, "position", 0, F.when(size > 0, length - size).otherwise(0)).select(
-        "candidate", F.col("name").alias("other"), length.alias("length"), position.alias("at"), gram
-    )
-
-    shift = F.col("at") - position
-    least_edits = F.abs(shift) + F.abs(F.col("length") - length - shift)
-    return (
-        probes.select("seeker", "name", "length", "position", gram)
-        .join(index, ["gram", "length"])
-        .where(least_edits <= radius)
-        .groupBy("seeker", "name", "candidate", "other")
-        .agg(F.levenshtein("name", "other", radius).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .groupBy("seeker", "candidate")
-        .agg(F.min("distance").alias("distance"))
-    )

@@ -42,7 +42,7 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips delivered more than once, in one file or several, however their times are spelt."""
+    """Find trips delivered more than once, in one file or several, in whatever spelling."""
     trips = stage_trips(SourceTables(spark, data_dir).trips())
     return (
         grain.where_present(trips, "pu_date", "do_date")
@@ -56,6 +56,30 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per vendor the voids that cancel a charged trip, and those that match none.
+
+    A void repeats a trip with its amounts negated, so the fact counts a cancelled trip twice. Voids
+    and charges are counted per identical trip and paired by number, never row against row.
+    """
+    total = F.col("total_amount")
+    billed = SourceTables(spark, data_dir).trips().where(finite(total) != 0)
+    pairs = F.least("voids", "charges")
+    return (
+        grain.where_present(grain.with_trip_times(billed), "pu_time", "do_time")
+        .groupBy("vendor_id", "pu_time", "do_time", *grain.ROUTE, F.abs(total).alias("amount"))
+        .agg(F.count_if(total < 0).alias("voids"), F.count_if(total > 0).alias("charges"))
+        .where(F.col("voids") > 0)
+        .groupBy("vendor_id")
+        .agg(
+            F.sum(pairs).alias("cancelled_trips"),
+            F.sum(pairs * F.col("amount")).alias("cancelled_amount"),
+            F.sum(F.col("voids") - pairs).alias("unmatched_voids"),
+            F.sum((F.col("voids") - pairs) * F.col("amount")).alias("unmatched_amount"),
+        )
+    )
+
+
 def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per delivery and meter vendor, the trips that break each rule of plausibility."""
     tables = SourceTables(spark, data_dir)

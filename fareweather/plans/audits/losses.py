@@ -13,6 +13,7 @@ from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders
 from fareweather.plans.star.hours import build_times
+from fareweather.plans.star.staging import stage_trips
 from fareweather.sources.tables import SourceTables
 
 
@@ -61,6 +62,27 @@ def trip_loss_audit(spark: SparkSession, data_dir: str, period: Period = STUDY_M
     )
 
 
+def year_blind_key_errors(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
+) -> DataFrame:
+    """Count the trips that year-blind matching files under a wrong hour, by their true months.
+
+    These are the rows that a table keyed that way loses when it is rebuilt with exact keys.
+    """
+    tables, rules = SourceTables(spark, data_dir), builders.StarRules(period, year_blind=True)
+    hours, trips = builders.hours_from(tables, period), stage_trips(tables.trips())
+    true_key = (clock.hour_key(time) == F.col(f"{time}_id") for time in ("pu_date", "do_date"))
+    return (
+        hours.key_trips_year_blind(trips, rules.blind_month)
+        .where(~all_of(true_key))
+        .groupBy(
+            clock.first_of_month("pu_date").alias("pickup_month"),
+            clock.first_of_month("do_date").alias("dropoff_month"),
+        )
+        .agg(F.count("*").alias("trips"), grain.revenue())
+    )
+
+
 def reading_loss_audit(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
 ) -> DataFrame:

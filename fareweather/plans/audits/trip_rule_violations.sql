@@ -1,5 +1,5 @@
 -- uses: parsed_trips
-WITH judged AS (
+WITH flagged AS (
     SELECT file_month, vendor_id, minutes < 0 AS backwards,
            isfinite(trip_distance) AND trip_distance <= 0 AS standing,
            isfinite(total_amount) AND total_amount < 0 AS negative,
@@ -16,5 +16,5 @@ SELECT file_month, vendor_id, count(*) AS trips, count(*) FILTER (backwards) AS
        count(*) FILTER (standing) AS no_distance, count(*) FILTER (negative) AS negative_total,
        count(*) FILTER (mismatched) AS total_mismatch, count(*) FILTER (unlisted) AS unknown_zone,
        count(*) FILTER (backwards OR standing OR negative OR mismatched OR unlisted) AS any_rule
-FROM judged
+FROM flagged
 GROUP BY ALL

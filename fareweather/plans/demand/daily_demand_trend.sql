@@ -4,8 +4,8 @@ WITH days AS (
     FROM zone_hour_pickups
     GROUP BY ALL
 )
-SELECT location_id, today.day, today.pickups, sum(past.pickups) FILTER (past.day > today.day - 7) / 7
-           AS avg_7_days,
+SELECT location_id, today.day, today.pickups,
+       sum(past.pickups) FILTER (past.day > today.day - 7) / 7 AS avg_7_days,
        coalesce(max(past.pickups) FILTER (past.day = today.day - 7), 0) AS week_ago,
        (today.pickups - week_ago) / nullif(week_ago, 0) AS week_change
 FROM days AS today JOIN days AS past USING (location_id)

@@ -36,7 +36,7 @@ def hourly_trip_counts(
 def weekday_hour_profile(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
 ) -> DataFrame:
-    """Show each service zone's typical week: mean pickups per observed hour, by weekday and hour."""
+    """Show each service zone's typical week: its mean pickups by weekday and hour."""
     tables = SourceTables(spark, data_dir)
     slot = ["weekday", "hour"]
     hours = hours_from(tables, period)
@@ -100,7 +100,9 @@ def trips_in_progress(
         begins=minute_in_period("pu_time"),
         ends=minute_in_period("do_time"),
     ).where(F.col("begins") < F.col("ends"))
-    steps = stacked({"minute": "begins", "change": F.lit(1)}, {"minute": "ends", "change": F.lit(-1)})
+    steps = stacked(
+        {"minute": "begins", "change": F.lit(1)}, {"minute": "ends", "change": F.lit(-1)}
+    )
     idle = spark.range(minutes).select(F.col("id").alias("minute"), F.lit(0).alias("change"))
     changes = materialize(
         spans.select(steps).unionByName(idle).groupBy("minute").agg(F.sum("change").alias("change"))

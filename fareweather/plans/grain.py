@@ -142,7 +142,8 @@ def area_temperatures(readings: DataFrame, *area: str, period: Period | None = N
 
 def sensor_temperatures(readings: DataFrame, *also_by: str) -> DataFrame:
     """The mean finite ``air_temp`` per ``sensor_id`` and ``time_id``."""
-    hours = usable_readings(readings, "sensor_id", *also_by).groupBy("sensor_id", *also_by, "time_id")
+    usable = usable_readings(readings, "sensor_id", *also_by)
+    hours = usable.groupBy("sensor_id", *also_by, "time_id")
     return hours.agg(F.avg("air_temp").alias("air_temp"))
 
 

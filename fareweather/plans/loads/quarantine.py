@@ -80,7 +80,9 @@ def validate_lines(lines: DataFrame, source: str, output: str) -> DataFrame:
     )
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Validate the archived trip and temperature files, and list the lines that were set aside."""
     tables = SourceTables(spark, data_dir)
     output = output or scratch_folder(spark, "validated")

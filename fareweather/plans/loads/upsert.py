@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from fareweather import schemas
 from fareweather.functions import clock
 from fareweather.functions.values import add_up, finite
 from fareweather.plans import grain
+from fareweather.plans.star.hours import build_times
 from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
 from fareweather.sources.versioned import MergeTable
@@ -55,6 +57,8 @@ class CurrentReadings:
 
         ``batch`` names their folder there, so that merging a batch again does not grow it.
         """
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"a batch name may hold only letters, digits, - and _, not {batch!r}")
         keyed = grain.with_reading_hour(readings)
         usable = F.isnotnull("sensor_id") & F.isnotnull("time_id")
         rejected = keyed.where(~usable).select(*schemas.DELIVERED_READINGS.names)
@@ -67,7 +71,8 @@ class CurrentReadings:
             "delivered_at",
             F.col("delivered_at").alias("first_delivered_at"),
         )
-        self._table.merge(versions, lambda stored, new: current_rows(stored.unionByName(new)))
+        weeks = self._table.parts_of(build_times(readings, None).select(grain.hour_start()))
+        self._table.replace(weeks, current_rows(self._table.read(weeks).unionByName(versions)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -79,10 +84,10 @@ def readings_upsert(
     """Merge all deliveries, in batches of like size cut by upload time, into current readings."""
     readings = SourceTables(spark, data_dir).readings()
     table = CurrentReadings(spark, output or scratch_folder(spark, "readings"))
-    uploaded = clock.hour_key("delivered_at")
     shares = [nth / batches for nth in range(1, batches)]
-    cuts = readings.select(uploaded.alias("hour")).approxQuantile("hour", shares, 0.01)
-    batch_of = add_up([F.lit(0), *((uploaded > cut).cast("int") for cut in cuts)])
+    hours = readings.select(clock.hour_key("delivered_at").alias("hour"))
+    cuts = [clock.hour_start(F.lit(int(cut))) for cut in hours.approxQuantile("hour", shares, 0.01)]
+    batch_of = add_up([F.lit(0), *((F.col("delivered_at") >= cut).cast("int") for cut in cuts)])
     for batch in range(len(cuts) + 1):
         table.merge(readings.where(batch_of == batch), str(batch))
     return table.read()

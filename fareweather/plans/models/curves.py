@@ -53,8 +53,8 @@ def with_ramps(cells: DataFrame, knots: Knots) -> DataFrame:
 
     Comparing only like hours keeps the afternoon rush from being put down to the afternoon heat.
     """
-    seen, alike = F.isnotnull("seen"), like_hours()
-    centred = (or_zero(ramp - F.avg(F.when(seen, ramp)).over(alike)) for ramp in knots.ramps("avg_temp"))
+    seen, alike, ramps = F.isnotnull("seen"), like_hours(), knots.ramps("avg_temp")
+    centred = (or_zero(ramp - F.avg(F.when(seen, ramp)).over(alike)) for ramp in ramps)
     return cells.withColumns(dict(zip(RAMPS, centred)))
 
 

@@ -1,8 +1,8 @@
 """Estimates of the temperatures that sensors failed to report.
 
 An estimate is the city's temperature in that hour, plus the sensor's usual offset from the city at
-that time of day, plus how far it was off that in the hours close by. In an hour when no sensor has
-a value, the city's daily cycle stands in for its temperature.
+that time of day, plus how far it was off that in the hours before and after. An hour in which no
+sensor has a value gets the city's daily cycle, shifted as the nearest hours with a value were.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from fareweather.plans import grain
 from fareweather.sources.scratch import materialize, materialize_measured
 from fareweather.sources.tables import SourceTables
 
-# Hours of evidence at which an offset is trusted halfway, and how many hours are "close by".
+# Hours of evidence at which an offset is trusted halfway.
 _PRIOR_HOURS = 2
-_NEARBY_HOURS = 3
 
 
 def impute(series: DataFrame) -> DataFrame:
@@ -34,17 +33,20 @@ def impute(series: DataFrame) -> DataFrame:
     )
     hourly = materialize(series.groupBy("time_id", "hour").agg(F.avg(known).alias("city")))
     usual = F.coalesce(F.avg("city"), F.lit(overall["mean"]))
-    weather = hourly.join(hourly.groupBy("hour").agg(usual.alias("cycle")), "hour").drop("hour")
+    cycle = F.col("cycle")
+    anomaly = from_neighbours(F.col("city") - cycle, ["month"], "time_id")
+    weather = (
+        hourly.join(hourly.groupBy("hour").agg(usual.alias("cycle")), "hour")
+        .withColumn("month", clock.month_of("time_id"))
+        .select("time_id", F.coalesce("city", cycle + or_zero(anomaly)).alias("predicted_temp"))
+    )
 
-    sensor = Window.partitionBy("sensor_id")
-    nearby = sensor.orderBy("time_id").rangeBetween(-_NEARBY_HOURS, _NEARBY_HOURS)
-    estimate, cycle = F.col("estimate"), F.col("cycle")
-    rows = series.join(as_lookup(weather), "time_id").withColumn("estimate", F.col("city"))
-    for group in (sensor, Window.partitionBy("sensor_id", "hour"), nearby):
-        rows = rows.withColumn("estimate", estimate + _shrunk_mean(known - estimate, group))
-    unaided = cycle + or_zero(from_neighbours(known - cycle, ["sensor_id"], "time_id"))
-    predicted = F.coalesce(estimate, unaided).alias("predicted_temp")
-    return rows.select(*series.drop("hour").columns, predicted)
+    sensor, predicted = Window.partitionBy("sensor_id"), F.col("predicted_temp")
+    adjacent = sensor.orderBy("time_id").rangeBetween(-1, 1)
+    rows = series.join(as_lookup(weather), "time_id")
+    for group in (sensor, Window.partitionBy("sensor_id", "hour"), adjacent):
+        rows = rows.withColumn("predicted_temp", predicted + _shrunk_mean(known - predicted, group))
+    return rows.drop("hour")
 
 
 def _shrunk_mean(value: Column, group: WindowSpec) -> Column:

@@ -70,12 +70,10 @@ def links_of(locations: DataFrame) -> DataFrame:
 def build_trips(trips: DataFrame, hours: KnownHours, blind_month: date | None = None) -> DataFrame:
     """The trips that start and end in known hours, with hour keys in place of their times."""
     if blind_month:
-        trips = staging.stage_trips(trips)
-        trips = hours.key_year_blind(trips, "pu_date_id", blind_month, "pu_day", "pu_hour")
-        trips = hours.key_year_blind(trips, "do_date_id", blind_month, "do_day", "do_hour")
+        keyed = hours.key_trips_year_blind(staging.stage_trips(trips), blind_month)
     else:
-        trips = hours.key_trips(hours.key_trips(trips, "pu_date"), "do_date")
-    return trips.select(*schemas.TRIPS.names)
+        keyed = hours.key_trips(hours.key_trips(trips, "pu_date"), "do_date")
+    return keyed.select(*schemas.TRIPS.names)
 
 
 def build_temperatures(
@@ -83,8 +81,7 @@ def build_temperatures(
 ) -> DataFrame:
     """One row per reading of a known hour and ``locations`` row with its neighbourhood code."""
     if blind_month:
-        staged = staging.stage_readings(readings)
-        keyed = hours.key_year_blind(staged, "time_id", blind_month, "day", "hour")
+        keyed = hours.key_readings_year_blind(staging.stage_readings(readings), blind_month)
     else:
         keyed = hours.key_readings(readings)
     zones = as_lookup(locations.select("nta_code", "location_id"))

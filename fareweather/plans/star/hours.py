@@ -48,19 +48,22 @@ class KnownHours:
     def key_trips(self, trips: DataFrame, time: str, how: str = "inner") -> DataFrame:
         """Look up the hour of the text column ``time``, and add its key as ``<time>_id``."""
         spelt = self._spelt(clock.hour_spellings("time_id")).toDF("_spelling", f"{time}_id")
-        return trips.join(spelt, clock.spelt_hour(time) == F.col("_spelling"), how).drop("_spelling")
+        alike = clock.spelt_hour(time) == F.col("_spelling")
+        return trips.join(spelt, alike, how).drop("_spelling")
 
     def key_readings(self, readings: DataFrame) -> DataFrame:
         """The readings whose text ``date`` and ``hour`` are known, with their ``time_id``."""
         spelt = self._spelt(clock.day_spellings("time_id"), "hour").toDF("date", "time_id", "hour")
         return readings.join(spelt, ["date", "hour"])
 
-    def key_year_blind(self, rows: DataFrame, name: str, month: date, day: str, hour: str) -> DataFrame:
-        """The rows whose ``month`` column, day and hour are known in ``month``, in whatever year."""
-        key = midnight_key(month) + (F.col(day) - 1) * 24 + F.col(hour)
-        matches = (F.col("month") == month.month) & F.col(hour).between(0, 23)
-        keys = self._small(self.times.select(F.col("time_id").alias(name)))
-        return rows.join(keys, F.when(matches, key).cast("long") == F.col(name))
+    def key_trips_year_blind(self, staged: DataFrame, month: date) -> DataFrame:
+        """Key both ends of staged trips by the pickup's month and their own day and hour."""
+        picked_up = self._key_in_any_year(staged, "pu_date_id", month, "pu_day", "pu_hour")
+        return self._key_in_any_year(picked_up, "do_date_id", month, "do_day", "do_hour")
+
+    def key_readings_year_blind(self, staged: DataFrame, month: date) -> DataFrame:
+        """Key staged readings by their month, day and hour."""
+        return self._key_in_any_year(staged, "time_id", month, "day", "hour")
 
     def resolve(self, fact: DataFrame, **names: str) -> DataFrame:
         """Add the hours to which a fact's keys resolve; ``names`` maps key to new column."""
@@ -70,6 +73,14 @@ class KnownHours:
             fact = fact.join(starts.toDF(key, name), key).select(*fact.columns, name)
         return fact
 
+    def _key_in_any_year(
+        self, rows: DataFrame, name: str, month: date, day: str, hour: str
+    ) -> DataFrame:
+        key = midnight_key(month) + (F.col(day) - 1) * 24 + F.col(hour).cast("long")
+        matches = (F.col("month") == month.month) & F.col(hour).between(0, 23)
+        keys = self._small(self.times.select(F.col("time_id").alias(name)))
+        return rows.join(keys, F.when(matches, key) == F.col(name))
+
     def _spelt(self, spellings: list[Column], *also: str) -> DataFrame:
         spelling = F.explode(F.array_distinct(F.array(*spellings)))
         return self._small(self.times.select(spelling, "time_id", *also), len(spellings))

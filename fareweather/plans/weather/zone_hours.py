@@ -51,7 +51,7 @@ def zone_hour_demand_weather(
 def zone_temperature_fill(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
 ) -> DataFrame:
-    """Give every zone a temperature for every observed hour: its own, its borough's or the city's."""
+    """Give each zone a temperature per observed hour: its own, its borough's or the city's."""
     tables = SourceTables(spark, data_dir)
     areas = ["nta_code", "boro_name"]
     sums = materialize(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareweather.sources.settings import all_cores, listing_task_per_core
+from fareweather.sources.settings import all_cores
 
 
 def write_partitioned(
@@ -38,5 +38,5 @@ def write_partitioned(
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The dataset at ``path`` with the declared types and column order."""
-    with listing_task_per_core(spark):
+    with all_cores(spark):
         return spark.read.schema(schema).parquet(path).select(*schema.names)

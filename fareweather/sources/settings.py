@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def all_cores(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep small shuffles spread over the cores, for steps where few bytes mean much work."""
-    return _default(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4KB")
-
-
-def listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """List partition folders with one task per core, where Spark would start one per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return _default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
-
-
 @contextmanager
-def _default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def all_cores(spark: SparkSession) -> Iterator[None]:
+    """Aim for one task per core in steps whose work is not in proportion to their bytes.
+
+    Small inputs and shuffles are still split, and folders are listed by a task per core and not per
+    folder. Large inputs are unaffected, since their tasks are sized by Spark's upper limits.
+    """
+    wanted = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
+        "spark.sql.files.openCostInBytes": "1MB",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    unchosen = [key for key in wanted if spark.conf.get(key, None) is None]
     try:
+        for key in unchosen:
+            spark.conf.set(key, wanted[key])
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unchosen:
+            spark.conf.unset(key)

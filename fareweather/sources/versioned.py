@@ -9,7 +9,7 @@ writer at a time. Nothing is deleted; ``Versions.superseded`` lists what a reten
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.literal import empty_table
 from fareweather.sources.parquet import write_partitioned
-from fareweather.sources.settings import listing_task_per_core
+from fareweather.sources.settings import all_cores
 
 _PART = "part"
 
@@ -90,6 +90,13 @@ class MergeTable:
         """The parts that hold rows."""
         return sorted(self._versions.current().folders)
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """Those of the stored parts into which ``rows`` fall."""
+        stored = set(self.parts())
+        if not stored:
+            return stored
+        return stored & {part for (part,) in rows.select(self._part).distinct().collect()}
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all."""
         return read_current(self._spark, self._root, parts)
@@ -121,24 +128,12 @@ class MergeTable:
         notes = base.notes if batch_id is None else {**base.notes, "batch_id": batch_id}
         self._versions.commit(base, kept | written, **notes)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the parts that ``changes`` touch with ``combine(their rows, changes)``.
-
-        ``changes`` may be evaluated twice; ``receive`` costly ones first.
-        """
-        stored = self.parts()
-        touched = changes.select(self._part).distinct().collect() if stored else []
-        parts = {part for (part,) in touched}
-        self.replace(parts, combine(self.read(parts), changes))
-
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, one row per non-null key, in place of stored rows with their keys."""
-        self.merge(
-            self.receive(changes),
-            lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new),
-        )
+        changes = self.receive(changes)
+        touched = self.parts_of(changes)
+        unchanged = self.read(touched).join(changes, list(keys), "anti")
+        self.replace(touched, unchanged.unionByName(changes))
 
 
 def read_current(spark: SparkSession, root: str, parts: Collection[str] | None = None) -> DataFrame:
@@ -155,5 +150,5 @@ def read_current(spark: SparkSession, root: str, parts: Collection[str] | None =
     ]
     if not paths:
         return empty_table(spark, schema)
-    with listing_task_per_core(spark):
+    with all_cores(spark):
         return spark.read.schema(schema).parquet(*paths)

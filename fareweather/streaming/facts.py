@@ -29,7 +29,9 @@ def trips_fact_job(arrivals: str, hours: KnownHours, folder: str) -> StreamJob:
     return StreamJob(writer, folder, lambda: spark.read.schema(schemas.TRIPS).parquet(path))
 
 
-def stream_fact_trips(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
+def stream_fact_trips(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
+) -> DataFrame:
     """Stream the archived trip files into the trips fact, and show the hours that its keys name."""
     tables, folder = SourceTables(spark, data_dir), scratch_folder(spark, "stream")
     arrivals = restore_csv_files(tables.trip_lines(), schemas.TRIP_FILE, f"{folder}/arrivals")

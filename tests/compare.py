@@ -71,7 +71,9 @@ def _alike(left: object, right: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact cells first, so that noise in a computed double does not reorder rows."""
-    exact = [(0,) if cell is None else (1,) if isinstance(cell, float) else (2, cell) for cell in row]
+    exact = [
+        (0,) if cell is None else (1,) if isinstance(cell, float) else (2, cell) for cell in row
+    ]
     doubles = [
         (1, 0.0) if math.isnan(cell) else (0, round(cell, 7))
         for cell in row

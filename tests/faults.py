@@ -13,7 +13,9 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(owner: object, name: str, at_call: int = 1, afterwards: bool = False) -> Iterator[None]:
+def stopping(
+    owner: object, name: str, at_call: int = 1, afterwards: bool = False
+) -> Iterator[None]:
     """Make the given call of a function raise, before it does its work or ``afterwards``."""
     original, calls = getattr(owner, name), count(1)
 

@@ -116,7 +116,9 @@ BAD_TIMES = (
     "0/1/2018 1:00", "007/1/2018 1:00", "7/1/18 1:00", "7/1/0000 1:00", "7/1/2018 001:00",
     "7/1/2018 1:0x", "٧/1/2018 1:00", "7/1/2018 1:00 PM", ":10", "no clock; " * 200,
 )
-BAD_DATES = (None, "", "2018-07-01", " 7/1/2018", "7/1/2018 0:00", "7/32/2018", "7/1/18", "7/1/0000")
+BAD_DATES = (
+    None, "", "2018-07-01", " 7/1/2018", "7/1/2018 0:00", "7/32/2018", "7/1/18", "7/1/0000",
+)
 BAD_NUMBERS = (
     "two", "1.2.3", " 1", "1 ", "1d", "2f", "0x1p3", "inf", "-Infinity", "nan", "-NaN", "1e999",
     '"1,204.5"', "+", ".", "1e", "٧",
@@ -194,7 +196,8 @@ def _awkward_lines(dice: random.Random, rows: list[dict], schema: StructType) ->
         at = dice.randrange(len(cells))
         replaced = [*cells[:at], odd, *cells[at + 1 :]]
         quoted = [f'"{cell}"' for cell in cells]
-        return dice.choice([replaced] * 6 + [quoted, cells[:at], [*cells, ""], [*cells, "x" * 5000]])
+        ragged = [cells[:at], [*cells, ""], [*cells, "x" * 5000]]
+        return dice.choice([replaced] * 6 + [quoted, *ragged])
 
     lines = [csv_line(row, schema).split(",") for row in rows]
     kept = [",".join(mangle(cells) if dice.random() < 0.4 else cells) for cells in lines]

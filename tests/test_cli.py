@@ -50,7 +50,7 @@ def test_build_then_check_query_refresh_and_stream(spark, run, delivery, tmp_pat
 
 
 def test_a_failed_check_ends_the_build_with_an_error(run, delivery, tmp_path):
-    printed = run("build", "--input", delivery, "--output", tmp_path, "--month", "2018-08", status=1)
+    printed = run("build", "--input", delivery, "--output", tmp_path, "--month=2018-08", status=1)
     assert "qualitychecksfailed:row_countoftimesis0" in printed
 
 
@@ -60,7 +60,7 @@ def test_a_published_star_can_be_checked(run, delivery, tmp_path):
 
 
 def test_backfill(run, delivery, tmp_path):
-    printed = run("backfill", "--input", delivery, "--output", tmp_path, "--months", "2018-01:2018-12")
+    printed = run("backfill", "--input", delivery, "--output", tmp_path, "--months=2018-01:2018-12")
     assert "|2018-07-01|744|744|true|2|744|" in printed
 
 

@@ -16,7 +16,7 @@ from tests.rows import BAD_DATES, BAD_NUMBERS, BAD_TIMES, INF, JULY_KEY, NAN
 
 @pytest.fixture(scope="module")
 def spellings():
-    """Every mix of sound and unsound parts, with the hours that daylight saving skips or repeats."""
+    """Every mix of sound and unsound parts, with hours that daylight saving skips or repeats."""
     parts = product(
         ["2", "3", "03", "11", "0", "13"],
         ["4", "04", "11", "29", "31"],
@@ -51,11 +51,13 @@ def test_an_hours_spellings_are_exactly_the_texts_that_parse_to_it(spark, spelli
     offered = spelt.withColumn("all", F.array(*clock.hour_spellings("key")))
     assert offered.where(~F.array_contains("all", F.col("own"))).isEmpty()
     back = clock.hour_key(clock.parse_spelt_hour("each"))
-    assert offered.withColumn("each", F.explode("all")).where(~back.eqNullSafe(F.col("key"))).isEmpty()
+    each = offered.withColumn("each", F.explode("all"))
+    assert each.where(~back.eqNullSafe(F.col("key"))).isEmpty()
 
 
 def test_days_parse_strictly(spark):
-    good = {"7/4/2018": date(2018, 7, 4), "07/04/2018": date(2018, 7, 4), "2/29/2020": date(2020, 2, 29)}
+    fourth = date(2018, 7, 4)
+    good = {"7/4/2018": fourth, "07/04/2018": fourth, "2/29/2020": date(2020, 2, 29)}
     expected = list((dict.fromkeys([*BAD_DATES, "2/29/2018", "7/4/2018\n"]) | good).items())
     texts = table_of(spark, "text string", [(text,) for text, _ in expected])
     assert_rows(texts.select("text", clock.parse_day("text")), expected)
@@ -64,7 +66,9 @@ def test_days_parse_strictly(spark):
 def test_hour_keys_give_the_calendar(spark):
     keys = table_of(spark, "key long", [(JULY_KEY,), (JULY_KEY + 743,), (-1,)])
     parts = keys.select(*clock.calendar_parts("key").values(), clock.day_slot("key"))
-    assert_rows(parts, [(2018, 7, 1, 1, 0, 24), (2018, 7, 31, 3, 23, 23), (1969, 12, 31, 4, 23, 23)])
+    assert_rows(
+        parts, [(2018, 7, 1, 1, 0, 24), (2018, 7, 31, 3, 23, 23), (1969, 12, 31, 4, 23, 23)]
+    )
 
 
 def test_durations_ignore_daylight_saving(spark):
@@ -88,19 +92,22 @@ def test_cells_are_numbers_only_if_written_as_such(spark):
         *((text, None, None, None) for text in (*BAD_NUMBERS, "", None, "\t1", "1\n", "\x7f1")),
     ]
     kinds = StructType.fromDDL("i int, l long, d double")
-    cells = table_of(spark, "text string, i string, l string, d string", [row[:1] * 4 for row in expected])
+    texts = [row[:1] * 4 for row in expected]
+    cells = table_of(spark, "text string, i string, l string, d string", texts)
     assert_rows(cells.select("text", *map(values.parse_cell, kinds)), expected)
 
 
 def test_missing_means_null_or_nan(spark):
-    cells = table_of(spark, "d double, s string", [(NAN, "NaN"), (INF, ""), (None, None), (1.0, "x")])
+    rows = [(NAN, "NaN"), (INF, ""), (None, None), (1.0, "x")]
+    cells = table_of(spark, "d double, s string", rows)
     counted = cells.select(values.missing_cells(cells.schema), values.finite("d"))
     assert_rows(counted, [(1, None), (0, None), (2, None), (0, 1.0)])
 
 
 def test_name_delimiters_are_literal(spark):
     name = F.lit(" Élm.OAK | /..")
-    pieces = spark.range(1).select(names.name_pieces(name, "."), names.normalised_pieces(name, *".|/"))
+    plain, normalised = names.name_pieces(name, "."), names.normalised_pieces(name, ".", "|", "/")
+    pieces = spark.range(1).select(plain, normalised)
     assert tuple(pieces.first()) == ([" Élm", "OAK | /", "", ""], ["Élm", "oak"])
 
 

@@ -24,7 +24,8 @@ def districts_dir(tmp_path_factory):
         routes.append((origin, neighbour if dice.random() < 0.9 else dice.randrange(18)))
     trips = [trip(july(), july(dice.randrange(1, 9) / 4), *route) for route in routes]
     zones = [zone(n, "Oak", ["North", "South", None][n % 3]) for n in (*range(18), 30, 31, 99)]
-    return rows.write_tables(tmp_path_factory.mktemp("districts"), taxi_trips=trips, taxi_zones=zones)
+    folder = tmp_path_factory.mktemp("districts")
+    return rows.write_tables(folder, taxi_trips=trips, taxi_zones=zones)
 
 
 @pytest.fixture(params=["awkward_dir", "districts_dir"])
@@ -63,7 +64,8 @@ def test_fastest_paths_are_the_shortest_with_the_fewest_legs(spark, data_dir):
 
 
 def test_communities_cannot_be_improved_by_a_move_or_a_merger(spark, data_dir, districts_dir):
-    boroughs = {row["location_id"]: row["boro_name"] for row in rows.read_rows(data_dir, "taxi_zones")}
+    zones = rows.read_rows(data_dir, "taxi_zones")
+    boroughs = {row["location_id"]: row["boro_name"] for row in zones}
     routes = brute_force.route_counts(rows.read_rows(data_dir, "taxi_trips"))
     used = Counter({ends: n for ends, n in routes.items() if len(boroughs.keys() & set(ends)) == 2})
     found = flows.zone_flow_communities(spark, data_dir).collect()

@@ -1,7 +1,7 @@
 """The generic operators against hand-worked or brute-force answers."""
 
 import random
-import statistics
+from statistics import median, median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,14 +39,15 @@ def test_an_estimate_from_neighbours_never_uses_the_rows_own_value(spark):
 @pytest.mark.parametrize("bucketed", [False, True])
 def test_medians_are_exact(spark, bucketed):
     dice = random.Random(1)
-    groups = {key: [dice.randrange(-40, 40) / 8 for _ in range(key or 500)] for key in [None, 1, 2, 7, 8]}
+    sizes = {None: 500, 1: 1, 2: 2, 3: 7, 4: 8}
+    groups = {key: [dice.randrange(-40, 40) / 8 for _ in range(n)] for key, n in sizes.items()}
     rows = [(key, value) for key, values in groups.items() for value in values]
     histogram = table_of(spark, "key int, value double", rows).groupBy("key", "value").count()
     bucket = F.floor("value") if bucketed else None
     totals = ranks.with_running_total(histogram, ["key"], "value", "count", bucket=bucket)
     assert_rows(
         totals.groupBy("key").agg(ranks.median("value"), ranks.lower_median("value")),
-        [(key, statistics.median(each), statistics.median_low(each)) for key, each in groups.items()],
+        [(key, median(values), median_low(values)) for key, values in groups.items()],
     )
 
 

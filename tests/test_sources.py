@@ -19,7 +19,8 @@ KEYED = StructType().add("key", "integer").add("value", "string")
 
 def test_csv_cells_bind_by_position_and_never_stop_a_load(spark, tmp_path):
     # The faulty lines are made up for this test.
-    lines = ["x,y", "1,a,1.5", "", "  ", ",,", "two,NULL,2", "3", '"4","a,""b""",4,extra', "#5, a\\b ,"]
+    lines = ["x,y", "1,a,1.5", "", "  ", ",,", "two,NULL,2", "3"]
+    lines += ['"4","a,""b""",4,extra', "#5, a\\b ,"]
     (tmp_path / "one.csv").write_text("\r\n".join(lines))
     (tmp_path / "two.csv").write_text("9,header,9\n1,a,1.5\n")
     assert_rows(

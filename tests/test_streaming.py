@@ -50,7 +50,8 @@ def test_shuffled_arrivals_and_a_replay_give_the_batch_answer(spark, awkward_dir
             arrive(1)
     assert_matches_sql(arrive(2), awkward_dir, name)
     if name == "stream_fact_temperatures":
-        assert_matches_sql(facts.streamed_times(spark, output).read(), awkward_dir, "distinct_hours")
+        times = facts.streamed_times(spark, output).read()
+        assert_matches_sql(times, awkward_dir, "distinct_hours")
 
 
 def test_trip_files_are_loaded_once_across_restarts(spark, awkward_dir, tmp_path):
