@@ -16,7 +16,7 @@ _LEAST_SPAN = 1e-6
 
 def temperature_band(temperature: ColumnOrName, width: int = BAND_WIDTH) -> Column:
     """The lower edge of the band that holds a temperature."""
-    return F.floor(comparable(temperature) / width) * width
+    return F.try_multiply(F.floor(comparable(temperature) / width), F.lit(width))
 
 
 def varies(value: ColumnOrName) -> Column:

@@ -136,7 +136,7 @@ def communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 9e-4)
     """Group nodes so that no move of one node and no merger gains more than ``tolerance``.
 
     ``edges`` join different nodes, have a ``weight`` and count in both directions. ``baseline``
-    gives every ``node`` a non-null ``community``, and the result is never worse than that grouping.
+    gives every ``node`` a numbered ``community``, and the result is never worse than that grouping.
     Returns each node that has an edge with its ``strength``, its ``community``, named after the
     smallest member, and the grouping's ``modularity``.
     """

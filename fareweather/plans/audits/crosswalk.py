@@ -54,7 +54,7 @@ def crosswalk_match_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         zones.join(ntas, ["mode", "scope", "name"])
         .groupBy("mode", "location_id")
         .agg(F.count("*").alias("matches"), F.count_distinct("nta_code").alias("links"))
-        .join(grain.pickups_per_zone(tables.trips()), "location_id", "left")
+        .transform(grain.with_zone_pickups, tables.trips())
     )
     every_mode = lookup_from_rows(spark, [(mode,) for mode in MATCH_MODES], "mode string")
     return (
@@ -85,8 +85,8 @@ def crosswalk_name_suggestions(
     )
     return (
         nearest.withColumnsRenamed({"seeker": "location_id", "candidate": "nta_code"})
-        .join(grain.pickups_per_zone(tables.trips()), "location_id", "left")
-        .select("location_id", "rank", "nta_code", "distance", or_zero("pickups").alias("pickups"))
+        .select("location_id", "rank", "nta_code", "distance")
+        .transform(grain.with_zone_pickups, tables.trips())
     )
 
 

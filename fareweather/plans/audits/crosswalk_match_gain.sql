@@ -1,17 +1,17 @@
--- uses: array_position_get, join_name_crosswalk
+-- uses: nta_rows, name_matches
 WITH pieces AS (
     SELECT location_id, nta_code, nullif(translate(
         trim(unnest(regexp_split_to_array(nta_name, '[/-]')), ' '),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
     ), '') AS piece
-    FROM (SELECT * FROM taxi_zones UNION ALL BY NAME SELECT * FROM array_position_get)
+    FROM (SELECT * FROM taxi_zones UNION ALL BY NAME SELECT * FROM nta_rows)
 ), pairs AS (
     SELECT 'whole' AS mode, location_id, nta_code
-    FROM taxi_zones JOIN array_position_get USING (nta_name)
+    FROM taxi_zones JOIN nta_rows USING (nta_name)
     UNION ALL
-    SELECT 'split', location_id, nta_code FROM join_name_crosswalk
+    SELECT 'split', location_id, nta_code FROM name_matches
     UNION ALL
-    SELECT 'same_borough', location_id, nta_code FROM join_name_crosswalk
+    SELECT 'same_borough', location_id, nta_code FROM name_matches
     WHERE zone_boro_name = nta_boro_name
     UNION ALL
     SELECT 'normalised', zone.location_id, nta.nta_code

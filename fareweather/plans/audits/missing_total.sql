@@ -1,4 +1,4 @@
--- uses: derive_columns, parsed_readings, explode_zone_names, ingest_ntas
+-- uses: derive_columns, parsed_readings, zone_names, ingest_ntas
 WITH cells AS (
     SELECT 'trips' AS table_name, [pu_date::TEXT, do_date::TEXT, store_and_fwd_flag] AS texts,
            [vendor_id, passenger_count, trip_distance, ratecode_id, pu_location_id, do_location_id,
@@ -9,7 +9,7 @@ WITH cells AS (
     SELECT 'readings', [sensor_id, midnight::TEXT, install_type, boro_name, nta_code],
            [air_temp, hour, latitude, longitude, year, month(midnight), day(midnight)]
     FROM parsed_readings
-    UNION ALL SELECT 'zones', [boro_name, service_zone], [] FROM explode_zone_names
+    UNION ALL SELECT 'zones', [boro_name, service_zone], [] FROM zone_names
     UNION ALL SELECT 'ntas', [boro_name, nta_code], [] FROM ingest_ntas
 )
 SELECT table_name, count(texts) AS row_count,

@@ -168,9 +168,17 @@ def with_pickups(cells: DataFrame, trips: DataFrame, period: Period | None = Non
     return cells.join(counts, list(ZONE_HOUR), "left").withColumn("pickups", or_zero("pickups"))
 
 
-def pickups_per_zone(trips: DataFrame) -> DataFrame:
-    """``pickups`` per ``location_id``, whatever the trips' times."""
-    return by_pickup_zone(trips).groupBy("location_id").agg(F.count("*").alias("pickups"))
+def with_zone_pickups(zones: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add all ``pickups`` of each row's ``location_id``, whatever their times; 0 if none."""
+    counts = by_pickup_zone(trips).groupBy("location_id").count()
+    joined = zones.join(counts, "location_id", "left")
+    return joined.select(*zones.columns, or_zero("count").alias("pickups"))
+
+
+def with_nta_readings(ntas: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add all ``readings`` of each row's ``nta_code``, whatever their times; 0 if none."""
+    joined = ntas.join(readings.groupBy("nta_code").count(), "nta_code", "left")
+    return joined.select(*ntas.columns, or_zero("count").alias("readings"))
 
 
 def trips_per_route(trips: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareweather.operators import ranks
@@ -60,8 +60,8 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_flow_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones into districts that keep trips to themselves at least as well as boroughs do."""
     tables = SourceTables(spark, data_dir)
-    # As an array, an unknown borough is a label like any other.
-    boroughs = tables.zones().select("location_id", F.array("boro_name")).toDF("node", "community")
+    first_zone = F.min("location_id").over(Window.partitionBy("boro_name"))
+    boroughs = tables.zones().select("location_id", first_zone).toDF("node", "community")
     flows = _flows(tables).where(F.col("src") != F.col("dst"))
     for end in ("src", "dst"):
         flows = flows.join(boroughs.select(F.col("node").alias(end)), end)

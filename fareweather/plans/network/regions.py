@@ -23,11 +23,9 @@ def crosswalk_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = links.join(anchors, "nta_code").select("location_id", "anchor").toDF("src", "dst")
     regions = connected_components(edges).toDF("location_id", "region_id")
 
-    zones = regions.join(grain.pickups_per_zone(tables.trips()), "location_id", "left")
-    readings = tables.readings().groupBy("nta_code").agg(F.count("*").alias("readings"))
-    ntas = anchors.join(regions.withColumnRenamed("location_id", "anchor"), "anchor").join(
-        readings, "nta_code", "left"
-    )
+    placed = anchors.join(regions.withColumnRenamed("location_id", "anchor"), "anchor")
+    zones = grain.with_zone_pickups(regions, tables.trips())
+    ntas = grain.with_nta_readings(placed, tables.readings())
     figures = (
         union_all([zones, ntas])
         .groupBy("region_id")

@@ -42,7 +42,8 @@ def heat_island_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("coolness", -comparable("mean_excess"))
     )
     ties = excesses.groupBy("coolness").count()
-    ranked = with_running_total(ties, [], "coolness", "count", bucket=F.floor("coolness", 1))
+    tenths = F.floor(F.col("coolness") * 10)
+    ranked = with_running_total(ties, [], "coolness", "count", bucket=tenths)
     rank = (F.col("running") - F.col("count") + 1).cast("int")
     return excesses.join(ranked, "coolness").select(
         "nta_code", "hours", "mean_excess", "night_excess", rank.alias("rank")

@@ -1,4 +1,3 @@
--- uses: export_rows
-SELECT element ->> '$[11]' AS boro_name, element ->> '$[12]' AS nta_code,
-       element ->> '$[13]' AS nta_name
-FROM export_rows
+-- uses: nta_rows
+SELECT *, (SELECT count(*) FROM sensor_readings WHERE nta_code = nta.nta_code) AS readings
+FROM nta_rows AS nta

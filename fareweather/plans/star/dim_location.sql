@@ -1,3 +1,3 @@
--- uses: explode_zone_names, ingest_ntas
+-- uses: zone_names, ingest_ntas
 SELECT location_id, zone.boro_name, nta_code, nta_name, service_zone
-FROM explode_zone_names AS zone JOIN ingest_ntas USING (nta_name)
+FROM zone_names AS zone JOIN ingest_ntas USING (nta_name)

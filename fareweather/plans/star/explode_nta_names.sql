@@ -1,2 +1,3 @@
 -- uses: ingest_ntas
-SELECT * FROM ingest_ntas
+SELECT *, (SELECT count(*) FROM sensor_readings WHERE nta_code = nta.nta_code) AS readings
+FROM ingest_ntas AS nta

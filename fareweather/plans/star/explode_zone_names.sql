@@ -1 +1,3 @@
-SELECT * REPLACE (unnest(string_split(nta_name, '/')) AS nta_name) FROM taxi_zones
+-- uses: zone_names
+SELECT *, (SELECT count(*) FROM taxi_trips WHERE pu_location_id = location_id) AS pickups
+FROM zone_names

@@ -1,2 +1,2 @@
--- uses: array_position_get
-SELECT boro_name, nta_code, unnest(string_split(nta_name, '-')) AS nta_name FROM array_position_get
+-- uses: nta_rows
+SELECT boro_name, nta_code, unnest(string_split(nta_name, '-')) AS nta_name FROM nta_rows

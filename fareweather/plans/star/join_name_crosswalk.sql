@@ -1,4 +1,3 @@
--- uses: explode_zone_names, ingest_ntas
-SELECT nta_name, location_id, zone.boro_name AS zone_boro_name, nta_code,
-       nta.boro_name AS nta_boro_name
-FROM explode_zone_names AS zone JOIN ingest_ntas AS nta USING (nta_name)
+-- uses: name_matches
+SELECT *, (SELECT count(*) FROM taxi_trips WHERE pu_location_id = location_id) AS pickups
+FROM name_matches

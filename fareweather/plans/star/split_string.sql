@@ -1,3 +1,4 @@
 SELECT location_id, nta_name, len(names)::INT AS pieces, names[1] AS first_piece,
-       names[-1] AS last_piece
+       names[-1] AS last_piece,
+       (SELECT count(*) FROM taxi_trips WHERE pu_location_id = location_id) AS pickups
 FROM (SELECT *, string_split(nta_name, '/') AS names FROM taxi_zones)

@@ -1,6 +1,7 @@
 """Single steps of the build, each run on its own over a whole input.
 
-When a finished table looks wrong, these show what one parse, split or join did to the rows.
+When a finished table looks wrong, these show what one parse, split or join did to the rows. Steps
+on the lookups also show how many pickups or readings hang on each row.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fareweather.plans import grain
 from fareweather.plans.star import builders, staging
 from fareweather.plans.star.hours import build_times
 from fareweather.plans.star.store import PARTITION_COLUMN, StarFolder
-from fareweather.sources.json_rows import data_rows
+from fareweather.sources.json_rows import data_rows, field_at
 from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
 
@@ -30,38 +31,47 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_rows_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the data rows of each neighbourhood file with their number of fields."""
-    fields = F.array_size(F.try_variant_get("row", "$", "array<variant>"))
-    rows = data_rows(SourceTables(spark, data_dir).nta_documents())
-    return rows.select("file_name", "row_index", fields.alias("fields"))
+    """List the data rows of each neighbourhood file with their number of fields and their code."""
+    tables = SourceTables(spark, data_dir)
+    rows = data_rows(tables.nta_documents()).select(
+        "file_name",
+        "row_index",
+        F.array_size(F.try_variant_get("row", "$", "array<variant>")).alias("fields"),
+        field_at("row", schemas.NTA_POSITIONS["nta_code"]).alias("nta_code"),
+    )
+    return grain.with_nta_readings(rows, tables.readings())
 
 
 def array_position_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick borough, code and unsplit name out of each positional neighbourhood row."""
-    return staging.nta_rows(SourceTables(spark, data_dir).nta_documents())
+    tables = SourceTables(spark, data_dir)
+    return grain.with_nta_readings(staging.nta_rows(tables.nta_documents()), tables.readings())
 
 
 def split_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show into how many pieces each zone's name splits, and its first and last piece."""
-    pieces = name_pieces("nta_name", ZONE_DELIMITER)
-    zones = SourceTables(spark, data_dir).zones()
-    return zones.select(
+    tables, pieces = SourceTables(spark, data_dir), name_pieces("nta_name", ZONE_DELIMITER)
+    zones = tables.zones().select(
         "location_id",
         "nta_name",
         F.array_size(pieces).alias("pieces"),
         F.element_at(pieces, 1).alias("first_piece"),
         F.element_at(pieces, -1).alias("last_piece"),
     )
+    return grain.with_zone_pickups(zones, tables.trips())
 
 
 def explode_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each taxi zone once per name."""
-    return staging.stage_zones(SourceTables(spark, data_dir).zones())
+    tables = SourceTables(spark, data_dir)
+    return grain.with_zone_pickups(staging.stage_zones(tables.zones()), tables.trips())
 
 
 def explode_nta_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each neighbourhood once per name."""
-    return staging.stage_ntas(staging.nta_rows(SourceTables(spark, data_dir).nta_documents()))
+    tables = SourceTables(spark, data_dir)
+    names = staging.stage_ntas(staging.nta_rows(tables.nta_documents()))
+    return grain.with_nta_readings(names, tables.readings())
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +173,10 @@ def join_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     zones = staging.stage_zones(tables.zones()).withColumnRenamed("boro_name", "zone_boro_name")
     ntas = staging.stage_ntas(staging.nta_rows(tables.nta_documents()))
-    return zones.join(ntas.withColumnRenamed("boro_name", "nta_boro_name"), "nta_name").select(
+    matches = zones.join(ntas.withColumnRenamed("boro_name", "nta_boro_name"), "nta_name").select(
         "nta_name", "location_id", "zone_boro_name", "nta_code", "nta_boro_name"
     )
+    return grain.with_zone_pickups(matches, tables.trips())
 
 
 def join_reading_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fareweather.functions.values import parse_cell
 from fareweather.operators.columns import with_computed
-from fareweather.sources.tables import BYTES_PER_BATCH
+from fareweather.sources.tables import FILE_STREAM_OPTIONS
 
 # Quotes are escaped by doubling them; a backslash is ordinary text.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
@@ -27,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the CSV files that arrive in a folder."""
-    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, **_DIALECT)
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, **_DIALECT)
     return reader.csv(path, _as_text(schema), header=True).select(*typed_cells(schema))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from fareweather import schemas
 
-# A stream works off a backlog in micro-batches of at most this much input.
-BYTES_PER_BATCH = 64 * 1024**3
+# A file stream works off a backlog in bounded micro-batches, and takes up a file however old its
+# time stamp is. By default it would silently skip one a week older than the newest.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 1024**3, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,6 @@ class SourceTables:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
         # A file stream refuses the plain path of a single file, but follows a glob that matches it.
         return reader.parquet(f"{self.folder}/{name}[.]parquet")

@@ -77,12 +77,14 @@ def archived(file_name: str, lines: Iterable[str]) -> list[dict]:
     return [{"file_name": file_name, "line_no": nth, "line": line} for nth, line in numbered]
 
 
-def deliver(folder: Path, table: str, rows: Sequence[dict]) -> None:
-    """Add one Parquet file to a source table."""
+def deliver(folder: Path, table: str, rows: Sequence[dict]) -> Path:
+    """Add one Parquet file to a source table, and return it."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
-    pq.write_table(data, path / f"part-{len(list(path.iterdir()))}.parquet")
+    file = path / f"part-{len(list(path.iterdir()))}.parquet"
+    pq.write_table(data, file)
+    return file
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

@@ -1,6 +1,7 @@
-"""Every job against its DuckDB statement: on ordinary tables, on awkward ones and on empty ones."""
+"""Every job against its DuckDB statement: on ordinary tables, awkward ones and empty ones."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,13 +14,30 @@ WITHOUT_SQL = [name for name in jobs() if not has_sql(name)]
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request, data_dir):
+    """The selected jobs, run side by side because on small tables they mostly wait for planning."""
+
+    def run(name):
+        result = jobs()[name](spark, data_dir)
+        return result, result.toArrow()
+
+    selected = (item for item in request.session.items if item.function is test_job_matches_its_sql)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = jobs()[name](spark, data_dir)
+def test_job_matches_its_sql(runs, data_dir, name):
+    result, rows = runs[name].result()
     assert not SLOW_OPERATORS.search(plan_of(result))
-    assert_matches_sql(result, data_dir, name)
+    assert_matches_sql(rows, data_dir, name)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
+from fareweather.operators.graph.communities import communities
 from fareweather.operators.graph.components import connected_components
 from fareweather.plans.network import flows
 from tests import brute_force, rows
@@ -84,3 +85,12 @@ def test_communities_cannot_be_improved_by_a_move_or_a_merger(spark, data_dir, d
         assert brute_force.modularity(used, merged) <= quality + 0.001
     if data_dir == districts_dir:
         assert community == {node: node // 6 * 6 for node in community}
+
+
+def test_communities_are_never_worse_than_the_baseline(spark):
+    triangles = [(0, 1), (1, 2), (0, 2), (3, 4), (4, 5), (3, 5), (2, 3)]
+    edges = table_of(spark, "src int, dst int, weight int", [(*ends, 1) for ends in triangles])
+    baseline = [(node, node // 3 * 3) for node in range(6)]
+    # No move is worth this much, so the search on its own would leave every node alone.
+    found = communities(edges, table_of(spark, "node int, community int", baseline), tolerance=5)
+    assert_rows(found.drop("strength"), [(*row, 6 / 7 - 0.5) for row in baseline])

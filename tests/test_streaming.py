@@ -1,5 +1,6 @@
 """Streams that get their rows out of order, in several batches, with crashes and restarts."""
 
+import os
 import random
 
 import pytest
@@ -71,6 +72,14 @@ def test_trip_files_are_loaded_once_across_restarts(spark, awkward_dir, tmp_path
     assert_matches_sql(hours.resolve(resume(), **TRIP_HOURS), awkward_dir, "stream_fact_trips")
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    data_dir, output = rows.write_tables(tmp_path, taxi_trips=[trip()]), str(tmp_path / "out")
+    aggregates.stream_hourly_zone_demand(spark, data_dir, output)
+    os.utime(rows.deliver(data_dir, "taxi_trips", [trip()]), (1, 1))
+    demand = aggregates.stream_hourly_zone_demand(spark, data_dir, output)
+    assert_rows(demand, [(1, july(), 2, 2, 20.0)])
+
+
 def test_a_late_reading_joins_episodes_that_ended_in_different_weeks(spark, tmp_path):
     early = [reading(july(hour), 90.0) for hour in (-200, 20, 22, 26, 29)]
     data_dir, output = rows.write_tables(tmp_path, sensor_readings=early), str(tmp_path / "out")
