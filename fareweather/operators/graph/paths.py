@@ -37,7 +37,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     improving = True
     while improving:
-        with all_cores(edges.sparkSession):
+        with all_cores(paths):
             paths, state = materialize_measured(_extend(paths, moves), fresh=F.count_if("fresh"))
         improving = state["fresh"] > 0
     return paths.where(F.col("src") != F.col("dst")).select(

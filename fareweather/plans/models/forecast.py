@@ -102,8 +102,9 @@ def _rmse(predicted: str) -> Column:
 def _tested(tables: SourceTables, period: Period, test_days: int) -> DataFrame:
     if not 0 < test_days < period.days:
         raise ValueError(f"cannot hold out {test_days} of the period's {period.days} days")
-    with all_cores(tables.spark):
-        return forecast(zone_hour_grid(tables, period), period.last_hour + 1 - 24 * test_days)
+    grid = zone_hour_grid(tables, period)
+    with all_cores(grid):
+        return forecast(grid, period.last_hour + 1 - 24 * test_days)
 
 
 def demand_forecast(

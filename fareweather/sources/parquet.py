@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fareweather.sources.settings import all_cores
+from fareweather.sources.settings import all_cores, listing_by_core
+
+# Rows are hashed into at least this many buckets, so that few keys share a hot key's bucket and are
+# split along with it. Adaptive execution merges the small buckets again.
+_LEAST_BUCKETS = 1000
 
 
 def write_partitioned(
@@ -26,17 +30,17 @@ def write_partitioned(
     only the partitions that get rows are replaced.
     """
     layout = [*by, *cluster_by]
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_BUCKETS)
     writer = (
-        rows.hint("rebalance", *layout)
+        rows.hint("rebalance", buckets, *layout)
         .sortWithinPartitions(*layout)
         .write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     )
-    # Few bytes can still be thousands of files, which one coalesced task would open in turn.
-    with all_cores(rows.sparkSession):
+    with all_cores(rows):
         writer.parquet(path, mode="overwrite", partitionBy=list(by))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The dataset at ``path`` with the declared types and column order."""
-    with all_cores(spark):
+    with listing_by_core(spark):
         return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.literal import empty_table
 from fareweather.sources.parquet import write_partitioned
-from fareweather.sources.settings import all_cores
+from fareweather.sources.settings import listing_by_core
 
 _PART = "part"
 
@@ -150,5 +150,5 @@ def read_current(spark: SparkSession, root: str, parts: Collection[str] | None =
     ]
     if not paths:
         return empty_table(spark, schema)
-    with all_cores(spark):
+    with listing_by_core(spark):
         return spark.read.schema(schema).parquet(*paths)
