@@ -96,16 +96,15 @@ def parse_cell(field: StructField) -> Column:
     """The text column of the field's name as its type; null if it is no such value or overflows.
 
     An integer is an optional sign and digits, and a double is a decimal number or ``NaN``. A cast
-    would also take padding, ``1.5d``, ``inf`` and ``0x1p3``. A look at the cell's first and last
-    character and for an x rules those out, several times faster than a regular expression.
+    would also take padding, ``1.5d``, ``inf`` and ``0x1p3``, so the cell's characters are checked
+    first. Trimming does that several times faster than a regular expression.
     """
     text, kind = quoted(field.name), field.dataType.simpleString()
-    bare = f"{text} >= '+' AND {text} < ':' AND contains('0123456789.', substring({text}, -1))"
+    numeric = f"trim(LEADING '0123456789.+-eE' FROM {text}) = ''"
     if isinstance(field.dataType, IntegralType):
-        value = f"try_cast(if({bare}, {text}, NULL) AS {kind})"
+        value = f"try_cast(if({numeric}, {text}, NULL) AS {kind})"
     elif holds_nan(field):
-        decimal = f"{bare} AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
-        number = f"try_cast(if({decimal} OR {text} = 'NaN', {text}, NULL) AS {kind})"
+        number = f"try_cast(if({numeric} OR {text} = 'NaN', {text}, NULL) AS {kind})"
         value = f"nullif(nullif({number}, {kind}('inf')), {kind}('-inf'))"
     else:
         value = f"try_cast({text} AS {kind})"

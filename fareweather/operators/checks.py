@@ -12,15 +12,16 @@ from fareweather.operators.columns import stacked, union_all
 
 
 class QualityError(ValueError):
-    """One or more checks failed; ``failures`` holds their rows of the report."""
+    """One or more checks failed. ``report`` holds the rows of all checks, passed ones too."""
 
-    def __init__(self, failures: list[Row]) -> None:
-        self.failures = failures
-        described = (
+    def __init__(self, report: list[Row]) -> None:
+        self.report = report
+        failures = (
             f"{row.check_name} of {row.table_name} is {row.observed}, expected {row.expected}"
-            for row in failures
+            for row in report
+            if not row.passed
         )
-        super().__init__("quality checks failed: " + "; ".join(described))
+        super().__init__("quality checks failed: " + "; ".join(failures))
 
 
 def summarise_tables(
@@ -99,9 +100,9 @@ def with_verdict(summary: DataFrame, expected_rows: Mapping[str, int]) -> DataFr
 
 def enforce(report: DataFrame) -> None:
     """Raise a ``QualityError`` that names every failed check of a ``check_report``."""
-    failures = sorted(report.where(~F.col("passed")).collect())
-    if failures:
-        raise QualityError(failures)
+    results = sorted(report.collect())
+    if not all(row.passed for row in results):
+        raise QualityError(results)
 
 
 def _expected_rows(expected_rows: Mapping[str, int]) -> Column:

@@ -7,26 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.operators.columns import union_all
+from fareweather.sources.literal import table_from_rows
 
 PREVIEW_ROWS = 5
 
 
 def preview(tables: Mapping[str, DataFrame], rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Up to ``rows`` arbitrary rows of each table, as ``table_name``, ``row_no``, ``row_json``.
+    """The first ``rows`` rows of each table, as ``table_name``, ``row_no`` and ``row_json``.
 
-    Nothing is sorted, so a scan stops as soon as it has enough rows.
+    They are taken at once, which reads splits only until there are enough. A limit within a larger
+    plan would open every split of the table.
     """
-
-    def first_rows(name: str, table: DataFrame) -> DataFrame:
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        return (
-            table.limit(rows)
-            .agg(F.collect_list(as_json).alias("shown"))
-            .select(F.posexplode("shown").alias("index", "row_json"))
-            .select(
-                F.lit(name).alias("table_name"), (F.col("index") + 1).alias("row_no"), "row_json"
-            )
-        )
-
-    return union_all(first_rows(name, table) for name, table in tables.items())
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    shown = [
+        (name, row_no, row_json)
+        for name, table in tables.items()
+        for row_no, (row_json,) in enumerate(table.select(as_json).take(rows), start=1)
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    return table_from_rows(spark, shown, "table_name string, row_no int, row_json string")

@@ -77,8 +77,8 @@ def approx_distinct_routes(
 def approx_busiest_routes(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
     """Find the routes that carry at least one trip in 500.
 
-    The summary here is one counter per route. Pairs of zones are few enough for that to be smaller
-    and faster than a frequent-items sketch per task, and it leaves the estimates without error.
+    The summary here is one counter per route. Counters are merged by many tasks, where
+    frequent-items sketches would all meet in one, and they leave the estimates without error.
     """
     routes = grain.trips_per_route(SourceTables(spark, data_dir).trips())
     return (

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareweather.operators.preview import preview
 from fareweather.period import STUDY_MONTH, Period
-from fareweather.plans.star.builders import Star, star_from
+from fareweather.plans.star.builders import Star, StarRules, build_star, star_from
 from fareweather.plans.star.staging import Inputs
+from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import SourceTables
 
 # location_id repeats in locations, so a fact must be joined to its distinct zones.
@@ -62,10 +64,16 @@ def sql_over_views(spark: SparkSession, data_dir: str, period: Period = STUDY_MO
 
 
 def preview_tables(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
-    """Show five rows of each finished table."""
-    return preview(star_from(SourceTables(spark, data_dir), period)._asdict())
+    """Show any five rows of each finished table, without building the whole facts."""
+
+    def keep_dimensions(name: str, table: DataFrame) -> DataFrame:
+        return materialize(table) if name in ("times", "locations") else table
+
+    inputs = Inputs.from_tables(SourceTables(spark, data_dir))
+    return preview(build_star(inputs, StarRules(period), keep_dimensions)._asdict())
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show five rows of each staged input."""
-    return preview(Inputs.from_tables(SourceTables(spark, data_dir)).staged())
+    """Show five rows of each staged input, picked by their hash so that a rerun shows the same."""
+    staged = Inputs.from_tables(SourceTables(spark, data_dir)).staged()
+    return preview({name: rows.orderBy(F.xxhash64(*rows.columns)) for name, rows in staged.items()})

@@ -14,8 +14,9 @@ from fareweather.functions.values import parse_cell
 from fareweather.operators.columns import with_computed
 from fareweather.sources.tables import FILE_STREAM_OPTIONS
 
-# Quotes are escaped by doubling them; a backslash is ordinary text.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# Quotes are escaped by doubling them, and a backslash is ordinary text. The parser fails outright
+# on a line with more than maxColumns cells, so that limit is far above its default of 20,480.
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 1_000_000}
 _RAGGED = "_ragged"
 
 

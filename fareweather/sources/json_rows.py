@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions.values import ColumnOrName
+from fareweather.operators.columns import with_computed
+
+_END = "end of document"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -19,8 +22,11 @@ def data_rows(documents: DataFrame) -> DataFrame:
 
     A body that is no valid JSON or has no such array gives no rows.
     """
-    rows = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
-    return documents.select("file_name", F.posexplode(rows).alias("row_index", "row"))
+    # The parser ignores text after the first value. A marker that must follow it reveals any.
+    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')))
+    whole = with_computed(documents, marked=marked).where(field_at("marked", 1) == _END)
+    rows = F.try_variant_get("marked", "$[0].data", "array<variant>")
+    return whole.select("file_name", F.posexplode(rows).alias("row_index", "row"))
 
 
 def field_at(row: ColumnOrName, position: int) -> Column:

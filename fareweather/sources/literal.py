@@ -16,22 +16,26 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def table_from_rows(
+    spark: SparkSession, rows: Sequence[Sequence[object]], schema: StructType | str
+) -> DataFrame:
+    """A typed table of the rows. They go through Arrow, so that the planner knows their size."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    for row in rows:
+        if len(row) != len(declared):
+            raise ValueError(f"row {row} must have {len(declared)} values")
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
+
+
 def lookup_from_rows(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
-    """A typed lookup keyed by its first column.
-
-    Raises ``ValueError`` for a row of the wrong width, a null or a repeated key. The rows go
-    through Arrow, so the planner knows the table's size and can decide to broadcast it.
-    """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    """A typed lookup keyed by its first column. A null or a repeated key raises ``ValueError``."""
     rows = [tuple(row) for row in rows]
     for row in rows:
-        if len(row) != len(declared):
-            raise ValueError(f"lookup row {row} must have {len(declared)} values")
         if any(value is None for value in row):
             raise ValueError(f"lookup row {row} holds a null")
-    if len({row[0] for row in rows}) < len(rows):
-        raise ValueError(f"lookup rows repeat a value of {declared.names[0]}")
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(declared.names)}
-    return spark.createDataFrame(pa.table(columns), declared)
+    if len({row[:1] for row in rows}) < len(rows):
+        raise ValueError("lookup rows repeat a key")
+    return table_from_rows(spark, rows, schema)

@@ -23,10 +23,10 @@ def table_of(spark: SparkSession, schema: StructType | str, rows: list[tuple | d
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
 
 
-def plan_of(table: DataFrame) -> str:
+def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:
-        table.explain("formatted")
+        table.explain(mode)
     return printed.getvalue()
 
 

@@ -217,7 +217,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         zone(6, None),
         zone(7, " OAK / Rué", "East"),
         zone(8, "NULL", service="NULL"),
-        zone(10, "Yew"),
+        zone(10, "Yew", service=" Coré=%2F "),
     ]
     ntas = [
         nta("N1", "Alder-Birch"),
@@ -235,6 +235,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         export(ntas[1], file_name="again.json"),
         export(file_name="empty.json"),
         {"file_name": "cut.json", "body": export(nta("N0", "Oak"))["body"][:-1]},
+        {"file_name": "twice.json", "body": export(nta("N0", "Oak"))["body"] * 2},
         {"file_name": "error.json", "body": '{"error": true}'},
         {"file_name": "text.json", "body": '{"data": "none"}'},
         {"file_name": "blank.json", "body": ""},

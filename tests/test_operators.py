@@ -111,4 +111,5 @@ def test_the_gate_sees_every_column_and_names_every_failure(spark):
         "quality checks failed: no_missing of holed is 2, expected 0; "
         "row_count of holed is 1, expected 3"
     )
+    assert len(raised.value.report) == 4
     checks.enforce(report.where(F.col("table_name") == "sound"))

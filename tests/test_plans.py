@@ -6,6 +6,9 @@ import pytest
 
 from fareweather.catalog import jobs
 from fareweather.operators import joins
+from fareweather.plans.star.builders import build_star
+from fareweather.plans.star.staging import InputFiles, Inputs
+from tests import rows
 from tests.compare import assert_matches_sql, plan_of
 
 # Jobs that join a lookup to unaggregated fact rows.
@@ -49,3 +52,12 @@ def test_a_parsed_column_is_parsed_once_while_other_filters_reach_the_scan(spark
     plan = plan_of(jobs()["sensor_gaps"](spark, awkward_dir))
     assert plan.count("regexp_replace") == 1
     assert re.search(r"PushedFilters: \[.*IsNotNull\(sensor_id\)", plan)
+
+
+def test_the_code_that_types_csv_cells_is_small_enough_to_be_compiled(spark, setting, tmp_path):
+    """The JVM only interprets methods above 8,000 bytes, which more than doubles a load's time."""
+    setting("spark.sql.adaptive.enabled", False)
+    inputs = Inputs.from_files(spark, InputFiles.under(rows.write_files(tmp_path)))
+    for table in (inputs.staged()["trips"], build_star(inputs).trips):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(table, "codegen"))
+        assert max(map(int, sizes)) < 7_400

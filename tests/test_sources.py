@@ -37,6 +37,13 @@ def test_csv_cells_bind_by_position_and_never_stop_a_load(spark, tmp_path):
     )
 
 
+def test_a_line_of_very_many_cells_keeps_its_first_ones(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("header\n1,a,1.5" + ",x" * 30_000)
+    assert_rows(delimited.read_csv(spark, str(tmp_path), CELLS), [(1, "a", 1.5)])
+    cells = delimited.split_lines(archive.read_numbered_lines(spark, str(tmp_path)), CELLS)
+    assert_rows(cells.select("id", "ragged"), [("1", True)])
+
+
 def test_lines_are_numbered_across_splits_and_restored_whole(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 512)
     files = {name: [f"{n},{name},0.5" if n % 7 else "" for n in range(1, 300)] for name in "ab"}
