@@ -205,8 +205,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in sorted(catalog.jobs().items()):
-            print(f"{name:34}{catalog.purpose(job)}")
+        listed = sorted(catalog.jobs().items())
+        sys.stdout.write("".join(f"{name:34}{catalog.purpose(job)}\n" for name, job in listed))
         return 0
     if args.command == "run":
         accepted = inspect.signature(catalog.jobs()[args.job]).parameters

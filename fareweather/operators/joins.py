@@ -1,7 +1,7 @@
 """Deciding whether the small side of a join may be broadcast.
 
-The library's only broadcast hint is here, behind a check of size. A side that is too large
-is left to a shuffle join, whose hot keys adaptive execution splits.
+The library's only broadcast hint is here, behind a check of size. A side that is too large is left
+to a shuffle join, whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations

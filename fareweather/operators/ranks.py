@@ -17,7 +17,8 @@ def with_running_total(
 
     Rows with equal ``order`` get the same figure. Where groups can be large, pass a ``bucket``
     that never falls as ``order`` rises. Each bucket is then summed on its own and shifted by the
-    buckets before it. That reads ``rows`` twice, so materialize costly ones.
+    buckets before it, and only one sum per bucket meets in a task, even with no ``keys`` at all.
+    That reads ``rows`` twice, so materialize costly ones.
     """
     if bucket is None:
         group = Window.partitionBy(*keys)

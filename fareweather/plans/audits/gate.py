@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,20 @@ def check_row_count(spark: SparkSession, data_dir: str, period: Period = STUDY_M
     return report.where(F.col("check_name") == "row_count")
 
 
-def check_no_missing(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
-    """Check only for nulls and NaNs, as befits a period that is not over yet."""
-    star = star_from(SourceTables(spark, data_dir), period)
-    return checks.check_report(checks.summarise_tables(star._asdict()), {})
+def check_no_missing(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_MONTH,
+    columns: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Check only for nulls and NaNs, as befits a period that is not over yet.
+
+    ``columns`` narrows the check to some tables and columns, such as ``{"trips": ["vendor_id"]}``.
+    """
+    tables = star_from(SourceTables(spark, data_dir), period)._asdict()
+    if columns:
+        tables = {name: tables[name].select(*chosen) for name, chosen in columns.items()}
+    return checks.check_report(checks.summarise_tables(tables), {})
 
 
 def missing_per_column(

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from fareweather import schemas
+from fareweather.functions.names import NTA_DELIMITER, ZONE_DELIMITER
 from fareweather.operators.joins import as_lookup
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
@@ -52,14 +53,21 @@ class StarRules:
         return self.period.start.replace(day=1) if self.year_blind else None
 
 
-def build_locations(zones: DataFrame, ntas: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def build_locations(
+    zones: DataFrame,
+    ntas: DataFrame,
+    also_on: Sequence[str] = (),
+    zone_delimiter: str = ZONE_DELIMITER,
+    nta_delimiter: str = NTA_DELIMITER,
+) -> DataFrame:
     """One row per pair of a zone's name and an exactly equal neighbourhood name.
 
     Nothing is deduplicated. Pass ``also_on=["boro_name"]`` to match within boroughs only.
     """
     shared = ["nta_name", *also_on]
-    codes = staging.stage_ntas(ntas).select(*shared, "nta_code")
-    return staging.stage_zones(zones).join(codes, shared).select(*schemas.LOCATIONS.names)
+    names = staging.stage_zones(zones, zone_delimiter)
+    codes = staging.stage_ntas(ntas, nta_delimiter).select(*shared, "nta_code")
+    return names.join(codes, shared).select(*schemas.LOCATIONS.names)
 
 
 def links_of(locations: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,9 +48,11 @@ def stage_zones(zones: DataFrame, delimiter: str = ZONE_DELIMITER) -> DataFrame:
     return explode_names(zones, "nta_name", delimiter)
 
 
-def nta_rows(documents: DataFrame) -> DataFrame:
+def nta_rows(
+    documents: DataFrame, positions: Mapping[str, int] = schemas.NTA_POSITIONS
+) -> DataFrame:
     """Borough, code and unsplit name of each row of the neighbourhood export."""
-    fields = (field_at("row", at).alias(name) for name, at in schemas.NTA_POSITIONS.items())
+    fields = (field_at("row", at).alias(name) for name, at in positions.items())
     return data_rows(documents).select(*fields)
 
 

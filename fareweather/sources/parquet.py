@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareweather.sources.literal import empty_table
 from fareweather.sources.settings import all_cores, listing_by_core
 
 # Rows are hashed into at least this many buckets, so that few keys share a hot key's bucket and are
@@ -40,7 +41,13 @@ def write_partitioned(
         writer.parquet(path, mode="overwrite", partitionBy=list(by))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The dataset at ``path`` with the declared types and column order."""
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None
+) -> DataFrame:
+    """The dataset at ``path``, or ``only`` some of its folders, in the declared types and order."""
+    folders = [path] if only is None else [f"{path}/{folder}" for folder in sorted(only)]
+    if not folders:
+        return empty_table(spark, schema)
     with listing_by_core(spark):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+        stored = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return stored.select(*schema.names)

@@ -9,8 +9,10 @@ writer at a time. Nothing is deleted; ``Versions.superseded`` lists what a reten
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +44,16 @@ class Versions:
         self._manifests = Folder(spark, f"{root}/manifests")
 
     def current(self) -> Version:
-        """The newest version; number 0, without folders, before the first commit."""
-        names = self._manifests.names()
-        return self._load(names[-1]) if names else Version()
+        """The newest version; number 0, without folders, before the first commit.
+
+        Versions are numbered without gaps, so a search finds it without listing years of manifests.
+        """
+
+        def absent(number: int) -> bool:
+            return not self._manifests.has(_manifest_name(number))
+
+        beyond = next(2**power for power in count() if absent(2**power))
+        return self._load(bisect_left(range(1, beyond), True, key=absent))
 
     def path(self, folder: str) -> str:
         """The full path of a folder that a manifest names."""
@@ -57,17 +66,24 @@ class Versions:
     def commit(self, base: Version, folders: Mapping[str, str], **notes: object) -> None:
         """Make ``folders`` current. Raises ``FileExistsError`` if ``base`` has been overtaken."""
         version = Version(base.number + 1, dict(folders), notes)
-        self._manifests.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._manifests.create_text(_manifest_name(version.number), json.dumps(asdict(version)))
 
     def superseded(self, keep: int = 2) -> list[str]:
         """Folders that none of the last ``keep`` versions uses. Ask while no writer is running."""
-        kept = (self._load(name) for name in self._manifests.names()[-keep:])
+        newest = self.current().number
+        kept = map(self._load, {newest, *range(max(newest - keep, 0) + 1, newest)})
         used = {folder.split("/")[1] for version in kept for folder in version.folders.values()}
         written = Folder(self._spark, self.path("data")).names()
         return [self.path(f"data/{name}") for name in written if name not in used]
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._manifests.read_text(name)))
+    def _load(self, number: int) -> Version:
+        if not number:
+            return Version()
+        return Version(**json.loads(self._manifests.read_text(_manifest_name(number))))
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 class MergeTable:

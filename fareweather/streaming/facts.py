@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareweather import schemas
 from fareweather.operators.joins import as_lookup
@@ -15,6 +16,7 @@ from fareweather.sources.archive import restore_csv_files
 from fareweather.sources.delimited import stream_csv
 from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
+from fareweather.sources.versioned import MergeTable
 from fareweather.streaming.sinks import BatchLog, StreamJob, stream_folder
 
 
@@ -39,9 +41,9 @@ def stream_fact_trips(
     return hours.resolve(trips_fact_job(arrivals, hours, folder).run(), **TRIP_HOURS)
 
 
-def streamed_times(spark: SparkSession, folder: str) -> BatchLog:
+def streamed_times(spark: SparkSession, folder: str) -> MergeTable:
     """The time dimension that ``temperatures_fact_job`` maintains."""
-    return BatchLog(spark, f"{folder}/times", schemas.TIMES)
+    return MergeTable(spark, f"{folder}/times", schemas.TIMES, F.col("year"))
 
 
 def temperatures_fact_job(readings: DataFrame, links: DataFrame, folder: str) -> StreamJob:
@@ -55,8 +57,7 @@ def temperatures_fact_job(readings: DataFrame, links: DataFrame, folder: str) ->
     zones = as_lookup(links)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = build_times(batch, None).join(times.read(before=batch_id), "time_id", "anti")
-        times.append(new.select(*schemas.TIMES.names), batch_id)
+        times.upsert(build_times(batch, None), ["time_id"])
         keyed = grain.where_present(grain.with_reading_hour(batch), "time_id")
         facts = keyed.join(zones, "nta_code").select(*schemas.TEMPERATURES.names)
         temperatures.append(facts, batch_id)

@@ -30,15 +30,11 @@ def dedup_job(readings: DataFrame, folder: str) -> StreamJob:
     identities = grain.usable_readings(readings, "sensor_id").select(
         "sensor_id", grain.hour_start(), "air_temp", clock.week_of("time_id").alias("week")
     )
-    log = BatchLog(readings.sparkSession, f"{folder}/readings", identities.schema, by=["week"])
+    log = BatchLog(readings.sparkSession, f"{folder}/readings", identities.schema, by="week")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if batch_id > 0:
-            weeks = [week for (week,) in batch.select("week").distinct().collect()]
-            seen = log.read(before=batch_id).where(F.col("week").isin(weeks))
-            new = new.join(seen, _READING, "anti")
-        log.append(new, batch_id)
+        seen = log.read_before(batch, batch_id)
+        log.append(batch.distinct().join(seen, batch.columns, "anti"), batch_id)
 
     writer = identities.writeStream.foreachBatch(append)
     return StreamJob(writer, folder, lambda: log.read().select(*_READING))

@@ -65,10 +65,13 @@ def keep_current(
 
 
 class BatchLog:
-    """An append-only Parquet table with one folder per micro-batch, which a replay overwrites."""
+    """An append-only Parquet table in which each micro-batch owns folders that a replay overwrites.
+
+    With ``by``, those lie within one folder per value of that column.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: StructType, by: str | None = None
     ) -> None:
         self._spark = spark
         self._path = path
@@ -77,13 +80,20 @@ class BatchLog:
         Folder(spark, path).create()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        path = f"{self._path}/{_BATCH}={batch_id}"
         if self._by:
-            write_partitioned(rows, path, self._by)
+            stamped = rows.withColumn(_BATCH, F.lit(batch_id))
+            write_partitioned(stamped, self._path, [self._by, _BATCH], keep_other_partitions=True)
         else:
-            rows.write.parquet(path, mode="overwrite")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all micro-batches, or of those ``before`` one."""
-        rows = read_partitioned(self._spark, self._path, self._schema)
-        return (rows if before is None else rows.where(F.col(_BATCH) < before)).drop(_BATCH)
+            rows.write.parquet(f"{self._path}/{_BATCH}={batch_id}", mode="overwrite")
+
+    def read(self) -> DataFrame:
+        return read_partitioned(self._spark, self._path, self._schema).drop(_BATCH)
+
+    def read_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches put in the ``by`` folders of this one. No others are listed."""
+        folders = set(Folder(self._spark, self._path).names())
+        if folders:
+            values = batch.select(self._by).distinct().collect()
+            folders &= {f"{self._by}={value}" for (value,) in values}
+        rows = read_partitioned(self._spark, self._path, self._schema, only=folders)
+        return rows.where(F.col(_BATCH) < batch_id).drop(_BATCH)

@@ -78,13 +78,14 @@ def archived(file_name: str, lines: Iterable[str]) -> list[dict]:
 
 
 def deliver(folder: Path, table: str, rows: Sequence[dict]) -> Path:
-    """Add one Parquet file to a source table, and return it."""
+    """Add one Parquet file to a source table, all at once, and return it."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     data = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
     file = path / f"part-{len(list(path.iterdir()))}.parquet"
-    pq.write_table(data, file)
-    return file
+    draft = file.with_name(f".{file.name}")
+    pq.write_table(data, draft)
+    return draft.rename(file)
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

@@ -9,7 +9,7 @@ import pytest
 from fareweather import Period
 from fareweather.operators.checks import QualityError
 from fareweather.period import STUDY_MONTH
-from fareweather.plans.audits.gate import quality_gate
+from fareweather.plans.audits.gate import check_no_missing, quality_gate
 from fareweather.plans.star import jobs, views
 from fareweather.plans.star.builders import StarRules, build_locations, build_star, star_from
 from fareweather.plans.star.staging import InputFiles, Inputs
@@ -151,6 +151,11 @@ def test_the_enforcing_gate_names_what_failed(spark, awkward_dir):
         quality_gate(spark, awkward_dir, enforce=True)
 
 
+def test_the_missing_value_check_can_be_narrowed_to_some_columns(spark, awkward_dir):
+    report = check_no_missing(spark, awkward_dir, columns={"trips": ["pu_date_id", "do_date_id"]})
+    assert_rows(report, [("no_missing", "trips", 0, 0, True)])
+
+
 def _as_json_cell(cell):
     if isinstance(cell, float) and not math.isfinite(cell):
         return json.dumps(cell)

@@ -22,14 +22,14 @@ from tests.rows import export, july, nta, reading, trip, zone
 
 # Each stream's last write in a micro-batch. A crash just after it makes Spark replay the batch.
 LAST_WRITES = {
-    "stream_hourly_zone_demand": (Versions, "commit", 1),
-    "stream_demand_weather_join": (Versions, "commit", 1),
-    "stream_sliding_temperature": (Versions, "commit", 1),
-    "stream_sensor_status": (Versions, "commit", 1),
-    "stream_delivery_monitor": (Versions, "commit", 1),
-    "stream_heat_sessions": (Versions, "commit", 1),
-    "stream_reading_dedup": (BatchLog, "append", 1),
-    "stream_fact_temperatures": (BatchLog, "append", 2),
+    "stream_hourly_zone_demand": (Versions, "commit"),
+    "stream_demand_weather_join": (Versions, "commit"),
+    "stream_sliding_temperature": (Versions, "commit"),
+    "stream_sensor_status": (Versions, "commit"),
+    "stream_delivery_monitor": (Versions, "commit"),
+    "stream_heat_sessions": (Versions, "commit"),
+    "stream_reading_dedup": (BatchLog, "append"),
+    "stream_fact_temperatures": (BatchLog, "append"),
 }
 
 
@@ -80,6 +80,20 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     assert_rows(demand, [(1, july(), 2, 2, 20.0)])
 
 
+def test_a_running_stream_takes_up_new_files(spark, tmp_path):
+    data_dir = rows.write_tables(tmp_path, sensor_readings=[reading()])
+    job = history.dedup_job(SourceTables(spark, data_dir).reading_stream(), str(tmp_path / "out"))
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        resent, corrected = reading(date="07/01/2018"), reading(air_temp=71.0)
+        rows.deliver(data_dir, "sensor_readings", [resent, corrected])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [("S1", july(), 70.0), ("S1", july(), 71.0)])
+
+
 def test_a_late_reading_joins_episodes_that_ended_in_different_weeks(spark, tmp_path):
     early = [reading(july(hour), 90.0) for hour in (-200, 20, 22, 26, 29)]
     data_dir, output = rows.write_tables(tmp_path, sensor_readings=early), str(tmp_path / "out")
