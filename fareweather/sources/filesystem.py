@@ -40,6 +40,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as ``create_file`` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         target = self._new_path(self._root, name)
         taken = FileExistsError(posixpath.join(self._root.toString(), name))
@@ -48,7 +52,7 @@ class Folder:
         draft = self._new_path(self._root, f".{uuid4().hex}")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, target):
