@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.operators.columns import stacked
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     pairs = given.where(F.col("high") != F.col("low"))
     while not _all_stars(pairs):
-        pairs = materialize(_small_star(_large_star(pairs)))
+        earlier, pairs = pairs, materialize(_small_star(_large_star(pairs)))
+        release(earlier)
     nodes = given.select(F.explode(F.array("high", "low")).alias("node")).distinct()
     return nodes.join(pairs.withColumnRenamed("high", "node"), "node", "left").select(
         "node", F.coalesce("low", "node").alias("component")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+# The folders that materialize has made in this process. No others are ever removed.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +40,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _own_folders.pop(table, None):
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            folder.getFileSystem(settings).delete(folder, True)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
