@@ -32,10 +32,22 @@ URL_RULES = (
     (BLOCK, "example.com", "/de/"),
     (ALLOW, "org", "/fr/"),
 )
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make Arrow batches small, for good, unless the session has chosen their size.
+
+    A batch of texts is copied several times outside the heap, so that at Spark's default size a
+    task needs some 300 MB there. Jobs call this; operators leave the session alone.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4MB")
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables, whole."""
+    """One of the folder's tables, whole, in a session that is prepared for it."""
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fareweather.llm import arrays
+from fareweather.llm import arrays, queries
 from fareweather.llm.batches import with_batch_columns
 from fareweather.llm.columns import whole_text
 
@@ -21,6 +21,15 @@ def test_slices_stay_small_and_all_other_columns_pass_through(spark):
     assert len(found) == 40 and max(found["TEXT"].to_pylist()) <= 1024**2
 
 
+def test_a_prepared_session_sends_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    queries.prepare_session(spark)
+    rows = spark.range(300, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    assert rows.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 5 * 1024**2
+
+
 def test_malformed_utf8_is_replaced(spark):
     # The broken bytes are made up for this test.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
