@@ -61,20 +61,19 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    sparse: Sparse, dense: np.ndarray, labels: np.ndarray, *, min_evidence: float, ridge: float
+    sparse: Sparse, dense: np.ndarray, labels: np.ndarray, scale: np.ndarray, ridge: float
 ) -> Logistic:
-    """Fit labels of 0 and 1. Rows labelled NaN take no part in any step.
+    """Fit labels of 0 and 1. Rows labelled NaN take no part.
 
-    A sparse column is used if it is more common among positive rows, with a likelihood-ratio
-    statistic of ``min_evidence`` or more. It is scaled by the log of that ratio of frequencies, so
-    that the ``ridge`` penalty spares telling columns (Wang and Manning, 2012).
+    Each sparse column is multiplied by its ``scale`` before the ``ridge`` penalty applies, and left
+    out if that is 0.
     """
     positive, negative = labels == 1, labels == 0
     if not (positive.any() and negative.any()):
         bias = _CERTAIN if positive.any() else -_CERTAIN
         return Logistic(np.zeros(0, int), np.zeros(0), np.zeros(dense.shape[1]), bias)
-    columns, scale = _telling_columns(sparse, positive, negative, min_evidence)
-    sparse, known = sparse.only(columns), positive | negative
+    columns = np.flatnonzero(scale)
+    sparse, scale, known = sparse.only(columns), scale[columns], positive | negative
     dense = np.column_stack((dense, np.ones(len(labels))))
     penalty = np.append(np.full(len(columns) + dense.shape[1] - 1, ridge), 0)
 
@@ -90,23 +89,6 @@ def fit_logistic(
     return Logistic(columns, for_sparse * scale, for_dense[:-1], float(for_dense[-1]))
 
 
-def _telling_columns(
-    sparse: Sparse, positive: np.ndarray, negative: np.ndarray, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
-    sides = (positive, negative)
-    found = [np.bincount(sparse.columns[side[sparse.rows]], None, sparse.width) for side in sides]
-    sizes = [side.sum() for side in sides]
-
-    def log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / trials) for n in (hits, trials - hits))
-
-    evidence = 2 * (sum(map(log_likelihood, found, sizes)) - log_likelihood(sum(found), sum(sizes)))
-    smoothing = 1 / sum(sizes)
-    ratio = np.log((found[0] / sizes[0] + smoothing) / (found[1] / sizes[1] + smoothing))
-    columns = np.flatnonzero((evidence >= min_evidence) & (ratio > 0))
-    return columns, ratio[columns]
-
-
 def _minimum(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray) -> np.ndarray:
     """Minimise a convex, positive function by L-BFGS, until a step gains next to nothing."""
     value, slope = loss(at)

@@ -4,15 +4,14 @@ Each link predicts one category from a text's words and from the probabilities o
 categories. It is trained on out-of-fold probabilities, made by models that never saw the example,
 so it learns to trust the earlier links only as far as they hold on new texts.
 
-Spark draws and featurises a bounded sample of the labelled documents, and the chain is fitted to
-that. Scoring is one pass over whole texts, without a shuffle.
+Spark draws a bounded sample of the labelled documents and finds its telling terms, and the chain is
+fitted to those. Scoring is one pass over whole texts, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from fareweather.llm import arrays
 from fareweather.llm.batches import with_batch_columns
 from fareweather.llm.columns import spare_name, whole_text
 from fareweather.llm.logistic import Logistic, Sparse, fit_logistic
+from fareweather.llm.term_screen import telling_terms
 from fareweather.operators.joins import as_lookup
 from fareweather.sources.scratch import materialize
 
@@ -33,6 +33,7 @@ _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
 # UTF-8 lead bytes of Latin-1 signs, of general punctuation and symbols, and of emoji, with the
 # length of their sequences.
 _SIGN_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
+_TERM_LISTS = "terms array<int>, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Training:
 
     The sample holds at most ``max_examples`` labelled documents and ``max_cells`` pairs of document
     and distinct term, which bounds the memory of the fit and the size of the model. It is drawn by
-    hash. ``min_evidence`` and ``ridge`` are those of ``fit_logistic``.
+    hash. ``min_evidence`` is that of ``telling_terms``, and ``ridge`` that of ``fit_logistic``.
     """
 
     max_examples: int = 12_000
@@ -90,40 +91,38 @@ def train_chain(
     ignored. Copies of a text count once, with their highest label, so that no text is in two folds.
     A category without positive examples gets a probability of about 0 for every text.
     """
-    sample = _sample(docs, labels, categories, training, key, text)
-    terms = sample["terms"].combine_chunks()
-    coded = terms.flatten().dictionary_encode()
-    features = Sparse(
-        np.repeat(np.arange(len(sample), dtype=np.int32), terms.value_lengths()),
-        coded.indices.to_numpy(),
-        pc.list_flatten(sample["weights"]).to_numpy(),
-        len(sample),
-        len(coded.dictionary),
-    )
-    targets = [sample[f"label{nth}"].to_numpy() for nth in range(len(categories))]
-    links = fit_links(features, targets, sample["digest"].to_numpy() % training.folds, training)
+    examples = _sample(docs, labels, categories, training, key, text)
+    names = [f"label{nth}" for nth in range(len(categories))]
+    vocabulary, scales = telling_terms(examples, names, training.folds, training.min_evidence)
+    sample, features = _telling_cells(examples, vocabulary)
+    targets = [sample[name].to_numpy() for name in names]
+    links = fit_links(features, targets, sample["fold"].to_numpy(), scales, training.ridge)
     used = np.unique(np.concatenate([link.columns for link in links]))
     return ClassifierChain(
         tuple(categories),
-        coded.dictionary.to_numpy()[used],
+        vocabulary[used],
         tuple(replace(link, columns=np.searchsorted(used, link.columns)) for link in links),
     )
 
 
 def fit_links(
-    features: Sparse, targets: Sequence[np.ndarray], folds: np.ndarray, training: Training
+    features: Sparse,
+    targets: Sequence[np.ndarray],
+    folds: np.ndarray,
+    scales: np.ndarray,
+    ridge: float,
 ) -> list[Logistic]:
     """One model per target, each also fed the out-of-fold probabilities of those before it."""
-    fit = partial(fit_logistic, features, min_evidence=training.min_evidence, ridge=training.ridge)
-    earlier = np.zeros((features.height, 0))
-    links = [fit(earlier, targets[0])]
-    for previous, target in zip(targets, targets[1:]):
+    links, earlier = [], np.zeros((features.height, 0))
+    for target, (*blind_scales, scale) in zip(targets, scales):
+        links.append(fit_logistic(features, earlier, target, scale, ridge))
         out_of_fold = np.zeros(features.height)
-        for held_out in (folds == fold for fold in np.unique(folds)):
-            blind = fit(earlier, np.where(held_out, np.nan, previous))
+        for fold, blind_scale in enumerate(blind_scales if len(links) < len(targets) else ()):
+            held_out = folds == fold
+            others = np.where(held_out, np.nan, target)
+            blind = fit_logistic(features, earlier, others, blind_scale, ridge)
             out_of_fold[held_out] = blind.probabilities(features, earlier)[held_out]
         earlier = np.column_stack((earlier, out_of_fold))
-        links.append(fit(earlier, target))
     return links
 
 
@@ -182,14 +181,32 @@ def _sample(
         examples,
         F.col("text"),
         _term_lists,
-        "terms array<int>, weights array<float>",
+        _TERM_LISTS,
         keep=[F.xxhash64("text").alias("digest"), *map(F.col, targets)],
     )
     stored = materialize(featurised.withColumn("cells", F.size("terms")))
     so_far = F.sum("cells").over(Window.orderBy("digest"))
     fitting = stored.select(F.when(so_far <= training.max_cells, F.col("digest")).alias("digest"))
     last = fitting.agg(F.max("digest")).first()[0]
-    return stored.where(F.col("digest") <= F.lit(last)).toArrow().sort_by("digest")
+    fold = F.pmod("digest", F.lit(training.folds))
+    return stored.where(F.col("digest") <= F.lit(last)).withColumn("fold", fold)
+
+
+def _telling_cells(examples: DataFrame, vocabulary: np.ndarray) -> tuple[pa.Table, Sparse]:
+    """Fetch the examples, and of their terms only those in the vocabulary."""
+
+    def narrowed(lists: pa.StructArray) -> list[pa.Array]:
+        terms, weights = lists.flatten()
+        columns = pc.index_in(terms.flatten(), pa.array(vocabulary))
+        kept = np.flatnonzero(columns.is_valid())
+        bounds = np.searchsorted(kept, arrays.offsets_of(terms.value_lengths().to_numpy()))
+        return [arrays.as_lists(bounds, flat.take(kept)) for flat in (columns, weights.flatten())]
+
+    narrow = with_batch_columns(examples, F.struct("terms", "weights"), narrowed, _TERM_LISTS)
+    sample = narrow.toArrow().sort_by("digest")
+    rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["terms"]).to_numpy())
+    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "weights"))
+    return sample, Sparse(rows, columns, values, len(sample), len(vocabulary))
 
 
 def _term_lists(texts: pa.Array) -> list[pa.Array]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareweather.llm import queries, toxicity
 from fareweather.llm.logistic import Sparse
+from fareweather.llm.term_screen import telling_terms
 from fareweather.llm.toxicity import Training, drop_toxic, fit_links, score_toxicity, train_chain
 from tests.compare import table_of
 from tests.llm import corpus
@@ -75,14 +76,15 @@ def test_training_does_not_depend_on_partitioning(labelled, chain):
 def test_the_sample_keeps_both_of_its_bounds(labelled, monkeypatch):
     seen = []
 
-    def watched(features, *others):
-        seen.append(features)
-        return fit_links(features, *others)
+    def watched(examples, *others):
+        seen.append(examples.agg(F.count("*"), F.sum(F.size("terms"))).first())
+        return telling_terms(examples, *others)
 
-    monkeypatch.setattr(toxicity, "fit_links", watched)
+    monkeypatch.setattr(toxicity, "telling_terms", watched)
     train_chain(*labelled, CATEGORIES, Training(max_examples=50))
     train_chain(*labelled, CATEGORIES, Training(max_cells=5_000))
-    assert 45 < seen[0].height <= 50 and 4_500 < len(seen[1].values) <= 5_000
+    (examples, _), (_, cells) = seen
+    assert 45 < examples <= 50 and 4_500 < cells <= 5_000
 
 
 def test_a_later_link_leans_on_an_earlier_one_only_as_far_as_it_holds_out_of_fold():
@@ -90,8 +92,8 @@ def test_a_later_link_leans_on_an_earlier_one_only_as_far_as_it_holds_out_of_fol
     target, folds = (dice.random(400) < 0.5).astype(float), rows % 4
 
     def trust(columns):
-        features, training = Sparse(rows, columns, np.ones(400), 400, 400), Training(min_evidence=0)
-        return fit_links(features, [target, target], folds, training)[1].dense_weights[0]
+        features, scales = Sparse(rows, columns, np.ones(400), 400, 400), np.ones((2, 5, 400))
+        return fit_links(features, [target, target], folds, scales, 0.3)[1].dense_weights[0]
 
     # With a column of its own for each row, the first link is perfect in sample and useless beyond.
     assert trust(rows) < 0.3
