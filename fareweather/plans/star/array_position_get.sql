@@ -1,3 +1,2 @@
 -- uses: nta_rows
-SELECT *, (SELECT count(*) FROM sensor_readings WHERE nta_code = nta.nta_code) AS readings
-FROM nta_rows AS nta
+SELECT * FROM nta_rows

@@ -1,3 +1,2 @@
 -- uses: zone_names
-SELECT *, (SELECT count(*) FROM taxi_trips WHERE pu_location_id = location_id) AS pickups
-FROM zone_names
+SELECT * FROM zone_names

@@ -1,3 +1,2 @@
 -- uses: name_matches
-SELECT *, (SELECT count(*) FROM taxi_trips WHERE pu_location_id = location_id) AS pickups
-FROM name_matches
+SELECT * FROM name_matches

@@ -1,7 +1,6 @@
 """Single steps of the build, each run on its own over a whole input.
 
-When a finished table looks wrong, these show what one parse, split or join did to the rows. Steps
-on the lookups also show how many pickups or readings hang on each row.
+When a finished table looks wrong, these show what one parse, split or join did to the rows.
 """
 
 from __future__ import annotations
@@ -32,46 +31,39 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_rows_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the data rows of each neighbourhood file with their number of fields and their code."""
-    tables = SourceTables(spark, data_dir)
-    rows = data_rows(tables.nta_documents()).select(
+    return data_rows(SourceTables(spark, data_dir).nta_documents()).select(
         "file_name",
         "row_index",
-        F.array_size(F.try_variant_get("row", "$", "array<variant>")).alias("fields"),
+        F.array_size("row").alias("fields"),
         field_at("row", schemas.NTA_POSITIONS["nta_code"]).alias("nta_code"),
     )
-    return grain.with_nta_readings(rows, tables.readings())
 
 
 def array_position_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick borough, code and unsplit name out of each positional neighbourhood row."""
-    tables = SourceTables(spark, data_dir)
-    return grain.with_nta_readings(staging.nta_rows(tables.nta_documents()), tables.readings())
+    return staging.nta_rows(SourceTables(spark, data_dir).nta_documents())
 
 
 def split_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show into how many pieces each zone's name splits, and its first and last piece."""
-    tables, pieces = SourceTables(spark, data_dir), name_pieces("nta_name", ZONE_DELIMITER)
-    zones = tables.zones().select(
+    zones, pieces = SourceTables(spark, data_dir).zones(), name_pieces("nta_name", ZONE_DELIMITER)
+    return zones.select(
         "location_id",
         "nta_name",
         F.array_size(pieces).alias("pieces"),
         F.element_at(pieces, 1).alias("first_piece"),
         F.element_at(pieces, -1).alias("last_piece"),
     )
-    return grain.with_zone_pickups(zones, tables.trips())
 
 
 def explode_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each taxi zone once per name."""
-    tables = SourceTables(spark, data_dir)
-    return grain.with_zone_pickups(staging.stage_zones(tables.zones()), tables.trips())
+    return staging.stage_zones(SourceTables(spark, data_dir).zones())
 
 
 def explode_nta_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each neighbourhood once per name."""
-    tables = SourceTables(spark, data_dir)
-    names = staging.stage_ntas(staging.nta_rows(tables.nta_documents()))
-    return grain.with_nta_readings(names, tables.readings())
+    return staging.stage_ntas(array_position_get(spark, data_dir))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,10 +165,9 @@ def join_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     zones = staging.stage_zones(tables.zones()).withColumnRenamed("boro_name", "zone_boro_name")
     ntas = staging.stage_ntas(staging.nta_rows(tables.nta_documents()))
-    matches = zones.join(ntas.withColumnRenamed("boro_name", "nta_boro_name"), "nta_name").select(
+    return zones.join(ntas.withColumnRenamed("boro_name", "nta_boro_name"), "nta_name").select(
         "nta_name", "location_id", "zone_boro_name", "nta_code", "nta_boro_name"
     )
-    return grain.with_zone_pickups(matches, tables.trips())
 
 
 def join_reading_location(spark: SparkSession, data_dir: str) -> DataFrame:

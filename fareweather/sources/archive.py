@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareweather.sources.delimited import without_line_end
+
 # monotonically_increasing_id() keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
@@ -16,11 +18,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered within each split of a file and shifted by the line counts of the splits
     before it, so a large file is never gathered in one task.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start",
-        F.col("value").alias("line"),
+        without_line_end(F.col("value")).alias("line"),
     )
     split = ["file_path", "file_block_start"]
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")

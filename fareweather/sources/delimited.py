@@ -1,35 +1,41 @@
 """CSV with a declared schema, from files, from a stream of files or from archived lines.
 
-Cells bind by position and the header is skipped. Absent and empty cells are null, extra cells are
-ignored, and a bad number is null while its row stays, so no cell can stop a load.
+All three go through one line parser. Lines end at ``\\n``; one ``\\r`` before it is dropped. The
+header and lines that are empty or all spaces are skipped. Cells bind by position. Absent and empty
+cells are null, any number of extra cells is ignored, and a bad number is null while its row stays,
+so no line can stop a load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from fareweather.functions.values import parse_cell
+from fareweather.functions.values import parse_cell, quoted
 from fareweather.operators.columns import with_computed
 from fareweather.sources.tables import FILE_STREAM_OPTIONS
 
-# Quotes are escaped by doubling them, and a backslash is ordinary text. The parser fails outright
-# on a line with more than maxColumns cells, so that limit is far above its default of 20,480.
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 1_000_000}
-_RAGGED = "_ragged"
+# Only Spark's CSV source can skip the header of each file. With bytes read as Latin-1, these
+# separators cannot occur, so it hands over whole lines.
+_BYTES = "iso-8859-1"
+_WHOLE_LINES = {"encoding": _BYTES, "sep": "\u0100", "quote": "\u0101", "escape": "\u0101"}
+# A cell in quotes, within which quotes are doubled, or else anything up to the next comma.
+_CELL = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_IN_QUOTES = r'\A"(?:[^"]++|"")*+"\z'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of a CSV file, folder or glob."""
-    cells = spark.read.options(**_DIALECT).csv(path, _as_text(schema), header=True)
-    return cells.select(*typed_cells(schema))
+    return _typed_rows(lambda: spark.read, path, schema)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed rows of the CSV files that arrive in a folder."""
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, **_DIALECT)
-    return reader.csv(path, _as_text(schema), header=True).select(*typed_cells(schema))
+    return _typed_rows(lambda: spark.readStream.options(**FILE_STREAM_OPTIONS), path, schema)
 
 
 def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -38,13 +44,11 @@ def split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``blank`` marks lines that are empty or all spaces, and ``ragged`` lines whose number of cells
     is not the schema's.
     """
-    layout = _as_text(schema).add(_RAGGED, StringType()).simpleString()
-    cells = F.from_csv("line", layout, {**_DIALECT, "columnNameOfCorruptRecord": _RAGGED})
-    return with_computed(lines.where(F.col("line_no") > 1), cells=cells).select(
+    return _with_cells(lines.where(F.col("line_no") > 1), schema).select(
         *lines.columns,
-        *(f"cells.{name}" for name in schema.names),
+        *_text_cells(schema),
         (F.trim("line") == "").alias("blank"),
-        F.isnotnull(f"cells.{_RAGGED}").alias("ragged"),
+        (F.size("cells") != len(schema)).alias("ragged"),
     )
 
 
@@ -53,5 +57,39 @@ def typed_cells(schema: StructType) -> list[Column]:
     return [parse_cell(field) for field in schema]
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(name, StringType()) for name in schema.names])
+def without_line_end(text: Column) -> Column:
+    """A line that was cut at ``\\n``, without the ``\\r`` that may have stood before it."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _typed_rows(
+    reader: Callable[[], DataFrameReader | DataStreamReader], path: str, schema: StructType
+) -> DataFrame:
+    value = F.col("value")
+    most = reader().options(**_WHOLE_LINES).csv(path, "value string", header=True, lineSep="\n")
+    # That source also skips lines of only tabs or control characters. A bare scan finds those.
+    skipped = reader().text(path, lineSep="\n").where((value < "!") & ~value.rlike(r"[^\x00-\x20]"))
+    lines = (
+        with_computed(most, value=F.encode(value, _BYTES).cast("string"))
+        .union(skipped.where(F.trim(without_line_end(value)) != ""))
+        .select(without_line_end(value).alias("line"))
+    )
+    return _with_cells(lines, schema).select(*_text_cells(schema)).select(*typed_cells(schema))
+
+
+def _with_cells(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``cells``: the declared ones, null if empty, and one more if the line has a surplus."""
+    line, most = F.col("line"), len(schema) + 1
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(_IN_QUOTES), inner).otherwise(cell)
+
+    matched = F.slice(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL)), 1, most)
+    cells = F.when(line.contains('"'), F.transform(matched, unquoted))
+    cells = cells.otherwise(F.split(line, ",", most))
+    return with_computed(lines, cells=F.transform(cells, lambda cell: F.when(cell != "", cell)))
+
+
+def _text_cells(schema: StructType) -> list[Column]:
+    return [F.expr(f"get(cells, {nth}) AS {quoted(name)}") for nth, name in enumerate(schema.names)]

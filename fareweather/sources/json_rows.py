@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.functions.values import ColumnOrName
 from fareweather.operators.columns import with_computed
 
-_END = "end of document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_fault",
+}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_KEY_OR_STRING = rf'"(?:((?:[^"\\]++|\\.)*+)"(?=\s*:)|{_REST_OF_STRING})'
+# Spark's parser refuses a string of over 20 million UTF-16 units, and the whole file with it.
+# Strings are cut to this many characters first, and asking for one that was cut is an error.
+_LONGEST_VALUE = 9_999_999
+_STRING_START = rf'("(?:[^"\\]|\\u\w{{4}}|\\.){{0,{_LONGEST_VALUE}}}+)'
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -18,17 +27,39 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_rows(documents: DataFrame) -> DataFrame:
-    """``file_name``, ``row_index`` and the variant ``row`` for each element of ``data``.
+    """``file_name``, ``row_index`` and ``row``, its values as text, for each element of ``data``.
 
-    A body that is no valid JSON or has no such array gives no rows.
+    ``row`` is null for an element that is no array. A body that is no valid JSON or has no such
+    member gives no rows. Keys may repeat, and values of any length never cost a file its rows.
     """
-    # The parser ignores text after the first value. A marker that must follow it reveals any.
-    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')))
-    whole = with_computed(documents, marked=marked).where(field_at("marked", 1) == _END)
-    rows = F.try_variant_get("marked", "$[0].data", "array<variant>")
-    return whole.select("file_name", F.posexplode(rows).alias("row_index", "row"))
+    body = F.col("body")
+    # Parsers ignore text after the first value. Counting it beside another value reveals any.
+    counts = (F.json_array_length(F.concat(F.lit("["), body, F.lit(end))) for end in ("]", ",0]"))
+    whole = documents.where((next(counts) == 1) & (next(counts) == 2))
+    cut = F.regexp_replace(body, _STRING_START + _REST_OF_STRING, '$1"')
+    # With all strings but keys emptied, an element that looks like an array is one.
+    skeleton = F.regexp_replace(body, _KEY_OR_STRING, '"$1"')
+    parsed = with_computed(whole, body=cut, full=_parsed(body), bare=_parsed(skeleton))
+    elements = F.arrays_zip(F.col("full.data").alias("text"), F.col("bare.data").alias("shape"))
+    values = F.from_json("element.text", "array<string>")
+    return (
+        parsed.where(F.isnull("full._fault"))
+        .select("file_name", F.posexplode(elements).alias("row_index", "element"))
+        .withColumn("row", F.when(F.col("element.shape").startswith("["), values))
+        .drop("element")
+    )
 
 
-def field_at(row: ColumnOrName, position: int) -> Column:
-    """The text at a zero-based position; null if the row is too short or no array."""
-    return F.try_variant_get(row, f"$[{position}]", "string")
+def field_at(row: str, position: int) -> Column:
+    """The text at a zero-based position of ``data_rows``; null if the row is short or no array.
+
+    A value of ten million characters or more cannot be read, and raises an error naming its file.
+    """
+    value = F.get(row, position)
+    complaint = F.format_string(f"position {position} in %s is too long to read", "file_name")
+    was_cut = F.octet_length(value) >= _LONGEST_VALUE
+    return F.when(was_cut, F.raise_error(complaint)).otherwise(value)
+
+
+def _parsed(body: Column) -> Column:
+    return F.from_json(body, "data array<string>, _fault string", _STRICT)

@@ -21,6 +21,14 @@ LOOKUP_JOINS = [
     "trip_pickup_temperature",
     "sensor_peer_outliers",
 ]
+LOOKUP_STEPS = [
+    "json_rows_scan",
+    "array_position_get",
+    "split_string",
+    "explode_zone_names",
+    "explode_nta_names",
+    "join_name_crosswalk",
+]
 
 
 @pytest.mark.parametrize("name", LOOKUP_JOINS)
@@ -41,6 +49,12 @@ def test_a_large_lookup_is_shuffled_with_the_same_result(
     assert_matches_sql(result, awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", LOOKUP_STEPS)
+def test_steps_on_the_lookups_read_neither_fact(spark, awkward_dir, name):
+    files = jobs()[name](spark, awkward_dir).inputFiles()
+    assert not any("taxi_trips" in file or "sensor_readings" in file for file in files)
+
+
 def test_the_flagship_reads_trips_once_and_only_three_of_their_columns(spark, awkward_dir):
     plan = plan_of(jobs()["trips_by_temperature_band"](spark, awkward_dir))
     assert re.findall(r"ReadSchema: struct<(.*pu_date.*)>", plan) == [
