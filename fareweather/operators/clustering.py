@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -13,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fareweather.sources.scratch import materialize
 
-_MOST_ITERATIONS = 500
+# Each iteration lowers the cost, so a run always settles; Spark only needs some number here.
+_UNTIL_SETTLED = 2**31 - 1
 _SETTLED = 1e-12
 
 
@@ -23,7 +23,8 @@ def k_means(
     """Add each point's ``cluster``, named after its smallest ``key``, and ``distance`` to its mean.
 
     ``vector`` is an array of doubles. There are ``k`` non-empty clusters, or one per distinct
-    vector if those are fewer. The tightest of ``restarts`` converged runs is kept.
+    vector if those are fewer. The tightest of ``restarts`` converged runs is kept. If every run
+    leaves a cluster empty, that is a ``RuntimeError``.
     """
     stored = materialize(points)
     if stored.select(vector).distinct().count() <= k:
@@ -49,12 +50,12 @@ def _best_model(features: DataFrame, k: int, restarts: int) -> KMeansModel:
     @inheritable_thread_target(features.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(
-            k=k, seed=seed, maxIter=_MOST_ITERATIONS, tol=_SETTLED, predictionCol="label"
+            k=k, seed=seed, maxIter=_UNTIL_SETTLED, tol=_SETTLED, predictionCol="label"
         ).fit(features)
 
     with ThreadPoolExecutor(restarts) as pool:
-        for first_seed in count(0, restarts):
-            models = pool.map(fit, range(first_seed, first_seed + restarts))
-            for model in sorted(models, key=lambda model: model.summary.trainingCost):
-                if sum(size > 0 for size in model.summary.clusterSizes) == k:
-                    return model
+        models = list(pool.map(fit, range(restarts)))
+    whole = [model for model in models if sum(map(bool, model.summary.clusterSizes)) == k]
+    if not whole:
+        raise RuntimeError(f"none of {restarts} runs found {k} clusters; allow more restarts")
+    return min(whole, key=lambda model: model.summary.trainingCost)

@@ -32,11 +32,11 @@ class Knots:
     points: tuple[float, ...]
 
     @classmethod
-    def around(cls, centre: float | None, spread: float | None) -> Knots:
-        """Knots at whole degrees, about one ``spread`` apart."""
-        step = max(round(spread or 0), 1)
-        low = round((centre or 0) - step * len(RAMPS) / 2)
-        return cls(tuple(float(low + step * index) for index in range(len(RAMPS) + 1)))
+    def spanning(cls, cells: DataFrame) -> Knots:
+        """Knots from the 1st to the 99th percentile of ``avg_temp``, which no spike can move."""
+        low, high = map(round, cells.approxQuantile("avg_temp", [0.01, 0.99], 1e-4) or (0, 0))
+        step = max((high - low) / len(RAMPS), 1.0)
+        return cls(tuple(round(low + step * index, 1) for index in range(len(RAMPS) + 1)))
 
     def ramps(self, temperature: str) -> list[Column]:
         """Per segment, the temperature held within it; null for null."""

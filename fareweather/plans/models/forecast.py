@@ -20,7 +20,6 @@ from fareweather.plans import grain
 from fareweather.plans.models import curves
 from fareweather.plans.weather.zone_hours import zone_temperatures
 from fareweather.sources.scratch import materialize, materialize_measured
-from fareweather.sources.settings import all_cores
 from fareweather.sources.tables import SourceTables
 
 _log = logging.getLogger(__name__)
@@ -58,11 +57,10 @@ def forecast(grid: DataFrame, first_test_hour: int) -> DataFrame:
             }
         ),
         mean=or_zero(F.avg("seen")),
-        centre=F.avg("avg_temp"),
-        spread=F.stddev_pop("avg_temp"),
     )
+    knots = curves.Knots.spanning(cells)
     city_shape = cells.groupBy("slot").agg(F.avg("seen").alias("usual"))
-    city_weather = cells.groupBy("time_id").agg(F.avg("avg_temp").alias("city_temp"))
+    city_weather = cells.groupBy("time_id").agg(F.median("avg_temp").alias("city_temp"))
     cells = (
         cells.join(city_shape.fillna({"usual": training["mean"]}), "slot")
         .join(city_weather, "time_id")
@@ -71,7 +69,7 @@ def forecast(grid: DataFrame, first_test_hour: int) -> DataFrame:
     for keys, prior in _PRIORS.items():
         cells = cells.withColumn("usual", F.col("usual") * _seen_over_usual(keys, prior))
     cells = materialize(
-        curves.with_ramps(cells, curves.Knots.around(training["centre"], training["spread"]))
+        curves.with_ramps(cells, knots)
         .withColumn("zone_mean", F.avg("seen").over(Window.partitionBy("location_id")))
         .drop("hour", "slot", "avg_temp", "city_temp")
     )
@@ -102,9 +100,7 @@ def _rmse(predicted: str) -> Column:
 def _tested(tables: SourceTables, period: Period, test_days: int) -> DataFrame:
     if not 0 < test_days < period.days:
         raise ValueError(f"cannot hold out {test_days} of the period's {period.days} days")
-    grid = zone_hour_grid(tables, period)
-    with all_cores(grid):
-        return forecast(grid, period.last_hour + 1 - 24 * test_days)
+    return forecast(zone_hour_grid(tables, period), period.last_hour + 1 - 24 * test_days)
 
 
 def demand_forecast(

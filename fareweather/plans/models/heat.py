@@ -10,7 +10,7 @@ from fareweather.functions.stats import varies
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans.models import curves
 from fareweather.plans.weather.zone_hours import measured_zone_hours
-from fareweather.sources.scratch import materialize, materialize_measured
+from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import SourceTables
 
 
@@ -55,12 +55,10 @@ def temperature_effect_model(
 
 def response_curves(zone_hours: DataFrame, warming: float) -> DataFrame:
     """Each zone's response curve, from rows of ``pickups`` and ``avg_temp`` per zone and hour."""
-    cells, climate = materialize_measured(
-        zone_hours.withColumns({"slot": clock.day_slot("time_id"), "seen": F.col("pickups")}),
-        centre=F.avg("avg_temp"),
-        spread=F.stddev_pop("avg_temp"),
+    cells = materialize(
+        zone_hours.withColumns({"slot": clock.day_slot("time_id"), "seen": F.col("pickups")})
     )
-    knots = curves.Knots.around(**climate)
+    knots = curves.Knots.spanning(cells)
     cells = cells.withColumn("usual", F.avg("seen").over(curves.like_hours()))
     cells = materialize(curves.with_ramps(cells, knots))
 

@@ -15,24 +15,28 @@ from fareweather.functions.values import finite, or_zero
 from fareweather.operators.joins import as_lookup
 from fareweather.operators.series import from_neighbours
 from fareweather.plans import grain
-from fareweather.sources.scratch import materialize, materialize_measured
+from fareweather.sources.scratch import materialize
 from fareweather.sources.tables import SourceTables
 
 # Hours of evidence at which an offset is trusted halfway.
 _PRIOR_HOURS = 2
+# A spike lies this many interquartile ranges, of at least so many degrees, from the median.
+_SPIKE_RANGES, _LEAST_RANGE = 5, 10
 
 
 def impute(series: DataFrame) -> DataFrame:
     """Add ``predicted_temp`` to one row per ``sensor_id`` and ``time_id``.
 
-    Only the column ``known`` is learnt from. Estimates are null only if all of it is.
+    Only the column ``known`` is learnt from, and of that no spike. Estimates are null only if all
+    of it is.
     """
-    known = F.col("known")
-    series, overall = materialize_measured(
-        series.withColumn("hour", clock.hour_of_day("time_id")), mean=F.avg(known)
-    )
+    series = materialize(series.withColumn("hour", clock.hour_of_day("time_id")))
+    quartiles = series.approxQuantile("known", [0.25, 0.5, 0.75], 1e-3)
+    low, middle, high = map(round, quartiles or (0, 0, 0))
+    plausible = _SPIKE_RANGES * float(max(high - low, _LEAST_RANGE))
+    known = F.when(F.abs(F.col("known") - float(middle)) <= plausible, F.col("known"))
     hourly = materialize(series.groupBy("time_id", "hour").agg(F.avg(known).alias("city")))
-    usual = F.coalesce(F.avg("city"), F.lit(overall["mean"]))
+    usual = F.coalesce(F.avg("city"), F.lit(float(middle) if quartiles else None))
     cycle = F.col("cycle")
     anomaly = from_neighbours(F.col("city") - cycle, ["month"], "time_id")
     weather = (

@@ -8,7 +8,10 @@ from datetime import date
 import numpy as np
 import pytest
 
+from fareweather.plans import grain
 from fareweather.plans.models import clusters, duration, forecast, heat, imputation
+from fareweather.plans.models.curves import Knots
+from fareweather.sources.tables import SourceTables
 from tests import brute_force, rows
 from tests.compare import assert_rows, duckdb_result, rows_of
 from tests.rows import NAN, export, july, nta, reading, trip, zone
@@ -89,6 +92,21 @@ def test_response_curves_find_the_bend_and_the_zone_that_has_it(spark, planted_d
     assert idle.response.isna().all() and (idle.pickups_if_warmer == 0).all()
 
 
+def test_one_absurd_reading_moves_neither_knots_nor_imputed_values(spark, medium_dir, tmp_path):
+    readings = rows.read_rows(medium_dir, "sensor_readings")
+    usual = next(row for row in readings if row["date"] == "7/10/2018" and row["hour"] == 12)
+    # The spike is made up for this test.
+    spiked = [*readings, usual | {"sensor_id": "faulty", "air_temp": 9999.0}]
+    knots, errors = [], []
+    for data_dir in (medium_dir, rows.write_tables(tmp_path, sensor_readings=spiked)):
+        hourly = grain.area_temperatures(SourceTables(spark, data_dir).readings(), "nta_code")
+        knots.append(Knots.spanning(hourly.withColumnRenamed("air_temp", "avg_temp")).points)
+        found = imputation.temperature_imputation_model(spark, data_dir).toArrow().to_pandas()
+        errors.append((found.predicted_temp - found.actual_temp).abs().mean())
+    assert knots[1] == pytest.approx(knots[0], abs=1)
+    assert errors[1] == pytest.approx(errors[0], rel=0.01)
+
+
 def test_without_warming_the_scenario_is_the_month_itself(spark, awkward_dir):
     found = heat.temperature_response_curve(spark, awkward_dir, warming=0).collect()
     assert found and all(row.pickups_if_warmer == pytest.approx(row.pickups) for row in found)
