@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareweather.functions.values import or_zero
 from fareweather.operators.columns import stacked
-from fareweather.sources.scratch import materialize, materialize_measured
+from fareweather.sources.scratch import materialize, materialize_measured, release
 
 # Per node: its term of the modularity, and its best move with what that would gain. A community's
 # pull on a node is the weight between them less what chance would put there. Two lone nodes would
@@ -86,12 +86,14 @@ class _Graph:
     def climb(self, grouping: _Grouping) -> _Grouping:
         """Move nodes until all the moves that are left would together gain too little."""
         while grouping.all_gains > self.tolerance:
+            trials = []
             for moving in _ever_fewer_movers(grouping):
                 community = F.coalesce(F.when(moving, F.col("target")), "community")
-                trial = self.assess(grouping.nodes.withColumn("community", community))
-                if trial.modularity > grouping.modularity + grouping.best_gain / 2:
+                trials.append(self.assess(grouping.nodes.withColumn("community", community)))
+                if trials[-1].modularity > grouping.modularity + grouping.best_gain / 2:
                     break
-            grouping = trial
+            release(grouping.nodes, *(failed.nodes for failed in trials[:-1]))
+            grouping = trials[-1]
         return grouping
 
     def optimise(self, grouping: _Grouping) -> _Grouping:
@@ -100,11 +102,15 @@ class _Graph:
             grouping = self.climb(grouping)
             coarse, alone = self._coarsen(grouping.nodes)
             merged = coarse.climb(alone)
+            release(coarse.ties)
             if merged is alone:
+                release(alone.nodes)
                 return grouping
             mergers = merged.nodes.select("node", "community").toDF("community", "merged")
             relabelled = grouping.nodes.join(mergers, "community")
+            earlier = grouping
             grouping = self.assess(relabelled.withColumn("community", F.col("merged")))
+            release(earlier.nodes, merged.nodes)
 
     def _coarsen(self, nodes: DataFrame) -> tuple[_Graph, _Grouping]:
         """The graph between communities, and the grouping that leaves each of them alone."""
@@ -155,6 +161,7 @@ def communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 9e-4)
     given = graph.assess(strengths.join(baseline, "node"))
     if given.modularity > best.modularity:
         best = graph.optimise(given)
+    release(ties, strengths)
 
     names = best.nodes.groupBy("community").agg(F.min("node").alias("name"))
     return best.nodes.join(names, "community").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareweather.functions.values import or_zero, sum_where
 from fareweather.operators.columns import stacked, union_all
-from fareweather.sources.scratch import materialize_measured
+from fareweather.sources.scratch import materialize_measured, release
 
 _STEPS_PER_PASS = 5
 
@@ -35,13 +35,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     while True:
         # The jump is held fixed within a pass. Its size only scales the solution.
         jump = ((1 - damping) * walk["total"] + damping * walk["stranded"]) / graph["nodes"]
+        earlier = scores
         scores, walk = materialize_measured(
             _advance(links, scores, jump, damping),
             total=F.sum(score),
             stranded=sum_where(F.col("dead_end"), score),
             moved=F.sum(F.abs(score - F.col("previous"))),
         )
+        release(earlier)
         if walk["moved"] <= tolerance * walk["total"]:
+            release(links)
             return scores.select("node", (score / walk["total"]).alias("score"))
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.sources.scratch import materialize, materialize_measured
-from fareweather.sources.settings import all_cores
+from fareweather.sources.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_PASS = 3
 
@@ -37,9 +36,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     improving = True
     while improving:
-        with all_cores(paths):
-            paths, state = materialize_measured(_extend(paths, moves), fresh=F.count_if("fresh"))
+        earlier = paths
+        paths, state = materialize_measured(_extend(paths, moves), fresh=F.count_if("fresh"))
+        release(earlier)
         improving = state["fresh"] > 0
+    release(nodes, moves)
     return paths.where(F.col("src") != F.col("dst")).select(
         "src",
         "dst",
