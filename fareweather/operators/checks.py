@@ -34,18 +34,21 @@ def summarise_tables(
     """
 
     def summarise(name: str, table: DataFrame) -> DataFrame:
-        measure = (measures or {}).get(name)
-        control_total = F.sum(finite(measure)) if measure else F.lit(None)
-        return table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(missing_cells(table.schema))).alias("missing_cells"),
-            control_total.cast("double").alias("measure_sum"),
-        )
+        totals = table_totals(table, (measures or {}).get(name)).items()
+        return table.agg(F.lit(name).alias("table_name"), *(sum_.alias(n) for n, sum_ in totals))
 
     return union_all(summarise(name, table) for name, table in tables.items())
 
 
+def table_totals(table: DataFrame, measure: str | None) -> dict[str, Column]:
+    """The aggregates behind one row of ``summarise_tables``."""
+    return {
+        "row_count": F.count("*"),
+        "missing_cells": or_zero(F.sum(missing_cells(table.schema))),
+        "measure_sum": (F.sum(finite(measure)) if measure else F.lit(None)).cast("double"),
+    }
+
+
 def summarise_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``nulls`` and ``nans`` per table and column, beside the table's rows and missing cells."""
 

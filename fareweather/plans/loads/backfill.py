@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +20,12 @@ from fareweather.plans.star.staging import Inputs
 from fareweather.plans.star.store import PARTITION_COLUMN, SCHEMAS, StarFolder
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.parquet import read_partitioned, write_partitioned
-from fareweather.sources.scratch import scratch_folder
+from fareweather.sources.scratch import materialize, materialize_measured, release, scratch_folder
 from fareweather.sources.tables import SourceTables
 from fareweather.sources.versioned import Versions
 
 _MONTH = "month_start"
+_HOURS = "observed_hours"
 # The hour key that decides a row's month.
 _FILED_UNDER = {"times": "time_id", "trips": "pu_date_id", "temperatures": "time_id"}
 
@@ -42,38 +42,53 @@ class MonthlyStar:
         return sorted(date.fromisoformat(name) for name in done if name != "locations")
 
     def backfill(
-        self,
-        inputs: Inputs,
-        months: Period | None = None,
-        *,
-        redo: bool = False,
-        months_per_pass: int = 12,
+        self, inputs: Inputs, months: Period | None = None, *, redo: bool = False
     ) -> list[date]:
-        """Write the unfinished months that have readings, or with ``redo`` all, and return them.
+        """Write the months with readings that are due, or with ``redo`` all, and return them.
 
-        A trip belongs to its pickup's month and may end in an observed hour of any month. Times
-        are delivered as text, so no scan can skip to a month. Each pass therefore writes several
-        months from one scan, and a stop costs only the pass that it interrupts.
+        A trip belongs to its pickup's month and may end in an observed hour of any month. So a
+        finished month is due again once the observed hours change, in it or where its trips end.
+
+        Times are delivered as text, so no scan can skip to a month. Each input is therefore keyed
+        once into a scratch table, from which the months are finished one by one.
         """
         hours = KnownHours.counted(build_times(inputs.readings, None))
-        wanted = grain.where_within(hours.times, months).select(clock.month_of("time_id"))
-        skipped = () if redo else self.finished_months()
-        pending = sorted(month for (month,) in wanted.distinct().collect() if month not in skipped)
+        per_month = hours.times.groupBy(clock.month_of("time_id").cast("string"))
+        observed = dict(per_month.agg(F.bit_xor(F.xxhash64("time_id"))).collect())
+        keyed_against = {} if redo else self._progress.current().notes.get(_HOURS, {})
+
+        def is_due(month: date) -> bool:
+            earlier = keyed_against.get(str(month))
+            return not earlier or any(observed.get(name) != seen for name, seen in earlier.items())
 
+        wanted = grain.where_within(hours.times, months).select(clock.month_of("time_id"))
+        pending = sorted(month for (month,) in wanted.distinct().collect() if is_due(month))
         locations = self._locations(inputs)
+        for name in _FILED_UNDER:
+            Folder(self.spark, f"{self.path}/{name}").create()
+        if not pending:
+            return pending
+
+        keyed = hours.key_trips(hours.key_trips(inputs.trips, "pu_date"), "do_date", "left")
+        ends = F.coalesce("do_date_id", clock.hour_key(clock.parse_minute("do_date")))
+        trips = keyed.select(*SCHEMAS["trips"].names, clock.month_of(ends).alias("ends_in"))
+        trips, measured = materialize_measured(
+            _by_month("trips", trips, pending), spans=F.collect_set(F.struct(_MONTH, "ends_in"))
+        )
+        temperatures = builders.build_temperatures(inputs.readings, hours, locations)
         tables = {
-            "times": hours.times,
-            "trips": builders.build_trips(inputs.trips, hours),
-            "temperatures": builders.build_temperatures(inputs.readings, hours, locations),
+            "times": _by_month("times", hours.times, pending),
+            "trips": grain.where_present(trips, "do_date_id").drop("ends_in"),
+            "temperatures": materialize(_by_month("temperatures", temperatures, pending)),
         }
-        for name in tables:
-            Folder(self.spark, f"{self.path}/{name}").create()
-        for group in batched(pending, months_per_pass):
-            partitions = {month.isoformat(): f"{_MONTH}={month}" for month in group}
-            self._record(partitions, finished=False)
+        for month in pending:
+            self._record(str(month), None)
             for name, table in tables.items():
-                self._write_months(name, table, group)
-            self._record(partitions, finished=True)
+                self._write_month(name, table, month)
+            reached = {month, *(end for start, end in measured["spans"] if start == month and end)}
+            seen = {name: observed.get(name) for name in map(str, reached)}
+            self._record(str(month), f"{_MONTH}={month}", seen)
+        release(trips, tables["temperatures"], hours.times)
         return pending
 
     def read(self, name: str) -> DataFrame:
@@ -107,34 +122,30 @@ class MonthlyStar:
     def _progress(self) -> Versions:
         return Versions(self.spark, f"{self.path}/progress")
 
-    def _record(self, folders: dict[str, str], *, finished: bool) -> None:
+    def _record(self, name: str, folder: str | None, hours: dict | None = None) -> None:
+        """Mark a part as finished, with digests of the hours it rests on, or else as unfinished."""
         base = self._progress.current()
-        others = {name: folder for name, folder in base.folders.items() if name not in folders}
-        done = others | folders if finished else others
+        done = {part: place for part, place in (base.folders | {name: folder}).items() if place}
         if done != base.folders:
-            self._progress.commit(base, done)
+            keyed_against = base.notes.get(_HOURS, {}) | {name: hours}
+            self._progress.commit(base, done, **{_HOURS: keyed_against})
 
     def _locations(self, inputs: Inputs) -> DataFrame:
         folder = StarFolder(self.spark, self.path)
         if "locations" not in self._progress.current().folders:
             folder.write("locations", builders.build_locations(inputs.zones, inputs.ntas))
-            self._record({"locations": "locations"}, finished=True)
+            self._record("locations", "locations")
         return folder.read("locations")
 
-    def _write_months(self, name: str, table: DataFrame, months: tuple[date, ...]) -> None:
-        path = f"{self.path}/{name}"
-        # A dynamic overwrite would leave the old rows of a month that now has none.
-        for partition in {f"{_MONTH}={month}" for month in months}:
-            if Folder(self.spark, path).has(partition):
-                table.limit(0).write.parquet(f"{path}/{partition}", mode="overwrite")
-        rows = table.withColumn(_MONTH, clock.month_of(_FILED_UNDER[name]))
-        write_partitioned(
-            rows.where(F.col(_MONTH).isin(*months)),
-            path,
-            [_MONTH],
-            cluster_by=[PARTITION_COLUMN[name]],
-            keep_other_partitions=True,
-        )
+    def _write_month(self, name: str, table: DataFrame, month: date) -> None:
+        rows, path = table.where(F.col(_MONTH) == month), f"{self.path}/{name}/{_MONTH}={month}"
+        write_partitioned(rows.drop(_MONTH), path, [], cluster_by=[PARTITION_COLUMN[name]])
+
+
+def _by_month(name: str, table: DataFrame, months: list[date]) -> DataFrame:
+    """The rows of these months, in an order that lets a reader of one month skip the others."""
+    rows = table.withColumn(_MONTH, clock.month_of(_FILED_UNDER[name]))
+    return rows.where(F.col(_MONTH).isin(months)).sortWithinPartitions(_MONTH)
 
 
 def star_backfill_months(

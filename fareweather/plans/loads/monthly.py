@@ -7,74 +7,81 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from fareweather import schemas
 from fareweather.functions import clock
 from fareweather.operators.columns import union_all, with_computed
 from fareweather.plans import grain
-from fareweather.sources.filesystem import Folder
 from fareweather.sources.literal import empty_table
 from fareweather.sources.parquet import read_partitioned, write_partitioned
-from fareweather.sources.scratch import materialize, scratch_folder
+from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
-
-_PARSED = {name: StructField(name, TimestampNTZType()) for name in ("pu_date", "do_date")}
-_STORED = StructType([_PARSED.get(field.name, field) for field in schemas.DELIVERED_TRIPS]).add(
-    "pickup_month", DateType()
+from fareweather.sources.versioned import Versions
+
+# Rejected rows keep their times as they were delivered, in columns of their own.
+_AS_DELIVERED = {"pu_date": "pu_text", "do_date": "do_text"}
+_PARSED = {name: StructField(name, TimestampNTZType()) for name in _AS_DELIVERED}
+_STORED = StructType(
+    [
+        *(_PARSED.get(field.name, field) for field in schemas.DELIVERED_TRIPS),
+        *(StructField(name, StringType()) for name in (*_AS_DELIVERED.values(), "verdict")),
+        StructField("pickup_month", DateType()),
+    ]
 )
 
 
 @dataclass(frozen=True)
 class TripLedger:
-    """Trips partitioned by ``file_month`` and ``pickup_month``, beside a quarantine.
+    """Trips by delivery, partitioned by ``verdict`` and ``pickup_month``.
 
-    A delivery owns one folder of each. Its late rows thus join earlier pickup months without
-    touching them, and loading it again overwrites exactly its own rows.
+    A delivery owns one folder. Its late rows thus join earlier pickup months without touching
+    them, and a reload is written to a new folder that then takes the old one's place at once.
     """
 
     spark: SparkSession
     path: str
 
     def load(self, delivery: DataFrame, file_month: date) -> None:
-        """Store a delivery's trips. Rows without a valid pickup time are quarantined unchanged.
-
-        Nearly all trips are of the delivery's own month and are written without a shuffle. Only
-        the others are gathered, so that they do not leave a tiny file per task and month.
-        """
-        trips, quarantine = (
-            f"{self.path}/{table}/file_month={file_month}" for table in ("trips", "quarantine")
+        """Store a delivery in one pass. Rows without a valid pickup time are quarantined."""
+        valid = F.isnotnull("pu_time")
+        rows = with_computed(delivery, pu_time=clock.parse_minute("pu_date")).withColumns(
+            {
+                **{text: F.when(~valid, F.col(time)) for time, text in _AS_DELIVERED.items()},
+                "pu_date": F.col("pu_time"),
+                "do_date": clock.parse_minute("do_date"),
+                "file_month": F.lit(file_month),
+                "verdict": F.when(valid, "accepted").otherwise("quarantined"),
+                "pickup_month": clock.first_of_month("pu_time"),
+            }
         )
-        columns = schemas.TRIP_FILE.names
-        raw = with_computed(delivery.select(*columns), pu_time=clock.parse_minute("pu_date"))
-        month = clock.first_of_month("pu_time")
-        parsed = {"pu_date": F.col("pu_time"), "do_date": clock.parse_minute("do_date")}
-
-        others = materialize(raw.where(~month.eqNullSafe(file_month)))
-        strays = others.withColumns(parsed).select(*columns, month.alias("pickup_month"))
-        write_partitioned(grain.where_present(strays, "pu_date"), trips, ["pickup_month"])
-        others.where(month.isNull()).select(*columns).write.parquet(quarantine, mode="overwrite")
-        own = raw.where(month == file_month).withColumns(parsed).select(*columns)
-        own.write.parquet(f"{trips}/pickup_month={file_month}")
+        versions = Versions(self.spark, self.path)
+        base, folder = versions.current(), versions.new_folder()
+        layout = ["verdict", "pickup_month"]
+        write_partitioned(rows.select(*_STORED.names), versions.path(folder), layout)
+        versions.commit(base, base.folders | {str(file_month): folder})
 
     def trips(self) -> DataFrame:
         """The accepted trips of all deliveries, with parsed times."""
-        return self._read("trips", _STORED)
+        accepted = self._stored().where(F.col("verdict") == "accepted")
+        return accepted.select(*schemas.DELIVERED_TRIPS.names, "pickup_month")
 
     def quarantine(self) -> DataFrame:
-        """The rejected rows of all deliveries."""
-        return self._read("quarantine", schemas.DELIVERED_TRIPS)
+        """The rejected rows of all deliveries, unchanged."""
+        rejected = self._stored().where(F.col("verdict") == "quarantined")
+        texts = {time: F.col(text) for time, text in _AS_DELIVERED.items()}
+        return rejected.withColumns(texts).select(*schemas.DELIVERED_TRIPS.names)
 
     def summary(self) -> DataFrame:
         """Trips and revenue per delivery and pickup month, which is null for rejected rows."""
-        stored = (rows.drop("pu_date", "do_date") for rows in (self.trips(), self.quarantine()))
-        groups = union_all(stored).groupBy("file_month", "pickup_month")
+        groups = self._stored().groupBy("file_month", "pickup_month")
         return groups.agg(F.count("*").alias("trips"), grain.revenue())
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        if not Folder(self.spark, self.path).has(name):
-            return empty_table(self.spark, schema)
-        return read_partitioned(self.spark, f"{self.path}/{name}", schema)
+    def _stored(self) -> DataFrame:
+        versions = Versions(self.spark, self.path)
+        paths = map(versions.path, versions.current().folders.values())
+        deliveries = (read_partitioned(self.spark, path, _STORED) for path in paths)
+        return union_all([empty_table(self.spark, _STORED), *deliveries])
 
 
 def trips_monthly_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

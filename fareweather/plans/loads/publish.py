@@ -29,9 +29,9 @@ def publish_star(
 ) -> DataFrame:
     """Build a release out of sight, set incomplete rows aside, and publish it if the gate passes.
 
-    Rows with a null or NaN replace the content of ``<root>/quarantine/<table>``. Readers keep the
-    previous release if the gate fails or the job stops. Returns the row counts per table; with
-    ``enforce``, a failed gate raises a ``QualityError`` instead.
+    Once it is published, its rows with a null or NaN replace ``<root>/quarantine/<table>``. If the
+    gate fails or the build stops, the previous release and its quarantine stay. Returns the row
+    counts per table; with ``enforce``, a failed gate raises a ``QualityError`` instead.
     """
     versions = Versions(spark, root)
     base, release = versions.current(), versions.new_folder()
@@ -47,7 +47,6 @@ def publish_star(
             Folder(spark, f"{path}/{side}").create()
         complete[name] = read_table(spark, name, f"{path}/{_COMPLETE}")
         incomplete[name] = read_table(spark, name, f"{path}/{_INCOMPLETE}")
-        incomplete[name].write.parquet(f"{root}/quarantine/{name}", mode="overwrite")
         return complete[name].unionByName(incomplete[name])
 
     build_star(Inputs.from_files(spark, files), rules, keep=sort_out)
@@ -62,6 +61,8 @@ def publish_star(
     )
     if gate["passed"]:
         versions.commit(base, {name: f"{release}/{name}/{_COMPLETE}" for name in complete})
+        for name, rows in incomplete.items():
+            rows.write.parquet(f"{root}/quarantine/{name}", mode="overwrite")
     elif enforce:
         checks.enforce(checks.check_report(report, expected))
     return report.select(

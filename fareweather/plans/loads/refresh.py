@@ -52,11 +52,11 @@ def location_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def refresh_locations(folder: StarFolder, zones: DataFrame, ntas: DataFrame) -> DataFrame:
     """Apply a new edition of the zones to the stored dimension, and return what changed.
 
-    An edition is complete, so if the overwrite is interrupted, running again restores the table.
+    Wherever it is stopped, the folder still gives either the old dimension or the new one.
     """
     changes = materialize(location_changes(folder.read("locations"), build_locations(zones, ntas)))
     remaining = changes.where(F.col("change") != "deleted")
-    folder.write("locations", remaining.select(*schemas.LOCATIONS.names))
+    folder.replace("locations", remaining.select(*schemas.LOCATIONS.names))
     return changes
 
 

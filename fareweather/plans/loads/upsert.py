@@ -13,8 +13,7 @@ from fareweather import schemas
 from fareweather.functions import clock
 from fareweather.functions.values import add_up, finite
 from fareweather.plans import grain
-from fareweather.plans.star.hours import build_times
-from fareweather.sources.scratch import scratch_folder
+from fareweather.sources.scratch import materialize_measured, release, scratch_folder
 from fareweather.sources.tables import SourceTables
 from fareweather.sources.versioned import MergeTable
 
@@ -24,13 +23,13 @@ _COLUMNS = """
 """
 
 
-def current_rows(versions: DataFrame) -> DataFrame:
-    """The winning version of each sensor and hour.
+def precedence() -> Column:
+    """A struct that is lowest for the version of a reading that wins.
 
     The latest delivery wins, then the highest temperature, then the smallest neighbourhood code,
-    with nulls last. Taking a minimum is idempotent and free of order, and so is every merge.
+    with nulls last.
     """
-    precedence = F.struct(
+    return F.struct(
         (clock.epoch() - F.col("delivered_at")).alias("age"),
         F.coalesce(-F.col("air_temp"), F.lit(math.inf)).alias("coolness"),
         F.isnull("nta_code").alias("placeless"),
@@ -38,8 +37,13 @@ def current_rows(versions: DataFrame) -> DataFrame:
         "air_temp",
         "delivered_at",
     )
+
+
+def current_rows(versions: DataFrame) -> DataFrame:
+    """The winner of each sensor and hour. Like any minimum, it is idempotent and free of order."""
+    winner = F.min(precedence())
     return versions.groupBy("sensor_id", "hour_start").agg(
-        *(F.min(precedence)[name].alias(name) for name in ("air_temp", "nta_code", "delivered_at")),
+        *(winner[name].alias(name) for name in ("air_temp", "nta_code", "delivered_at")),
         F.min("first_delivered_at").alias("first_delivered_at"),
     )
 
@@ -55,12 +59,16 @@ class CurrentReadings:
     def merge(self, readings: DataFrame, batch: str) -> None:
         """Upsert delivered readings. Those without a sensor or an hour go to the quarantine.
 
-        ``batch`` names their folder there, so that merging a batch again does not grow it.
+        ``batch`` names their folder there, so that merging a batch again does not grow it. The
+        readings are scanned once.
         """
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch name may hold only letters, digits, - and _, not {batch!r}")
-        keyed = grain.with_reading_hour(readings)
         usable = F.isnotnull("sensor_id") & F.isnotnull("time_id")
+        keyed, staged = materialize_measured(
+            grain.with_reading_hour(readings),
+            weeks=F.collect_set(F.when(usable, clock.week_of("time_id").cast("string"))),
+        )
         rejected = keyed.where(~usable).select(*schemas.DELIVERED_READINGS.names)
         rejected.write.parquet(f"{self._path}/quarantine/batch={batch}", mode="overwrite")
         versions = keyed.where(usable).select(
@@ -71,8 +79,9 @@ class CurrentReadings:
             "delivered_at",
             F.col("delivered_at").alias("first_delivered_at"),
         )
-        weeks = self._table.parts_of(build_times(readings, None).select(grain.hour_start()))
+        weeks = staged["weeks"]
         self._table.replace(weeks, current_rows(self._table.read(weeks).unionByName(versions)))
+        release(keyed)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -9,7 +9,7 @@ from fareweather.functions.values import comparable
 from fareweather.operators import ranks, series
 from fareweather.operators.joins import as_lookup
 from fareweather.plans import grain
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, release
 from fareweather.sources.tables import SourceTables
 
 _SENSOR = ["sensor_id"]
@@ -29,8 +29,13 @@ def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_stuck_runs(spark: SparkSession, data_dir: str, least_hours: int = 6) -> DataFrame:
     """Find runs of consecutive hours in which a sensor reports the very same temperature."""
+    return stuck_runs(SourceTables(spark, data_dir).readings(), least_hours)
+
+
+def stuck_runs(readings: DataFrame, least_hours: int = 6) -> DataFrame:
+    """Each sensor's runs of at least ``least_hours`` hours with the same highest temperature."""
     hourly = (
-        grain.usable_readings(SourceTables(spark, data_dir).readings(), "sensor_id")
+        grain.usable_readings(readings, "sensor_id")
         .groupBy("sensor_id", "time_id")
         .agg(F.max("air_temp").alias("air_temp"))
     )
@@ -51,14 +56,22 @@ def sensor_stuck_runs(spark: SparkSession, data_dir: str, least_hours: int = 6)
 def sensor_peer_outliers(
     spark: SparkSession, data_dir: str, degrees: float = 8.0, least_sensors: int = 3
 ) -> DataFrame:
-    """Flag sensors far from the exact median of their neighbourhood's sensors in the same hour.
+    """Flag sensors far from the exact median of their neighbourhood's sensors in the same hour."""
+    return peer_outliers(SourceTables(spark, data_dir).readings(), degrees, least_sensors)
+
+
+def peer_outliers(readings: DataFrame, degrees: float = 8.0, least_sensors: int = 3) -> DataFrame:
+    """The sensors over ``degrees`` from the median of their neighbourhood and hour.
 
-    The median comes from a histogram that is summed degree by degree, so a neighbourhood's sensors
-    never meet in one task. Only groups whose extremes are far enough out are joined back.
+    Only groups with enough sensors and a wider range than that can hold one. Their medians come
+    from a histogram that is summed degree by degree, so their sensors never meet in one task.
     """
     peers = ["nta_code", "time_id"]
-    readings = SourceTables(spark, data_dir).readings()
-    sensors = materialize(grain.sensor_temperatures(readings, "nta_code"))
+    everyone = materialize(grain.sensor_temperatures(readings, "nta_code"))
+    possible = (F.count("*") >= least_sensors) & (F.max("air_temp") - F.min("air_temp") > degrees)
+    wide = everyone.groupBy(*peers).agg(possible.alias("wide")).where("wide").select(*peers)
+    sensors = materialize(everyone.join(as_lookup(wide), peers))
+    release(everyone)
     histogram = sensors.groupBy(*peers, "air_temp").count()
     median = ranks.median("air_temp")
     groups = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.operators.checks import summarise_tables, with_verdict
+from fareweather.operators.checks import table_totals, with_verdict
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans import grain
 from fareweather.plans.star import builders
@@ -17,10 +17,12 @@ from fareweather.plans.star.builders import StarRules
 from fareweather.plans.star.hours import KnownHours, build_times
 from fareweather.plans.star.staging import InputFiles, Inputs
 from fareweather.plans.star.store import StarFolder
+from fareweather.sources.literal import table_from_rows
 from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.tables import SourceTables
 
 _CONTROL_TOTALS = {"trips": "total_amount", "temperatures": "air_temp"}
+_SUMMARY = "table_name string, row_count bigint, missing_cells bigint, measure_sum double"
 TRIP_HOURS = {"pu_date_id": "pu_hour_start", "do_date_id": "do_hour_start"}
 
 
@@ -32,11 +34,20 @@ def expected_rows(period: Period) -> dict[str, int]:
 def build_from_files(files: InputFiles, folder: StarFolder, rules: StarRules) -> DataFrame:
     """Read the delivered files, overwrite the four tables and check what was stored.
 
-    Returns each table's row count, missing cells, control total and whether it ``passed``.
+    Returns each table's row count, missing cells, control total and whether it ``passed``. They
+    are taken as the rows are written, so no table is read back.
     """
-    star = builders.build_star(Inputs.from_files(folder.spark, files), rules, keep=folder.write)
-    summary = summarise_tables(star._asdict(), _CONTROL_TOTALS)
-    return with_verdict(summary, expected_rows(rules.period))
+    summary = []
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        totals = table_totals(table, _CONTROL_TOTALS.get(name))
+        measured = folder.write_measured(name, table, totals)
+        summary.append((name, *map(measured.get, totals)))
+        return folder.read(name)
+
+    builders.build_star(Inputs.from_files(folder.spark, files), rules, keep=store)
+    report = table_from_rows(folder.spark, summary, _SUMMARY)
+    return with_verdict(report, expected_rows(rules.period))
 
 
 def _folder(spark: SparkSession, output: str | None, by_route: bool = False) -> StarFolder:

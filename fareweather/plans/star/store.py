@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fareweather import schemas
 from fareweather.plans.star.builders import Star
 from fareweather.sources.parquet import read_partitioned, write_partitioned
+from fareweather.sources.versioned import Versions
 
 SCHEMAS = {
     "times": schemas.TIMES,
@@ -26,28 +27,36 @@ PARTITION_COLUMN = {
     "temperatures": "location_id",
 }
 
-# Texts that a partition folder cannot tell from null. Only if a service zone has such a name do
-# the files of the location dimension get one more column, which holds it.
-_LOST_IN_FOLDER_NAMES = ("", "__HIVE_DEFAULT_PARTITION__")
-_VERBATIM = "service_zone_verbatim"
+# Texts that a partition folder cannot tell from null are stored with a tilde after them. So are
+# those texts followed by tildes, which keeps every value apart.
+_LIKE_NULL = r"\A(__HIVE_DEFAULT_PARTITION__)?~*\z"
 
 
-def write_table(name: str, table: DataFrame, path: str, by: Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with a table of the star, partitioned as usual or ``by`` other columns."""
+def write_table(
+    name: str,
+    table: DataFrame,
+    path: str,
+    by: Sequence[str] | None = None,
+    measures: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
+    """Overwrite ``path`` with a table of the star, partitioned as usual or ``by`` other columns.
+
+    Returns the ``measures`` of the written rows.
+    """
     if name == "locations":
-        lost = F.col("service_zone").isin(*_LOST_IN_FOLDER_NAMES)
-        if not table.where(lost).isEmpty():
-            table = table.withColumn(_VERBATIM, F.when(lost, F.col("service_zone")))
-    write_partitioned(table, path, by or [PARTITION_COLUMN[name]])
+        zone = F.col("service_zone")
+        stored = F.when(zone.rlike(_LIKE_NULL), F.concat(zone, F.lit("~"))).otherwise(zone)
+        table = table.withColumn("service_zone", stored)
+    return write_partitioned(table, path, by or [PARTITION_COLUMN[name]], measures=measures)
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A stored table of the star, with its declared types and column order."""
+    table, zone = read_partitioned(spark, path, SCHEMAS[name]), F.col("service_zone")
     if name != "locations":
-        return read_partitioned(spark, path, SCHEMAS[name])
-    widened = StructType([*schemas.LOCATIONS, StructField(_VERBATIM, StringType())])
-    stored = read_partitioned(spark, path, widened)
-    return stored.withColumn("service_zone", F.coalesce(_VERBATIM, "service_zone")).drop(_VERBATIM)
+        return table
+    given = F.when(zone.rlike(_LIKE_NULL), F.left(zone, F.length(zone) - 1)).otherwise(zone)
+    return table.withColumn("service_zone", given)
 
 
 @dataclass(frozen=True)
@@ -63,15 +72,42 @@ class StarFolder:
     by_route: bool = False
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
+        """Overwrite a table and return it as stored."""
+        self.write_measured(name, table, {})
+        return self.read(name)
+
+    def write_measured(
+        self, name: str, table: DataFrame, measures: Mapping[str, Column]
+    ) -> dict[str, Any]:
+        """Overwrite a table and return aggregates over the written rows."""
         by = [PARTITION_COLUMN[name]]
         if name == "trips" and self.by_route:
             by.append("do_location_id")
-        write_table(name, table, f"{self.path}/{name}", by)
-        return self.read(name)
+        measured = write_table(name, table, f"{self.path}/{name}", by, measures)
+        base = self._stand_ins.current()
+        if name in base.folders:
+            others = {other: folder for other, folder in base.folders.items() if other != name}
+            self._stand_ins.commit(base, others)
+        return measured
+
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Overwrite a small table such that ``read`` finds it whole, old or new, after any stop.
+
+        A finished copy stands in for the table until its own folder has been written.
+        """
+        base, folder = self._stand_ins.current(), self._stand_ins.new_folder()
+        write_table(name, table, self._stand_ins.path(folder))
+        self._stand_ins.commit(base, base.folders | {name: folder})
+        self.write(name, self.read(name))
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, f"{self.path}/{name}")
+        stand_in = self._stand_ins.current().folders.get(name)
+        path = self._stand_ins.path(stand_in) if stand_in else f"{self.path}/{name}"
+        return read_table(self.spark, name, path)
+
+    @property
+    def _stand_ins(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/stand-ins")
 
     def read_star(self) -> Star:
         return Star(*map(self.read, Star._fields))

@@ -45,15 +45,16 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
-        target = self._new_path(self._root, name)
-        taken = FileExistsError(posixpath.join(self._root.toString(), name))
-        if self._fs.exists(target):
-            raise taken
-        draft = self._new_path(self._root, f".{uuid4().hex}")
-        stream = self._fs.create(draft)
+        draft = f".{uuid4().hex}"
+        stream = self._fs.create(self._new_path(self._root, draft))
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, target):
-            raise taken
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished entry its name, which must not be taken."""
+        source, target = (self._new_path(self._root, each) for each in (draft, name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(posixpath.join(self._root.toString(), name))

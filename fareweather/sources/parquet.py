@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from fareweather.sources.literal import empty_table
-from fareweather.sources.settings import all_cores, listing_by_core
 
 # Rows are hashed into at least this many buckets, so that few keys share a hot key's bucket and are
 # split along with it. Adaptive execution merges the small buckets again.
@@ -22,23 +22,25 @@ def write_partitioned(
     *,
     cluster_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
-) -> None:
+    measures: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
     """Overwrite the dataset at ``path``, with one folder per value of the ``by`` columns.
 
     Rows are rebalanced first. A small partition becomes one file, not one per task, and adaptive
     execution spreads a hot one over many writers. ``cluster_by`` also groups and sorts the rows
     within a partition, so that readers can skip by those columns. With ``keep_other_partitions``
-    only the partitions that get rows are replaced.
+    only the partitions that get rows are replaced. Returns the aggregates ``measures`` over the
+    written rows, which cost no further scan.
     """
     layout = [*by, *cluster_by]
     buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_BUCKETS)
-    writer = (
-        rows.hint("rebalance", buckets, *layout)
-        .sortWithinPartitions(*layout)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    )
-    with all_cores(rows):
-        writer.parquet(path, mode="overwrite", partitionBy=list(by))
+    rows, observation = rows.hint("rebalance", buckets, *layout), Observation()
+    if measures:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    mode = "dynamic" if keep_other_partitions else "static"
+    writer = rows.sortWithinPartitions(*layout).write.option("partitionOverwriteMode", mode)
+    writer.parquet(path, mode="overwrite", partitionBy=list(by) or None)
+    return observation.get if measures else {}
 
 
 def read_partitioned(
@@ -48,6 +50,5 @@ def read_partitioned(
     folders = [path] if only is None else [f"{path}/{folder}" for folder in sorted(only)]
     if not folders:
         return empty_table(spark, schema)
-    with listing_by_core(spark):
-        stored = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*folders)
     return stored.select(*schema.names)

@@ -1,51 +1,11 @@
-"""Parallelism settings that hold for one step only, and only if the session has not chosen any."""
+"""Settings that suit the star's layout, for whoever starts the session. No job changes any."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-
-_MB = 1024**2
-
-
-def all_cores(rows: DataFrame) -> AbstractContextManager[None]:
-    """Spread the work on ``rows`` over all cores, even if Spark's sizing by bytes would not.
-
-    That matters where few bytes mean much work, such as thousands of files to open, or where a hot
-    key is below the size at which Spark splits it. Large inputs keep Spark's usual task size.
-    """
-    spark = rows.sparkSession
-    per_core = _input_bytes(rows) // spark.sparkContext.defaultParallelism
-    return _unless_chosen(
-        spark,
-        {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(max(per_core, _MB), 64 * _MB),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 4096,
-            "spark.sql.files.openCostInBytes": _MB,
-        },
-    )
-
-
-def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """List partition folders with one task per core, where Spark would start one per folder."""
-    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return _unless_chosen(spark, {tasks: spark.sparkContext.defaultParallelism})
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(nth).stats().sizeInBytes())) for nth in range(scans.size()))
-
-
-@contextmanager
-def _unless_chosen(spark: SparkSession, wanted: Mapping[str, int]) -> Iterator[None]:
-    unchosen = [key for key in wanted if spark.conf.get(key, None) is None]
-    try:
-        for key in unchosen:
-            spark.conf.set(key, wanted[key])
-        yield
-    finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+# Partitioned tables have many small files, where few bytes mean much work. These spread that work
+# over all cores, and list folders with fewer tasks than one for each.
+SUGGESTED_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
+    "spark.sql.files.openCostInBytes": "1MB",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}

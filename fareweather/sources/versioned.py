@@ -16,12 +16,13 @@ from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareweather.operators.columns import union_all
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.literal import empty_table
 from fareweather.sources.parquet import write_partitioned
-from fareweather.sources.settings import listing_by_core
 
 _PART = "part"
 
@@ -89,10 +90,19 @@ def _manifest_name(number: int) -> str:
 class MergeTable:
     """A versioned table in parts, of which a merge rewrites only those that it touches.
 
-    ``part`` gives a row's part as a date or an integer, such as its day, and is never null.
+    ``part`` gives a row's part as a date or an integer, such as its day, and is never null. The
+    manifest can keep a numeric ``statistic`` of each part, by which callers choose what to read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, part: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        part: Column,
+        statistic: Column | None = None,
+    ) -> None:
+        self._statistic = statistic
         self._spark = spark
         self._root = root
         self._schema = schema
@@ -106,6 +116,11 @@ class MergeTable:
         """The parts that hold rows."""
         return sorted(self._versions.current().folders)
 
+    def statistics(self) -> dict[str, float | None]:
+        """The ``statistic`` of each part; ``None`` for a part that was written without one."""
+        version = self._versions.current()
+        return {part: version.notes.get("statistics", {}).get(part) for part in version.folders}
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """Those of the stored parts into which ``rows`` fall."""
         stored = set(self.parts())
@@ -142,6 +157,10 @@ class MergeTable:
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall into parts that are not being replaced: {strays}")
         notes = base.notes if batch_id is None else {**base.notes, "batch_id": batch_id}
+        if self._statistic is not None and written:
+            stored = self._spark.read.schema(self._schema).parquet(path)
+            measured = stored.groupBy(self._part).agg(self._statistic).collect()
+            notes = {**notes, "statistics": self.statistics() | dict(measured)}
         self._versions.commit(base, kept | written, **notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -152,8 +171,43 @@ class MergeTable:
         self.replace(touched, unchanged.unionByName(changes))
 
 
+class ChangeTable:
+    """A versioned table whose changes have no order of time, so that no part could confine them.
+
+    Changed rows are appended, and readers take the last row of each key. Once ``compact_at``
+    folders have gathered they are merged into one, so most upserts write only their own rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, compact_at: int = 16
+    ) -> None:
+        self._spark = spark
+        self._root = root
+        self._compact_at = compact_at
+        self._versions = Versions(spark, root)
+        base = self._versions.current()
+        if not base.number:
+            self._versions.commit(base, {}, schema=schema.jsonValue())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return read_current(self._spark, self._root)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert ``changes``, one row per key, in place of stored rows with their keys."""
+        self._commit(changes, keys, keep_earlier=True)
+        if len(self._versions.current().folders) >= self._compact_at:
+            self._commit(self.read(), keys, keep_earlier=False)
+
+    def _commit(self, rows: DataFrame, keys: Sequence[str], *, keep_earlier: bool) -> None:
+        base, folder = self._versions.current(), self._versions.new_folder()
+        rows.write.parquet(self._versions.path(folder))
+        folders = (base.folders if keep_earlier else {}) | {f"changes-{base.number}": folder}
+        self._versions.commit(base, folders, **base.notes | {"last_per": list(keys)})
+
+
 def read_current(spark: SparkSession, root: str, parts: Collection[str] | None = None) -> DataFrame:
-    """The current rows of the ``MergeTable`` at ``root``. Later merges do not affect them."""
+    """The current rows of either kind of table at ``root``. Later writes do not affect them."""
     versions = Versions(spark, root)
     version = versions.current()
     if not version.number:
@@ -166,5 +220,11 @@ def read_current(spark: SparkSession, root: str, parts: Collection[str] | None =
     ]
     if not paths:
         return empty_table(spark, schema)
-    with listing_by_core(spark):
+    if "last_per" not in version.notes or len(paths) == 1:
         return spark.read.schema(schema).parquet(*paths)
+    changes = union_all(
+        spark.read.schema(schema).parquet(path).withColumn("_order", F.lit(order))
+        for order, path in enumerate(paths)
+    )
+    last = F.max_by(F.struct(*schema.names), "_order").alias("_last")
+    return changes.groupBy(*version.notes["last_per"]).agg(last).select("_last.*")

@@ -21,7 +21,6 @@ from fareweather.sources.tables import SourceTables
 from fareweather.streaming.sinks import keep_current, stream_folder
 
 _ZONE_HOUR = ("location_id", "hour_start")
-_SENSOR_PARTS = 8
 _LATE_AFTER_HOURS = 48
 
 
@@ -117,8 +116,7 @@ def stream_sensor_status(
             F.max("delivered_at").alias("last_delivered_at"),
         )
     )
-    part = F.pmod(F.xxhash64("sensor_id"), F.lit(_SENSOR_PARTS))
-    return keep_current(status, stream_folder(spark, output), ["sensor_id"], part).run(every)
+    return keep_current(status, stream_folder(spark, output), ["sensor_id"]).run(every)
 
 
 def stream_delivery_monitor(

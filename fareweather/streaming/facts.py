@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from fareweather.plans.star.hours import KnownHours, build_times
 from fareweather.plans.star.jobs import TRIP_HOURS
 from fareweather.sources.archive import restore_csv_files
 from fareweather.sources.delimited import stream_csv
-from fareweather.sources.scratch import scratch_folder
+from fareweather.sources.filesystem import Folder
 from fareweather.sources.tables import SourceTables
 from fareweather.sources.versioned import MergeTable
 from fareweather.streaming.sinks import BatchLog, StreamJob, stream_folder
@@ -32,11 +34,19 @@ def trips_fact_job(arrivals: str, hours: KnownHours, folder: str) -> StreamJob:
 
 
 def stream_fact_trips(
-    spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH
+    spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH, output: str | None = None
 ) -> DataFrame:
-    """Stream the archived trip files into the trips fact, and show the hours that its keys name."""
-    tables, folder = SourceTables(spark, data_dir), scratch_folder(spark, "stream")
-    arrivals = restore_csv_files(tables.trip_lines(), schemas.TRIP_FILE, f"{folder}/arrivals")
+    """Stream the archived trip files into the trips fact, and show the hours that its keys name.
+
+    The archive is restored to ``<output>/arrivals`` once. A later run on the same ``output``
+    resumes, and takes up only the files that have been put there since.
+    """
+    tables, folder = SourceTables(spark, data_dir), stream_folder(spark, output)
+    arrivals = f"{folder}/arrivals"
+    if not Folder(spark, folder).has("arrivals"):
+        draft = f".arrivals-{uuid4().hex}"
+        restore_csv_files(tables.trip_lines(), schemas.TRIP_FILE, f"{folder}/{draft}")
+        Folder(spark, folder).rename(draft, "arrivals")
     hours = KnownHours.counted(build_times(tables.readings(), period))
     return hours.resolve(trips_fact_job(arrivals, hours, folder).run(), **TRIP_HOURS)
 

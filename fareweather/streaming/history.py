@@ -6,18 +6,24 @@ is the memory, and each micro-batch reads only the part of it that its own hours
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareweather.functions import clock
 from fareweather.functions.stats import HOT_FROM
+from fareweather.operators.columns import with_each
 from fareweather.operators.series import number_overlaps
+from fareweather.period import midnight_key
 from fareweather.plans import grain
 from fareweather.sources.tables import SourceTables
 from fareweather.sources.versioned import MergeTable
 from fareweather.streaming.sinks import BatchLog, StreamJob, stream_folder
 
+_WEEK = 7 * 24
 _READING = ["sensor_id", "hour_start", "air_temp"]
 _EPISODE = """
     sensor_id string, first_hour timestamp_ntz, last_hour timestamp_ntz,
@@ -66,18 +72,34 @@ def merge_episodes(episodes: DataFrame, max_step: int) -> DataFrame:
     )
 
 
+def _weeks_met(table: MergeTable, hours: DataFrame, mondays: list[date], max_step: int) -> set[str]:
+    """The stored weeks with an episode that one of the ``hours`` of the given weeks joins."""
+    starts = [midnight_key(monday) for monday in mondays]
+
+    def within_reach(part: str, earliest: float | None) -> bool:
+        beyond = midnight_key(date.fromisoformat(part)) + _WEEK + max_step
+        since = -math.inf if earliest is None else earliest - max_step
+        return any(since - _WEEK < start < beyond for start in starts)
+
+    near = [part for part, earliest in table.statistics().items() if within_reach(part, earliest)]
+    first, last = clock.hour_key("first_hour"), clock.hour_key("last_hour")
+    reach = with_each(table.read(near), "time_id", first - max_step, last + max_step)
+    arrived = hours.select("sensor_id", first.alias("time_id"))
+    return table.parts_of(reach.join(arrived, ["sensor_id", "time_id"], "semi"))
+
+
 def heat_episodes_job(
     readings: DataFrame, folder: str, hot_from: float = HOT_FROM, max_step: int = 2
 ) -> StreamJob:
     """Keep each sensor's heat episodes in ``<folder>/table``, parted by the week they end in.
 
     Spark's session windows need a watermark or else emit every session in every batch. Here a batch
-    is merged with the stored episodes that end late enough to meet it. Counts add up, so the table
-    records the batch that it last took, and a replay is skipped.
+    rewrites only its own weeks and those of the stored episodes that it meets. Counts add up, so
+    the table records the batch that it last took, and a replay is skipped.
     """
     week = clock.week_of(clock.hour_key("last_hour"))
-    table = MergeTable(readings.sparkSession, f"{folder}/table", StructType.fromDDL(_EPISODE), week)
-    earliest_week = clock.week_of(clock.hour_key(F.min("first_hour")) - max_step).cast("string")
+    schema, earliest_hour = StructType.fromDDL(_EPISODE), F.min(clock.hour_key("first_hour"))
+    table = MergeTable(readings.sparkSession, f"{folder}/table", schema, week, earliest_hour)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
@@ -92,9 +114,8 @@ def heat_episodes_job(
             )
             .drop("time_id")
         )
-        (since,) = hours.agg(earliest_week).first()
-        if since is not None:
-            weeks = [part for part in table.parts() if part >= since]
+        if mondays := [monday for (monday,) in hours.select(week).distinct().collect()]:
+            weeks = {*map(str, mondays), *_weeks_met(table, hours, mondays, max_step)}
             episodes = merge_episodes(table.read(weeks).unionByName(hours), max_step)
             table.replace(weeks, episodes, batch_id)
 

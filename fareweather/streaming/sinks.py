@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fareweather.sources.filesystem import Folder
 from fareweather.sources.parquet import read_partitioned, write_partitioned
 from fareweather.sources.scratch import scratch_folder
-from fareweather.sources.versioned import MergeTable
+from fareweather.sources.versioned import ChangeTable, MergeTable
 
 _BATCH = "batch_id"
 
@@ -51,13 +51,15 @@ def stream_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def keep_current(
-    aggregates: DataFrame, folder: str, keys: Sequence[str], part: Column
+    aggregates: DataFrame, folder: str, keys: Sequence[str], part: Column | None = None
 ) -> StreamJob:
     """Store one current row per key of a streaming aggregate, in a table parted by ``part``.
 
     Each micro-batch emits the new totals of the keys that it changed, so a replay is harmless.
+    Without a ``part``, those totals are appended and compacted now and then.
     """
-    table = MergeTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema, part)
+    place = aggregates.sparkSession, f"{folder}/table", aggregates.schema
+    table = ChangeTable(*place) if part is None else MergeTable(*place, part)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: table.upsert(changed, keys)
     )

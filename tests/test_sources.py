@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fareweather.sources import archive, delimited, json_rows, scratch
 from fareweather.sources.literal import lookup_from_rows
 from fareweather.sources.parquet import read_partitioned, write_partitioned
-from fareweather.sources.versioned import MergeTable, Versions, read_current
+from fareweather.sources.versioned import ChangeTable, MergeTable, Versions, read_current
 from tests.compare import assert_rows, plan_of, table_of
 
 CELLS = StructType().add("id", "integer").add("name", "string").add("size", "double")
@@ -37,13 +37,35 @@ def test_csv_cells_bind_by_position_and_never_stop_a_load(spark, tmp_path):
     )
 
 
-def test_a_line_of_very_many_cells_keeps_its_first_ones(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("header\n1,a,1.5" + ",x" * 30_000)
+@pytest.mark.parametrize("start", ["1,a,1.5", '1,"a",1.5'])
+def test_a_line_of_very_many_cells_keeps_its_first_ones(spark, tmp_path, start):
+    (tmp_path / "wide.csv").write_text(f"header\n{start}" + "," * 1_000_001)
     assert_rows(delimited.read_csv(spark, str(tmp_path), CELLS), [(1, "a", 1.5)])
     cells = delimited.split_lines(archive.read_numbered_lines(spark, str(tmp_path)), CELLS)
     assert_rows(cells.select("id", "ragged"), [("1", True)])
 
 
+def test_tabs_and_inner_returns_give_one_row_from_files_and_from_archives(spark, tmp_path):
+    # The faulty lines are made up for this test.
+    (tmp_path / "in.csv").write_bytes('h\n\t\n1,a\rb,2\r\n \r\n2,Āé\0,3\n3,"open,4'.encode())
+    expected = [(None, None, None), (1, "a\rb", 2.0), (2, "Āé\0", 3.0), (3, '"open', 4.0)]
+    lines = archive.read_numbered_lines(spark, str(tmp_path / "in.csv"))
+    restored = archive.restore_csv_files(lines, CELLS, str(tmp_path / "out"))
+    for path in (str(tmp_path / "in.csv"), restored):
+        assert_rows(delimited.read_csv(spark, path, CELLS), expected)
+    filled = delimited.split_lines(lines, CELLS).where("NOT blank")
+    assert_rows(filled.select(*delimited.typed_cells(CELLS)), expected)
+
+
+def test_repeated_keys_and_huge_values_cost_a_json_file_no_rows(spark, tmp_path):
+    (tmp_path / "keys.json").write_text('{"m":{"id":1,"id":2},"data":[[{"k":1,"k":2},"a"]]}')
+    (tmp_path / "huge.json").write_text(f'{{"data": [["{"x" * 21_000_000}", "b"], ["y", "c"]]}}')
+    rows = scratch.materialize(json_rows.data_rows(json_rows.read_documents(spark, str(tmp_path))))
+    assert_rows(rows.select(json_rows.field_at("row", 1)), [("a",), ("b",), ("c",)])
+    with pytest.raises(Exception, match="position 0 in huge.json is too long"):
+        rows.select(json_rows.field_at("row", 0)).collect()
+
+
 def test_lines_are_numbered_across_splits_and_restored_whole(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 512)
     files = {name: [f"{n},{name},0.5" if n % 7 else "" for n in range(1, 300)] for name in "ab"}
@@ -109,6 +131,27 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_materialized_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), scratch.materialize(spark.range(3))
+    folder = Path(own.inputFiles()[0].removeprefix("file:")).parent
+    scratch.release(given, own.where("id > 0"))
+    assert given.count() == own.count() == 3
+    scratch.release(own)
+    assert not folder.exists()
+
+
+def test_a_change_table_appends_and_compacts_now_and_then(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), KEYED, compact_at=3)
+    folders, current = [], {}
+    for changes in ({1: "a", 2: "b"}, {2: None}, {1: "A", 3: "c"}, {3: "C"}):
+        table.upsert(table_of(spark, KEYED, list(changes.items())), ["key"])
+        current |= changes
+        assert_rows(read_current(spark, str(tmp_path)), list(current.items()))
+        folders.append(len(Versions(spark, str(tmp_path)).current().folders))
+    assert folders == [1, 2, 1, 2]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -110,6 +110,33 @@ def test_a_late_reading_joins_episodes_that_ended_in_different_weeks(spark, tmp_
     )
 
 
+def test_an_old_reading_rewrites_only_the_weeks_that_it_reaches(spark, tmp_path):
+    weekly = [reading(july(100 + 168 * week), 90.0) for week in range(5)]
+    long = [reading(july(hour), 90.0, "S2") for hour in range(102, 500, 2)]
+    data_dir, output = rows.write_tables(tmp_path, sensor_readings=weekly + long), f"{tmp_path}/out"
+    before = set(history.stream_heat_sessions(spark, data_dir, output).inputFiles())
+    rows.deliver(data_dir, "sensor_readings", [reading(july(100), 95.0, "S2")])
+    after = history.stream_heat_sessions(spark, data_dir, output)
+    assert len(before) == 5 and len(before & set(after.inputFiles())) == 3
+    assert_rows(after.where("sensor_id = 'S2'"), [("S2", july(100), july(498), 200, 95.0)])
+
+
+def test_a_small_status_batch_writes_only_its_own_sensors(spark, tmp_path):
+    everyone = [reading(sensor=f"S{nth}") for nth in range(50)]
+    data_dir, output = rows.write_tables(tmp_path, sensor_readings=everyone), f"{tmp_path}/out"
+    before = set(aggregates.stream_sensor_status(spark, data_dir, output).inputFiles())
+    rows.deliver(data_dir, "sensor_readings", [reading(july(1))])
+    after = aggregates.stream_sensor_status(spark, data_dir, output)
+    assert after.count() == 50 and before < set(after.inputFiles())
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() == 1
+
+
+def test_the_archived_trip_stream_resumes_without_doubling(spark, awkward_dir, tmp_path):
+    facts.stream_fact_trips(spark, awkward_dir, output=str(tmp_path))
+    again = facts.stream_fact_trips(spark, awkward_dir, output=str(tmp_path))
+    assert_matches_sql(again, awkward_dir, "stream_fact_trips")
+
+
 def test_either_side_of_the_pairing_may_come_first_or_late(spark, tmp_path):
     data_dir = rows.write_tables(
         tmp_path,
