@@ -20,17 +20,19 @@ from fareweather.plans.loads.monthly import TripLedger
 from fareweather.plans.loads.publish import has_release, publish_star, read_published
 from fareweather.plans.loads.quarantine import FORMATS, validate_lines
 from fareweather.plans.loads.refresh import refresh_locations, zone_edition
+from fareweather.plans.loads.update import GrowingStar
 from fareweather.plans.loads.upsert import CurrentReadings
 from fareweather.plans.star.builders import Star, StarRules
 from fareweather.plans.star.hours import KnownHours
 from fareweather.plans.star.jobs import build_from_files, expected_rows
 from fareweather.plans.star.staging import InputFiles, Inputs, nta_rows
 from fareweather.plans.star.store import StarFolder
-from fareweather.plans.star.views import query_star
+from fareweather.plans.star.views import export_answer, preview_files, query_star
 from fareweather.sources.archive import read_numbered_lines
 from fareweather.sources.delimited import read_csv
 from fareweather.sources.json_rows import read_documents
 from fareweather.sources.scratch import materialize
+from fareweather.sources.settings import SUGGESTED_SETTINGS
 from fareweather.streaming.facts import trips_fact_job
 
 _SHOWN_ROWS = 50
@@ -40,7 +42,7 @@ _OPTIONS = {
     **{f"--{name}": {"help": f"read {name} from here instead"} for name in Inputs._fields},
     "--files": {"required": True, "help": "the delivered file, folder or glob"},
     "--output": {"required": True, "help": "folder to write to"},
-    "--star": {"required": True, "help": "folder of a built or published star"},
+    "--star": {"required": True, "help": "folder of a built, published or updated star"},
     "--month": {"type": Period.parse, "default": STUDY_MONTH, "help": "YYYY-MM[:YYYY-MM]"},
     "--months": {"type": Period.parse, "help": "YYYY-MM[:YYYY-MM]; all with readings by default"},
     "--file-month": {"type": Period.parse, "required": True, "help": "the delivery, YYYY-MM"},
@@ -50,6 +52,7 @@ _OPTIONS = {
     "--distinct-links": {"action": "store_true", "help": "one copy of a reading per zone"},
     "--redo": {"action": "store_true", "help": "write finished months again"},
     "--every": {"help": 'keep running and look for input this often, such as "5 minutes"'},
+    "--save": {"help": "overwrite this Parquet folder with the whole answer"},
     "source": {"choices": list(FORMATS)},
     "query": {"help": "SQL over times, locations, trips and temperatures"},
 }
@@ -75,6 +78,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     _show(star.summary().orderBy("month_start"))
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Extend a star with one month's files; trips wait until their hours have readings."""
+    star = GrowingStar(spark, args.output)
+    star.update(args.file_month.start, Inputs.from_files(spark, _files(args)))
+    _show(star.history())
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Check a stored star for missing hours and missing values."""
     _gate(checks.summarise_tables(_stored_star(spark, args.star)._asdict()), args.month)
@@ -85,9 +95,18 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
     _show(preview(_stored_star(spark, args.star)._asdict()))
 
 
+def _preview_files(spark: SparkSession, args: Namespace) -> None:
+    """Show five staged rows of each input, straight from delivered files."""
+    _show(preview_files(spark, _files(args)))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL on a stored star."""
-    _show(query_star(_stored_star(spark, args.star), args.query))
+    """Run SQL on a stored star; show the answer's first rows, or save all of it."""
+    star = _stored_star(spark, args.star)
+    if args.save:
+        export_answer(star, args.query, args.save)
+    else:
+        _show(query_star(star, args.query))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -135,9 +154,11 @@ _COMMANDS = {
     "build": (_build, *_INPUT, "--output", *_RULES, "--by-route"),
     "publish": (_publish, *_INPUT, "--output", *_RULES),
     "backfill": (_backfill, *_INPUT, "--output", "--months", "--redo"),
+    "update": (_update, *_INPUT, "--file-month", "--output"),
     "check": (_check, "--star", "--month"),
     "preview": (_preview, "--star"),
-    "sql": (_sql, "--star", "query"),
+    "preview-files": (_preview_files, *_INPUT),
+    "sql": (_sql, "--star", "--save", "query"),
     "validate": (_validate, "source", "--files", "--output"),
     "load-trips": (_load_trips, "--files", "--file-month", "--output"),
     "upsert-readings": (_upsert_readings, "--files", "--batch", "--output"),
@@ -163,7 +184,18 @@ def _job_options(args: Namespace) -> dict[str, object]:
 def _stored_star(spark: SparkSession, path: str) -> Star:
     if has_release(spark, path):
         return read_published(spark, path)
-    return StarFolder(spark, path).read_star()
+    growing = GrowingStar(spark, path)
+    return growing.read() if growing.exists() else StarFolder(spark, path).read_star()
+
+
+def _session() -> SparkSession:
+    """The caller's session, or a new one with suggested values for the settings not submitted."""
+    if spark := SparkSession.getActiveSession():
+        return spark
+    spark = SparkSession.builder.appName("fareweather").getOrCreate()
+    for key, value in SUGGESTED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def _show(rows: DataFrame) -> None:
@@ -216,7 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig()
     logging.getLogger("fareweather").setLevel(logging.INFO)
     try:
-        args.handler(SparkSession.builder.appName("fareweather").getOrCreate(), args)
+        args.handler(_session(), args)
     except checks.QualityError as error:
         print(error, file=sys.stderr)
         return 1

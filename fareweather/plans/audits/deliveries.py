@@ -12,6 +12,7 @@ from fareweather.plans import grain
 from fareweather.plans.star.staging import stage_trips
 from fareweather.sources.tables import SourceTables
 
+RULES = ("ends_before_start", "no_distance", "negative_total", "total_mismatch", "unknown_zone")
 _HALF_A_CENT = 0.005
 
 
@@ -80,17 +81,15 @@ def voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per delivery and meter vendor, the trips that break each rule of plausibility."""
-    tables = SourceTables(spark, data_dir)
-    known_ids = as_lookup(tables.zones().select("location_id"))
-    trips = grain.with_trip_times(tables.trips())
+def with_rule_breaches(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add a column for each of the ``RULES`` to trips with parsed times; true if they break it."""
+    known_ids = as_lookup(zones.select("location_id"))
     for zone in grain.ROUTE:
         listed = known_ids.withColumnRenamed("location_id", f"known_{zone}")
         trips = trips.join(listed, F.col(zone) == F.col(f"known_{zone}"), "left")
 
     off_by = F.abs(add_up(schemas.CHARGES) - F.col("total_amount"))
-    rules = {
+    breaches = {
         "ends_before_start": F.col("do_time") < F.col("pu_time"),
         "no_distance": finite("trip_distance") <= 0,
         "negative_total": finite("total_amount") < 0,
@@ -99,12 +98,18 @@ def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.isnotnull(zone) & F.isnull(f"known_{zone}") for zone in grain.ROUTE
         ),
     }
+    return trips.withColumns(breaches).drop(*(f"known_{zone}" for zone in grain.ROUTE))
+
+
+def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per delivery and meter vendor, the trips that break each rule of plausibility."""
+    tables = SourceTables(spark, data_dir)
     return (
-        trips.withColumns(rules)
+        with_rule_breaches(grain.with_trip_times(tables.trips()), tables.zones())
         .groupBy("file_month", "vendor_id")
         .agg(
             F.count("*").alias("trips"),
-            *(F.count_if(name).alias(name) for name in rules),
-            F.count_if(any_of(map(F.col, rules))).alias("any_rule"),
+            *(F.count_if(name).alias(name) for name in RULES),
+            F.count_if(any_of(map(F.col, RULES))).alias("any_rule"),
         )
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fareweather.operators.preview import preview
 from fareweather.period import STUDY_MONTH, Period
 from fareweather.plans.star.builders import Star, StarRules, build_star, star_from
-from fareweather.plans.star.staging import Inputs
-from fareweather.sources.scratch import materialize
+from fareweather.plans.star.staging import InputFiles, Inputs
+from fareweather.plans.star.store import StarFolder
+from fareweather.sources.scratch import materialize, scratch_folder
 from fareweather.sources.tables import SourceTables
 
 # location_id repeats in locations, so a fact must be joined to its distinct zones.
@@ -45,6 +46,31 @@ JOIN days AS dropoff ON dropoff.time_id = do_date_id
 GROUP BY pickup.day
 """
 
+# Both lookups are brought to one row per key first, so that neither multiplies a trip.
+TRIP_WEATHER_QUESTION = """
+WITH hours AS (
+    SELECT time_id, make_timestamp_ntz(year, month, day, hour, 0, 0) AS hour_start FROM times
+), zones AS (
+    SELECT location_id, max(boro_name) AS boro_name FROM locations GROUP BY location_id
+), weather AS (
+    SELECT location_id, time_id, avg(air_temp) AS air_temp
+    FROM temperatures
+    WHERE abs(air_temp) < double('inf')
+    GROUP BY location_id, time_id
+)
+SELECT pu_hour.hour_start AS pu_hour_start, do_hour.hour_start AS do_hour_start,
+       pu_location_id, do_location_id, total_amount,
+       pu_zone.boro_name AS pu_boro, do_zone.boro_name AS do_boro,
+       pu_air.air_temp AS pu_temp, do_air.air_temp AS do_temp
+FROM trips
+JOIN hours AS pu_hour ON pu_hour.time_id = pu_date_id
+JOIN hours AS do_hour ON do_hour.time_id = do_date_id
+LEFT JOIN zones AS pu_zone ON pu_zone.location_id = pu_location_id
+LEFT JOIN zones AS do_zone ON do_zone.location_id = do_location_id
+LEFT JOIN weather AS pu_air ON pu_air.location_id = pu_location_id AND pu_air.time_id = pu_date_id
+LEFT JOIN weather AS do_air ON do_air.location_id = do_location_id AND do_air.time_id = do_date_id
+"""
+
 
 def query_star(star: Star, sql: str) -> DataFrame:
     """Register the four tables as session views under their names, and run SQL on them."""
@@ -53,6 +79,27 @@ def query_star(star: Star, sql: str) -> DataFrame:
     return star.times.sparkSession.sql(sql)
 
 
+def export_answer(star: Star, sql: str, output: str) -> DataFrame:
+    """Overwrite the Parquet folder ``output`` with the whole answer to SQL, and read it back."""
+    answer = query_star(star, sql)
+    answer.write.parquet(output, mode="overwrite")
+    return answer.sparkSession.read.schema(answer.schema).parquet(output)
+
+
+def star_sql_export(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = STUDY_MONTH,
+    output: str | None = None,
+    sql: str = TRIP_WEATHER_QUESTION,
+) -> DataFrame:
+    """Store the star and save a whole SQL answer: how warm it was where trips began and ended."""
+    output = output or scratch_folder(spark, "export")
+    inputs, folder = Inputs.from_tables(SourceTables(spark, data_dir)), StarFolder(spark, output)
+    star = build_star(inputs, StarRules(period), keep=folder.write)
+    return export_answer(star, sql, f"{output}/answer")
+
+
 def star_sql_views(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTH) -> DataFrame:
     """Ask in SQL, across all four tables, for trips and temperatures per borough and weekday."""
     return query_star(star_from(SourceTables(spark, data_dir), period), BOROUGH_WEEKDAY_QUESTION)
@@ -73,7 +120,23 @@ def preview_tables(spark: SparkSession, data_dir: str, period: Period = STUDY_MO
     return preview(build_star(inputs, StarRules(period), keep_dimensions)._asdict())
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show five rows of each staged input, picked by their hash so that a rerun shows the same."""
+def preview_rows(spark: SparkSession, data_dir: str, repeatable: bool = False) -> DataFrame:
+    """Show five rows of each staged input.
+
+    They are the first that come. ``repeatable`` picks them by hash instead, which reads all rows.
+    """
     staged = Inputs.from_tables(SourceTables(spark, data_dir)).staged()
-    return preview({name: rows.orderBy(F.xxhash64(*rows.columns)) for name, rows in staged.items()})
+    if repeatable:
+        staged = {name: rows.orderBy(F.xxhash64(*rows.columns)) for name, rows in staged.items()}
+    return preview(staged)
+
+
+def preview_files(spark: SparkSession, files: InputFiles) -> DataFrame:
+    """Five staged rows of each input, read from the start of the delivered files."""
+    shown = preview(Inputs.from_files(spark, files).staged())
+    return shown.withColumnRenamed("table_name", "input_name")
+
+
+def preview_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show five staged rows of each input straight from the archived files, without any star."""
+    return preview_files(spark, InputFiles.restored_from(SourceTables(spark, data_dir)))

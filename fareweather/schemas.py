@@ -62,6 +62,7 @@ ZONE_FILE = _schema(location_id=_LONG, boro_name=_TEXT, nta_name=_TEXT, service_
 
 # Zero-based positions of the fields in a row of the neighbourhood (NTA) JSON export.
 NTA_POSITIONS = {"boro_name": 11, "nta_code": 12, "nta_name": 13}
+NTA_OUTLINE_POSITION = 8
 
 # Source tables: delivered rows with their delivery stamp, and files archived as text.
 DELIVERED_TRIPS = _schema(*TRIP_FILE, file_month=DateType())

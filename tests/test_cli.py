@@ -59,6 +59,17 @@ def test_a_published_star_can_be_checked(run, delivery, tmp_path):
     run("check", "--star", tmp_path)
 
 
+def test_preview_files_then_update_and_save_a_whole_answer(spark, run, delivery, tmp_path):
+    printed = run("preview-files", "--input", delivery)
+    counts = [printed.count(f"|{name}|") for name in ("trips", "readings", "zones", "ntas")]
+    assert counts == [3, 5, 1, 1] and '"pu_date":"2018-07-01T00:06:00' in printed
+    star, saved = tmp_path / "star", tmp_path / "saved"
+    printed = run("update", "--input", delivery, "--file-month", "2018-07", "--output", star)
+    assert "|2018-07-01|744|2|0|1|744|0|20.0|" in printed
+    run("sql", "--star", star, "--save", saved, "SELECT * FROM temperatures")
+    assert spark.read.parquet(str(saved)).count() == 744
+
+
 def test_backfill(run, delivery, tmp_path):
     printed = run("backfill", "--input", delivery, "--output", tmp_path, "--months=2018-01:2018-12")
     assert "|2018-07-01|744|744|true|2|744|" in printed

@@ -7,7 +7,8 @@ import pytest
 
 from fareweather import Period, schemas
 from fareweather.operators.checks import QualityError
-from fareweather.plans.loads import backfill, monthly, publish, quarantine, refresh, upsert
+from fareweather.plans.loads import backfill, monthly, publish, quarantine, refresh, update, upsert
+from fareweather.plans.star import store
 from fareweather.plans.star.builders import StarRules
 from fareweather.plans.star.staging import InputFiles, Inputs
 from fareweather.plans.star.store import StarFolder
@@ -46,9 +47,11 @@ def test_a_release_replaces_the_last_only_if_it_finishes_and_passes(spark, tmp_p
         ],
     )
     assert published_counts() == [24, 1, 2, 23]
+    set_aside = set(tmp_path.glob("star/quarantine/*/*"))
 
     with pytest.raises(QualityError, match="row_count of times is 23"):
         publish.publish_star(spark, _delivery(tmp_path / "b", 23, 7), root, ONE_DAY, enforce=True)
+    assert set(tmp_path.glob("star/quarantine/*/*")) == set_aside
     larger = _delivery(tmp_path / "c", trips=5)
     with stopping(publish, "write_table", at_call=4), pytest.raises(Stopped):
         publish.publish_star(spark, larger, root, ONE_DAY)
@@ -63,7 +66,7 @@ def test_a_backfill_skips_finished_months_and_redoes_a_broken_one(spark, awkward
     inputs = Inputs.from_tables(SourceTables(spark, awkward_dir))
     star = backfill.MonthlyStar(spark, str(tmp_path))
     with stopping(backfill, "write_partitioned", at_call=6), pytest.raises(Stopped):
-        star.backfill(inputs, Period.parse("2018-06:2018-08"), months_per_pass=1)
+        star.backfill(inputs, Period.parse("2018-06:2018-08"))
     assert (tmp_path / "trips/month_start=2018-07-01").is_dir()
     assert_rows(star.summary().select("month_start"), [(JUNE,)])
 
@@ -78,6 +81,47 @@ def test_a_backfill_skips_finished_months_and_redoes_a_broken_one(spark, awkward
     assert_matches_sql(star.summary(), awkward_dir, "star_backfill_months")
 
 
+def _turn_of_the_month(spark, folder, readings, trips):
+    delivery = rows.write_files(folder, trips, readings, [zone(1, "Oak")], [nta("N1", "Oak")])
+    return Inputs.from_files(spark, InputFiles.under(delivery))
+
+
+def test_a_backfill_redoes_the_months_whose_trips_end_in_new_hours(spark, tmp_path):
+    trips, readings = [trip(july(743.9), july(744.1))], [reading(july(-99)), reading(july(743))]
+    star = backfill.MonthlyStar(spark, str(tmp_path / "star"))
+    star.backfill(_turn_of_the_month(spark, tmp_path / "a", readings, trips))
+    later = _turn_of_the_month(spark, tmp_path / "b", [*readings, reading(july(744))], trips)
+    assert star.backfill(later) == [JULY, AUGUST]
+    stored = star.summary().select("month_start", "trip_rows")
+    assert_rows(stored, [(JUNE, 0), (JULY, 1), (AUGUST, 0)])
+
+
+def test_a_trip_waits_for_its_hours_through_stopped_and_repeated_updates(spark, tmp_path):
+    trips = [trip(july(743.1), july(743.2)), trip(july(743.9), july(744.1)), trip("no clock")]
+    star = update.GrowingStar(spark, str(tmp_path / "star"))
+    star.update(JULY, _turn_of_the_month(spark, tmp_path / "a", [reading(july(743))], trips))
+    later = _turn_of_the_month(spark, tmp_path / "b", [reading(july(744))], [])
+    with stopping(Versions, "commit"), pytest.raises(Stopped):
+        star.update(AUGUST, later)
+    assert [table.count() for table in (*star.read(), star.waiting())] == [1, 1, 1, 1, 1]
+    for _ in range(2):
+        star.update(AUGUST, later)
+    assert [table.count() for table in (*star.read(), star.rejected())] == [2, 1, 2, 2, 1]
+    assert_rows(star.history(), [(JULY, 1, 1, 1, 1, 1, 0, 10.0), (AUGUST, 2, 2, 0, 1, 2, 1, 20.0)])
+
+
+def test_a_refresh_that_fails_while_overwriting_leaves_a_whole_dimension(spark, tmp_path):
+    folder = StarFolder(spark, str(tmp_path))
+    old, new = ([(1, borough, "N1", "Oak", "")] for borough in ("North", "South"))
+    folder.write("locations", table_of(spark, schemas.LOCATIONS, old))
+    for call, expected in ((1, old), (2, new)):
+        with stopping(store, "write_table", at_call=call), pytest.raises(Stopped):
+            folder.replace("locations", table_of(spark, schemas.LOCATIONS, new))
+        assert_rows(folder.read("locations"), expected)
+    assert_rows(folder.write("locations", table_of(spark, schemas.LOCATIONS, old)), old)
+    assert spark.read.parquet(str(tmp_path / "locations")).columns == schemas.LOCATIONS.names
+
+
 def test_redoing_a_month_replaces_that_month_only(spark, awkward_dir, tmp_path):
     inputs = Inputs.from_tables(SourceTables(spark, awkward_dir))
     star = backfill.MonthlyStar(spark, str(tmp_path))
@@ -102,6 +146,8 @@ def test_a_reissued_delivery_replaces_its_own_rows_and_no_others(spark, tmp_path
     )
     with stopping(monthly, "write_partitioned", afterwards=True), pytest.raises(Stopped):
         load(AUGUST, july(2), july(801))
+    assert ledger.trips().count() == 5
+    assert_rows(ledger.quarantine().select("pu_date", "file_month"), [("no clock", AUGUST)])
     load(AUGUST, july(2), july(801))
     assert_rows(
         ledger.trips().select("file_month", "pickup_month", "pu_date"),

@@ -174,8 +174,8 @@ def test_previews_show_real_rows_with_every_column(spark, awkward_dir):
 
 
 def test_previews_cover_the_staged_inputs(spark, awkward_dir):
-    shown = views.preview_rows(spark, awkward_dir).collect()
+    shown = views.preview_rows(spark, awkward_dir, repeatable=True).collect()
     staged = Inputs.from_tables(SourceTables(spark, awkward_dir)).staged()
-    assert views.preview_rows(spark, awkward_dir).collect() == shown
+    assert views.preview_rows(spark, awkward_dir, repeatable=True).collect() == shown
     assert Counter(row.table_name for row in shown) == dict.fromkeys(staged, 5)
     assert all(list(json.loads(row.row_json)) == staged[row.table_name].columns for row in shown)
