@@ -1,7 +1,5 @@
 """The classifier chain. The insults and threats in these texts are made-up words."""
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -100,9 +98,9 @@ def test_a_later_link_leans_on_an_earlier_one_only_as_far_as_it_holds_out_of_fol
     assert trust(target.astype(int) * 50 + dice.integers(50, size=400)) > 3
 
 
-def test_held_out_accuracy_on_the_labelled_corpus(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    docs, labels = (queries.corpus_table(spark, folder, name) for name in ("documents", "labels"))
+def test_held_out_accuracy_on_the_labelled_corpus(spark, large_dir):
+    docs = queries.corpus_table(spark, large_dir, "documents")
+    labels = queries.corpus_table(spark, large_dir, "labels")
     labels, held_out = labels.withColumn("junk", 1 - F.col("quality")), F.col("doc_id") % 5 == 0
     trained = train_chain(docs, labels.where(~held_out), ("junk", "toxic"))
     tested = docs.join(labels.where(held_out).withColumnRenamed("toxic", "truth"), "doc_id")
