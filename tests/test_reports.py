@@ -179,6 +179,13 @@ ON_FAULTY_TABLES = {
         [(JULY, "total_amount", 7, 0, 0, 2, 0, 2, -10.0, 10.0, 30 / 7)],
     ),
     "missing_per_column": ("nulls + nans > 0", [("temperatures", "air_temp", 19, 0, 1, 1)]),
+    "check_row_count": ("true", [("row_count", "times", 6, 744, False)]),
+    "missing_total": ("missing_cells > 0", [("trips", 7, 4), ("readings", 12, 3)]),
+    "is_missing": (
+        "sensor_id IS NULL",
+        [(*reading(july(0), 50.0, None, None).values(), "sensor_id,nta_code")],
+    ),
+    "conditional_value": ("total_amount < 0", [(JULY, 1, *VOID.values())] * 2),
     "quality_gate": (
         "NOT passed",
         [("row_count", "times", 6, 744, False), ("no_missing", "temperatures", 1, 0, False)],
