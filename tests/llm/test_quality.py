@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from fareweather.llm import queries
+from fareweather.llm.columns import WORD
 from fareweather.llm.quality import COUNTS, Rule, apply_quality_rules
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.llm import corpus
@@ -67,7 +68,7 @@ def test_the_report_is_one_projection_that_matches_its_sql_and_the_labels(spark,
     report = queries.document_quality(spark, medium_dir)
     plan = plan_of(report, "simple")
     assert not any(node in plan for node in ("Exchange", "Generate", "Python", "Arrow"))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count(f"{WORD}, 0)") == 1, "each text must be split into words only once"
     assert_matches_sql(report.drop("kept", "failed_rules"), medium_dir, "document_quality_counts")
     found = report.join(queries.corpus_table(spark, medium_dir, "labels"), "doc_id").toPandas()
     assert found.kept[(found.quality == 1) & ~found.base_failed].mean() > 0.99
