@@ -39,13 +39,18 @@ class Mix:
     sequence is dealt out in turn to the sources in code-point order, null last. The sources share
     ``total`` times the corpus's size by weight. No target exceeds ``max_copies`` times its source's
     size; the excess is shared out again. Of ``draws`` samples of the fixed size, each source uses
-    the one whose total size comes nearest its target; 1 gives plain Pareto sampling.
+    the one whose total size comes nearest its target.
+
+    Where a few documents make up much of a source, all samples of that size can be far off. Another
+    size is then used if it comes nearer by more than ``tolerance`` of the target. One draw and an
+    infinite tolerance give plain Pareto sampling.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     total: float = 1.0
     max_copies: int = 2
     draws: int = 16
+    tolerance: float = 0.03
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -119,7 +124,7 @@ def _with_allotment(
     units = materialize(described.select(unit.alias("unit")))
     planned, plan_name = with_match(described, _plan(units, mix), {"source": unit["source"]})
     plan = F.col(plan_name)
-    sampled = F.coalesce(_rank_key(unit, plan, plan["draw"]) <= plan["cutoff"], F.lit(False))
+    sampled = F.coalesce(_rank_key(unit, plan, plan.choice.draw) <= plan["cutoff"], F.lit(False))
     allotment = F.struct(
         unit["size"].alias("size"),
         plan["source_size"].alias("source_size"),
@@ -133,7 +138,7 @@ def _with_allotment(
 def _plan(units: DataFrame, mix: Mix) -> DataFrame:
     """One row per source: its quota, the draw that it uses and the highest rank key taken."""
     quotas = as_lookup(_quotas(units, mix))
-    drawn = as_lookup(_extended(quotas, _best_draws(_in_play(units, quotas), mix.draws), "draw"))
+    drawn = as_lookup(_extended(quotas, _best_draws(_in_play(units, quotas), mix), "choice"))
     return as_lookup(_extended(drawn, _cutoffs(_in_play(units, drawn)), "cutoff"))
 
 
@@ -212,13 +217,15 @@ def _in_play(units: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.withColumnRenamed(name, "plan").where(F.col("plan.sample_size") > 0)
 
 
-def _best_draws(units: DataFrame, draws: int) -> DataFrame:
+def _best_draws(units: DataFrame, mix: Mix) -> DataFrame:
+    """Per source, its ``choice`` of a draw and of the number of ranks to take from it."""
     unit, plan = F.col("unit"), F.col("plan")
     bins = (
-        with_each(units, "draw", 0, draws - 1)
+        with_each(units, "draw", 0, mix.draws - 1)
         .groupBy(
             "unit.source",
             "plan.sample_size",
+            "plan.target",
             (plan["fraction"] * plan["source_size"]).alias("wanted"),
             "draw",
             F.floor(_rank_key(unit, plan, F.col("draw")) * _BINS_PER_UNIT).alias("bin"),
@@ -226,13 +233,15 @@ def _best_draws(units: DataFrame, draws: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("unit.size").alias("size"))
     )
     in_order = Window.partitionBy("source", "draw").orderBy("bin")
-    surplus = F.sum("n").over(in_order) - F.col("sample_size")
-    taken = F.sum("size").over(in_order) - surplus / F.col("n") * F.col("size")
+    ranks = F.sum("n").over(in_order)
+    fixed = (ranks - F.col("sample_size")).between(0, F.col("n") - 1)
+    cut = F.when(fixed, F.col("sample_size")).otherwise(ranks)
+    taken = F.sum("size").over(in_order) - (ranks - cut) / F.col("n") * F.col("size")
+    handicap = F.when(fixed, 0.0).otherwise(mix.tolerance * F.col("target"))
     return (
-        bins.withColumns({"surplus": surplus, "miss": F.abs(taken - F.col("wanted"))})
-        .where(F.col("surplus").between(0, F.col("n") - 1))
+        bins.withColumns({"miss": F.abs(taken - F.col("wanted")) + handicap, "sample_size": cut})
         .groupBy("source")
-        .agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
+        .agg(F.min(F.struct("miss", "draw", "sample_size")).alias("choice"))
     )
 
 
@@ -242,8 +251,8 @@ def _cutoffs(units: DataFrame) -> DataFrame:
     buckets = F.least(plan["documents"] / _ROWS_PER_BUCKET, F.lit(_MOST_BUCKETS))
     keyed = units.select(
         "unit.source",
-        "plan.sample_size",
-        _rank_key(F.col("unit"), plan, plan["draw"]).alias("key"),
+        "plan.choice.sample_size",
+        _rank_key(F.col("unit"), plan, plan.choice.draw).alias("key"),
         (buckets / 4).alias("per_unit"),
     )
     ties = keyed.groupBy(*keyed.columns).count()
