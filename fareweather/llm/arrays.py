@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +30,14 @@ def unpacked(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def reassembled(positions: Sequence[np.ndarray], parts: Sequence[pa.Array]) -> pa.Array:
+    """One array from parts whose elements belong at the given positions."""
+    positions = np.concatenate(positions)
+    order = np.empty_like(positions)
+    order[positions] = np.arange(len(positions))
+    return pa.concat_arrays(parts).take(order)
+
+
 def in_word(content: np.ndarray) -> np.ndarray:
     """Which bytes are not ASCII white space."""
     return (content != 0x20) & ((content < 0x09) | (content > 0x0D))

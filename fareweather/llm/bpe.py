@@ -22,12 +22,12 @@ from fareweather.llm import arrays
 from fareweather.llm.batches import with_batch_columns
 from fareweather.llm.columns import whole_text
 from fareweather.llm.pair_merging import Merger
+from fareweather.llm.piece_cache import PieceCache
 from fareweather.llm.pretokenize import piece_starts
 from fareweather.operators.joins import BROADCAST_BYTES
 
-# A worker caches this many pieces of up to this many bytes, in some 50 MB.
-_CACHED_PIECES = 300_000
-_SHORT_BYTES = 48
+# A worker caches this many pieces, in 32 MB.
+_CACHED_PIECES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -55,21 +55,19 @@ class Vocabulary:
 class Codec:
     """Encodes and decodes slices of a column."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._merger = Merger(ranks)
+    def __init__(self, ranks: dict[bytes, int], cached_pieces: int = _CACHED_PIECES) -> None:
+        self._cache = PieceCache(Merger(ranks).merge, cached_pieces)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(n) for n in range(max(by_id) + 2)], pa.large_binary())
         self._lengths = np.diff(arrays.packed(self._tokens)[1])
-        # A piece that is a token is encoded as that token, whether or not merges would reach it.
-        self._whole_tokens = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
-        self._cache = self._whole_tokens.copy()
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """Each text's token ids, and the byte offset at which each token starts in it."""
         content, offsets = arrays.packed(texts)
         starts = piece_starts(content, offsets)
         pieces = arrays.unpacked(content, np.append(starts, len(content))).dictionary_encode()
-        raw_ids, piece_bounds = arrays.packed(self._ids_of(pieces.dictionary).take(pieces.indices))
+        distinct_ids = self._cache.ids_of(pieces.dictionary)
+        raw_ids, piece_bounds = arrays.packed(distinct_ids.take(pieces.indices))
         ids, bounds = raw_ids.view(np.int32), piece_bounds[np.searchsorted(starts, offsets)] // 4
         in_slice = arrays.offsets_of(self._lengths.take(ids))[:-1]
         in_text = (in_slice - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
@@ -88,21 +86,6 @@ class Codec:
         decoded = arrays.unpacked(content, token_bounds[bounds]).cast(pa.binary())
         return decoded.take(pa.array(np.arange(len(ids)), mask=broken))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each piece, packed as bytes. Only pieces that are not cached are merged."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        found = np.array([*map(self._cache.get, pieces)], object)
-        new, short = np.equal(found, None), np.diff(arrays.packed(distinct)[1]) <= _SHORT_BYTES
-        for nth in np.flatnonzero(new & ~short):
-            found[nth] = self._merger.merge_long(pieces[nth]).tobytes()
-        if (new := new & short).any():
-            ids, bounds = self._merger.merge_short(pieces[new])
-            found[new] = arrays.unpacked(ids, bounds * ids.itemsize).to_numpy(zero_copy_only=False)
-            if len(self._cache) > len(self._whole_tokens) + _CACHED_PIECES:
-                self._cache = self._whole_tokens.copy()
-            self._cache.update(zip(pieces[new], found[new]))
-        return pa.array(found, pa.large_binary())
-
 
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False, text: str = "text"

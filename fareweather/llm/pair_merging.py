@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from fareweather.llm import arrays
 
 _NO_PAIR = np.iinfo(np.int32).max
 _NO_TOKEN = -1
+# Pieces of up to so many bytes share a matrix, so that few of its cells are padding.
+_WIDTHS = (12, 20, 48)
 
 
 class Merger:
@@ -21,6 +25,8 @@ class Merger:
         if not all(bytes([byte]) in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must rank all 256 single bytes")
         self._ranks = ranks
+        self._tokens = pa.array([*ranks], pa.large_binary())
+        self._token_ids = _as_bytes(np.array([*ranks.values()]), np.arange(len(ranks) + 1))
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         joined = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -30,19 +36,37 @@ class Merger:
         }
         self._pairs = pd.Index(list(joined), np.int64)
         self._pair_ranks = np.array([*joined.values(), _NO_PAIR], np.int32)
+        self._byte_pair_ranks = self._rank_of(
+            np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256)
+        )
 
-    def merge_short(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of many short pieces, and the offsets that bound each piece's.
+    def merge(self, pieces: pa.Array) -> pa.Array:
+        """The 32-bit ids of each non-empty piece, packed as bytes.
 
-        Pieces are the rows of a matrix, and each step makes the next merge in all rows at once.
+        A piece that is a token is encoded as that token, whether or not merges would reach it.
         """
-        lengths = np.array([*map(len, pieces)])
-        width, rows = lengths.max() + 1, np.arange(len(pieces))
+        token = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        width = np.searchsorted(_WIDTHS, np.diff(arrays.packed(pieces)[1]))
+        whole = np.flatnonzero(token >= 0)
+        *short, long = (np.flatnonzero((token < 0) & (width == n)) for n in range(len(_WIDTHS) + 1))
+        merged = [
+            self._token_ids.take(token[whole]),
+            *(self._merge_short(pieces.take(some)) for some in short),
+            pa.array(map(self._merge_long, pieces.take(long).to_pylist()), pa.large_binary()),
+        ]
+        return arrays.reassembled([whole, *short, long], merged)
+
+    def _merge_short(self, pieces: pa.Array) -> pa.Array:
+        """Pieces are the rows of a matrix, and each step makes the next merge in all of them."""
+        content, offsets = arrays.packed(pieces)
+        lengths = np.diff(offsets)
+        width, rows = lengths.max(initial=0) + 1, np.arange(len(pieces))
         cells = arrays.ranges(rows * width, lengths)
         ids = np.full(len(pieces) * width, _NO_TOKEN, np.int32)
-        ids[cells] = self._byte_ids.take(np.frombuffer(b"".join(pieces), np.uint8))
+        ids[cells] = self._byte_ids.take(content)
         ranks = np.full_like(ids, _NO_PAIR)
-        ranks[cells] = self._rank_of(ids[cells], ids[cells + 1])
+        ranks[cells[:-1]] = self._byte_pair_ranks.take(content[:-1] * np.uint16(256) + content[1:])
+        ranks[rows * width + lengths - 1] = _NO_PAIR
         before, after = (np.arange(step, len(ids) + step, dtype=np.int32) for step in (-1, 1))
         while len(rows):
             left = rows * width + ranks.reshape(-1, width).take(rows, axis=0).argmin(axis=1)
@@ -55,9 +79,9 @@ class Merger:
             ranks[left] = self._rank_of(merged, ids[following])
             ranks[previous] = self._rank_of(ids[previous], merged)
         alive = cells[ids[cells] != _NO_TOKEN]
-        return ids[alive], np.searchsorted(alive, np.arange(len(pieces) + 1) * width)
+        return _as_bytes(ids[alive], np.searchsorted(alive, np.arange(len(pieces) + 1) * width))
 
-    def merge_long(self, piece: bytes) -> np.ndarray:
+    def _merge_long(self, piece: bytes) -> bytes:
         """The ids of one piece of any length. Pairs wait in a heap, so n bytes cost O(n log n)."""
         rank_of, size = self._ranks.get, len(piece)
         end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
@@ -73,7 +97,12 @@ class Merger:
                 heappush(pairs, (rank, start_before[start], start, end))
             if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
                 heappush(pairs, (rank, start, end, end_of[end]))
-        return np.array([rank_of(piece[at:end]) for at, end in enumerate(end_of) if end], np.int32)
+        ids = [rank_of(piece[at:end]) for at, end in enumerate(end_of) if end]
+        return np.array(ids, np.int32).tobytes()
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_ranks[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
+
+
+def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return arrays.unpacked(ids.astype(np.int32), 4 * bounds)

@@ -13,8 +13,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareweather.llm import arrays, bpe, queries
+from fareweather.llm import arrays, queries
 from fareweather.llm.bpe import Codec, Vocabulary, decode_tokens, encode_texts
+from fareweather.llm.piece_cache import PieceCache
 from fareweather.llm.pretokenize import piece_starts
 from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
@@ -30,9 +31,13 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def other(vocabulary):
+def ranks(vocabulary):
     entries = map(bytes.split, vocabulary.content.splitlines())
-    ranks = {b64decode(token): int(rank) for token, rank in entries}
+    return {b64decode(token): int(rank) for token, rank in entries}
+
+
+@pytest.fixture(scope="module")
+def other(ranks):
     return tiktoken.Encoding("other", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -45,14 +50,30 @@ def test_the_scan_cuts_where_the_pattern_does(texts):
     assert pieces.to_pylist() == expected
 
 
-def test_random_texts_of_any_script_with_an_overflowing_cache(vocabulary, other, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
-    dice = random.Random(4)
+@pytest.mark.parametrize("cached_pieces", [1, 50, 100_000])
+def test_random_texts_of_any_script_with_a_cache_of_any_size(ranks, other, cached_pieces):
+    dice, codec = random.Random(4), Codec(ranks, cached_pieces)
     everything = [chr(code) for code in range(0x32000) if not 0xD800 <= code < 0xE000]
     for alphabet in (TRICKY, everything, "ab", "ehrt ", "=-"):
         texts = ["".join(dice.choices(alphabet, k=dice.randrange(70))) for _ in range(1500)]
-        ids, _ = vocabulary.codec().encode(pa.array(texts))
-        assert ids.to_pylist() == [other.encode_ordinary(text) for text in texts]
+        cold, warm = (codec.encode(pa.array(texts))[0].to_pylist() for _ in range(2))
+        assert cold == warm == [other.encode_ordinary(text) for text in texts]
+
+
+def test_only_new_pieces_and_those_too_large_for_a_slot_are_merged():
+    small = {b"a": 1, b"a\x00": 2, b"\x00": 3, b"b" * 23: 10}
+    large = {b"b" * 24: 4, b"b" * 25: 5, b"b" * 23 + b"\x17": 6, b"many ids": 11}
+    ids = {piece: np.arange(n, dtype=np.int32).tobytes() for piece, n in (small | large).items()}
+    asked = []
+
+    def merge(pieces):
+        asked.append(pieces.to_pylist())
+        return pa.array([ids[piece] for piece in asked[-1]], pa.large_binary())
+
+    cache = PieceCache(merge, 100_000)
+    for _ in range(2):
+        assert cache.ids_of(pa.array([*ids], pa.large_binary())).to_pylist() == [*ids.values()]
+    assert asked == [[*ids], [*large]]
 
 
 def test_odd_long_and_repeated_texts_round_trip_with_clashing_columns(spark, vocabulary, other):
