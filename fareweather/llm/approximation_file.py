@@ -31,8 +31,8 @@ class ApproximationFile:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, bits: int) -> None:
         self._ids, self._vectors = ids, vectors
         self._largest = np.abs(vectors).max(axis=0)
-        in_order = np.sort(vectors.T)
-        self._lows = in_order[:, np.arange(2**bits) * len(ids) // 2**bits]
+        in_order, n_cells = np.sort(vectors.T), min(2**bits, len(ids))
+        self._lows = in_order[:, np.arange(n_cells) * len(ids) // n_cells]
         self._highs = self._lows.copy()
         self._cells = np.empty(in_order.shape, np.uint8)
         for cells, lows, highs, values in zip(self._cells, self._lows, self._highs, vectors.T):

@@ -8,10 +8,12 @@ query, and those are merged with a limit that Spark applies before the shuffle a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,8 +103,17 @@ def _blocked(rows: DataFrame, per_block: int) -> tuple[DataFrame, int]:
 
 
 def _search_tile(queries: pa.Table, vectors: pa.Table, search: Search) -> pa.Table:
-    if not len(queries) or not len(vectors):
-        return _FOUND.empty_table()
+    pairs = product(_of_like_length(queries), _of_like_length(vectors))
+    return pa.concat_tables([_FOUND.empty_table(), *(_search(*pair, search) for pair in pairs)])
+
+
+def _of_like_length(rows: pa.Table) -> list[pa.Table]:
+    """Groups in which padding at most doubles a vector, so one long vector widens no others."""
+    _, magnitudes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
+    return [rows.filter(magnitudes == magnitude) for magnitude in np.unique(magnitudes)]
+
+
+def _search(queries: pa.Table, vectors: pa.Table, search: Search) -> pa.Table:
     asked, stored = (_whole_numbers(side["vector"], search.scale) for side in (queries, vectors))
     width, query_ids = min(asked.shape[1], stored.shape[1]), queries["id"].to_numpy()
     file = ApproximationFile(vectors["id"].to_numpy(), stored[:, :width], search.bits)

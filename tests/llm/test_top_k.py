@@ -1,11 +1,13 @@
 """Exact search over approximation files, against scoring every pair."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fareweather.llm import queries
+from fareweather.llm import queries, top_k
 from fareweather.llm.approximation_file import ApproximationFile
 from fareweather.llm.top_k import Search, top_k_by_inner_product
 from tests.compare import assert_matches_sql, assert_rows, plan_of, table_of
@@ -62,6 +64,19 @@ def test_odd_huge_and_repeated_vectors(spark):
     assert_rows(search(spark, rows, rows, Search()), plain_top(rows, rows, 10))
 
 
+def test_one_very_long_vector_does_not_widen_its_whole_block():
+    vectors = [[0.5] * 20_000, *([n / 2048] * 4 for n in range(1, 2000))]
+    block = pa.table({"id": range(2000), "vector": vectors})
+    tracemalloc.start()
+    try:
+        found = top_k._search_tile(block[:1], block, Search(k=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [{"query_id": 0, "id": 1998, "score": 4 * 512 * 999}]
+    assert peak < 20 * 1024**2
+
+
 def test_no_candidates(spark):
     alone = [(0, [])]
     assert search(spark, alone, alone, Search()).collect() == []
