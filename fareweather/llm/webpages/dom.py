@@ -89,6 +89,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -157,7 +158,7 @@ class _Reader:
     def _add_text(self, text: str) -> None:
         if self._unread:
             return
-        self._run.append(text := unescape(text))
+        self._run.append(text := _decoded(text))
         if self._open_at["a"]:
             self._linked += len(text.strip())
         if self._inline_roles:
@@ -220,6 +221,14 @@ class _Reader:
                 self._block = self._forest.parent[self._block]
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses numbers of thousands of digits. Eight are already beyond all code points.
+        return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def _meaning(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's roles, and whether its text is never shown."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -49,6 +49,11 @@ def test_markup_is_read_into_blocks(markup, blocks):
     assert [text for text in Nodes([markup]).text if text] == blocks
 
 
+def test_references_with_thousands_of_digits_are_decoded():
+    markup = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000} &#66;&amp;"
+    assert Nodes([markup]).text[-1] == "A \ufffd \ufffd B&"
+
+
 @pytest.mark.parametrize(
     "page",
     [
