@@ -163,7 +163,7 @@ def _sample(
     training: Training,
     key: str,
     text: str,
-) -> pa.Table:
+) -> DataFrame:
     targets = {f"label{nth}": F.col(name).cast("double") for nth, name in enumerate(categories)}
     drawn = (
         labels.select(F.col(key).alias("key"), *(v.alias(name) for name, v in targets.items()))
