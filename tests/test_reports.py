@@ -226,6 +226,25 @@ def test_an_audit_accounts_for_every_row_of_its_table(spark, awkward_dir, audit,
     assert counted == jobs()[table](spark, awkward_dir).count() > 0
 
 
+def test_year_blind_keys_misfile_the_trips_of_other_years(spark, tmp_path):
+    strays = [trip("7/1/2017 0:10", "7/1/2017 1:10")] * 2 + [trip(july(0.1), "7/1/2041 2:00")]
+    unobserved = trip("7/1/2017 9:00", "7/1/2017 9:30")
+    trips = [*SOUND["taxi_trips"], *strays, unobserved]
+    data_dir = rows.write_tables(tmp_path, **SOUND | {"taxi_trips": trips})
+    assert_rows(
+        jobs()["year_blind_key_errors"](spark, data_dir),
+        [(date(2017, 7, 1), date(2017, 7, 1), 2, 20.0), (JULY, date(2041, 7, 1), 1, 10.0)],
+    )
+
+
+def test_every_trip_gets_the_label_that_the_caller_gives_its_payment(spark, tmp_path):
+    data_dir = rows.write_tables(tmp_path, taxi_trips=[trip(), trip(), trip(payment_type=7)])
+    assert_rows(
+        jobs()["rows_to_table"](spark, data_dir, [(1, "plastic"), (2, "coins"), (7, "voucher")]),
+        [(JULY, 1, 1, "plastic", 10.0)] * 2 + [(JULY, 1, 7, "voucher", 10.0)],
+    )
+
+
 def test_cleansing_gives_each_row_one_outcome_and_replaces_earlier_output(spark, tmp_path):
     data_dir, output = rows.write_tables(tmp_path / "tables", **FAULTY), tmp_path / "out"
     spark.range(5).write.parquet(str(output / "trips/verdict=kept"))
