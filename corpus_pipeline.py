@@ -7,6 +7,9 @@ executor costs a part of one stage. An empty table stays empty throughout.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from fareweather.llm.line_templates import dedup_lines
 from fareweather.llm.mixing import mix_sources
 from fareweather.llm.simhash import drop_near_duplicates
 from fareweather.llm.toxicity import drop_toxic
-from fareweather.sources.scratch import materialize
+from fareweather.sources.filesystem import Folder
+from fareweather.sources.scratch import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,8 +84,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``."""
+    """Apply the stages to the folder's ``documents``, freeing each result once it is used up."""
     docs = queries.corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(given)
+    return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``output``, and skip those that are there.
+
+    The file ``<stage>.done`` names the folder of a finished result. Every attempt writes to a new
+    folder, so what a stopped one left is never read. Take a new ``output`` for other documents.
+    """
+    folder, docs = Folder(spark, output), queries.corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        marker = f"{name}.done"
+        if not folder.has(marker):
+            attempt = f"{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            folder.create_text(marker, attempt)
+        docs = spark.read.parquet(f"{output}/{folder.read_text(marker)}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into tokens, resuming a stopped run.")
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run_resumably(SparkSession.builder.getOrCreate(), args.data, args.output)
