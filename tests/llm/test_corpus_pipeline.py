@@ -2,8 +2,10 @@
 
 from collections import Counter
 from itertools import cycle
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fareweather.sources.scratch import materialize
@@ -60,3 +62,36 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         table_of(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_only_the_given_documents_and_the_last_result_stay_stored(spark, folder, monkeypatch):
+    files = []
+
+    def passed_on(spark, docs, sf_dir):
+        files.append(Path.from_uri(docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, passed_on) for name in "abc"])
+    assert not corpus_pipeline.run(spark, folder).isEmpty()
+    assert [file.exists() for file in files] == [True, False, False]
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    calls = Counter()
+
+    def low_ids(spark, docs, sf_dir):
+        calls["low"] += 1
+        return docs.where("doc_id < 10")
+
+    def odd_ids(spark, docs, sf_dir):
+        calls["odd"] += 1
+        goes_on = F.assert_true((F.col("doc_id") != 7) | F.lit(calls["odd"] > 1), "stopped")
+        return docs.where("doc_id % 2 = 1").where(goes_on.isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("low", low_ids), ("odd", odd_ids)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+    for _ in range(2):
+        found = corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+        assert corpus.by_id(found, "doc_id") == [1, 1, 3, 5, 7, 9]
+    assert calls == {"low": 1, "odd": 2}
