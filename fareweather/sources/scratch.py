@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _SHARED_FOLDER = "spark.checkpoint.dir"
 # The folders that materialize has made in this process. No others are ever removed.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_notes: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("open_notes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +46,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _own_folders[stored] = path
+    for noted in _open_notes.get():
+        noted.append(stored)
     return stored
 
 
+@contextmanager
+def noted_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes within the block, at any depth of calls.
+
+    Pass them to ``release`` once the result that they lead to is stored.
+    """
+    noted: list[DataFrame] = []
+    outer = _open_notes.set((*_open_notes.get(), noted))
+    try:
+        yield noted
+    finally:
+        _open_notes.reset(outer)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of materialized tables that nothing will read again. Others are left alone."""
     for table in tables:
