@@ -27,7 +27,7 @@ from fareweather.llm import arrays
 from fareweather.llm.batches import with_batch_columns
 from fareweather.llm.columns import WORD, let, whole_text, with_match
 from fareweather.operators.joins import as_lookup
-from fareweather.sources.scratch import materialize, release
+from fareweather.sources.scratch import materialize, noted_tables, release
 
 WILDCARD = "<*>"
 # A token with one of these is a value: a number, date or id, an address, a path or a setting.
@@ -92,9 +92,11 @@ def dedup_lines(
     more key, and comes last. Templates are told apart by 64-bit hashes.
     """
     digest = F.xxhash64(text)
-    lines = materialize(_parsed_lines(docs, tree, F.col(key), digest, text))
-    drops = as_lookup(_drops(_fitting_templates(lines, tree), tree, keep_first))
-    release(lines)
+    with noted_tables() as steps:
+        lines = materialize(_parsed_lines(docs, tree, F.col(key), digest, text))
+        found = _drops(_fitting_templates(lines, tree), tree, keep_first)
+    drops = as_lookup(found)
+    release(*steps)
     marked, name = with_match(docs, drops, {"key": F.col(key), "digest": digest})
     dropped = F.col(name)["dropped"]
     if explain:

@@ -21,7 +21,7 @@ from fareweather.llm.columns import spare_name, with_match, word_count
 from fareweather.operators.columns import with_each
 from fareweather.operators.joins import as_lookup
 from fareweather.operators.ranks import with_running_total
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, noted_tables, release
 
 # By default a document of this size is preferred half as much as a very long one.
 _STUB_SIZE = 100
@@ -121,7 +121,7 @@ def _with_allotment(
             F.xxhash64(F.lit(mix.seed), *identity).alias("ticket"),
         ),
     )
-    units = materialize(described.select(unit.alias("unit")))
+    units = described.select(unit.alias("unit"))
     planned, plan_name = with_match(described, _plan(units, mix), {"source": unit["source"]})
     plan = F.col(plan_name)
     sampled = F.coalesce(_rank_key(unit, plan, plan.choice.draw) <= plan["cutoff"], F.lit(False))
@@ -137,9 +137,13 @@ def _with_allotment(
 
 def _plan(units: DataFrame, mix: Mix) -> DataFrame:
     """One row per source: its quota, the draw that it uses and the highest rank key taken."""
-    quotas = as_lookup(_quotas(units, mix))
-    drawn = as_lookup(_extended(quotas, _best_draws(_in_play(units, quotas), mix), "choice"))
-    return as_lookup(_extended(drawn, _cutoffs(_in_play(units, drawn)), "cutoff"))
+    with noted_tables() as steps:
+        units = materialize(units)
+        quotas = as_lookup(_quotas(units, mix))
+        drawn = as_lookup(_extended(quotas, _best_draws(_in_play(units, quotas), mix), "choice"))
+    plan = as_lookup(_extended(drawn, _cutoffs(_in_play(units, drawn)), "cutoff"))
+    release(*steps)
+    return plan
 
 
 def _quotas(units: DataFrame, mix: Mix) -> DataFrame:

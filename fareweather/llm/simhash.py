@@ -28,7 +28,7 @@ from fareweather.llm.gray_index import GrayIndex
 from fareweather.operators.columns import union_all
 from fareweather.operators.graph.components import connected_components
 from fareweather.operators.joins import as_lookup
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, noted_tables, release
 
 _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -66,7 +66,7 @@ def near_duplicate_groups(
     keys are. Other columns are ignored.
     """
     prints = _fingerprints(docs, method, key, text)
-    return _with_first(prints, method).select(
+    return _with_first(prints, _firsts(prints, method)).select(
         F.col("key").alias(key), "fingerprint", F.col("first.key").alias("component_id")
     )
 
@@ -79,14 +79,17 @@ def drop_near_duplicates(
     It is the row with the smallest key, and then the smallest hash of its text. Of rows equal in
     both, any one stays.
     """
-    prints = _fingerprints(docs, method, key, text)
+    with noted_tables() as steps:
+        prints = _fingerprints(docs, method, key, text)
+        firsts = _firsts(prints, method)
     counted = prints.groupBy(*prints.columns).count()
     stays = F.col("first") == _precedence()
     doubled = as_lookup(
-        _with_first(prints, method, counted)
+        _with_first(counted, firsts)
         .where(~stays | (F.col("count") > 1))
         .select("key", "digest", stays.alias("stays"))
     )
+    release(*steps)
     marked, name = with_match(docs, doubled, {"key": F.col(key), "digest": F.xxhash64(text)})
     kept = marked.where(F.isnull(name))
     if not doubled.where("stays").isEmpty():
@@ -114,23 +117,29 @@ def _precedence() -> Column:
     return F.struct(F.isnull("key").alias("unnamed"), "key", "digest")
 
 
-def _with_first(prints: DataFrame, method: SimHash, rows: DataFrame | None = None) -> DataFrame:
-    """Add the ``first`` of its group to each of ``rows``, which default to the prints."""
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(
-            F.min(_precedence()).alias("first"), F.count("*").alias("copies")
+def _firsts(prints: DataFrame, method: SimHash) -> DataFrame:
+    """Each fingerprint that has copies or links, with the ``first`` row of its group."""
+    with noted_tables() as steps:
+        distinct = materialize(
+            prints.groupBy("fingerprint").agg(
+                F.min(_precedence()).alias("first"), F.count("*").alias("copies")
+            )
         )
-    )
-    # Only fingerprints with copies or links go on; all other rows are the first of their group.
-    grouped = materialize(
-        distinct.join(fingerprint_components(distinct, method), "fingerprint", "left")
-        .where(F.isnotnull("component") | (F.col("copies") > 1))
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    )
-    firsts = as_lookup(grouped.groupBy("component").agg(F.min("first").alias("first")))
+        grouped = materialize(
+            distinct.join(fingerprint_components(distinct, method), "fingerprint", "left")
+            .where(F.isnotnull("component") | (F.col("copies") > 1))
+            .withColumn("component", F.coalesce("component", "fingerprint"))
+        )
+        firsts = as_lookup(grouped.groupBy("component").agg(F.min("first").alias("first")))
     members = grouped.select("fingerprint", "component")
     lookup = as_lookup(members.join(firsts, "component").drop("component"))
-    joined = (prints if rows is None else rows).join(lookup, "fingerprint", "left")
+    release(*steps)
+    return lookup
+
+
+def _with_first(prints: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add the ``first`` of its group to each row; one without copies or links is its own."""
+    joined = prints.join(firsts, "fingerprint", "left")
     return joined.withColumn("first", F.coalesce("first", _precedence()))
 
 

@@ -25,7 +25,7 @@ from fareweather.llm.columns import spare_name, whole_text
 from fareweather.llm.logistic import Logistic, Sparse, fit_logistic
 from fareweather.llm.term_screen import telling_terms
 from fareweather.operators.joins import as_lookup
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, noted_tables, release
 
 # Besides each word, its first bytes are terms, so that all forms of a stem share evidence.
 _STEM_BYTES = (4, 5, 6)
@@ -91,10 +91,12 @@ def train_chain(
     ignored. Copies of a text count once, with their highest label, so that no text is in two folds.
     A category without positive examples gets a probability of about 0 for every text.
     """
-    examples = _sample(docs, labels, categories, training, key, text)
+    with noted_tables() as steps:
+        examples = _sample(docs, labels, categories, training, key, text)
     names = [f"label{nth}" for nth in range(len(categories))]
     vocabulary, scales = telling_terms(examples, names, training.folds, training.min_evidence)
     sample, features = _telling_cells(examples, vocabulary)
+    release(*steps)
     targets = [sample[name].to_numpy() for name in names]
     links = fit_links(features, targets, sample["fold"].to_numpy(), scales, training.ridge)
     used = np.unique(np.concatenate([link.columns for link in links]))
