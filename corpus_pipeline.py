@@ -20,7 +20,7 @@ from fareweather.llm.mixing import mix_sources
 from fareweather.llm.simhash import drop_near_duplicates
 from fareweather.llm.toxicity import drop_toxic
 from fareweather.sources.filesystem import Folder
-from fareweather.sources.scratch import materialize, release
+from fareweather.sources.scratch import materialize, noted_tables, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,11 +84,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, freeing each result once it is used up."""
+    """Apply the stages to the folder's ``documents``, freeing each table once it is used up."""
     docs = queries.corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(given)
+        with noted_tables() as lookups:
+            result = stage(spark, docs, sf_dir)
+        given, docs = docs, materialize(result)
+        release(given, *lookups)
     return docs
 
 
@@ -103,8 +105,10 @@ def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
         marker = f"{name}.done"
         if not folder.has(marker):
             attempt = f"{name}-{uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            with noted_tables() as lookups:
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
             folder.create_text(marker, attempt)
+            release(*lookups)
         docs = spark.read.parquet(f"{output}/{folder.read_text(marker)}")
     return docs
 
