@@ -2,7 +2,9 @@
 
 Tokens that look like values are masked. A line then descends the tree by its token count and its
 leading tokens. Within its leaf it shares a template with the lines that agree with it except in a
-few places, which become variable fields as well. Templates that recur across documents are dropped.
+few places, which become variable fields as well. Each token count also has a wildcard branch, where
+lines meet that differ only in their leading tokens, such as a name before a fixed message.
+Templates that recur across documents are dropped.
 
 A log parser compares each line with its leaf's templates in arrival order. On a corpus one leaf can
 hold billions of lines, so here the rest of a line is cut into a few stretches, and the line names
@@ -34,6 +36,8 @@ WILDCARD = "<*>"
 _VALUE_MARKS = frozenset("0123456789@/=")
 _IS_VALUE_MARK = np.array([chr(byte) in _VALUE_MARKS for byte in range(256)])
 _TOKEN = re.compile(WORD)
+# The open parts of a template in the wildcard branch.
+_ANY_START = (0,)
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,9 @@ class TemplateTree:
 
     The levels are the token count and ``leading_tokens`` tokens. The rest of a line is cut into
     ``stretches`` equal parts, of which ``open_stretches`` may vary if that leaves ``min_constants``
-    constant tokens. Values are masked only while a ``min_constant_share`` of the tokens stays
-    constant; a row of figures stands for itself.
+    constant tokens. Where stretches may vary, the leading tokens may do so instead. Values are
+    masked only while a ``min_constant_share`` of the tokens stays constant; a row of figures stands
+    for itself.
 
     A template recurs if it is in ``min_documents`` documents, and their number times its constant
     tokens reaches ``min_evidence``. Short lines, which repeat by chance, thus need more documents.
@@ -63,7 +68,9 @@ class TemplateTree:
 
     def shapes(self) -> list[tuple[int, ...]]:
         """The sets of parts that a template can leave open; part 0 is the leading tokens."""
-        return sorted({(), *combinations(range(1, self.stretches + 1), self.open_stretches)})
+        in_leaf = combinations(range(1, self.stretches + 1), self.open_stretches)
+        wildcard = [_ANY_START] if self.leading_tokens and self.open_stretches else []
+        return sorted({(), *wildcard, *in_leaf})
 
     def cuts(self, n_tokens: np.ndarray) -> np.ndarray:
         """For each token count, the positions that bound the parts of such a line."""
@@ -165,7 +172,7 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
 
 def _fitting_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """A row per line and template that it fits. Leaves with a single line are pruned first."""
-    wording = F.xxhash64("hashes")
+    shapes, wording = tree.shapes(), F.xxhash64("hashes")
     leaves = (
         lines.groupBy("leaf")
         .agg(F.count("*").alias("n"), (F.min(wording) != F.max(wording)).alias("varied"))
@@ -173,22 +180,26 @@ def _fitting_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .drop("n")
     )
 
-    def template(shape: int, open_parts: tuple[int, ...]) -> Column:
+    def template(open_parts: tuple[int, ...]) -> Column:
+        shape = F.lit(shapes.index(open_parts))
         closed = [part for part in range(tree.stretches + 1) if part not in open_parts]
-        hashes = (F.col("hashes")[part - 1] for part in closed[1:])
+        hashes = (F.col("hashes")[part - 1] if part else F.col("leaf") for part in closed)
         return F.struct(
-            F.lit(shape).alias("shape"),
-            F.xxhash64("leaf", F.lit(shape), *hashes).alias("template"),
+            shape.alias("shape"),
+            F.xxhash64(shape, *hashes).alias("template"),
             add_up(F.col("constants")[part] for part in closed).alias("n_constants"),
         )
 
-    templates = F.inline(F.array(*(template(*shape) for shape in enumerate(tree.shapes()))))
+    def fitted(some: DataFrame, allowed: list[tuple[int, ...]]) -> DataFrame:
+        templates = F.inline(F.array(*map(template, allowed)))
+        return some.select("key", "digest", "line_no", "varied", templates)
+
+    in_leaf = [shape for shape in shapes if shape != _ANY_START]
+    fits = fitted(lines.join(as_lookup(leaves), "leaf"), in_leaf)
+    if _ANY_START in shapes:
+        fits = fits.union(fitted(lines.withColumn("varied", F.lit(True)), [_ANY_START]))
     may_vary = F.col("varied") & (F.col("n_constants") >= tree.min_constants)
-    return (
-        lines.join(as_lookup(leaves), "leaf")
-        .select("key", "digest", "line_no", "varied", templates)
-        .where((F.col("shape") == 0) | may_vary)
-    )
+    return fits.where((F.col("shape") == 0) | may_vary)
 
 
 def _drops(fits: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:

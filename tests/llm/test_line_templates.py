@@ -12,15 +12,15 @@ from tests.llm.corpus import ODD_TEXTS, TEXTS, by_id, numbered, prose, words_of
 
 
 def plain_templates(line):
-    """The line's own template, and those with two fifths of what follows two tokens left open."""
+    """The line's own template, and those with its first two tokens or two later fifths open."""
     tokens = words_of(line)
     masked = [None if set(token) & set("0123456789@/=") else token for token in tokens]
     if sum(map(bool, masked)) >= 0.4 * len(tokens):
         tokens = masked
     yield tuple(tokens)
     rest = max(len(tokens) - 2, 0)
-    for fifths in combinations(range(5), 2):
-        free = {2 + at for n in fifths for at in range(rest * n // 5, rest * (n + 1) // 5)}
+    fifths = [set(range(2 + rest * n // 5, 2 + rest * (n + 1) // 5)) for n in range(5)]
+    for free in ({0, 1}, *(one | other for one, other in combinations(fifths, 2))):
         general = tuple(False if at in free else token for at, token in enumerate(tokens))
         if sum(map(bool, general)) >= 4:
             yield general
@@ -64,6 +64,17 @@ def test_values_and_varying_words_are_generalised(spark):
     assert by_id(everywhere, "text") == [prose(n) for n in range(3)]
 
 
+def test_lines_that_differ_only_in_their_start_meet_in_the_wildcard_branch(spark):
+    names = ["Ann", "Bob", "Cyd"]
+    own = [f"{name} waved goodbye\n{prose(n)}" for n, name in enumerate(names)]
+    texts = [f"{name} Roe logged in from room{n} today\n{own[n]}" for n, name in enumerate(names)]
+    found = dedup_lines(numbered(spark, texts), explain=True)
+    assert by_id(found, "text") == [texts[0], *own[1:]]
+    assert by_id(found, "templates")[1:] == [["<*> <*> logged in from <*> today"]] * 2
+    literal = dedup_lines(numbered(spark, texts), TemplateTree(open_stretches=0))
+    assert by_id(literal, "text") == texts
+
+
 def test_random_lines_give_the_plain_result_also_through_shuffle_joins(spark, setting, monkeypatch):
     dice = random.Random(3)
 
