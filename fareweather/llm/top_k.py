@@ -24,6 +24,8 @@ from fareweather.operators.columns import with_each
 from fareweather.sources.scratch import materialize_measured
 
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
+# Tiles grow as queries times vectors. Beyond this many tasks, each searches several in turn.
+_MOST_TASKS = 50_000
 
 
 @dataclass(frozen=True)
@@ -73,8 +75,8 @@ def top_k_by_inner_product(
         return _search_tile(some_queries, some_vectors, search)
 
     # Tiles are small for the work they mean, so they must not be coalesced by size.
-    tile, n_tiles = ("across", "down"), query_blocks * vector_blocks
-    sides = (side.repartition(2 * n_tiles, *tile).groupBy(*tile) for side in (asked, stored))
+    tile, n_tasks = ("across", "down"), min(2 * query_blocks * vector_blocks, _MOST_TASKS)
+    sides = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (asked, stored))
     tiles = next(sides).cogroup(next(sides))
     found = tiles.applyInArrow(search_tile, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

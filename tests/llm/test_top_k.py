@@ -49,8 +49,11 @@ def test_bounds_hold_and_spare_nearly_all_reads():
         assert found.reads < 100
 
 
-@pytest.mark.parametrize("bits", [1, 6])
-def test_many_tiles_with_ties_and_a_vector_that_a_third_of_the_rows_share(spark, bits):
+@pytest.mark.parametrize(("bits", "most_tasks"), [(1, 100), (6, 100), (6, 2)])
+def test_many_tiles_with_ties_and_a_vector_that_a_third_of_the_rows_share(
+    spark, monkeypatch, bits, most_tasks
+):
+    monkeypatch.setattr(top_k, "_MOST_TASKS", most_tasks)
     dice = np.random.default_rng(1)
     rows = [(n, (dice.integers(-3, 4, 5) / 7).tolist() if n % 3 else [0.5] * 5) for n in range(900)]
     settings = Search(k=7, bits=bits, vectors_per_block=150, queries_per_block=30)
