@@ -31,7 +31,7 @@ from fareweather.plans.star.views import export_answer, preview_files, query_sta
 from fareweather.sources.archive import read_numbered_lines
 from fareweather.sources.delimited import read_csv
 from fareweather.sources.json_rows import read_documents
-from fareweather.sources.scratch import materialize
+from fareweather.sources.scratch import materialize, noted_tables, release
 from fareweather.sources.settings import SUGGESTED_SETTINGS
 from fareweather.streaming.facts import trips_fact_job
 
@@ -247,9 +247,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig()
     logging.getLogger("fareweather").setLevel(logging.INFO)
-    try:
-        args.handler(_session(), args)
-    except checks.QualityError as error:
-        print(error, file=sys.stderr)
-        return 1
-    return 0
+    status = 0
+    with noted_tables() as working_tables:
+        try:
+            args.handler(_session(), args)
+        except checks.QualityError as error:
+            print(error, file=sys.stderr)
+            status = 1
+    release(*working_tables)
+    return status

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
+from fareweather.sources.scratch import scratch_folder
 from fareweather.sources.settings import SUGGESTED_SETTINGS
 from tests import rows
 
@@ -49,6 +52,13 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stored_tables(spark: SparkSession) -> Callable[[], set[Path]]:
+    """Lists the session's intermediate tables that have not been freed."""
+    folder = Path(urlparse(scratch_folder(spark, "table")).path).parent
+    return lambda: set(folder.glob("table-*"))
+
+
 def _given_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -54,6 +54,13 @@ def test_a_failed_check_ends_the_build_with_an_error(run, delivery, tmp_path):
     assert "qualitychecksfailed:row_countoftimesis0" in printed
 
 
+def test_a_command_leaves_no_intermediate_table(run, delivery, tmp_path, stored_tables):
+    before = stored_tables()
+    run("build", "--input", delivery, "--output", tmp_path)
+    assert stored_tables() == before
+    run("check", "--star", tmp_path)
+
+
 def test_a_published_star_can_be_checked(run, delivery, tmp_path):
     assert "|trips|2|0|2|true|" in run("publish", "--input", delivery, "--output", tmp_path)
     run("check", "--star", tmp_path)
