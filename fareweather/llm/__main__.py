@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from fareweather.llm import queries
+from fareweather.sources.scratch import noted_tables, release
 
 JOBS = (
     queries.document_toxicity,
@@ -33,7 +34,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--data", required=True, help="folder of corpus tables")
         command.add_argument("--save", required=True, help="new Parquet folder for the result")
     args = parser.parse_args(argv)
-    args.job(SparkSession.builder.getOrCreate(), args.data).write.parquet(args.save)
+    with noted_tables() as working_tables:
+        args.job(SparkSession.builder.getOrCreate(), args.data).write.parquet(args.save)
+    release(*working_tables)
 
 
 if __name__ == "__main__":

@@ -14,3 +14,11 @@ def test_a_job_saves_its_whole_result_and_overwrites_nothing(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         main(call)
     assert by_id(spark.read.parquet(f"{tmp_path}/judged"), "kept") == [True, False, False]
+
+
+def test_a_job_leaves_no_intermediate_table(spark, tmp_path, stored_tables):
+    numbered(spark, [prose(1), prose(2), prose(1)]).write.parquet(f"{tmp_path}/documents.parquet")
+    before = stored_tables()
+    main(["near_duplicate_documents", "--data", str(tmp_path), "--save", f"{tmp_path}/groups"])
+    assert stored_tables() == before
+    assert by_id(spark.read.parquet(f"{tmp_path}/groups"), "component_id") == [0, 1, 0]

@@ -3,13 +3,12 @@
 from collections import Counter
 from itertools import cycle
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fareweather.sources.scratch import materialize, scratch_folder
+from fareweather.sources.scratch import materialize
 from tests.compare import table_of
 from tests.llm import corpus
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, words_of
@@ -33,18 +32,14 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def stored_tables(spark):
-    return set(Path(urlparse(scratch_folder(spark, "any")).path).parent.glob("table-*"))
-
-
-def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, stored_tables):
     docs = corpus.with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "toxic", "copies")
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        before = stored_tables(spark)
+        before = stored_tables()
         result = stage(spark, docs, folder)
-        assert len(stored_tables(spark) - before) <= 1
+        assert len(stored_tables() - before) <= 1
         docs = materialize(result)
         results.append(docs.toArrow().to_pylist())
     civil, unrepeated, distinct, mixed, tokens = results
@@ -66,12 +61,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in tokens)
 
 
-def test_an_empty_corpus_stays_empty_and_leaves_only_its_result(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_leaves_only_its_result(spark, tmp_path, stored_tables):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         table_of(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))
-    before = stored_tables(spark)
+    before = stored_tables()
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-    assert len(stored_tables(spark) - before) == 1
+    assert len(stored_tables() - before) == 1
 
 
 def test_only_the_given_documents_and_the_last_result_stay_stored(spark, folder, monkeypatch):
