@@ -38,6 +38,7 @@ _IS_VALUE_MARK = np.array([chr(byte) in _VALUE_MARKS for byte in range(256)])
 _TOKEN = re.compile(WORD)
 # The open parts of a template in the wildcard branch.
 _ANY_START = (0,)
+_LINE = ("key", "digest", "text_tokens", "line_no", "n_tokens")
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,8 @@ class TemplateTree:
 
     A template recurs if it is in ``min_documents`` documents, and their number times its constant
     tokens reaches ``min_evidence``. Short lines, which repeat by chance, thus need more documents.
+    That guard is lifted in a copy: a text with a ``min_copied_share`` of its tokens in lines that
+    recur or that ``min_documents`` documents hold word for word. It loses all of those lines.
     """
 
     leading_tokens: int = 2
@@ -61,6 +64,7 @@ class TemplateTree:
     min_constant_share: float = 0.4
     min_documents: int = 2
     min_evidence: int = 12
+    min_copied_share: float = 0.5
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 <= self.open_stretches < self.stretches:
@@ -101,7 +105,7 @@ def dedup_lines(
     digest = F.xxhash64(text)
     with noted_tables() as steps:
         lines = materialize(_parsed_lines(docs, tree, F.col(key), digest, text))
-        found = _drops(_fitting_templates(lines, tree), tree, keep_first)
+        found = _drops(_repeats(_fitting_templates(lines, tree), tree), tree, keep_first)
     drops = as_lookup(found)
     release(*steps)
     marked, name = with_match(docs, drops, {"key": F.col(key), "digest": digest})
@@ -122,8 +126,14 @@ def dedup_lines(
 def _parsed_lines(
     docs: DataFrame, tree: TemplateTree, key: Column, digest: Column, text: str
 ) -> DataFrame:
-    """A row per line: its leaf, and the hash and the number of constant tokens of each part."""
-    layout = "line_no: int, leaf: long, hashes: array<int>, constants: array<int>"
+    """A row per line: its leaf, and the hash and the number of constant tokens of each part.
+
+    ``verbatim`` hashes the line with its values, and ``text_tokens`` is the size of its text.
+    """
+    layout = (
+        "line_no: int, leaf: long, hashes: array<int>, constants: array<int>, "
+        "verbatim: long, n_tokens: int, text_tokens: long"
+    )
     parsed = with_batch_columns(
         docs,
         whole_text(text),
@@ -151,7 +161,9 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
 
     # A token is hashed with its place, so that the hash of any part is a difference of sums.
     place = arrays.ranges(np.ones_like(n_tokens), n_tokens).astype(np.uint64)
-    tokens = arrays.scrambled(arrays.span_hashes(content, starts, ends - starts) * ~masked + place)
+    words = arrays.span_hashes(content, starts, ends - starts)
+    tokens = arrays.scrambled(words * ~masked + place)
+    verbatim = np.cumulative_sum(arrays.scrambled(words + place), include_initial=True)
     cuts = line_bounds[:-1, None] + tree.cuts(n_tokens)
     hashes = np.diff(np.cumulative_sum(tokens, include_initial=True)[cuts])
     constants = np.diff(arrays.offsets_of(~masked)[cuts])
@@ -166,6 +178,9 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
         "leaf": arrays.scrambled(hashes[:, 0] + n_tokens.astype(np.uint64)).view(np.int64),
         "hashes": per_line(hashes[:, 1:]),
         "constants": per_line(constants),
+        "verbatim": np.diff(verbatim[line_bounds]).view(np.int64),
+        "n_tokens": n_tokens.astype(np.int32),
+        "text_tokens": np.diff(np.searchsorted(starts, text_bounds))[arrays.owners(per_text)],
     }
     return [arrays.as_lists(per_text, pa.StructArray.from_arrays(fields.values(), [*fields]))]
 
@@ -190,37 +205,52 @@ def _fitting_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
             add_up(F.col("constants")[part] for part in closed).alias("n_constants"),
         )
 
-    def fitted(some: DataFrame, allowed: list[tuple[int, ...]]) -> DataFrame:
-        templates = F.inline(F.array(*map(template, allowed)))
-        return some.select("key", "digest", "line_no", "varied", templates)
+    def fitted(some: DataFrame, *templates: Column) -> DataFrame:
+        return some.select(*_LINE, "varied", F.inline(F.array(*templates)))
 
-    in_leaf = [shape for shape in shapes if shape != _ANY_START]
-    fits = fitted(lines.join(as_lookup(leaves), "leaf"), in_leaf)
+    # The line with its values. It has no evidence of its own, so it counts only within a copy.
+    verbatim = F.struct(
+        F.lit(0).alias("shape"),
+        F.col("verbatim").alias("template"),
+        F.lit(None).cast("int").alias("n_constants"),
+    )
+    in_leaf = [template(shape) for shape in shapes if shape != _ANY_START]
+    fits = fitted(lines.join(as_lookup(leaves), "leaf"), verbatim, *in_leaf)
     if _ANY_START in shapes:
-        fits = fits.union(fitted(lines.withColumn("varied", F.lit(True)), [_ANY_START]))
+        fits = fits.union(fitted(lines.withColumn("varied", F.lit(True)), template(_ANY_START)))
     may_vary = F.col("varied") & (F.col("n_constants") >= tree.min_constants)
     return fits.where((F.col("shape") == 0) | may_vary)
 
 
-def _drops(fits: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    """A row per text that loses lines, each with the shape of a recurring template that it fits."""
-    documents = F.col("documents")
+def _repeats(fits: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row per line and template that enough documents hold; ``weak`` if that may be chance."""
+    documents, weak = F.col("documents"), F.col("n_constants").isNull()
     recurring = (
         fits.select("template", "n_constants", "key")
         .distinct()
         .groupBy("template", "n_constants")
         .agg(F.count("*").alias("documents"), F.min("key").alias("first"))
         .where(documents >= tree.min_documents)
-        .where(documents * F.col("n_constants") >= tree.min_evidence)
+        .where(weak | (documents * F.col("n_constants") >= tree.min_evidence))
     )
     found = fits.join(as_lookup(recurring.select("template", "first")), "template")
+    return found.select(*_LINE, "first", weak.alias("weak"), "shape")
+
+
+def _drops(found: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """A row per text that loses lines, each with the shape of a recurring template that it fits."""
     if keep_first:
         found = found.where(~F.col("key").eqNullSafe(F.col("first")))
+    is_copy = F.sum("n_tokens") >= tree.min_copied_share * F.col("text_tokens")
+    drop = F.struct("line_no", "fit.shape")
+    certain = F.collect_list(F.when(~F.col("fit.weak"), drop))
+    dropped = F.when(is_copy, F.collect_list(drop)).otherwise(certain)
     return (
-        found.groupBy("key", "digest", "line_no")
-        .agg(F.min("shape").alias("shape"))
-        .groupBy("key", "digest")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "shape"))).alias("dropped"))
+        found.groupBy(*_LINE)
+        .agg(F.min(F.struct("weak", "shape")).alias("fit"))
+        .groupBy("key", "digest", "text_tokens")
+        .agg(F.sort_array(dropped).alias("dropped"))
+        .where(F.size("dropped") > 0)
     )
 
 

@@ -61,6 +61,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, stored_table
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in tokens)
 
 
+def test_a_copy_with_short_lines_does_not_get_past_near_dedup(spark, folder):
+    original = f"Dear all,\n{prose(1)}\nSee you soon\n{prose(2)}"
+    rows = [(n, text, None, None, len(text)) for n, text in enumerate(["", original, original])]
+    docs = corpus_pipeline.remove_recurring_lines(spark, table_of(spark, DOCUMENTS, rows), folder)
+    distinct = corpus_pipeline.remove_near_duplicates(spark, docs, folder)
+    assert corpus.by_id(distinct, "text") == ["", original]
+
+
 def test_an_empty_corpus_stays_empty_and_leaves_only_its_result(spark, tmp_path, stored_tables):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         table_of(spark, schema, []).write.parquet(str(tmp_path / f"{name}.parquet"))

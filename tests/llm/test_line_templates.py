@@ -27,9 +27,10 @@ def plain_templates(line):
 
 
 def plain_dedup(texts):
-    holders = defaultdict(set)
+    holders, verbatim = defaultdict(set), defaultdict(set)
     for nth, text in enumerate(texts):
         for line in text.split("\n"):
+            verbatim[tuple(words_of(line))].add(nth)
             for template in plain_templates(line):
                 holders[template].add(nth)
 
@@ -37,14 +38,16 @@ def plain_dedup(texts):
         docs = holders[template]
         return len(docs) > 1 and len(docs) * sum(map(bool, template)) >= 12 and min(docs) != nth
 
-    return [
-        "\n".join(
-            line
-            for line in text.split("\n")
-            if not any(recurs(template, nth) for template in plain_templates(line))
-        )
-        for nth, text in enumerate(texts)
-    ]
+    def cleaned(nth, text):
+        lines = text.split("\n")
+        gone = {line for line in lines if any(recurs(one, nth) for one in plain_templates(line))}
+        seen = {line for line in lines if min(verbatim[tuple(words_of(line))]) < nth}
+        copied = [line for line in lines if words_of(line) and line in gone | seen]
+        if 2 * len(words_of(" ".join(copied))) >= len(words_of(text)):
+            gone = copied
+        return "\n".join(line for line in lines if line not in gone)
+
+    return [cleaned(nth, text) for nth, text in enumerate(texts)]
 
 
 def test_values_and_varying_words_are_generalised(spark):
@@ -99,6 +102,14 @@ def test_short_lines_need_more_documents_and_repeats_within_one_do_not_count(spa
     assert by_id(lenient, "text") == texts
 
 
+def test_a_copy_loses_its_short_lines_too(spark):
+    original, brief = f"Dear all,\n{prose(1)}\nYes.\n{prose(2)}", "Thank you\nSee you soon"
+    own = [f"Yes.\n{prose(3)}", "Room 12", "Room 14"]
+    texts = [original, brief, *own, original, brief, f"{original}\nMy own words"]
+    found = by_id(dedup_lines(numbered(spark, texts)), "text")
+    assert found == [original, brief, *own, "", "", "My own words"]
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     book, shared = "\n".join(prose(n, 8) for n in range(20_000)), prose(1, 30_000)
     unchanged = [*enumerate(ODD_TEXTS), (20, book), (21, shared), *[(22, prose(2))] * 2]
