@@ -10,6 +10,8 @@ A log parser compares each line with its leaf's templates in arrival order. On a
 hold billions of lines, so here the rest of a line is cut into a few stretches, and the line names
 each template that it fits: itself, and itself with some stretches left open. Counting those names
 is an ordinary aggregation. It gives the same result in any order and never gathers a leaf.
+Lines whose differences are scattered over more stretches are compared token by token, in
+``alike_lines``.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fareweather.functions.values import add_up
 from fareweather.llm import arrays
+from fareweather.llm.alike_lines import TOKEN_BYTES, recurring_wordings
 from fareweather.llm.batches import with_batch_columns
 from fareweather.llm.columns import WORD, let, whole_text, with_match
 from fareweather.operators.joins import as_lookup
@@ -51,6 +54,10 @@ class TemplateTree:
     masked only while a ``min_constant_share`` of the tokens stays constant; a row of figures stands
     for itself.
 
+    Lines of a leaf also share a template if a ``min_similarity`` share of their tokens is equal,
+    ``min_constants`` constant ones among them, wherever the others are. With ``open_stretches=0``
+    no word may vary in either way.
+
     A template recurs if it is in ``min_documents`` documents, and their number times its constant
     tokens reaches ``min_evidence``. Short lines, which repeat by chance, thus need more documents.
     That guard is lifted in a copy: a text with a ``min_copied_share`` of its tokens in lines that
@@ -65,10 +72,13 @@ class TemplateTree:
     min_documents: int = 2
     min_evidence: int = 12
     min_copied_share: float = 0.5
+    min_similarity: float = 0.8
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 <= self.open_stretches < self.stretches:
             raise ValueError("leading_tokens must be 0 or more, and some stretch must stay closed")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
 
     def shapes(self) -> list[tuple[int, ...]]:
         """The sets of parts that a template can leave open; part 0 is the leading tokens."""
@@ -100,13 +110,16 @@ def dedup_lines(
 
     Every row stays, if need be with an empty text. Null texts and blank lines are left alone. Rows
     that share a key count as one document, so repeated rows get equal results; a null key is one
-    more key, and comes last. Templates are told apart by 64-bit hashes.
+    more key, and comes last. Templates are told apart by 64-bit hashes, tokens by 32-bit ones.
     """
     digest = F.xxhash64(text)
     with noted_tables() as steps:
         lines = materialize(_parsed_lines(docs, tree, F.col(key), digest, text))
-        found = _drops(_repeats(_fitting_templates(lines, tree), tree), tree, keep_first)
-    drops = as_lookup(found)
+        in_company = lines.join(as_lookup(_shared_leaves(lines)), "leaf")
+        found = _repeats(_fitting_templates(lines, in_company, tree), tree)
+        if tree.open_stretches:
+            found = found.unionByName(_scattered_repeats(in_company.where("varied"), tree))
+    drops = as_lookup(_drops(found, tree, keep_first))
     release(*steps)
     marked, name = with_match(docs, drops, {"key": F.col(key), "digest": digest})
     dropped = F.col(name)["dropped"]
@@ -129,10 +142,11 @@ def _parsed_lines(
     """A row per line: its leaf, and the hash and the number of constant tokens of each part.
 
     ``verbatim`` hashes the line with its values, and ``text_tokens`` is the size of its text.
+    ``wording`` hashes the masked line, and ``tokens`` packs a hash of each token, zero for a value.
     """
     layout = (
         "line_no: int, leaf: long, hashes: array<int>, constants: array<int>, "
-        "verbatim: long, n_tokens: int, text_tokens: long"
+        "verbatim: long, n_tokens: int, text_tokens: long, wording: long, tokens: binary"
     )
     parsed = with_batch_columns(
         docs,
@@ -172,6 +186,7 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
         bounds = np.arange(len(table) + 1) * table.shape[1]
         return arrays.as_lists(bounds, table.astype(np.int32).ravel())
 
+    packed = (words * ~masked).astype(f"<u{TOKEN_BYTES}").view(np.uint8)
     per_text = np.searchsorted(lines, first_line)
     fields = {
         "line_no": (lines - first_line[arrays.owners(per_text)]).astype(np.int32),
@@ -181,20 +196,26 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
         "verbatim": np.diff(verbatim[line_bounds]).view(np.int64),
         "n_tokens": n_tokens.astype(np.int32),
         "text_tokens": np.diff(np.searchsorted(starts, text_bounds))[arrays.owners(per_text)],
+        "wording": hashes.sum(axis=1).view(np.int64),
+        "tokens": arrays.unpacked(packed, line_bounds * TOKEN_BYTES).cast(pa.binary()),
     }
     return [arrays.as_lists(per_text, pa.StructArray.from_arrays(fields.values(), [*fields]))]
 
 
-def _fitting_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A row per line and template that it fits. Leaves with a single line are pruned first."""
-    shapes, wording = tree.shapes(), F.xxhash64("hashes")
-    leaves = (
+def _shared_leaves(lines: DataFrame) -> DataFrame:
+    """The leaves with more than one line, and whether their wordings are ``varied``."""
+    return (
         lines.groupBy("leaf")
-        .agg(F.count("*").alias("n"), (F.min(wording) != F.max(wording)).alias("varied"))
+        .agg(F.count("*").alias("n"), (F.min("wording") != F.max("wording")).alias("varied"))
         .where(F.col("n") > 1)
         .drop("n")
     )
 
+
+def _fitting_templates(lines: DataFrame, in_company: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row per line and template that it fits; within a leaf, only for lines ``in_company``."""
+    shapes = tree.shapes()
+
     def template(open_parts: tuple[int, ...]) -> Column:
         shape = F.lit(shapes.index(open_parts))
         closed = [part for part in range(tree.stretches + 1) if part not in open_parts]
@@ -215,7 +236,7 @@ def _fitting_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.lit(None).cast("int").alias("n_constants"),
     )
     in_leaf = [template(shape) for shape in shapes if shape != _ANY_START]
-    fits = fitted(lines.join(as_lookup(leaves), "leaf"), verbatim, *in_leaf)
+    fits = fitted(in_company, verbatim, *in_leaf)
     if _ANY_START in shapes:
         fits = fits.union(fitted(lines.withColumn("varied", F.lit(True)), template(_ANY_START)))
     may_vary = F.col("varied") & (F.col("n_constants") >= tree.min_constants)
@@ -234,7 +255,23 @@ def _repeats(fits: DataFrame, tree: TemplateTree) -> DataFrame:
         .where(weak | (documents * F.col("n_constants") >= tree.min_evidence))
     )
     found = fits.join(as_lookup(recurring.select("template", "first")), "template")
-    return found.select(*_LINE, "first", weak.alias("weak"), "shape")
+    places = F.array().cast("array<int>")
+    return found.select(*_LINE, "first", weak.alias("weak"), "shape", places.alias("places"))
+
+
+def _scattered_repeats(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Like ``_repeats``, for templates that leave single ``places`` open instead of stretches."""
+    recurring = recurring_wordings(
+        lines,
+        leading_tokens=tree.leading_tokens,
+        min_similarity=tree.min_similarity,
+        min_constants=tree.min_constants,
+        min_documents=tree.min_documents,
+        min_evidence=tree.min_evidence,
+    )
+    return lines.join(as_lookup(recurring), "wording").select(
+        *_LINE, "first", F.lit(False).alias("weak"), F.lit(0).alias("shape"), "places"
+    )
 
 
 def _drops(found: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
@@ -242,12 +279,12 @@ def _drops(found: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     if keep_first:
         found = found.where(~F.col("key").eqNullSafe(F.col("first")))
     is_copy = F.sum("n_tokens") >= tree.min_copied_share * F.col("text_tokens")
-    drop = F.struct("line_no", "fit.shape")
+    drop = F.struct("line_no", "fit.shape", "fit.places")
     certain = F.collect_list(F.when(~F.col("fit.weak"), drop))
     dropped = F.when(is_copy, F.collect_list(drop)).otherwise(certain)
     return (
         found.groupBy(*_LINE)
-        .agg(F.min(F.struct("weak", "shape")).alias("fit"))
+        .agg(F.min(F.struct("weak", "shape", "places")).alias("fit"))
         .groupBy("key", "digest", "text_tokens")
         .agg(F.sort_array(dropped).alias("dropped"))
         .where(F.size("dropped") > 0)
@@ -258,12 +295,16 @@ def _explain(tree: TemplateTree, rows: pa.StructArray) -> list[pa.Array]:
     numbers, templates, shapes = [], [], tree.shapes()
     for text, dropped in zip(rows.field(0).to_pylist(), rows.field(1).to_pylist()):
         lines, found = (text or "").split("\n"), [drop.values() for drop in dropped or ()]
-        numbers.append([line_no for line_no, _ in found])
-        templates.append([_spelled_out(tree, lines[no], shapes[shape]) for no, shape in found])
+        numbers.append([line_no for line_no, *_ in found])
+        templates.append(
+            [_spelled_out(tree, lines[no], shapes[shape], places) for no, shape, places in found]
+        )
     return [pa.array(numbers, pa.list_(pa.int32())), pa.array(templates, pa.list_(pa.string()))]
 
 
-def _spelled_out(tree: TemplateTree, line: str, open_parts: tuple[int, ...]) -> str:
+def _spelled_out(
+    tree: TemplateTree, line: str, open_parts: tuple[int, ...], open_places: list[int]
+) -> str:
     tokens = _TOKEN.findall(line)
     constant = [*map(_VALUE_MARKS.isdisjoint, tokens)]
     if sum(constant) >= tree.min_constant_share * len(tokens):
@@ -272,4 +313,6 @@ def _spelled_out(tree: TemplateTree, line: str, open_parts: tuple[int, ...]) ->
         (cuts,) = tree.cuts(np.array([len(tokens)]))
         for part in open_parts:
             tokens[cuts[part] : cuts[part + 1]] = [WILDCARD] * (cuts[part + 1] - cuts[part])
+    for place in open_places:
+        tokens[place] = WILDCARD
     return " ".join(tokens)

@@ -38,9 +38,27 @@ def plain_dedup(texts):
         docs = holders[template]
         return len(docs) > 1 and len(docs) * sum(map(bool, template)) >= 12 and min(docs) != nth
 
+    leaves = defaultdict(set)
+    for line in "\n".join(texts).split("\n"):
+        tokens = next(plain_templates(line))
+        leaves[len(tokens), tokens[:2]].add(tokens)
+
+    def resembles(tokens, nth):
+        docs, constants = set(holders[tokens]), 0
+        for other in leaves[len(tokens), tokens[:2]] - {tokens}:
+            equal = [mine for mine, theirs in zip(tokens, other) if mine == theirs]
+            if 5 * len(equal) >= 4 * len(tokens) and sum(map(bool, equal)) >= 4:
+                docs |= holders[other]
+                constants = max(constants, sum(map(bool, equal)))
+        return len(docs) > 1 and len(docs) * constants >= 12 and min(docs) != nth
+
+    def goes(line, nth):
+        templates = [*plain_templates(line)]
+        return resembles(templates[0], nth) or any(recurs(one, nth) for one in templates)
+
     def cleaned(nth, text):
         lines = text.split("\n")
-        gone = {line for line in lines if any(recurs(one, nth) for one in plain_templates(line))}
+        gone = {line for line in lines if goes(line, nth)}
         seen = {line for line in lines if min(verbatim[tuple(words_of(line))]) < nth}
         copied = [line for line in lines if words_of(line) and line in gone | seen]
         if 2 * len(words_of(" ".join(copied))) >= len(words_of(text)):
@@ -110,6 +128,29 @@ def test_a_copy_loses_its_short_lines_too(spark):
     assert found == [original, brief, *own, "", "", "My own words"]
 
 
+def reworded(line, places, word):
+    return " ".join(word if at in places else token for at, token in enumerate(line.split()))
+
+
+def test_words_may_vary_in_every_stretch(spark):
+    line, three, fifth = prose(1, 100), {5, 50, 95}, {*range(3, 100, 5)}
+    texts = [line, reworded(line, three, "x"), reworded(line, fifth, "y")]
+    texts += [reworded(line, fifth | {4}, "z")]
+    found = dedup_lines(numbered(spark, texts), explain=True)
+    assert by_id(found, "text") == [line, "", "", texts[3]]
+    assert by_id(found, "templates")[1:3] == [[reworded(line, at, "<*>")] for at in (three, fifth)]
+    everywhere = dedup_lines(numbered(spark, texts), keep_first=False)
+    assert by_id(everywhere, "text") == ["", "", "", texts[3]]
+
+
+def test_lines_unlike_the_earliest_of_their_kind_give_the_plain_result(spark):
+    dice = random.Random(5)
+    texts = ["so then " + " ".join(dice.choices("ab", k=22)) for _ in range(300)]
+    expected = plain_dedup(texts)
+    assert 50 < expected.count("") < 250
+    assert by_id(dedup_lines(numbered(spark, texts)), "text") == expected
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     book, shared = "\n".join(prose(n, 8) for n in range(20_000)), prose(1, 30_000)
     unchanged = [*enumerate(ODD_TEXTS), (20, book), (21, shared), *[(22, prose(2))] * 2]
