@@ -51,8 +51,9 @@ class TemplateTree:
     The levels are the token count and ``leading_tokens`` tokens. The rest of a line is cut into
     ``stretches`` equal parts, of which ``open_stretches`` may vary if that leaves ``min_constants``
     constant tokens. Where stretches may vary, the leading tokens may do so instead. Values are
-    masked only while a ``min_constant_share`` of the tokens stays constant; a row of figures stands
-    for itself.
+    masked in every line that has a constant token; a bare row of figures stands for itself. A line
+    with under a ``min_constant_share`` of constant tokens is read with its values as well, so that
+    equal values count as evidence there.
 
     Lines of a leaf also share a template if a ``min_similarity`` share of their tokens is equal,
     ``min_constants`` constant ones among them, wherever the others are. With ``open_stretches=0``
@@ -139,13 +140,14 @@ def dedup_lines(
 def _parsed_lines(
     docs: DataFrame, tree: TemplateTree, key: Column, digest: Column, text: str
 ) -> DataFrame:
-    """A row per line: its leaf, and the hash and the number of constant tokens of each part.
+    """A row per reading of a line: its leaf, and the hash and the constant tokens of each part.
 
+    A line of mostly values has a second, ``literal`` reading, in which nothing is masked.
     ``verbatim`` hashes the line with its values, and ``text_tokens`` is the size of its text.
     ``wording`` hashes the masked line, and ``tokens`` packs a hash of each token, zero for a value.
     """
     layout = (
-        "line_no: int, leaf: long, hashes: array<int>, constants: array<int>, "
+        "line_no: int, literal: boolean, leaf: long, hashes: array<int>, constants: array<int>, "
         "verbatim: long, n_tokens: int, text_tokens: long, wording: long, tokens: binary"
     )
     parsed = with_batch_columns(
@@ -171,11 +173,18 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
     masked = np.zeros(len(starts), bool)
     masked[np.searchsorted(ends, np.flatnonzero(_IS_VALUE_MARK.take(content)), "right")] = True
     n_constants = np.diff(arrays.offsets_of(~masked)[line_bounds])
-    masked &= np.repeat(n_constants >= tree.min_constant_share * n_tokens, n_tokens)
+    twice = (n_constants > 0) & (n_constants < tree.min_constant_share * n_tokens)
+    readings = np.repeat(np.arange(len(lines)), 1 + twice)
+    literal = np.diff(readings, prepend=-1) == 0
+    literal |= n_constants[readings] == 0
+    lines, n_tokens = lines[readings], n_tokens[readings]
+    read = arrays.ranges(line_bounds[readings], n_tokens)
+    line_bounds = arrays.offsets_of(n_tokens)
+    masked = masked[read] & np.repeat(~literal, n_tokens)
 
     # A token is hashed with its place, so that the hash of any part is a difference of sums.
     place = arrays.ranges(np.ones_like(n_tokens), n_tokens).astype(np.uint64)
-    words = arrays.span_hashes(content, starts, ends - starts)
+    words = arrays.span_hashes(content, starts, ends - starts)[read]
     tokens = arrays.scrambled(words * ~masked + place)
     verbatim = np.cumulative_sum(arrays.scrambled(words + place), include_initial=True)
     cuts = line_bounds[:-1, None] + tree.cuts(n_tokens)
@@ -190,6 +199,7 @@ def _parse(tree: TemplateTree, texts: pa.Array) -> list[pa.Array]:
     per_text = np.searchsorted(lines, first_line)
     fields = {
         "line_no": (lines - first_line[arrays.owners(per_text)]).astype(np.int32),
+        "literal": literal,
         "leaf": arrays.scrambled(hashes[:, 0] + n_tokens.astype(np.uint64)).view(np.int64),
         "hashes": per_line(hashes[:, 1:]),
         "constants": per_line(constants),
@@ -227,7 +237,7 @@ def _fitting_templates(lines: DataFrame, in_company: DataFrame, tree: TemplateTr
         )
 
     def fitted(some: DataFrame, *templates: Column) -> DataFrame:
-        return some.select(*_LINE, "varied", F.inline(F.array(*templates)))
+        return some.select(*_LINE, "literal", "varied", F.inline(F.array(*templates)))
 
     # The line with its values. It has no evidence of its own, so it counts only within a copy.
     verbatim = F.struct(
@@ -255,8 +265,8 @@ def _repeats(fits: DataFrame, tree: TemplateTree) -> DataFrame:
         .where(weak | (documents * F.col("n_constants") >= tree.min_evidence))
     )
     found = fits.join(as_lookup(recurring.select("template", "first")), "template")
-    places = F.array().cast("array<int>")
-    return found.select(*_LINE, "first", weak.alias("weak"), "shape", places.alias("places"))
+    places = F.array().cast("array<int>").alias("places")
+    return found.select(*_LINE, "literal", "first", weak.alias("weak"), "shape", places)
 
 
 def _scattered_repeats(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -270,7 +280,7 @@ def _scattered_repeats(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         min_evidence=tree.min_evidence,
     )
     return lines.join(as_lookup(recurring), "wording").select(
-        *_LINE, "first", F.lit(False).alias("weak"), F.lit(0).alias("shape"), "places"
+        *_LINE, "literal", "first", F.lit(False).alias("weak"), F.lit(0).alias("shape"), "places"
     )
 
 
@@ -279,12 +289,12 @@ def _drops(found: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     if keep_first:
         found = found.where(~F.col("key").eqNullSafe(F.col("first")))
     is_copy = F.sum("n_tokens") >= tree.min_copied_share * F.col("text_tokens")
-    drop = F.struct("line_no", "fit.shape", "fit.places")
+    drop = F.struct("line_no", "fit.shape", "fit.places", "fit.literal")
     certain = F.collect_list(F.when(~F.col("fit.weak"), drop))
     dropped = F.when(is_copy, F.collect_list(drop)).otherwise(certain)
     return (
         found.groupBy(*_LINE)
-        .agg(F.min(F.struct("weak", "shape", "places")).alias("fit"))
+        .agg(F.min(F.struct("weak", "literal", "shape", "places")).alias("fit"))
         .groupBy("key", "digest", "text_tokens")
         .agg(F.sort_array(dropped).alias("dropped"))
         .where(F.size("dropped") > 0)
@@ -297,22 +307,21 @@ def _explain(tree: TemplateTree, rows: pa.StructArray) -> list[pa.Array]:
         lines, found = (text or "").split("\n"), [drop.values() for drop in dropped or ()]
         numbers.append([line_no for line_no, *_ in found])
         templates.append(
-            [_spelled_out(tree, lines[no], shapes[shape], places) for no, shape, places in found]
+            [_spelled_out(tree, lines[no], shapes[shape], *how) for no, shape, *how in found]
         )
     return [pa.array(numbers, pa.list_(pa.int32())), pa.array(templates, pa.list_(pa.string()))]
 
 
 def _spelled_out(
-    tree: TemplateTree, line: str, open_parts: tuple[int, ...], open_places: list[int]
+    tree: TemplateTree, line: str, open_parts: tuple[int, ...], places: list[int], literal: bool
 ) -> str:
     tokens = _TOKEN.findall(line)
-    constant = [*map(_VALUE_MARKS.isdisjoint, tokens)]
-    if sum(constant) >= tree.min_constant_share * len(tokens):
-        tokens = [token if stays else WILDCARD for token, stays in zip(tokens, constant)]
+    if not literal:
+        tokens = [token if _VALUE_MARKS.isdisjoint(token) else WILDCARD for token in tokens]
     if open_parts:
         (cuts,) = tree.cuts(np.array([len(tokens)]))
         for part in open_parts:
             tokens[cuts[part] : cuts[part + 1]] = [WILDCARD] * (cuts[part + 1] - cuts[part])
-    for place in open_places:
+    for place in places:
         tokens[place] = WILDCARD
     return " ".join(tokens)

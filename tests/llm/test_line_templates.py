@@ -11,13 +11,19 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, TEXTS, by_id, numbered, prose, words_of
 
 
-def plain_templates(line):
+def plain_readings(line):
+    """The masked line unless it is all values, and the line as it is if it is mostly values."""
+    tokens = tuple(words_of(line))
+    masked = tuple(None if set(token) & set("0123456789@/=") else token for token in tokens)
+    if any(masked):
+        yield masked
+    if sum(map(bool, masked)) < 0.4 * len(tokens):
+        yield tokens
+
+
+def plain_templates(tokens):
     """The line's own template, and those with its first two tokens or two later fifths open."""
-    tokens = words_of(line)
-    masked = [None if set(token) & set("0123456789@/=") else token for token in tokens]
-    if sum(map(bool, masked)) >= 0.4 * len(tokens):
-        tokens = masked
-    yield tuple(tokens)
+    yield tokens
     rest = max(len(tokens) - 2, 0)
     fifths = [set(range(2 + rest * n // 5, 2 + rest * (n + 1) // 5)) for n in range(5)]
     for free in ({0, 1}, *(one | other for one, other in combinations(fifths, 2))):
@@ -27,22 +33,19 @@ def plain_templates(line):
 
 
 def plain_dedup(texts):
-    holders, verbatim = defaultdict(set), defaultdict(set)
+    holders, verbatim, leaves = defaultdict(set), defaultdict(set), defaultdict(set)
     for nth, text in enumerate(texts):
         for line in text.split("\n"):
             verbatim[tuple(words_of(line))].add(nth)
-            for template in plain_templates(line):
-                holders[template].add(nth)
+            for tokens in plain_readings(line):
+                leaves[len(tokens), tokens[:2]].add(tokens)
+                for template in plain_templates(tokens):
+                    holders[template].add(nth)
 
     def recurs(template, nth):
         docs = holders[template]
         return len(docs) > 1 and len(docs) * sum(map(bool, template)) >= 12 and min(docs) != nth
 
-    leaves = defaultdict(set)
-    for line in "\n".join(texts).split("\n"):
-        tokens = next(plain_templates(line))
-        leaves[len(tokens), tokens[:2]].add(tokens)
-
     def resembles(tokens, nth):
         docs, constants = set(holders[tokens]), 0
         for other in leaves[len(tokens), tokens[:2]] - {tokens}:
@@ -53,8 +56,10 @@ def plain_dedup(texts):
         return len(docs) > 1 and len(docs) * constants >= 12 and min(docs) != nth
 
     def goes(line, nth):
-        templates = [*plain_templates(line)]
-        return resembles(templates[0], nth) or any(recurs(one, nth) for one in templates)
+        return any(
+            resembles(tokens, nth) or any(recurs(one, nth) for one in plain_templates(tokens))
+            for tokens in plain_readings(line)
+        )
 
     def cleaned(nth, text):
         lines = text.split("\n")
@@ -151,6 +156,19 @@ def test_lines_unlike_the_earliest_of_their_kind_give_the_plain_result(spark):
     assert by_id(dedup_lines(numbered(spark, texts)), "text") == expected
 
 
+def test_lines_of_mostly_values_are_masked_but_bare_figures_are_not(spark):
+    # The log lines and their addresses are made up for this test.
+    logs = [f"2024-01-0{n} 12:00:0{n} INFO 10.0.0.{n} GET /a/{n} 200 51{n}" for n in range(1, 7)]
+    own = [f"{n} {n + 1} {n + 2} {n + 3}\n{prose(n)}" for n in range(8)]
+    logs += [f"2024-02-0{n} 09:00:0{n} WARN 10.0.0.9 PUT /b/3 500 17" for n in (1, 2)]
+    texts = [f"{log}\n{rest}" for log, rest in zip(logs, own)]
+    found = dedup_lines(numbered(spark, texts), explain=True)
+    assert by_id(found, "text") == [texts[0], *own[1:6], texts[6], own[7]]
+    templates = by_id(found, "templates")
+    assert templates[5] == ["<*> <*> INFO <*> GET <*> <*> <*>"]
+    assert templates[7] == ["<*> <*> WARN 10.0.0.9 PUT /b/3 500 17"]
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     book, shared = "\n".join(prose(n, 8) for n in range(20_000)), prose(1, 30_000)
     unchanged = [*enumerate(ODD_TEXTS), (20, book), (21, shared), *[(22, prose(2))] * 2]
