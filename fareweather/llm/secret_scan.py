@@ -27,7 +27,7 @@ from fareweather.llm.guess_cost import COMMON_WORDS, Guesser
 
 @dataclass(frozen=True)
 class Shape:
-    """Matches of ``pattern``. Their last group, or all, is the span, if long enough."""
+    """Whole matches of ``pattern`` whose value, the last group or else all, is long enough."""
 
     kind: str
     pattern: str
@@ -89,7 +89,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Add or replace ``secrets``: spans in code points, end exclusive, by start and then by kind.
 
-    Each of the ``SHAPES`` gives its leftmost matches that do not overlap. Independently, a value of
+    Each of the ``SHAPES`` gives its leftmost matches that do not overlap, whole: an ``assign`` span
+    runs from the credential's name to the end of its value. Independently, a value of
     ``min_length`` or more in a credential's context is ``strong`` if guessing it takes
     ``strong_bits`` or more, and else ``weak``. Those two carry their ``guess_bits`` and the
     patterns of their ``segments``. A value that segments into placeholders and masks is no secret.
@@ -102,9 +103,9 @@ def scan_secrets(
     def scan(texts: pa.Array) -> list[pa.Array]:
         spans = [set() for _ in range(len(texts))]
         for shape in SHAPES:
-            for row, start, value in _matches(texts, shape.pattern):
-                if len(value) >= shape.min_length:
-                    spans[row].add((shape.kind, start, start + len(value), None, None))
+            for row, found in _matches(texts, shape.pattern):
+                if len(found[found.lastindex or 0]) >= shape.min_length:
+                    spans[row].add((shape.kind, *found.span(), None, None))
         for row, start, value in _context_values(texts):
             spans[row].update(judge(start, value))
         ordered = [sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2])) for found in spans]
@@ -114,14 +115,13 @@ def scan_secrets(
     return with_batch_columns(docs, whole_text(text), scan, schema)
 
 
-def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, int, str]]:
-    """Row, start and value of each match. Arrow's automaton first rules out texts without any."""
+def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match[str]]]:
+    """Each match with its row. Arrow's automaton first rules out texts without any."""
     compiled = re.compile(pattern, re.ASCII)
     possible = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
     for row in np.flatnonzero(possible).tolist():
         for found in compiled.finditer(texts[row].as_py()):
-            group = found.lastindex or 0
-            yield row, found.start(group), found[group]
+            yield row, found
 
 
 def _context_values(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
@@ -129,7 +129,8 @@ def _context_values(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
     rows = np.flatnonzero(pc.match_substring_regex(texts, any_context)).tolist()
     texts = texts.take(pa.array(rows, pa.int64()))
     for context in (*_CONTEXTS, _PROSE_CONTEXT):
-        for nth, start, value in _matches(texts, context):
+        for nth, found in _matches(texts, context):
+            start, value = found.start(found.lastindex), found[found.lastindex]
             # In "the password is encrypted", letters alone are just the rest of the sentence.
             if context is not _PROSE_CONTEXT or not value.replace("-", "").isalpha():
                 yield rows[nth], start, value

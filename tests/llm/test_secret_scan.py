@@ -52,9 +52,9 @@ def test_contexts_are_judged_by_guess_cost(spark):
         "😀 My password is Summer2019.": [("weak", "Summer2019")],
         "postgres://app:qwerty123@db.test/x": [("weak", "qwerty123")],
         "run --passphrase hT5$kw0Zr!e now": [("strong", "hT5$kw0Zr!e")],
-        f'Token = "{HEX}"': [("assign", HEX), ("hex", HEX), ("strong", HEX)],
+        f'Token = "{HEX}"': [("assign", f'Token = "{HEX}'), ("hex", HEX), ("strong", HEX)],
         f"id {ACCESS}.": [("access", ACCESS)],
-        "password=your_password_here": [("assign", "your_password_here")],
+        "password=your_password_here": [("assign", "password=your_password_here")],
         "pwd = ********; pwd=${DB_PASS}; pwd = os.getenv('X'); the password is encrypted": [],
     }
     found = by_id(scan_secrets(numbered(spark, list(cases))), "secrets")
@@ -75,6 +75,21 @@ def test_odd_long_and_repeated_texts_with_clashing_columns(spark):
     assert scan_secrets(numbered(spark, [])).collect() == []
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark, tmp_path):
+    cases = {
+        "😀 API_KEY: abcdef": (1, 0, 0, "assign:2:17"),
+        f'token = "{HEX}" {ACCESS}': (1, 1, 1, "assign:0:41,hex:9:41,access:43:63"),
+        "password = abcde": (0, 0, 0, ""),
+    }
+    numbered(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.document_secrets(spark, str(tmp_path))
+    expected = [
+        (nth, *counts, sha256(listed.encode()).hexdigest())
+        for nth, (*counts, listed) in enumerate(cases.values())
+    ]
+    assert_rows(report.select(report.columns[:5]), expected)
+
+
 def test_the_report_lists_what_plain_patterns_find(spark, tmp_path):
     names = "password|passwd|secret|token|api_?key"
     shapes = {
@@ -85,7 +100,7 @@ def test_the_report_lists_what_plain_patterns_find(spark, tmp_path):
 
     def plain(text):
         spans = sorted(
-            (found.start(group), order, kind, found.end(group))
+            (found.start(), order, kind, found.end())
             for order, (kind, (pattern, group, least)) in enumerate(shapes.items())
             for found in re.finditer(pattern, text or "")
             if len(found[group]) >= least
