@@ -42,6 +42,14 @@ def parse_minute(text: ColumnOrName) -> Column:
     return _reordered(text, _MINUTE, "$3-$1-$2$4").try_cast("timestamp_ntz")
 
 
+def unpadded(text: ColumnOrName) -> Column:
+    """A text that is equal for all valid spellings of a day or minute, at no cost of parsing."""
+    bare = F.concat(F.lit("/"), F.substring_index(text, ":", 2))
+    for padded, plain in (("/0", "/"), (" 00", " 0"), (" 0", " ")):
+        bare = F.replace(bare, F.lit(padded), F.lit(plain))
+    return bare
+
+
 def spelt_hour(column: str) -> Column:
     """A trip time's text up to its hour, unchecked; null unless a valid ``:mm[:ss]`` follows."""
     text = quoted(column)

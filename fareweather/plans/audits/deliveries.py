@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import schemas
+from fareweather.functions import clock
 from fareweather.functions.values import add_up, all_of, any_of, finite, is_finite, sum_where
 from fareweather.operators.joins import as_lookup
+from fareweather.operators.repeats import split_repeats
 from fareweather.plans import grain
 from fareweather.plans.star.staging import stage_trips
 from fareweather.sources.tables import SourceTables
@@ -43,10 +45,15 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips delivered more than once, in one file or several, in whatever spelling."""
-    trips = stage_trips(SourceTables(spark, data_dir).trips())
+    """Find trips delivered more than once, in one file or several, in whatever spelling.
+
+    Only the trips that may have a copy are parsed and compared in full.
+    """
+    times = ("pu_date", "do_date")
+    cells = (clock.unpadded(name) if name in times else name for name in schemas.TRIP_FILE.names)
+    _, suspects = split_repeats(SourceTables(spark, data_dir).trips(), *cells)
     return (
-        grain.where_present(trips, "pu_date", "do_date")
+        grain.where_present(stage_trips(suspects), *times)
         .groupBy(*schemas.TRIP_FILE.names)
         .agg(
             F.count("*").alias("copies"),

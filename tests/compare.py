@@ -30,6 +30,18 @@ def plan_of(table: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute the table and count the rows that its plan shuffles. Needs adaptive execution off."""
+
+    def below(step) -> int:
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(nth)) for nth in range(inputs.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def duckdb_result(data_dir: str, name: str) -> pa.Table:
     """The result of the named SQL file over the source tables in a folder."""
     with duckdb.connect() as connection:
