@@ -1,7 +1,8 @@
 """Trips and readings fit for analysis, without the repeats, voids and faults that audits report.
 
-Rows are numbered, judged by group and joined back by number, so that a huge group of copies is one
-row by the time it is shuffled.
+Most rows have no copy, void or other version, and are judged where they are read. The rest are
+numbered, judged by group and joined back by number, so that a huge group of copies is one row by
+the time it is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from fareweather import schemas
 from fareweather.functions import clock
 from fareweather.functions.values import any_of, finite
 from fareweather.operators.columns import union_all, with_each
+from fareweather.operators.joins import as_lookup
+from fareweather.operators.repeats import split_repeats
 from fareweather.plans import grain
 from fareweather.plans.audits.deliveries import RULES, with_rule_breaches
 from fareweather.plans.loads.upsert import precedence
@@ -31,23 +34,26 @@ def trip_outcomes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Those are ``bad_time``, ``repeat``, ``implausible``, ``void``, ``cancelled`` and ``kept``. Each
     void cancels one charge of the same vendor, times, route and amount.
     """
-    rows = _numbered(grain.with_trip_times(trips))
     timed, total = F.isnotnull("minutes"), finite("total_amount")
-    others = [name for name in schemas.TRIP_FILE.names if name not in ("pu_date", "do_date")]
-    firsts = rows.where(timed).groupBy("pu_time", "do_time", *others).agg(F.min("row").alias("row"))
-
     implausible = any_of(F.col(rule) for rule in RULES if rule != "negative_total")
+    fault = F.when(implausible, "implausible").when(total < 0, "void")
+    times = ("pu_date", "do_date")
+    lone, rest = split_repeats(
+        trips, "vendor_id", *map(clock.unpadded, times), *grain.ROUTE, F.abs(total)
+    )
+    lone = with_rule_breaches(grain.with_trip_times(lone), zones)
+    lone = lone.withColumn("outcome", F.when(timed, fault.otherwise(_KEPT)))
+
+    rows = _numbered(grain.with_trip_times(rest))
+    others = [name for name in schemas.TRIP_FILE.names if name not in times]
+    firsts = rows.where(timed).groupBy("pu_time", "do_time", *others).agg(F.min("row").alias("row"))
     billed = F.when(implausible, None).otherwise(total)
     alike = Window.partitionBy("vendor_id", "pu_time", "do_time", *grain.ROUTE, F.abs(total))
     nth_charge = F.count_if(billed > 0).over(alike.orderBy("row"))
-    outcome = (
-        F.when(implausible, "implausible")
-        .when(total < 0, "void")
-        .when((total > 0) & (nth_charge <= F.count_if(billed < 0).over(alike)), "cancelled")
-        .otherwise(_KEPT)
-    )
+    cancelled = (total > 0) & (nth_charge <= F.count_if(billed < 0).over(alike))
+    outcome = fault.when(cancelled, "cancelled").otherwise(_KEPT)
     judged = with_rule_breaches(firsts, zones).select("row", outcome.alias("outcome"))
-    return rows.join(judged, "row", "left").select(
+    return union_all([lone, rows.join(judged, "row", "left")]).select(
         *trips.columns,
         F.when(timed, F.col("pu_time").cast("date")).alias("day"),
         F.coalesce("outcome", F.when(timed, "repeat").otherwise("bad_time")).alias("outcome"),
@@ -59,27 +65,32 @@ def reading_outcomes(readings: DataFrame) -> DataFrame:
 
     Those are ``rejected``, ``superseded``, ``no_temperature``, ``stuck``, ``outlier`` and ``kept``.
     """
-    rows = _numbered(grain.with_reading_hour(readings))
-    usable = F.isnotnull("sensor_id") & F.isnotnull("time_id")
+    lone, rest = split_repeats(readings, "sensor_id", clock.unpadded("date"), "hour")
+    rows = _numbered(grain.with_reading_hour(rest))
+    usable, wins = F.isnotnull("sensor_id") & F.isnotnull("time_id"), F.lit(True).alias("wins")
     winners = (
         rows.where(usable)
         .withColumn("air_temp", finite("air_temp"))
         .groupBy(*_SENSOR_HOUR)
         .agg(F.min(precedence().withField("row", F.col("row"))).alias("winner"))
+        .select("winner.row", wins)
     )
+    ranked = [grain.with_reading_hour(lone).select("*", wins), rows.join(winners, "row", "left")]
+
     run = map(clock.hour_key, ("run_start", "run_end"))
     stuck = with_each(stuck_runs(readings), "time_id", *run).withColumn("stuck", F.lit(True))
     odd = peer_outliers(readings).withColumn("time_id", clock.hour_key("hour_start"))
     fault = F.when(F.bool_or("stuck"), "stuck").otherwise("outlier").alias("fault")
-    faults = union_all([stuck, odd]).groupBy(*_SENSOR_HOUR).agg(fault)
-    unmeasured = F.when(F.isnull("winner.air_temp"), "no_temperature")
-    outcome = F.coalesce(unmeasured, "fault", F.lit(_KEPT)).alias("outcome")
-    judged = winners.join(faults, _SENSOR_HOUR, "left").select("winner.row", outcome)
-    return rows.join(judged, "row", "left").select(
-        *readings.columns,
-        F.when(usable, clock.day_of("time_id")).alias("day"),
-        F.coalesce("outcome", F.when(usable, "superseded").otherwise("rejected")).alias("outcome"),
+    faults = as_lookup(union_all([stuck, odd]).groupBy(*_SENSOR_HOUR).agg(fault))
+    outcome = (
+        F.when(~usable, "rejected")
+        .when(F.isnull("wins"), "superseded")
+        .when(F.isnull(finite("air_temp")), "no_temperature")
+        .otherwise(F.coalesce("fault", F.lit(_KEPT)))
     )
+    day = F.when(usable, clock.day_of("time_id"))
+    judged = union_all(ranked).join(faults, _SENSOR_HOUR, "left")
+    return judged.select(*readings.columns, day.alias("day"), outcome.alias("outcome"))
 
 
 def cleanse_trips_and_readings(
